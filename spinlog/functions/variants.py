@@ -1,0 +1,56 @@
+"""Reading JSON whose fields vary in shape, through Spark's variant type."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spinlog.functions.text import whole_number
+
+_END_MARK = "end-of-document-5f0c1e"
+
+
+def parse_enclosed(text: Column) -> Column:
+    """Parse JSON text inside an array that ends with a mark, to be opened by `whole_document`.
+
+    Spark's parser stops after the first value, so it accepts `{"a": 1}<html>`. Inside an array it
+    has to read on to the mark, which it reaches only if the text is one complete value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def whole_document(enclosed: Column, dtype: str = "variant") -> Column:
+    """The document in a result of `parse_enclosed`; null if it was broken or isn't a `dtype`."""
+    is_whole = F.try_variant_get(enclosed, "$[1]", "string") == _END_MARK
+    return F.when(is_whole, F.try_variant_get(enclosed, "$[0]", dtype))
+
+
+def field(value: Column, path: str) -> Column:
+    """The variant at a path. It is SQL null only if absent: a JSON null is a value."""
+    return F.try_variant_get(value, path, "variant")
+
+
+def is_object(value: Column, path: str = "$") -> Column:
+    # Only an object casts to a struct, and the cast skips the fields that aren't asked for.
+    return F.try_variant_get(value, path, "struct<_: boolean>").isNotNull()
+
+
+def text_at(value: Column, path: str) -> Column:
+    """The string or number at a path, as text. Objects, arrays and booleans give null."""
+    text = F.when(~is_object(value, path), F.try_variant_get(value, path, "string"))
+    # Arrays and booleans are rendered as JSON, so only text that looks like them needs a type test.
+    is_doubtful = text.startswith("[") | text.isin("true", "false")
+    return F.when(~is_doubtful | _is_string(value, path), text)
+
+
+def integer_at(value: Column, path: str, *, signed: bool = True) -> Column:
+    """The integer at a path, quoted or not; null for anything else."""
+    return whole_number(F.try_variant_get(value, path, "string"), signed=signed)
+
+
+def is_exact_string(value: Column, path: str, expected: str) -> Column:
+    """Whether a path holds exactly this JSON string. The number 1 is not "1". Never null."""
+    reads_the_same = F.try_variant_get(value, path, "string").eqNullSafe(expected)
+    return F.when(reads_the_same, _is_string(value, path)).otherwise(False)
+
+
+def _is_string(value: Column, path: str) -> Column:
+    return F.schema_of_variant(field(value, path)) == "STRING"
