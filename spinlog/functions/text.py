@@ -14,14 +14,6 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(UNICODE_SPACES))
 
 
-def non_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-def first_non_empty(*texts: Column) -> Column:
-    return F.coalesce(*map(non_empty, texts))
-
-
 def whole_number(text: Column, *, signed: bool = True, dtype: str = "long") -> Column:
     """The value of ASCII digits; null for any other text and for a value too large for `dtype`."""
     pattern = r"\A[+-]?[0-9]+\z" if signed else r"\A[0-9]+\z"

@@ -1,5 +1,9 @@
 """Reading JSON whose fields vary in shape, through Spark's variant type."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,24 +37,58 @@ def is_object(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "struct<_: boolean>").isNotNull()
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The string or number at a path, as text. Objects, arrays and booleans give null."""
-    text = F.when(~is_object(value, path), F.try_variant_get(value, path, "string"))
-    # Arrays and booleans are rendered as JSON, so only text that looks like them needs a type test.
-    is_doubtful = text.startswith("[") | text.isin("true", "false")
-    return F.when(~is_doubtful | _is_string(value, path), text)
+def rendered(value: Column, path: str) -> Column:
+    """The value at a path as text: a string without its quotes, and anything else as JSON."""
+    return F.try_variant_get(value, path, "string")
+
+
+def name_at(value: Column, path: str, text: Column | None = None) -> Column:
+    """The non-empty string or the number at a path. `text` is its `rendered` form, if at hand."""
+    text = rendered(value, path) if text is None else text
+    could_be_other_json = text.rlike(r"\A(?:[\[{]|true\z|false\z)")
+    return F.when((text != "") & (~could_be_other_json | _is_string(value, path)), text)
+
+
+@dataclass(frozen=True)
+class JsonObject:
+    """A variant, and beside it its cast to a struct of strings, from which fields are read.
+
+    One cast is several times faster than a lookup for each use of a field. The variant is consulted
+    only where the text leaves the JSON type in doubt.
+    """
 
+    variant: Column
+    texts: Column
 
-def integer_at(value: Column, path: str, *, signed: bool = True) -> Column:
-    """The integer at a path, quoted or not; null for anything else."""
-    return whole_number(F.try_variant_get(value, path, "string"), signed=signed)
+    def rendered(self, *keys: str) -> Column:
+        return reduce(lambda parent, key: parent[key], keys, self.texts)
 
+    def name(self, *keys: str) -> Column:
+        """A non-empty string or a number. Objects, arrays and booleans give null."""
+        return name_at(self.variant, _path(keys), self.rendered(*keys))
 
-def is_exact_string(value: Column, path: str, expected: str) -> Column:
-    """Whether a path holds exactly this JSON string. The number 1 is not "1". Never null."""
-    reads_the_same = F.try_variant_get(value, path, "string").eqNullSafe(expected)
-    return F.when(reads_the_same, _is_string(value, path)).otherwise(False)
+    def bare_name(self, key: str) -> Column:
+        """The `name` that stands where the struct expects an object."""
+        return F.when(self.texts[key].isNull(), name_at(self.variant, _path([key])))
+
+    def digits(self, *keys: str) -> Column:
+        """The value of a field written as digits alone, quoted or not. So `7.0` gives null."""
+        number = whole_number(self.rendered(*keys), signed=False)
+        return F.when(_type_at(self.variant, _path(keys)).isin("STRING", "BIGINT"), number)
+
+    def holds_string(self, expected: str, *keys: str) -> Column:
+        """Whether a field is exactly this JSON string. The number 1 is not "1". Never null."""
+        reads_the_same = self.rendered(*keys) == expected
+        return F.when(reads_the_same, _is_string(self.variant, _path(keys))).otherwise(False)
+
+
+def _path(keys: Iterable[str]) -> str:
+    return "$" + "".join(f'["{key}"]' for key in keys)
 
 
 def _is_string(value: Column, path: str) -> Column:
-    return F.schema_of_variant(field(value, path)) == "STRING"
+    return _type_at(value, path) == "STRING"
+
+
+def _type_at(value: Column, path: str) -> Column:
+    return F.schema_of_variant(field(value, path))

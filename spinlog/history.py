@@ -21,7 +21,7 @@ YEAR_PARTITION = "utc_year"
 class History:
     """Plays (`scrobbles`) that refer to `tracks`, which refer to `artists`, and the local clock.
 
-    Only the ids are taken to be unique. References may be null or dangling, and names may repeat.
+    Only the ids are taken to be unique. Parents may be null or unknown, and names may repeat.
     """
 
     artists: DataFrame

@@ -76,5 +76,5 @@ def _with_group_error(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _median(log_value: Column) -> Column:
-    # The aggregate keeps a count per distinct value. Rounding bounds those, for a group of any size.
+    # The aggregate keeps a count per distinct value. Three decimals bound those in any group.
     return F.median(F.rint(log_value * 1_000)) / 1_000

@@ -44,11 +44,13 @@ def forecast_track_plays(history: History, as_of: datetime) -> Fit:
         scored = examples.withColumn("prediction", F.log1p("prev_plays"))
     else:
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        scored = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
+        vector = array_to_vector(F.col("features"))
+        scored = model.transform(examples.withColumn("features", vector))
 
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_plays")
     predictions = scored.select("track_id", "prev_plays", "actual_plays", predicted)
-    losses = ((F.log1p(g) - F.log1p("actual_plays")) ** 2 for g in ("predicted_plays", "prev_plays"))
+    guesses = ("predicted_plays", "prev_plays")
+    losses = ((F.log1p(guess) - F.log1p("actual_plays")) ** 2 for guess in guesses)
     return Fit(predictions, measure("Play forecast", predictions, *losses))
 
 
@@ -57,6 +59,7 @@ def _features_before(cut_off: int) -> Column:
     is_before = F.col("uts") < cut_off
     spans = [Span(cut_off - weeks * WEEK, cut_off - 1) for weeks in LOOKBACK_WEEKS]
     counts = [*(F.count_if(span.holds()) for span in spans), F.count_if(is_before)]
-    days_ago = F.when(is_before, (cut_off - F.col("uts").cast("double")) / DAY)
-    features = map(F.log1p, [*counts, F.max(days_ago), F.min(days_ago)])
+    times = F.when(is_before, F.col("uts"))
+    days_since = [(cut_off - end.cast("double")) / DAY for end in (F.min(times), F.max(times))]
+    features = map(F.log1p, [*counts, *days_since])
     return F.when(F.count_if(is_before) > 0, F.array(*features))

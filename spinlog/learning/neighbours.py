@@ -1,9 +1,10 @@
 """Finding the tracks that listeners play together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.joins import lookup_join
+from spinlog.operators.loading import NAMES
 from spinlog.operators.ordering import top_per_group
 from spinlog.operators.sessions import listener_plays, with_next_plays
 from spinlog.sources.scratch import materialize
@@ -11,34 +12,28 @@ from spinlog.sources.scratch import materialize
 # The number of times that two tracks must be heard together for half their similarity to count.
 HALF_BELIEF = 2
 
-_TRACK = ["artist", "track"]
-_NEIGHBOUR = ["similar_artist", "similar_track"]
-
 
 def similar_tracks_by_listening(staged: DataFrame, k: int = 10, reach: int = 3) -> DataFrame:
     """Each track's `k` nearest neighbours by how often the two are heard `together`.
 
     Two plays are together if one is among the same listener's next `reach` plays and starts within
-    half an hour. The `similarity`, from 0 to 1, divides that count by the geometric mean of the two
-    tracks' counts with any track, so that hits aren't everyone's neighbour, and it discounts pairs
-    that were seen only once or twice.
+    half an hour. The `similarity`, from 0 to 1, sets that count against the geometric mean of the
+    two tracks' plays, so that hits aren't everyone's neighbour, and it discounts pairs that were
+    seen only once or twice.
     """
-    plays = with_next_plays(listener_plays(staged), reach)
-    steps = plays.select(F.struct(_TRACK).alias("one"), F.explode("next_plays").alias("other"))
-    both_ways = F.inline(F.array(_pair("one", "other"), _pair("other", "one")))
-    meetings = steps.where(F.col("one") != F.col("other")).select(both_ways)
-    pairs = materialize(meetings.groupBy(*_TRACK, *_NEIGHBOUR).agg(F.count("*").alias("together")))
-
-    totals = pairs.groupBy(_TRACK).agg(F.sum("together").alias("total"))
-    pairs = lookup_join(pairs, totals, _TRACK, spread_by="similar_track")
-    pairs = lookup_join(pairs, totals.toDF(*_NEIGHBOUR, "its_total"), _NEIGHBOUR, spread_by="track")
-    together = F.col("together")
-    cosine = together / F.sqrt(F.col("total").cast("double") * F.col("its_total"))
-    scored = pairs.withColumn("similarity", cosine * together / (together + HALF_BELIEF))
-    nearest = top_per_group(scored, _TRACK, [F.desc("similarity"), *_NEIGHBOUR], k)
-    return nearest.select(*_TRACK, "position", *_NEIGHBOUR, "together", "similarity")
-
-
-def _pair(track: str, neighbour: str) -> Column:
-    own = (F.col(track)[name].alias(name) for name in _TRACK)
-    return F.struct(*own, *(F.col(neighbour)[name].alias(f"similar_{name}") for name in _TRACK))
+    plays = materialize(listener_plays(staged))
+    popularity = plays.groupBy(NAMES).agg(F.count("*").alias("plays"))
+    plays = with_next_plays(lookup_join(plays, popularity, NAMES, spread_by="uts"), reach)
+    steps = plays.select(F.struct(*NAMES, "plays").alias("a"), F.explode("next_plays").alias("b"))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("own", "other")
+    neighbour = {f"similar_{name}": F.col("other")[name] for name in (*NAMES, "plays")}
+    meetings = steps.where(F.col("a") != F.col("b")).select(both_ways).withColumns(neighbour)
+    pairs = meetings.select("own.*", *neighbour).groupBy(*NAMES, "plays", *neighbour).count()
+
+    together = F.col("count")
+    most_possible = 2 * reach * F.sqrt(F.col("plays").cast("double") * F.col("similar_plays"))
+    similarity = together / most_possible * together / (together + HALF_BELIEF)
+    scored = pairs.withColumns({"together": together, "similarity": similarity})
+    names = ["similar_artist", "similar_track"]
+    nearest = top_per_group(scored, NAMES, [F.desc("similarity"), *names], k)
+    return nearest.select(*NAMES, "position", *names, "together", "similarity")

@@ -33,8 +33,8 @@ def predict_skips(files: DataFrame, train_before: datetime) -> Fit:
     is_training = F.unix_seconds("ts") < epoch_seconds(train_before)
     playbacks = materialize(playbacks.where(F.isnotnull("skipped")).drop("username"))
     label = F.col("skipped").cast("double")
-    cases = materialize(playbacks.where(is_training).groupBy(*CONTEXT, label.alias("label")).count())
-    later = playbacks.where(~is_training)
+    earlier, later = playbacks.where(is_training), playbacks.where(~is_training)
+    cases = materialize(earlier.groupBy(*CONTEXT, label.alias("label")).count())
 
     skip_rate = F.sum(F.col("label") * F.col("count")) / F.sum("count")
     trained_on, overall_rate = cases.agg(F.sum("count"), F.coalesce(skip_rate, F.lit(0.5))).first()

@@ -15,6 +15,7 @@ from spinlog.history import History
 from spinlog.operators.catalog import artist_names, named_tracks, track_attributes
 from spinlog.operators.ordering import ranks_of_counts, top_per_group
 from spinlog.operators.plays import plays_with_artist
+from spinlog.sources.scratch import materialize
 
 CHARTS = ("4w", "6m")
 CHART_DAYS = 28
@@ -95,34 +96,24 @@ def weekly_chart_history(history: History, k: int = 100) -> DataFrame:
     A chart counts the 28 local days before its date. `prev_rank` is the rank 28 days earlier,
     however low; `weeks_on_chart` and `peak_rank` cover the track's entries so far.
     """
-    plays = history.timed().scrobbles
-    weeks = plays.groupBy("track_id", history.clock.week().alias("week")).count()
-    # The join, the sums and the per-track windows below all work within this one partitioning.
-    weeks = weeks.repartition("track_id").join(track_attributes(history), "track_id")
-    mondays = F.array(*(F.date_add("week", days) for days in range(7, CHART_DAYS + 1, 7)))
-    counts = (
-        weeks.select("track_id", F.explode(mondays).alias("chart_date"), "count")
-        .groupBy("track_id", "chart_date")
-        .agg(F.sum("count").alias("play_count"))
-    )
+    counts = materialize(_plays_by_chart_date(history))
     ranks = ranks_of_counts(counts, ["chart_date"], "play_count")
-    earlier_ranks = ranks.select(
-        F.date_add("chart_date", CHART_DAYS).alias("chart_date"),
-        F.col("play_count").alias("prev_play_count"),
-        F.col("rank").alias("prev_rank"),
-    )
-
-    run = Window.partitionBy("track_id").orderBy(F.unix_date("chart_date"))
-    earlier_plays = F.max("play_count").over(run.rangeBetween(-CHART_DAYS, -CHART_DAYS))
+    by_count, by_entry = ["chart_date", "play_count"], ["chart_date", "track_id"]
+    run = Window.partitionBy("track_id").orderBy("chart_date")
     at_most_k_per_monday = F.broadcast(ranks.where(F.col("rank") <= k))
-    entries = (
-        counts.withColumn("prev_play_count", earlier_plays)
-        .join(at_most_k_per_monday, ["chart_date", "play_count"])
+    entries = materialize(
+        counts.join(at_most_k_per_monday, by_count)
         .withColumn("weeks_on_chart", F.count("*").over(run))
         .withColumn("peak_rank", F.min("rank").over(run))
     )
-    return entries.join(earlier_ranks, ["chart_date", "prev_play_count"], "left").select(
-        "chart_date", "track_id", "play_count", "rank", "prev_rank", "weeks_on_chart", "peak_rank"
+
+    def shifted(rows: DataFrame, days: int) -> DataFrame:
+        return rows.withColumn("chart_date", F.date_add("chart_date", days))
+
+    earlier = counts.join(shifted(entries, -CHART_DAYS), by_entry, "left_semi")
+    previous = earlier.join(ranks, by_count).select(*by_entry, F.col("rank").alias("prev_rank"))
+    return entries.join(shifted(previous, CHART_DAYS), by_entry, "left").select(
+        *by_entry, "play_count", "rank", "prev_rank", "weeks_on_chart", "peak_rank"
     )
 
 
@@ -135,6 +126,27 @@ def trailing_artist_plays(history: History) -> DataFrame:
     return periods.groupBy("period_start", "artist").agg(F.sum("count").alias("plays"))
 
 
+def _plays_by_chart_date(history: History) -> DataFrame:
+    """Each track's `play_count` in the 28 days before every Monday on which that isn't 0.
+
+    A week in which a track was played yields the charts up to its next such week. Their counts are
+    sums over the last four, three, two and one weeks, so no second aggregation is needed.
+    """
+    week = F.unix_date(history.clock.week()).alias("week")
+    weeks = history.timed().scrobbles.groupBy("track_id", week).count()
+    in_order = Window.partitionBy("track_id").orderBy("week")
+    sums = [F.sum("count").over(in_order.rangeBetween(day, 0)) for day in (-21, -14, -7, 0)]
+    charts = (
+        weeks.join(track_attributes(history), "track_id")
+        .withColumns({"sums": F.array(*sums), "next_week": F.lead("week").over(in_order)})
+        .select("track_id", "week", "next_week", F.posexplode("sums").alias("n", "play_count"))
+    )
+    monday = F.col("week") + 7 * (F.col("n") + 1)
+    return charts.where(F.isnull("next_week") | (monday <= F.col("next_week"))).select(
+        F.date_from_unix_date(monday).alias("chart_date"), "track_id", "play_count"
+    )
+
+
 def _with_ranks(counts: DataFrame, key: str) -> DataFrame:
     """Add a `...rank...` column for each `...play_count...` column of one row per key."""
     names = [name for name in counts.columns if name != key]

@@ -1,9 +1,9 @@
-"""Iterative graph algorithms. Their state goes to shared storage, so they survive lost executors."""
+"""Iterative graph algorithms. Their state is on shared storage, safe from lost executors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.operators.joins import lookup_join
+from spinlog.operators.joins import fits_broadcast, lookup_join
 from spinlog.sources.scratch import cached, materialize
 
 # A node's outgoing links are split into groups of about this size, so a hub isn't one task.
@@ -68,8 +68,11 @@ def pagerank(
     even_share = receivers.select("id", "shards", F.lit(1 / size).alias("score"))
     restart = even_share.withColumn("score", (1 - damping) * F.col("score"))
 
-    links = _links(edges, indexed, receivers, size).repartition("id", "shard")
-    with cached(links.sortWithinPartitions("id", "shard")) as links:
+    links = materialize(_links(edges, indexed, receivers, size))
+    if not fits_broadcast(links):
+        # Laid out once for the join, so that an iteration moves only the scores.
+        links = links.repartition("id", "shard").sortWithinPartitions("id", "shard")
+    with cached(links):
         scores = _gather(even_share)
         for done in range(1, iterations + 1):
             shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ def lookup_join(
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sample of the
     rows shows which keys are hot: their rows are spread over all partitions by the `spread_by`
     column, and only their lookup rows are copied. The sample affects balance, never the result.
+    If each partition's part of the lookup is within the threshold, the rows aren't sorted either.
 
     Adaptive execution can't be left to do this. It doesn't split a skewed partition when the
     lookup is an aggregate on the join key, which is the usual case here.
@@ -39,29 +41,27 @@ def lookup_join(
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = int(partitions / HOT_SHARE_OF_PARTITION)
-    hot_hashes = _hashes_of_hot_keys(rows, keys, min_share=1 / salts)
-    if not hot_hashes:
-        return rows.join(lookup, keys, how)
-
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows = rows.withColumn("_salt", own_salt)
-    salted_lookup = lookup.withColumn("_salt", every_salt)
-    return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
-
+    strategy = "shuffle_hash" if fits_broadcast(lookup, partitions) else None
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = _most_frequent(rows.select(key_hash.alias("hash")), min_share=1 / salts)
+    if hot_hashes:
+        is_hot = key_hash.isin(hot_hashes)
+        own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        rows, lookup = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
+        keys.append("_salt")
+    return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")
+
+
+def fits_broadcast(lookup: DataFrame, parts: int = 1) -> bool:
+    """Whether a lookup, or each of its parts, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold() * parts
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a lookup is within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark sizes a join as the product of its sides. A lookup only ever joins many to one, so the
-    total size of the tables that it reads is used where that is smaller.
-    """
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    bytes_read = sum(_size(leaves.apply(place)) for place in range(leaves.size()))
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return min(_size(plan), bytes_read) <= settings.autoBroadcastJoinThreshold()
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, except that a many-to-one join is its sides' sum, not their product."""
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
 
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
@@ -69,13 +69,15 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _size(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def _size_of(plan: JavaObject) -> int:
+    estimate = int(str(plan.stats().sizeInBytes()))
+    inputs = plan.children()
+    sizes = [_size_of(inputs.apply(place)) for place in range(inputs.size())]
+    return min(estimate, sum(sizes)) if sizes else estimate
 
 
-def _hashes_of_hot_keys(rows: DataFrame, keys: list[str], min_share: float) -> list[int]:
-    sample = rows.select(keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+def _most_frequent(hashes: DataFrame, min_share: float) -> list[int]:
+    counts = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
     sample_size = largest.pop(None, 0)
     return [key_hash for key_hash, count in largest.items() if count > min_share * sample_size]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.clock import Span
 from spinlog.history import History
 from spinlog.operators.catalog import named_tracks
-from spinlog.operators.joins import lookup_join, with_known_size
+from spinlog.operators.joins import fits_broadcast, lookup_join, with_known_size
 from spinlog.operators.lookups import normalize_track_info
 from spinlog.operators.pages import PLAY_COLUMNS
 
@@ -63,10 +63,10 @@ def match_tracks(history: History, batch: DataFrame) -> DataFrame:
     return batch_tracks(batch).join(track_index(history), NAMES, "left")
 
 
-def new_artists(history: History, batch: DataFrame) -> DataFrame:
+def new_artists(artists: DataFrame, batch: DataFrame) -> DataFrame:
     """The `name` of each artist in a batch who isn't stored."""
     names = batch.select(F.col("artist").alias("name")).distinct()
-    return names.join(history.artists, "name", "left_anti")
+    return names.join(artists, "name", "left_anti")
 
 
 def new_tracks(matched: DataFrame) -> DataFrame:
@@ -98,9 +98,9 @@ def enrich_tracks(tracks: DataFrame, lookups: DataFrame | None) -> DataFrame:
     )
 
 
-def resolve_artist_ids(history: History, tracks: DataFrame) -> DataFrame:
+def resolve_artist_ids(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     """Swap the `artist` of new tracks for the lowest `artist_id` stored under that name."""
-    by_name = history.artists.groupBy(F.col("name").alias("artist"))
+    by_name = artists.groupBy(F.col("name").alias("artist"))
     ids = by_name.agg(F.min("id").alias("artist_id"))
     return lookup_join(tracks, ids, "artist", spread_by="track").drop("artist")
 
@@ -140,14 +140,20 @@ def time_spans(plays: DataFrame, margin: int = 0) -> list[Span]:
     return [Span(first - margin, last + margin) for _, first, last in spans.collect()]
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't in a much larger table.
+def narrowed_to(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of a large table, cut down to those of `rows` if these are few enough to broadcast.
 
-    An anti join would always shuffle that table. Looking up the rows in it first lets Spark
-    broadcast them instead when they are few, and costs no further shuffle when they aren't.
+    An anti or semi join against the whole table would shuffle it, however few the rows are.
     """
-    already_stored = stored.select(*key).join(rows, list(key), "left_semi")
-    return rows.join(already_stored, list(key), "left_anti")
+    wanted, stored = rows.select(*key), stored.select(*key)
+    if fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(key), "left_semi")
+    return stored
+
+
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't in a large table."""
+    return rows.join(narrowed_to(rows, stored, key), list(key), "left_anti")
 
 
 def unseen_plays(plays: DataFrame, stored: DataFrame, tolerance_seconds: int = 0) -> DataFrame:
@@ -192,7 +198,8 @@ def classify_staged_plays(history: History, staged: DataFrame) -> DataFrame:
     index = track_index(history)
     firsts = staged.groupBy(*NAMES, "uts").agg(F.min("seq").alias("seq"))
     resolved = lookup_join(firsts, index, NAMES, spread_by="seq")
-    stored = resolved.join(stored_plays(history, index), PLAY_KEY, "left_semi")
+    stored_keys = narrowed_to(resolved, stored_plays(history, index), PLAY_KEY)
+    stored = resolved.join(stored_keys, PLAY_KEY, "left_semi")
     plays = (
         staged.select("seq")
         .distinct()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions import variants as V
-from spinlog.functions.text import first_non_empty
+
+# The fields of a response's track that are read.
+TRACK = "struct<album: struct<title: string, `#text`: string>, duration: string, playcount: string>"
 
 
 def read_track_info(lookups: DataFrame) -> DataFrame:
@@ -28,12 +30,12 @@ def read_track_info(lookups: DataFrame) -> DataFrame:
 
 def normalize_track_info(lookups: DataFrame) -> DataFrame:
     """One album, length and global play count per requested track. Unknown numbers are 0."""
-    payload = F.col("payload")
-    albums = (V.text_at(payload, path) for path in ("$.album.title", '$.album["#text"]'))
-    return read_track_info(lookups).select(
+    info = read_track_info(lookups).withColumn("texts", F.try_variant_get("payload", "$", TRACK))
+    track = V.JsonObject(F.col("payload"), F.col("texts"))
+    return info.select(
         "artist",
         "track",
-        first_non_empty(*albums).alias("album"),
-        F.zeroifnull(V.integer_at(payload, "$.duration", signed=False)).alias("duration_ms"),
-        F.zeroifnull(V.integer_at(payload, "$.playcount", signed=False)).alias("global_playcount"),
+        F.coalesce(track.name("album", "title"), track.name("album", "#text")).alias("album"),
+        F.zeroifnull(track.digits("duration")).alias("duration_ms"),
+        F.zeroifnull(track.digits("playcount")).alias("global_playcount"),
     )

@@ -79,25 +79,26 @@ def running_totals(
             (here.over(piece) + F.zeroifnull(f"_{name}_elsewhere")).alias(f"{name}_in_all"),
         ]
     carried = F.broadcast(_amounts_in_other_slices(slices, by, list(amounts)))
-    return slices.join(carried, ["_slice", *by], "left").select(*rows.columns, *totals)
+    keyed = slices.withColumn("_piece", F.struct("_slice", *by))
+    return keyed.join(carried, "_piece", "left").select(*rows.columns, *totals)
 
 
 def _amounts_in_other_slices(slices: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
     """Rows for the groups that cross the edge of a slice, so at most two for each slice."""
     pieces = slices.groupBy("_slice", *by).agg(*(F.sum(f"_{n}").alias(f"_{n}") for n in names))
     group = Window.partitionBy(*by)
-    columns = [F.count("*").over(group).alias("_pieces")]
+    columns = [F.struct("_slice", *by).alias("_piece"), F.count("*").over(group).alias("_pieces")]
     for name in names:
         own = F.col(f"_{name}")
         columns += [
             (F.sum(own).over(group.orderBy("_slice")) - own).alias(f"_{name}_before"),
             (F.sum(own).over(group) - own).alias(f"_{name}_elsewhere"),
         ]
-    return pieces.select("_slice", *by, *columns).where(F.col("_pieces") > 1).drop("_pieces")
+    return pieces.select(columns).where(F.col("_pieces") > 1).drop("_pieces")
 
 
 def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's `size` and exact `median`, the lower of two middle values. Keys aren't null."""
+    """Each group's `size` and exact `median`, the lower of two middle values."""
     histogram = rows.groupBy(*by, value).count()
     totals = running_totals(histogram, by, [value], {"rows": F.col("count")})
     middle = F.ceil(F.col("rows_in_all") / 2)

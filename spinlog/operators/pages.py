@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions import variants as V
-from spinlog.functions.text import first_non_empty, non_empty, strip, whole_number
+from spinlog.functions.text import strip, whole_number
 
 PLAY_COLUMNS = ["artist", "track", "album", "uts", "is_loved"]
 
+# The fields of an item that are read. An artist or an album may also be a bare string.
+ITEM = """struct<
+    name: string, `#text`: string,
+    artist: struct<name: string, `#text`: string>, album: struct<`#text`: string, title: string>,
+    date: struct<uts: string>, loved: string, `@attr`: struct<nowplaying: string>
+>"""
+
 
 def read_play_pages(pages: DataFrame) -> DataFrame:
     """Each response's `status`, its place in the fetch and its number of items.
@@ -19,8 +26,8 @@ def read_play_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "username",
         "status",
-        V.integer_at(listing, '$["@attr"].page').alias("page"),
-        V.integer_at(listing, '$["@attr"].totalPages').alias("total_pages"),
+        whole_number(V.rendered(listing, '$["@attr"].page')).alias("page"),
+        whole_number(V.rendered(listing, '$["@attr"].totalPages')).alias("total_pages"),
         F.zeroifnull(F.array_size(_items(listing))).cast("long").alias("item_count"),
     )
 
@@ -37,20 +44,22 @@ def sift_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("status") != "ok", F.col("body")).alias("body"),
         F.posexplode_outer(_items(F.col("listing"))).alias("pos", "item"),
     )
-    items = items.where(F.isnotnull("pos") | (F.col("status") != "ok"))
-    # Unpacking a one-element array computes the fields once. As plain columns, their JSON lookups
-    # would be repeated inside every filter that is applied later.
-    fields = items.select("*", F.inline(F.array(_play_fields(F.col("item")))))
+    fields = (
+        items.where(F.isnotnull("pos") | (F.col("status") != "ok"))
+        .withColumn("texts", _computed_once(F.try_variant_get("item", "$", ITEM)))
+        .withColumn("play", _computed_once(_play(V.JsonObject(F.col("item"), F.col("texts")))))
+        .select("page_id", F.col("pos").cast("long"), "status", "body", "item", "play.*")
+        .withColumn("album", F.nullif(F.col("album"), F.lit("")))
+    )
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("now_playing"), "now_playing")
-        .when(F.isnull("artist"), "no_artist")
-        .when(F.isnull("track"), "no_track")
+        .when(F.col("artist") == "", "no_artist")
+        .when(F.col("track") == "", "no_track")
         .when(F.isnull("uts"), "bad_time")
     )
     content = F.when(reason.isNotNull(), F.coalesce(F.to_json("item"), "body")).alias("content")
-    pos = F.col("pos").cast("long")
-    return fields.select("page_id", pos, *PLAY_COLUMNS, reason.alias("reason"), content)
+    return fields.select("page_id", "pos", *PLAY_COLUMNS, reason.alias("reason"), content)
 
 
 def accepted(sifted: DataFrame) -> DataFrame:
@@ -88,17 +97,22 @@ def _items(listing: Column) -> Column:
     return F.coalesce(several, single)
 
 
-def _play_fields(item: Column) -> Column:
-    def name(*paths: str) -> Column:
-        # A value is chosen before it is stripped, so a blank one hides those after it.
-        return non_empty(strip(first_non_empty(*(V.text_at(item, path) for path in paths))))
-
-    time_or_zero = F.coalesce(F.try_variant_get(item, "$.date.uts", "string"), F.lit("0"))
+def _play(item: V.JsonObject) -> Column:
+    """The fields of a play, with an empty string for a name that is missing or blank."""
+    artist = (item.name("artist", "name"), item.name("artist", "#text"), item.bare_name("artist"))
+    track = (item.name("name"), item.name("#text"))
+    album = (item.name("album", "#text"), item.name("album", "title"), item.bare_name("album"))
+    # A value is chosen before it is stripped, so a blank one hides those after it.
     return F.struct(
-        name("$.artist.name", '$.artist["#text"]', "$.artist").alias("artist"),
-        name("$.name", '$["#text"]').alias("track"),
-        name('$.album["#text"]', "$.album.title", "$.album").alias("album"),
-        whole_number(time_or_zero).alias("uts"),
-        V.is_exact_string(item, "$.loved", "1").alias("is_loved"),
-        V.is_exact_string(item, '$["@attr"].nowplaying', "true").alias("now_playing"),
+        strip(F.coalesce(*artist, F.lit(""))).alias("artist"),
+        strip(F.coalesce(*track, F.lit(""))).alias("track"),
+        strip(F.coalesce(*album, F.lit(""))).alias("album"),
+        whole_number(F.coalesce(item.rendered("date", "uts"), F.lit("0"))).alias("uts"),
+        item.holds_string("1", "loved").alias("is_loved"),
+        item.holds_string("true", "@attr", "nowplaying").alias("now_playing"),
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """The value as a one-row generator, which Spark won't copy into the filters that use it."""
+    return F.explode(F.array(value))

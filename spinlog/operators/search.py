@@ -1,6 +1,6 @@
 """Finding tracks by typed text or by facet picks, for one request or for a table of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinlog.functions.text import contains_pattern, search_term
@@ -35,8 +35,8 @@ def search_tracks(history: History, requests: DataFrame, k: int = 10) -> DataFra
     """Run `search` for each `request_id` and its `search_text`, in one pass over the catalogue."""
     catalog = all_tracks(history)
     requests = requests.select("request_id", search_term(F.col("search_text")).alias("term"))
-    terms = requests.select("term").distinct()
-    first_terms = [row.term for row in terms.take(MOST_INLINE_TERMS + 1)]
+    terms = requests.select("term").distinct().withColumn("literal", _longest_literal_run("term"))
+    first_terms = terms.take(MOST_INLINE_TERMS + 1)
     if 0 < len(first_terms) <= MOST_INLINE_TERMS:
         matches = _match_inline(_with_lower_case(catalog), sorted(first_terms))
     else:
@@ -98,7 +98,8 @@ def selected_track_rank(selected: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def _with_lower_case(catalog: DataFrame) -> DataFrame:
-    return catalog.withColumns({f"lower_{facet}": F.lower(facet) for facet in FACETS})
+    lower_case = {f"lower_{facet}": F.lower(facet) for facet in FACETS}
+    return catalog.withColumns(lower_case).withColumn("all_names", F.concat_ws(" ", *lower_case))
 
 
 def _matches(term: Column) -> Column:
@@ -106,18 +107,25 @@ def _matches(term: Column) -> Column:
     return track | artist | album
 
 
-def _match_inline(catalog: DataFrame, terms: list[str]) -> DataFrame:
-    hits = F.array(*(F.when(_matches(F.lit(term)), term) for term in terms))
-    return catalog.withColumn("term", F.explode_outer(F.array_compact(hits))).dropna(subset="term")
+def _longest_literal_run(term: str) -> Column:
+    """The longest part of a term without a wildcard. Every match has to contain it."""
+    runs = F.transform(F.split(term, "[%_]"), lambda run: F.struct(F.length(run), run.alias("run")))
+    return F.array_max(runs)["run"]
+
+
+def _match_inline(catalog: DataFrame, terms: list[Row]) -> DataFrame:
+    hits = [
+        F.when(F.col("all_names").contains(literal) & _matches(F.lit(term)), term)
+        for term, literal in terms
+    ]
+    return catalog.withColumn("term", F.explode(F.array_compact(F.array(*hits))))
 
 
 def _match_by_fragment(catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Join each term to the tracks that hold the start of its longest literal run, then test."""
-    runs = F.transform(F.split("term", "[%_]"), lambda run: F.struct(F.length(run), run.alias("s")))
-    anchored = terms.withColumn("fragment", F.substring(F.array_max(runs)["s"], 1, FRAGMENT_LENGTH))
-    names = F.concat_ws(" ", *(f"lower_{facet}" for facet in FACETS))
+    anchored = terms.withColumn("fragment", F.substring("literal", 1, FRAGMENT_LENGTH))
     of_each_length = [
-        F.regexp_extract_all(names, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+        F.regexp_extract_all("all_names", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
         for length in range(FRAGMENT_LENGTH + 1)
     ]
     fragment = F.explode(F.array_distinct(F.concat(*of_each_length)))

@@ -58,15 +58,15 @@ def listening_sessions(staged: DataFrame) -> DataFrame:
 def with_next_plays(plays: DataFrame, reach: int) -> DataFrame:
     """Give each of `listener_plays` the array `next_plays` of the listener's next `reach` plays.
 
-    An element is a struct of `artist` and `track`, or null if there is no such play within the
-    session gap. Plays in the same second go by artist, then track.
+    An element has that play's columns other than the listener and the time. It is null if there
+    is no such play within the session gap. Plays in the same second go by artist, then track.
     """
     place = F.col("place")
     own_stretch = F.floor(place / PLAYS_PER_STRETCH)
     # The first plays of a stretch are also lent to the one before it, as its last plays' sequel.
     stretches = F.sequence(F.floor((place - reach) / PLAYS_PER_STRETCH), own_stretch)
     in_order = Window.partitionBy("stretch").orderBy(place)
-    ahead = {f"_{n}": F.lead(F.struct(LISTENER_PLAY), n + 1).over(in_order) for n in range(reach)}
+    ahead = {f"_{n}": F.lead(F.struct(plays.columns), n + 1).over(in_order) for n in range(reach)}
     next_plays = []
     for later in map(F.col, ahead):
         is_same_listener = later["username"] == F.col("username")

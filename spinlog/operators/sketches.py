@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its keys."""
+"""Estimates from mergeable sketches, which shuffle a small summary per group, not its keys."""
 
 import math
 from collections.abc import Sequence

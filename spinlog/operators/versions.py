@@ -71,7 +71,9 @@ def release_families(tracks: DataFrame) -> DataFrame:
     album = ["artist_id", "album_name"]
     albums = titled.dropna(subset=album).groupBy(album).agg(F.min("id").alias("album_node"))
     members = lookup_join(titled, albums, album, "left", spread_by="id")
-    members = materialize(members.select("id", *SONG, "album_node"))
+    # A track without an artist shares its album with no other.
+    album_node = F.when(F.isnotnull("album_name"), F.coalesce("album_node", "id"))
+    members = materialize(members.select("id", *SONG, album_node.alias("album_node")))
 
     song_node = F.coalesce(F.min("album_node"), F.min("id")).alias("node")
     songs = members.dropna(subset="artist_id").groupBy(SONG).agg(song_node)

@@ -18,7 +18,7 @@ from spinlog.functions.clock import Span
 from spinlog.history import plays_during
 from spinlog.operators import loading, pages
 from spinlog.operators.timeline import monthly_counts
-from spinlog.sources.scratch import cached, materialize
+from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.sinks import Table
 from spinlog.sources.warehouse import Warehouse
 
@@ -103,36 +103,45 @@ def load_plays(
 
     A play counts as stored if its track has one within `tolerance_seconds` of it.
     """
-    with cached(batch):
-        return _load(warehouse, batch, lookups, tolerance_seconds)
+    with working_tables(warehouse.spark) as save:
+        return _load(warehouse, save(batch), lookups, tolerance_seconds)
 
 
 def insert_artists(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Store a batch's unseen artists, and return them."""
-    return _append(warehouse.artists, loading.new_artists(warehouse.history(), batch), ["name"])
+    new = loading.new_artists(warehouse.artists.read(), batch)
+    return _append(warehouse.artists, new, ["name"])
 
 
 def insert_tracks(
     warehouse: Warehouse, batch: DataFrame, lookups: DataFrame | None = None
 ) -> DataFrame:
     """Store a batch's unseen tracks, after their artists, and return them."""
-    with cached(loading.new_tracks(loading.match_tracks(warehouse.history(), batch))) as new:
+    with working_tables(warehouse.spark) as save:
+        new = save(loading.new_tracks(loading.match_tracks(warehouse.history(), batch)))
         insert_artists(warehouse, new)
         return _append_tracks(warehouse, new, lookups)
 
 
 def insert_scrobbles(warehouse: Warehouse, batch: DataFrame) -> Insert:
-    """Store a batch's unseen plays of stored tracks. Plays of other tracks are dropped."""
-    with cached(batch), cached(loading.match_tracks(warehouse.history(), batch)) as matched:
-        resolvable = F.when(F.isnotnull("track_id"), F.col("plays"))
-        attempted = matched.agg(F.zeroifnull(F.sum(resolvable))).first()[0]
-        return _append_plays(warehouse, batch, loading.known_tracks(matched), attempted)
+    """Store the plays of a batch whose track id and time are new. No track is added.
+
+    Plays whose names match no stored track are dropped, and don't count as attempted.
+    """
+    history = warehouse.history()
+    with working_tables(warehouse.spark) as save:
+        resolved = save(loading.resolve_track_ids(batch, loading.track_index(history)))
+        stored = history.during(*loading.time_spans(resolved)).scrobbles
+        return _append_plays(warehouse, resolved, stored, resolved.count())
 
 
 @contextmanager
-def _fetched_batch(warehouse: Warehouse, landed_pages: DataFrame, span: Span) -> Iterator[DataFrame]:
+def _fetched_batch(
+    warehouse: Warehouse, landed_pages: DataFrame, span: Span
+) -> Iterator[DataFrame]:
     """Parse the responses once, quarantine the rejects, and offer the plays of a time range."""
-    with cached(pages.sift_pages(landed_pages)) as sifted:
+    with working_tables(warehouse.spark) as save:
+        sifted = save(pages.sift_pages(landed_pages))
         warehouse.rejected_fetches.upsert(pages.rejected(sifted))
         yield loading.fetched_batch(plays_during(pages.accepted(sifted), span))
 
@@ -140,41 +149,55 @@ def _fetched_batch(warehouse: Warehouse, landed_pages: DataFrame, span: Span) ->
 def _load(
     warehouse: Warehouse, batch: DataFrame, lookups: DataFrame | None, tolerance_seconds: int = 0
 ) -> Load:
-    # The catalogue is searched once. All later steps work on the batch's own tracks.
-    with cached(loading.match_tracks(warehouse.history(), batch)) as matched:
-        sizes = [F.count_distinct("artist"), F.count("*"), F.zeroifnull(F.sum("plays"))]
-        artist_count, track_count, play_count = matched.agg(*sizes).first()
-        if not play_count:
-            log.info("No plays to load")
-            tables = (warehouse.artists, warehouse.tracks, warehouse.scrobbles)
-            return Load(*(Insert(0, table.no_rows()) for table in tables))
-
-        new = loading.new_tracks(matched)
-        artists = insert_artists(warehouse, new)
-        tracks = _append_tracks(warehouse, new, lookups)
-        added_index = loading.track_index(replace(warehouse.history(), tracks=tracks))
-        index = loading.known_tracks(matched).unionByName(added_index)
-        plays = _append_plays(warehouse, batch, index, play_count, tolerance_seconds)
-    return Load(Insert(artist_count, artists), Insert(track_count, tracks), plays)
+    """Load a batch that is already written out, so that reading it again is cheap."""
+    spans = loading.time_spans(batch, tolerance_seconds)
+    if not spans:
+        log.info("No plays to load")
+        tables = (warehouse.artists, warehouse.tracks, warehouse.scrobbles)
+        return Load(*(Insert(0, table.no_rows()) for table in tables))
+
+    before = warehouse.history()
+    with working_tables(warehouse.spark) as save:
+        # The catalogue is searched once. All later steps work on the batch's own tracks.
+        matched = save(loading.match_tracks(before, batch))
+        sizes = matched.agg(
+            F.count_distinct("artist").alias("artists"),
+            F.count("*").alias("tracks"),
+            F.count("track_id").alias("known_tracks"),
+            F.sum("plays").alias("plays"),
+        ).first()
+        known = index = loading.known_tracks(matched)
+        if sizes.known_tracks == sizes.tracks:
+            artists, tracks = warehouse.artists.no_rows(), warehouse.tracks.no_rows()
+        else:
+            new = loading.new_tracks(matched)
+            artists = insert_artists(warehouse, new)
+            tracks = _append_tracks(warehouse, new, lookups)
+            added = replace(before, artists=warehouse.artists.read(), tracks=tracks)
+            index = known.drop("copies").unionByName(loading.track_keys(added))
+
+        resolved = loading.resolve_track_ids(batch, index)
+        stored = loading.stored_plays(before.during(*spans), known)
+        plays = _append_plays(warehouse, resolved, stored, sizes.plays, tolerance_seconds)
+    return Load(Insert(sizes.artists, artists), Insert(sizes.tracks, tracks), plays)
 
 
 def _append_tracks(warehouse: Warehouse, new: DataFrame, lookups: DataFrame | None) -> DataFrame:
-    tracks = loading.resolve_artist_ids(warehouse.history(), loading.enrich_tracks(new, lookups))
-    return _append(warehouse.tracks, tracks.withColumnRenamed("track", "name"), ["artist_id", "name"])
+    enriched = loading.enrich_tracks(new, lookups)
+    rows = loading.resolve_artist_ids(warehouse.artists.read(), enriched)
+    return _append(warehouse.tracks, rows.withColumnRenamed("track", "name"), ["artist_id", "name"])
 
 
 def _append_plays(
     warehouse: Warehouse,
-    batch: DataFrame,
-    index: DataFrame,
+    resolved: DataFrame,
+    stored: DataFrame,
     attempted: int,
     tolerance_seconds: int = 0,
 ) -> Insert:
-    with cached(loading.first_arrivals(loading.resolve_track_ids(batch, index))) as plays:
-        same_times = warehouse.history().during(*loading.time_spans(plays, tolerance_seconds))
-        stored = loading.stored_plays(same_times, index)
-        unseen = loading.unseen_plays(plays, stored, tolerance_seconds)
-        insert = Insert(attempted, _append(warehouse.scrobbles, unseen, loading.PLAY_KEY))
+    unseen = loading.unseen_plays(resolved, stored, tolerance_seconds)
+    written = _append(warehouse.scrobbles, loading.first_arrivals(unseen), loading.PLAY_KEY)
+    insert = Insert(attempted, written)
     log.info("Plays attempted: %d, inserted: %d", insert.attempted, insert.inserted)
     return insert
 

@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 
 from spinlog.history import History
 from spinlog.operators import charts, details, plays, rankings, summaries, timeline
+from spinlog.operators.joins import estimated_bytes
 from spinlog.sources.scratch import cached
 from spinlog.sources.sinks import Publication
 
+PLAY_BYTES_PER_SHARD = 16 * 2**20
+
+
+def models(history: History, as_of: datetime) -> dict[str, DataFrame]:
+    """The five models that the pages read, all as of one time."""
+    return {
+        "artists": history.artists,
+        "tracks": history.tracks,
+        "scrobbles": plays.local_time_scrobbles(history),
+        "track_details": details.track_details(history, as_of),
+        "track_ranks": charts.track_ranks(history, as_of),
+    }
+
 
 def materialize_models(history: History, out: Publication, as_of: datetime) -> dict[str, DataFrame]:
-    """Write the five models that the pages read, all as of one time."""
-    return out.replace(
-        {
-            "artists": history.artists,
-            "tracks": history.tracks,
-            "scrobbles": plays.local_time_scrobbles(history),
-            "track_details": details.track_details(history, as_of),
-            "track_ranks": charts.track_ranks(history, as_of),
-        }
-    )
+    """Write each of the `models` to its own folder."""
+    return out.replace(models(history, as_of))
 
 
 def publish_overview(history: History, out: Publication) -> dict[str, DataFrame]:
@@ -59,7 +65,8 @@ def publish_track_pages(
 ) -> dict[str, DataFrame]:
     """Write every track's page record, details, chart movement and daily history.
 
-    The files are sorted by track id, so `read_track_page` reads one row group of each table.
+    Each table is sharded into folders by a hash of the track id, and sorted by id within them, so
+    `read_track_page` reads one row group.
     """
     tables = {
         "pages": details.track_pages(history),
@@ -67,9 +74,25 @@ def publish_track_pages(
         "ranks": charts.track_ranks(history, as_of),
         "daily_history": details.track_daily_history(history).withColumnRenamed("track_id", "id"),
     }
-    return out.replace({name: rows.orderBy("id") for name, rows in tables.items()})
+    shards = _shard_count(history.scrobbles)
+    layout = {"shards": F.lit(shards), "shard": F.pmod(F.hash("id"), F.lit(shards))}
+    for name, rows in tables.items():
+        sharded = rows.repartition(shards, "id").withColumns(layout)
+        tables[name] = sharded.sortWithinPartitions(*layout, "id")
+    return {name: rows.drop(*layout) for name, rows in out.replace(tables, list(layout)).items()}
 
 
 def read_track_page(published: Publication, track_id: int) -> dict[str, DataFrame]:
     """One track's rows from each table of `publish_track_pages`."""
-    return {name: rows.where(F.col("id") == track_id) for name, rows in published.read().items()}
+    wanted = F.lit(track_id).cast("long")
+    is_wanted = (F.col("shard") == F.pmod(F.hash(wanted), "shards")) & (F.col("id") == wanted)
+    tables = published.read().items()
+    return {name: rows.where(is_wanted).drop("shards", "shard") for name, rows in tables}
+
+
+def _shard_count(scrobbles: DataFrame) -> int:
+    """The number of shuffle partitions, which saves a shuffle, unless the shards would be tiny."""
+    spark = scrobbles.sparkSession
+    by_size = estimated_bytes(scrobbles) // PLAY_BYTES_PER_SHARD
+    worthwhile = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))

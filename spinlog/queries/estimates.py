@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinlog.learning import durations, forecast, hour_clusters, neighbours, skips
 from spinlog.operators import sessions, sketches
 from spinlog.queries.common import AS_OF
-from spinlog.sources.inputs import read_history, read_table
+from spinlog.sources.data_folder import read_history, read_table
 
 SKIPS_LEARNED_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 

@@ -11,11 +11,12 @@ from spinlog.plans import exports as export_jobs
 from spinlog.queries.common import empty_warehouse, writable_copy
 from spinlog.queries.sql_parts import CATALOG, STORED, local_time
 from spinlog.sources import schemas
-from spinlog.sources.inputs import read_history, read_table
+from spinlog.sources.data_folder import read_history, read_table
 
 _TYPED_FIELDS = ", ".join(
     f"TRY_CAST(json_extract_string(record, '$.{name}') AS {dtype}) AS {name}"
     for name, dtype in map(str.split, schemas.EXPORT_RECORD.split(","))
+    if name != "ts"
 )
 _RECORDS = f"""
 arrays AS (
@@ -23,7 +24,8 @@ arrays AS (
            CASE WHEN json_valid(body) THEN json_extract(body, '$[*]') END AS entries
     FROM export_files
 ), records AS (
-    SELECT file_id, pos, username, {_TYPED_FIELDS}
+    SELECT file_id, pos, username,
+           make_timestamp(epoch_us(TRY_CAST(record ->> 'ts' AS TIMESTAMPTZ))) AS ts, {_TYPED_FIELDS}
     FROM (SELECT file_id, username, generate_subscripts(entries, 1) - 1 AS pos,
                  unnest(entries) AS record FROM arrays)
     WHERE json_type(record) = 'OBJECT'

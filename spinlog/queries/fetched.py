@@ -1,11 +1,10 @@
 """Fetched input before it is stored: what is usable in it, and what would be new."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spinlog.operators import loading, lookups, pages
 from spinlog.queries.sql_parts import FETCHED, STORED, TRACK_INFO, integer
-from spinlog.sources.inputs import read_history, read_table
+from spinlog.sources.data_folder import read_history, read_table
 
 
 def read_play_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ TRACK_KEYS_SQL = f"WITH {STORED} SELECT track_id, artist, track FROM stored_trac
 def new_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged artists that aren't stored yet."""
     staged = read_table(spark, data_dir, "staged_plays")
-    return loading.new_artists(read_history(spark, data_dir), staged)
+    return loading.new_artists(read_table(spark, data_dir, "artists"), staged)
 
 
 NEW_ARTISTS_SQL = "SELECT artist AS name FROM staged_plays EXCEPT SELECT name FROM artists"
@@ -106,7 +105,8 @@ def resolve_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESOLVE_TRACK_IDS_SQL = f"""
 WITH {STORED}
-SELECT DISTINCT track_id, uts, is_loved, seq FROM staged_plays JOIN track_index USING (artist, track)
+SELECT DISTINCT track_id, uts, is_loved, seq
+FROM staged_plays JOIN track_index USING (artist, track)
 """
 
 

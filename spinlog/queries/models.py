@@ -10,7 +10,7 @@ from spinlog.operators import charts, constraints, details, plays
 from spinlog.plans import publish
 from spinlog.queries.common import AS_OF, new_publication
 from spinlog.queries.sql_parts import CATALOG, LOCAL_AS_OF, PLAYS, UTC_AS_OF
-from spinlog.sources.inputs import read_history
+from spinlog.sources.data_folder import read_history
 
 
 def local_time_scrobbles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from spinlog.operators import plays, rankings, summaries, timeline
 from spinlog.plans import publish
 from spinlog.queries.common import SELECTED_YEARS, new_publication
 from spinlog.queries.sql_parts import IN_SELECTED_YEARS, PLAYS
-from spinlog.sources.inputs import read_history
+from spinlog.sources.data_folder import read_history
 
 Years = Iterable[int] | None
 
@@ -109,7 +109,8 @@ WITH {PLAYS}, named AS (
     ON artist, album, track INTO NAME dimension VALUE name
 ), lists AS (
     SELECT year, dimension,
-           row_number() OVER (PARTITION BY year, dimension ORDER BY count(*) DESC, name) AS position,
+           row_number() OVER (PARTITION BY year, dimension ORDER BY count(*) DESC, name)
+               AS position,
            name, count(*) AS scrobbles
     FROM named GROUP BY year, dimension, name QUALIFY position <= 10
 )

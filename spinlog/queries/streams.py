@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinlog.operators.loading import NAMES, track_keys
 from spinlog.queries.common import AS_OF_AFTER_LOAD, new_publication, writable_copy
 from spinlog.queries.sql_parts import FETCHED, FIXES, PLAYS, STORED
-from spinlog.sources.inputs import read_history, read_table
+from spinlog.sources.data_folder import read_history, read_table
 from spinlog.sources.scratch import scratch_folder
 from spinlog.streaming import plays, totals
 from spinlog.streaming import warehouse as warehouse_streams

@@ -9,7 +9,7 @@ from spinlog.plans import publish
 from spinlog.queries.common import AS_OF, new_publication
 from spinlog.queries.models import TRACK_DETAILS_SQL, TRACK_STANDINGS
 from spinlog.queries.sql_parts import CATALOG, PLAYS, base_title
-from spinlog.sources.inputs import read_history, read_table
+from spinlog.sources.data_folder import read_history, read_table
 
 _TITLED = f"{CATALOG}, titled AS (SELECT *, {base_title('track')} AS base_title FROM catalog)"
 
@@ -20,7 +20,8 @@ def all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALL_TRACKS_SQL = f"""
-WITH {CATALOG} SELECT track_id, track, artist, album, scrobbles FROM catalog WHERE artist IS NOT NULL
+WITH {CATALOG}
+SELECT track_id, track, artist, album, scrobbles FROM catalog WHERE artist IS NOT NULL
 """
 
 

@@ -4,13 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These only tune. Results are the same in any session, whatever its time zone or ANSI mode.
-TUNING = {
+# The jobs also run in any other session, whatever its time zone or ANSI mode.
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each batch of a stream runs the same few hundred pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state grows with the catalogue, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A JSON object that repeats a key keeps the last value instead of being quarantined.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -18,5 +25,5 @@ def build_session(
     app_name: str = "spinlog", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without a `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,19 +2,20 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern; none if the folder doesn't exist."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     if not file_system.exists(file):
         return None
     stream = file_system.open(file)
@@ -26,7 +27,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. Fails if it exists."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     stream = file_system.create(file, False)
     try:
         stream.write(text.encode())
@@ -34,15 +35,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that lasts until the application ends. Fails if it exists."""
-    file_system, folder = _locate(spark, path)
-    if file_system.exists(folder):
-        raise FileExistsError(path)
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -3,26 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.functions.clock import Clock
-from spinlog.history import History
 from spinlog.sources import schemas
 
-STAR_TABLES = ("artists", "tracks", "scrobbles")
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: in one Parquet file or folder named after it."""
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_landed(spark, table_path(data_dir, table), table)
-
-
-def read_history(spark: SparkSession, data_dir: str, clock: Clock = Clock()) -> History:
-    return History(*(read_table(spark, data_dir, table) for table in STAR_TABLES), clock)
-
-
 def read_landed(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet"
 ) -> DataFrame:

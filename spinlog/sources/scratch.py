@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,32 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on the cluster's shared storage, kept until the application ends."""
+    """Create a folder on the cluster's shared storage that lasts until the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/spinlog-{purpose}-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, path)
+    file_system, own_folder = files.locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
     return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a table on shared storage.
+    """Compute rows once, into a table on shared storage that lasts until the application ends.
 
     The result has no lineage and a known size, and it stays the same whichever tasks are retried.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a `materialize` whose tables are removed when the block ends, for repeated jobs."""
+    path = scratch_folder(spark, "work")
+    try:
+        yield partial(_write_and_read, path)
+    finally:
+        file_system, own_folder = files.locate(spark, path)
+        file_system.cancelDeleteOnExit(own_folder)
+        file_system.delete(own_folder, True)
 
 
 @contextmanager
@@ -45,6 +57,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -5,6 +5,7 @@ it. Readers therefore see the old state or the new one, on object stores too, an
 overwritten or deleted. An output takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,7 @@ from spinlog.history import YEAR_PARTITION
 from spinlog.sources import files
 
 MARKER = "_COMPLETE"
+SCHEMAS_FILE = "_schemas.json"
 
 # Upserts are merged when the table is read. Once this many have piled up, it is rewritten.
 UPSERTS_BEFORE_COMPACTION = 16
@@ -75,28 +77,35 @@ class _Output:
 class Publication(_Output):
     """A set of tables, each in its own folder, that are always replaced together."""
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+    ) -> dict[str, DataFrame]:
         """Write the tables side by side, publish them at once, and return them as written."""
         folder = self._next_folder("replace")
 
-        def write(name: str) -> DataFrame:
-            tables[name].write.parquet(f"{folder}/{name}")
-            return self.spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+        def write(name: str) -> None:
+            tables[name].write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
 
         with ThreadPoolExecutor(len(tables)) as pool:
-            in_this_job_group = inheritable_thread_target(self.spark)
-            writes = {name: pool.submit(in_this_job_group(write), name) for name in tables}
-            written = {name: pending.result() for name, pending in writes.items()}
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), n) for n in tables]
+        for finished in writes:
+            finished.result()
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        files.create_text(self.spark, f"{folder}/{SCHEMAS_FILE}", json.dumps(schemas))
         self._mark_complete(folder)
-        return written
+        return self.read()
 
     def read(self) -> dict[str, DataFrame]:
         """The published tables by name, all from the same run."""
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        folders = files.find(self.spark, versions[-1].path, "[a-z]*")
-        return {path.rsplit("/", 1)[1]: self.spark.read.parquet(path) for path in folders}
+        folder = versions[-1].path
+        schemas = json.loads(files.read_text(self.spark, f"{folder}/{SCHEMAS_FILE}"))
+        return {
+            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
+            for name, schema in schemas.items()
+        }
 
 
 @dataclass(frozen=True)
@@ -185,7 +194,7 @@ class Table(_Output):
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         latest = changes.withColumn("version", age).where(F.col("version") == 1).drop("version")
         if self.deleted_when:
-            latest = latest.where(~F.expr(self.deleted_when))
+            latest = latest.where(~F.expr(self.deleted_when).eqNullSafe(True))
         return rows.join(changes, same_key, "left_anti").unionByName(latest)
 
     def _scan(self, folders: list[str]) -> DataFrame:

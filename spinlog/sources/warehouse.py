@@ -71,6 +71,11 @@ class Warehouse:
             files.create_text(spark, f"{root}/{_ORIGIN_FILE}", origin)
         return cls(spark, root, clock)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a folder is a warehouse that was copied from somewhere or has been loaded."""
+        return bool(files.find(spark, root, f"{{{_ORIGIN_FILE},artists/version=*}}"))
+
     def history(self) -> History:
         """One state of the three tables, unaffected by later writes."""
         # Loads write parents first. Reading children first never finds a row without its parent.

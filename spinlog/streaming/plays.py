@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinlog.history import History, plays_during
 from spinlog.operators import loading, sessions
 from spinlog.operators.joins import lookup_join
-from spinlog.sources.scratch import cached, materialize
+from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.sinks import Table
 from spinlog.streaming.runner import run_until_caught_up
 
@@ -22,19 +22,21 @@ def stream_new_plays(history: History, staged: DataFrame, out: str) -> DataFrame
 
     `track_id` is the stored track with the play's names, or null if there is none.
     """
+    spark = staged.sparkSession
     play = [*loading.NAMES, "uts"]
     schema = "artist string, track string, uts bigint, track_id bigint"
-    passed_on = Table(staged.sparkSession, out, schema, by_time=True)
+    passed_on = Table(spark, out, schema, by_time=True)
     index = materialize(loading.track_index(history))
-    stored = loading.stored_plays(history, index)
+    ids, stored = index.drop("copies"), loading.stored_plays(history, index)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        plays = batch.select(play).distinct()
-        with cached(lookup_join(plays, index, loading.NAMES, "left", spread_by="uts")) as plays:
+        with working_tables(spark) as save:
+            once_each = batch.select(play).distinct()
+            plays = save(lookup_join(once_each, ids, loading.NAMES, "left", spread_by="uts"))
             spans = loading.time_spans(plays)
             is_known = F.isnotnull("track_id")
             not_stored = loading.unseen_plays(plays.where(is_known), plays_during(stored, *spans))
-            repeats = plays_during(passed_on.read(), *spans).join(plays, play, "left_semi")
+            repeats = loading.narrowed_to(plays, plays_during(passed_on.read(), *spans), play)
             candidates = not_stored.unionByName(plays.where(~is_known))
             passed_on.append(candidates.join(repeats, play, "left_anti"), batch_id)
 
@@ -56,7 +58,8 @@ def stream_listening_sessions(staged: DataFrame, out: str) -> DataFrame:
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        with cached(sessions.listener_plays(batch)) as plays:
+        with working_tables(spark) as save:
+            plays = save(sessions.listener_plays(batch))
             earlier = plays_during(counted.read(), *loading.time_spans(plays))
             # A replay after a stop gets these same plays back, though they are by then stored.
             new = counted.append(loading.unseen(plays, earlier, sessions.LISTENER_PLAY), batch_id)

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.sources.inputs import read_table, stream_landed
+from spinlog.sources.data_folder import read_table
+from spinlog.sources.inputs import read_landed, stream_landed
 from spinlog.sources.scratch import scratch_folder
 
 
@@ -36,14 +37,18 @@ def run_until_caught_up(
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream the rows of a stored table, unchanged and in no particular order, in some batches.
+    """Stream the rows of a stored table, unchanged, in some batches.
 
-    A file stream takes whole files, so the rows are first dealt out over enough of them.
+    A file stream takes whole files, so the table is first landed in as many deliveries, each a
+    range of its first column, the arrival number.
     """
     rows = read_table(spark, data_dir, table)
+    arrival = F.col(rows.columns[0])
+    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    width = (last - first) // batches + 1
     landing = f"{scratch_folder(spark, 'replay')}/{table}"
-    delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(landing)
-    file_count = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    files_per_batch = max(math.ceil(file_count / batches), 1)
-    return stream_landed(spark, landing, table, files_per_batch=files_per_batch).drop("delivery")
+    for start in range(first, last + 1, width):
+        delivery = rows.where(arrival.between(start, min(start + width - 1, last)))
+        delivery.write.mode("append").parquet(landing)
+    file_count = len(read_landed(spark, landing, table).inputFiles())
+    return stream_landed(spark, landing, table, files_per_batch=math.ceil(file_count / batches))

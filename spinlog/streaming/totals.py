@@ -11,7 +11,7 @@ from spinlog.functions.durations import MS_PER_HOUR
 from spinlog.history import History
 from spinlog.operators.charts import trailing_artist_plays
 from spinlog.operators.timeline import daily_totals
-from spinlog.sources.scratch import cached
+from spinlog.sources.scratch import working_tables
 from spinlog.sources.sinks import Table
 from spinlog.streaming.runner import run_until_caught_up
 
@@ -26,7 +26,8 @@ def stream_track_totals(scrobbles: DataFrame, out: str, clock: Clock = Clock())
         clock.time(F.max("uts")).alias("last_scrobble"),
     )
     table = Table(scrobbles.sparkSession, out, totals.schema.toNullable().toDDL(), ["track_id"])
-    run_until_caught_up(totals, out, table.upsert, output_mode="update")
+    # A replayed batch has to run again, to restore the state. It just writes the same totals.
+    run_until_caught_up(totals, out, lambda changed, _: table.upsert(changed), "update")
     return table.read()
 
 
@@ -58,7 +59,8 @@ def _keep_sums(
     key = list(table.key)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(sums_of(replace(history, scrobbles=batch))) as increments:
+        with working_tables(table.spark) as save:
+            increments = save(sums_of(replace(history, scrobbles=batch)))
             so_far = table.read().join(increments, key, "left_semi")
             sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
             table.upsert(so_far.unionByName(increments).groupBy(key).agg(*sums), batch_id)
