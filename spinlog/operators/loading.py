@@ -131,6 +131,11 @@ def stored_plays(history: History, index: DataFrame) -> DataFrame:
     return plays.withColumn("track_id", F.coalesce("indexed_id", "track_id")).drop("indexed_id")
 
 
+def high_water_mark(scrobbles: DataFrame) -> DataFrame:
+    """One row with the `uts` of the latest stored play, null if there is none."""
+    return scrobbles.agg(F.max("uts").alias("uts"))
+
+
 def time_spans(plays: DataFrame, margin: int = 0) -> list[Span]:
     """At most two ranges that cover some plays, so that only those times are searched for them.
 
@@ -205,7 +210,7 @@ def classify_staged_plays(history: History, staged: DataFrame) -> DataFrame:
         .distinct()
         .join(firsts.select("seq", F.col("uts").alias("first_uts")), "seq", "left")
         .join(stored.select("seq", F.lit(True).alias("is_stored")), "seq", "left")
-        .withColumn("mark", history.scrobbles.agg(F.max("uts")).scalar())
+        .withColumn("mark", high_water_mark(history.scrobbles).scalar())
     )
     verdict = (
         F.when(F.isnull("first_uts"), "repeat")

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from spinlog.functions.clock import Clock
 from spinlog.sources.scratch import scratch_folder
 from spinlog.sources.sinks import Publication
 from spinlog.sources.warehouse import Warehouse
@@ -13,6 +14,7 @@ AS_OF = datetime(2025, 8, 31, 12, tzinfo=timezone.utc)
 AS_OF_AFTER_LOAD = datetime(2025, 10, 31, 12, tzinfo=timezone.utc)
 
 SELECTED_YEARS = (2023, 2024)
+BACKFILL = Clock().year_span(2024)
 
 
 def writable_copy(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -1,8 +1,12 @@
 """Fetched input before it is stored: what is usable in it, and what would be new."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spinlog.functions.clock import Span
+from spinlog.history import plays_during
 from spinlog.operators import loading, lookups, pages
+from spinlog.queries.common import BACKFILL
 from spinlog.queries.sql_parts import FETCHED, STORED, TRACK_INFO, integer
 from spinlog.sources.data_folder import read_history, read_table
 
@@ -33,6 +37,33 @@ def clean_page_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_PAGE_PLAYS_SQL = f"WITH {FETCHED} SELECT * FROM fetched"
 
 
+def filter_time_range(
+    spark: SparkSession,
+    data_dir: str,
+    from_ts: int | None = BACKFILL.first,
+    to_ts: int | None = BACKFILL.last,
+) -> DataFrame:
+    """The fetched plays that a load with these bounds would attempt. A bound of 0 is no bound."""
+    return plays_during(clean_page_plays(spark, data_dir), Span(from_ts or None, to_ts or None))
+
+
+FILTER_TIME_RANGE_SQL = f"{CLEAN_PAGE_PLAYS_SQL} WHERE uts BETWEEN 1704052800 AND 1735675199"
+
+
+def read_track_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response that counts for each track that was looked up, and whether it succeeded."""
+    first = lookups.read_track_info(read_table(spark, data_dir, "track_lookups"))
+    return first.withColumn("succeeded", F.isnotnull("payload")).drop("payload")
+
+
+READ_TRACK_INFO_SQL = f"""
+WITH {TRACK_INFO}
+SELECT artist, track, lookup_id,
+       json_type(doc, '$.track') IS NOT DISTINCT FROM 'OBJECT' AS succeeded
+FROM first_responses
+"""
+
+
 def normalize_track_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One album, length and global play count for each track that was looked up."""
     return lookups.normalize_track_info(read_table(spark, data_dir, "track_lookups"))
@@ -110,6 +141,14 @@ FROM staged_plays JOIN track_index USING (artist, track)
 """
 
 
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the latest stored play, from which the regular load continues."""
+    return loading.high_water_mark(read_table(spark, data_dir, "scrobbles"))
+
+
+HIGH_WATER_MARK_SQL = "SELECT max(uts) AS uts FROM scrobbles"
+
+
 def classify_staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged plays are repeats, stored, new, or too late for the regular load."""
     staged = read_table(spark, data_dir, "staged_plays")

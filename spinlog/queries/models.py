@@ -1,5 +1,6 @@
 """The models that the pages read, the charts built on them, and the audit of the stored tables."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spinlog.operators import charts, constraints, details, plays
 from spinlog.plans import publish
-from spinlog.queries.common import AS_OF, new_publication
-from spinlog.queries.sql_parts import CATALOG, LOCAL_AS_OF, PLAYS, UTC_AS_OF
+from spinlog.queries.common import AS_OF, SELECTED_YEARS, new_publication
+from spinlog.queries.sql_parts import CATALOG, IN_SELECTED_YEARS, LOCAL_AS_OF, PLAYS, UTC_AS_OF
 from spinlog.sources.data_folder import read_history
 
 
@@ -27,6 +28,16 @@ FROM plays
 """
 
 
+def filter_years(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = SELECTED_YEARS
+) -> DataFrame:
+    """The play model of the selected local years."""
+    return plays.local_time_scrobbles(read_history(spark, data_dir).in_years(years))
+
+
+FILTER_YEARS_SQL = f"{LOCAL_TIME_SCROBBLES_SQL} WHERE {IN_SELECTED_YEARS}"
+
+
 def track_details(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, track_id: int | None = None
 ) -> DataFrame:
@@ -128,6 +139,11 @@ def period_play_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return charts.period_play_counts(read_history(spark, data_dir), as_of)
 
 
+def charted_track_ids(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The ids of the tracks played in any chart period."""
+    return period_play_counts(spark, data_dir, as_of).select("id")
+
+
 def period_ranks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The tracks played in any chart period, with their plays and rank in all four."""
     return charts.period_ranks(read_history(spark, data_dir), as_of)
@@ -140,6 +156,7 @@ def track_rank_lookup(
     return charts.track_rank_lookup(track_ranks(spark, data_dir, as_of), track_id)
 
 
+CHARTED_TRACK_IDS_SQL = f"SELECT id FROM ({TRACK_RANKS_SQL})"
 PERIOD_PLAY_COUNTS_SQL = f"SELECT id, COLUMNS('play_count') FROM ({TRACK_RANKS_SQL})"
 PERIOD_RANKS_SQL = f"""
 SELECT id, play_count_4w, rank_4w, prev_play_count_4w, prev_rank_4w,

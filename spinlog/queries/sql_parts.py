@@ -110,7 +110,7 @@ _DURATION = integer("json_extract_string(doc, '$.track.duration')", "[0-9]+")
 _PLAYCOUNT = integer("json_extract_string(doc, '$.track.playcount')", "[0-9]+")
 TRACK_INFO = f"""
 first_responses AS (
-    SELECT DISTINCT ON (artist, track) artist, track,
+    SELECT DISTINCT ON (artist, track) artist, track, lookup_id,
            CASE WHEN NOT json_valid(response) THEN NULL
                 WHEN NOT json_exists(response, '$.error') THEN response END AS doc
     FROM track_lookups ORDER BY lookup_id
