@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.functions.clock import Clock
+from spinlog.history import History
 from spinlog.operators import constraints, loading, missing_durations, search
 from spinlog.plans import exports, ingest, publish, repair
 from spinlog.plans.refresh import refresh
@@ -47,6 +48,8 @@ OPTIONS = {
     "k": {"type": int, "help": "length of a top list"},
     "page": {"type": int},
     "page_size": {"type": int},
+    "sort": {"nargs": "+", "metavar": "COLUMN", "help": "columns to order the rows by"},
+    "descending": {"action": "store_true"},
     "text": {"help": "text to look for in titles, artists and albums"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -121,7 +124,7 @@ class Commands:
 
     @command("warehouse input", "format raw username")
     def load_exports(self):
-        """Rebuild the typed table of playbacks from history exports."""
+        """Add the records of new history exports to the typed table of playbacks."""
         return {"playbacks": exports.load_exports(self._warehouse(), self._export_files()).count()}
 
     @command("warehouse input", "lookups format raw username")
@@ -208,13 +211,16 @@ class Commands:
             rows.createOrReplaceTempView(name)
         return self._written_or_shown(self.spark.sql(self.args.statement))
 
-    @command("name data", f"out {QUERY_PARAMETERS}")
+    @command("name data", f"out sort descending {QUERY_PARAMETERS}")
     def query(self):
         """Run a named query, and show its first rows or write all of them."""
         query, parameters = all_queries()[self.args.name], self._given(QUERY_PARAMETERS)
         if unknown := parameters.keys() - inspect.signature(query).parameters.keys():
             raise SystemExit(f"{self.args.name} doesn't take: {', '.join(sorted(unknown))}")
-        return self._written_or_shown(query(self.spark, self.args.data, **parameters))
+        rows = query(self.spark, self.args.data, **parameters)
+        if self.args.sort:
+            rows = rows.orderBy(self.args.sort, ascending=not self.args.descending)
+        return self._written_or_shown(rows)
 
     def _given(self, names: str) -> dict:
         values = {name: getattr(self.args, name) for name in names.split()}
@@ -223,7 +229,7 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse, self.clock)
 
-    def _history(self):
+    def _history(self) -> History:
         return read_history(self.spark, self.args.data, self.clock)
 
     def _out(self) -> Publication:

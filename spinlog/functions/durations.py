@@ -24,6 +24,11 @@ def lacks_duration(duration_ms: str = "duration_ms") -> Column:
     return F.col(duration_ms).isNull() | (F.col(duration_ms) == 0)
 
 
+def total_ms(duration_ms: str) -> Column:
+    """The sum of lengths as a double, which can't overflow and is exact for 285,000 years."""
+    return F.sum(F.col(duration_ms).cast("double"))
+
+
 def typed_duration_ms(text: Column) -> Column:
     """The milliseconds meant by "3:35", "1:02:03" or "215000"; null unless that is a valid length.
 
@@ -38,8 +43,8 @@ def typed_duration_ms(text: Column) -> Column:
         return F.try_add(F.try_multiply(total, F.lit(60)), value)
 
     def to_valid_ms(total: Column) -> Column:
-        total_ms = F.try_multiply(total, unit)
-        return F.when(total_ms.between(1, LONGEST_DURATION_MS), total_ms).cast("long")
+        length = F.try_multiply(total, unit)
+        return F.when(length.between(1, LONGEST_DURATION_MS), length).cast("long")
 
     return F.aggregate(pieces, F.lit(0).cast(_WIDE_INTEGER), add_piece, to_valid_ms)
 

@@ -33,10 +33,15 @@ def base_title(title: Column) -> Column:
 
 
 def search_term(text: Column) -> Column:
-    """Typed search text in the form in which it is compared. Null searches for everything."""
-    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
+    """Typed search text in the form in which it is compared. Null searches for everything.
+
+    A term may match anywhere in a name, so a `%` at either end adds nothing and is dropped.
+    """
+    return F.btrim(F.lower(F.trim(F.coalesce(text, F.lit("")))), F.lit("%"))
 
 
-def contains_pattern(term: Column) -> Column:
-    """The LIKE pattern for "contains this term". `%` and `_` stay wild; a backslash is literal."""
-    return F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+def contains_term(name: Column, term: Column) -> Column:
+    """Whether a lower-case name has a `search_term`. `%` and `_` are wild; a backslash isn't."""
+    pattern = F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    has_wildcard = term.contains("%") | term.contains("_")
+    return F.when(has_wildcard, F.like(name, pattern)).otherwise(name.contains(term))

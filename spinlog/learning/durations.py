@@ -14,10 +14,12 @@ from spinlog.sources.scratch import materialize
 # Known lengths whose track id is a multiple of this are kept out of training, to measure the error.
 HOLDOUT_EVERY = 5
 
+BASELINE_GROUP = ("artist_id",)
+
 # The groups whose effects are learned in turn, each with the number of known lengths at which
 # half of its measured effect is believed.
 EFFECTS = (
-    (("artist_id",), 0.5),
+    (BASELINE_GROUP, 0.5),
     (("version_note",), 10),
     (("base_title",), 10),
     (("artist_id", "base_title"), 4),
@@ -49,14 +51,16 @@ def impute_durations(tracks: DataFrame) -> Fit:
         F.lower(F.trim(after_title)).alias("version_note"),
         F.when(F.col("role") == "train", F.ln("duration_ms")).alias("target"),
     )
-    rows = rows.withColumn("estimate", rows.agg(_median(F.col("target"))).scalar())
+    overall = _medians(rows, [], F.col("target")).select("median").scalar()
+    rows = rows.withColumn("estimate", overall)
     for group, half_belief in EFFECTS:
-        rows = _with_group_error(rows, group)
-        if "baseline" not in rows.columns:
-            rows = rows.withColumn("baseline", F.col("estimate") + F.zeroifnull("error"))
-        correction = F.col("error") * F.col("known") / (F.col("known") + half_belief)
+        offsets = _medians(rows, group, F.col("target") - F.col("estimate"))
+        rows = lookup_join(rows, offsets, group, "left", spread_by="id")
+        if group == BASELINE_GROUP:
+            rows = rows.withColumn("baseline", F.col("estimate") + F.zeroifnull("median"))
+        correction = F.col("median") * F.col("known") / (F.col("known") + half_belief)
         rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull(correction))
-        rows = materialize(rows.drop("error", "known"))
+        rows = materialize(rows.drop("median", "known"))
 
     losses = (F.abs(F.col(guess) - F.ln("duration_ms")) for guess in ("estimate", "baseline"))
     errors = measure("Track lengths", rows.where(F.col("role") == "holdout"), *losses)
@@ -66,15 +70,14 @@ def impute_durations(tracks: DataFrame) -> Fit:
     return Fit(predictions, errors)
 
 
-def _with_group_error(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the median `error` of the training rows in each row's group, and how many are `known`."""
-    by_group = rows.dropna(subset=["target", *group]).groupBy(*group)
-    errors = by_group.agg(
-        _median(F.col("target") - F.col("estimate")).alias("error"), F.count("*").alias("known")
-    )
-    return lookup_join(rows, errors, group, "left", spread_by="id")
-
+def _medians(rows: DataFrame, group: Sequence[str], log_value: Column) -> DataFrame:
+    """Per group, the `median` of a value over the training rows, and how many of those are `known`.
 
-def _median(log_value: Column) -> Column:
-    # The aggregate keeps a count per distinct value. Three decimals bound those in any group.
-    return F.median(F.rint(log_value * 1_000)) / 1_000
+    Values are counted in steps of 0.1% first, which leaves a group of any size a few thousand rows.
+    """
+    steps = rows.select(*group, F.rint(log_value * 1_000).alias("step")).dropna()
+    histogram = steps.groupBy(*group, "step").count()
+    return histogram.groupBy(*group).agg(
+        (F.percentile("step", 0.5, F.col("count")) / 1_000).alias("median"),
+        F.sum("count").alias("known"),
+    )

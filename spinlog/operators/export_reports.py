@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Clock, weekday_name
-from spinlog.functions.durations import MS_PER_MINUTE
+from spinlog.functions.durations import MS_PER_MINUTE, total_ms
 from spinlog.operators.exports import ARTIST_FIELD, TRACK_FIELD, timed_playbacks
 from spinlog.operators.ordering import top_per_group
 from spinlog.sources.scratch import materialize
@@ -82,6 +82,6 @@ def _kind() -> Column:
 def _measures() -> list[Column]:
     return [
         F.count("*").alias("playbacks"),
-        (F.zeroifnull(F.sum("ms_played")) / MS_PER_MINUTE).alias("minutes"),
+        (F.zeroifnull(total_ms("ms_played")) / MS_PER_MINUTE).alias("minutes"),
         F.avg(F.col("skipped").cast("int")).alias("skip_rate"),
     ]

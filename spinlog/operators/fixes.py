@@ -7,6 +7,7 @@ from spinlog.functions.durations import (
     MS_PER_HOUR,
     is_skip_answer,
     lacks_duration,
+    total_ms,
     typed_duration_ms,
 )
 from spinlog.history import History
@@ -83,4 +84,4 @@ def _parsed(fixes: DataFrame) -> DataFrame:
 
 
 def _hours(duration_ms: str) -> Column:
-    return F.zeroifnull(F.sum(duration_ms)) / MS_PER_HOUR
+    return F.zeroifnull(total_ms(duration_ms)) / MS_PER_HOUR

@@ -1,9 +1,9 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and that move little of a much larger side."""
 
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.sources.scratch import materialize
@@ -16,6 +16,12 @@ HOT_SHARE_OF_PARTITION = 0.25
 # Only the hottest keys are salted. Any others are joined unsalted, with the same result.
 MOST_SALTED_KEYS = 1_000
 
+# The bitmap of `prefilter` is this many 64-bit words at most, however many keys it holds.
+BITMAP_WORDS = 2**20
+
+# Keys beyond this size would set so many of its bits that it would filter out little.
+MOST_PREFILTER_BYTES = 256 * 2**20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -42,7 +48,7 @@ def lookup_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = int(partitions / HOT_SHARE_OF_PARTITION)
     strategy = "shuffle_hash" if fits_broadcast(lookup, partitions) else None
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _hash_of(keys, typed_as=rows)
     hot_hashes = _most_frequent(rows.select(key_hash.alias("hash")), min_share=1 / salts)
     if hot_hashes:
         is_hot = key_hash.isin(hot_hashes)
@@ -53,6 +59,23 @@ def lookup_join(
     return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")
 
 
+def prefilter(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows of a large table that match no row of `keys`, and none that match one.
+
+    A Bloom filter of the keys, of fixed size, is applied during the scan. The join that follows
+    then shuffles little more of the table than its matches, also where it is an anti join or the
+    keys are too many to broadcast.
+    """
+    if fits_broadcast(large.select(keys.columns)) or estimated_bytes(keys) > MOST_PREFILTER_BYTES:
+        return large
+    place = F.pmod(_hash_of(keys.columns, typed_as=large), F.lit(64 * BITMAP_WORDS))
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return large.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def fits_broadcast(lookup: DataFrame, parts: int = 1) -> bool:
     """Whether a lookup, or each of its parts, is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
@@ -65,7 +88,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
-    """Write out a lookup that is cut from large tables, so that its real size decides the join."""
+    """Write out rows that are cut from large tables, so that their real size decides a join."""
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
@@ -76,6 +99,11 @@ def _size_of(plan: JavaObject) -> int:
     return min(estimate, sum(sizes)) if sizes else estimate
 
 
+def _hash_of(keys: Sequence[str], typed_as: DataFrame) -> Column:
+    """A hash that both sides of a join agree on, even if their keys differ in width."""
+    return F.xxhash64(*(F.col(key).try_cast(typed_as.schema[key].dataType) for key in keys))
+
+
 def _most_frequent(hashes: DataFrame, min_share: float) -> list[int]:
     counts = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))

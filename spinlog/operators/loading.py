@@ -5,14 +5,15 @@ sorts earlier rows first. Names compare exactly, and whatever was stored first i
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Span
 from spinlog.history import History
 from spinlog.operators.catalog import named_tracks
-from spinlog.operators.joins import fits_broadcast, lookup_join, with_known_size
+from spinlog.operators.joins import lookup_join, prefilter, with_known_size
 from spinlog.operators.lookups import normalize_track_info
 from spinlog.operators.pages import PLAY_COLUMNS
 
@@ -58,9 +59,15 @@ def track_index(history: History) -> DataFrame:
     return by_names.agg(F.min("track_id").alias("track_id"), F.count("*").alias("copies"))
 
 
+def index_for(history: History, batch: DataFrame) -> DataFrame:
+    """A `track_index` that covers the titles of a batch, and little else of the catalogue."""
+    titles = batch.select(F.col("track").alias("name"))
+    return track_index(replace(history, tracks=prefilter(history.tracks, titles)))
+
+
 def match_tracks(history: History, batch: DataFrame) -> DataFrame:
     """The rows of `batch_tracks` with their `track_index` entry, which is null for a new track."""
-    return batch_tracks(batch).join(track_index(history), NAMES, "left")
+    return batch_tracks(batch).join(index_for(history, batch), NAMES, "left")
 
 
 def new_artists(artists: DataFrame, batch: DataFrame) -> DataFrame:
@@ -145,20 +152,9 @@ def time_spans(plays: DataFrame, margin: int = 0) -> list[Span]:
     return [Span(first - margin, last + margin) for _, first, last in spans.collect()]
 
 
-def narrowed_to(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of a large table, cut down to those of `rows` if these are few enough to broadcast.
-
-    An anti or semi join against the whole table would shuffle it, however few the rows are.
-    """
-    wanted, stored = rows.select(*key), stored.select(*key)
-    if fits_broadcast(wanted):
-        return stored.join(F.broadcast(wanted), list(key), "left_semi")
-    return stored
-
-
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't in a large table."""
-    return rows.join(narrowed_to(rows, stored, key), list(key), "left_anti")
+    """The rows whose key isn't in a much larger table."""
+    return rows.join(prefilter(stored, rows.select(*key)), list(key), "left_anti")
 
 
 def unseen_plays(plays: DataFrame, stored: DataFrame, tolerance_seconds: int = 0) -> DataFrame:
@@ -170,16 +166,21 @@ def unseen_plays(plays: DataFrame, stored: DataFrame, tolerance_seconds: int = 0
     """
     if not tolerance_seconds:
         return unseen(plays, stored, PLAY_KEY)
-    slot_seconds = 2 * tolerance_seconds + 1
-    slots = stored.groupBy(
-        F.col("track_id").alias("stored_id"), F.floor(F.col("uts") / slot_seconds).alias("slot")
-    ).agg(F.min("uts").alias("first"), F.max("uts").alias("last"))
+
+    def slot(uts: Column) -> Column:
+        return F.floor(uts / (2 * tolerance_seconds + 1))
+
     edges = (F.col("uts") - tolerance_seconds, F.col("uts") + tolerance_seconds)
+    probed = plays.select("track_id", F.explode(F.array(*map(slot, edges))).alias("slot"))
+    slots = (
+        prefilter(stored.withColumn("slot", slot(F.col("uts"))), probed)
+        .groupBy(F.col("track_id").alias("stored_id"), "slot")
+        .agg(F.min("uts").alias("first"), F.max("uts").alias("last"))
+    )
     is_near = F.col("first").between(*edges) | F.col("last").between(*edges)
-    is_same_track = F.col("track_id") == F.col("stored_id")
+    is_match = (F.col("track_id") == F.col("stored_id")) & is_near
     for edge in edges:
-        is_in_slot = F.floor(edge / slot_seconds) == F.col("slot")
-        plays = plays.join(slots, is_same_track & is_in_slot & is_near, "left_anti")
+        plays = plays.join(slots, is_match & (slot(edge) == F.col("slot")), "left_anti")
     return plays
 
 
@@ -200,11 +201,11 @@ def classify_staged_plays(history: History, staged: DataFrame) -> DataFrame:
 
     A late play is older than the latest stored one, so only a backfill or a stream would add it.
     """
-    index = track_index(history)
-    firsts = staged.groupBy(*NAMES, "uts").agg(F.min("seq").alias("seq"))
+    index = with_known_size(index_for(history, staged))
+    firsts = with_known_size(staged.groupBy(*NAMES, "uts").agg(F.min("seq").alias("seq")))
     resolved = lookup_join(firsts, index, NAMES, spread_by="seq")
-    stored_keys = narrowed_to(resolved, stored_plays(history, index), PLAY_KEY)
-    stored = resolved.join(stored_keys, PLAY_KEY, "left_semi")
+    candidates = prefilter(stored_plays(history, index), resolved.select(PLAY_KEY))
+    stored = resolved.join(candidates, PLAY_KEY, "left_semi")
     plays = (
         staged.select("seq")
         .distinct()

@@ -11,7 +11,7 @@ from spinlog.operators.joins import lookup_join
 from spinlog.sources.scratch import materialize
 
 # How many of the latest plays are tried for each row wanted, before all plays are joined.
-SHORTLIST_FACTOR = 100
+SHORTLIST_FACTOR = 10
 
 
 def local_time_scrobbles(history: History) -> DataFrame:

@@ -1,9 +1,9 @@
 """Finding tracks by typed text or by facet picks, for one request or for a table of them."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.text import contains_pattern, search_term
+from spinlog.functions.text import contains_term, search_term
 from spinlog.history import History
 from spinlog.operators.catalog import all_tracks, most_played_first
 from spinlog.operators.charts import one_row_per_chart
@@ -12,10 +12,10 @@ from spinlog.operators.ordering import top, top_per_group
 
 FACETS = ("track", "artist", "album")
 
-# Up to this many different terms are tested directly while the catalogue is scanned.
-MOST_INLINE_TERMS = 200
+# Up to this many different fragments are each looked for in every track's names.
+MOST_SOUGHT_FRAGMENTS = 200
 
-# Beyond that, a term is tested only on the tracks that contain a fragment of it this long.
+# Beyond that, fragments are cut to this length, and a track lists all that its names hold.
 FRAGMENT_LENGTH = 4
 
 
@@ -32,15 +32,14 @@ def search(history: History, text: str | None, k: int = 10) -> DataFrame:
 
 
 def search_tracks(history: History, requests: DataFrame, k: int = 10) -> DataFrame:
-    """Run `search` for each `request_id` and its `search_text`, in one pass over the catalogue."""
+    """Run `search` for each `request_id` and its `search_text`, in one pass over the catalogue.
+
+    A term is joined only to the tracks that hold a literal fragment of it, and then tested whole.
+    """
     catalog = all_tracks(history)
     requests = requests.select("request_id", search_term(F.col("search_text")).alias("term"))
-    terms = requests.select("term").distinct().withColumn("literal", _longest_literal_run("term"))
-    first_terms = terms.take(MOST_INLINE_TERMS + 1)
-    if 0 < len(first_terms) <= MOST_INLINE_TERMS:
-        matches = _match_inline(_with_lower_case(catalog), sorted(first_terms))
-    else:
-        matches = _match_by_fragment(_with_lower_case(catalog), terms)
+    terms = requests.select("term").distinct()
+    matches = _candidates(_with_lower_case(catalog), terms).where(_matches(F.col("term")))
     best = top_per_group(matches.select("term", *catalog.columns), ["term"], most_played_first(), k)
     results = lookup_join(requests, best, "term", spread_by="request_id")
     return results.select("request_id", "position", *catalog.columns)
@@ -53,8 +52,19 @@ def search_facets(results: DataFrame) -> DataFrame:
     return by_value.agg(F.sum("scrobbles").alias("scrobbles"))
 
 
+def select_track(
+    history: History, track: str | None = None, artist: str | None = None, album: str | None = None
+) -> DataFrame:
+    """The most played track that has exactly the names given; no row if there is none."""
+    catalog = all_tracks(history)
+    for facet, pick in zip(FACETS, (track, artist, album)):
+        if pick is not None:
+            catalog = catalog.where(F.col(facet) == pick)
+    return catalog.orderBy(*most_played_first()).limit(1)
+
+
 def select_tracks(history: History, requests: DataFrame) -> DataFrame:
-    """Each request's most played track with its `pick_track`, `pick_artist` and `pick_album`.
+    """Run `select_track` for each request's `pick_track`, `pick_artist` and `pick_album`.
 
     A null pick allows anything. A track answers to eight selections, one for each way of leaving
     picks out, so listing those turns the match into a join on equal keys.
@@ -98,37 +108,27 @@ def selected_track_rank(selected: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def _with_lower_case(catalog: DataFrame) -> DataFrame:
-    lower_case = {f"lower_{facet}": F.lower(facet) for facet in FACETS}
-    return catalog.withColumns(lower_case).withColumn("all_names", F.concat_ws(" ", *lower_case))
+    return catalog.withColumns({f"lower_{facet}": F.lower(facet) for facet in FACETS})
 
 
 def _matches(term: Column) -> Column:
-    track, artist, album = (F.like(f"lower_{facet}", contains_pattern(term)) for facet in FACETS)
+    track, artist, album = (contains_term(F.col(f"lower_{facet}"), term) for facet in FACETS)
     return track | artist | album
 
 
-def _longest_literal_run(term: str) -> Column:
-    """The longest part of a term without a wildcard. Every match has to contain it."""
-    runs = F.transform(F.split(term, "[%_]"), lambda run: F.struct(F.length(run), run.alias("run")))
-    return F.array_max(runs)["run"]
-
-
-def _match_inline(catalog: DataFrame, terms: list[Row]) -> DataFrame:
-    hits = [
-        F.when(F.col("all_names").contains(literal) & _matches(F.lit(term)), term)
-        for term, literal in terms
-    ]
-    return catalog.withColumn("term", F.explode(F.array_compact(F.array(*hits))))
-
-
-def _match_by_fragment(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join each term to the tracks that hold the start of its longest literal run, then test."""
-    anchored = terms.withColumn("fragment", F.substring("literal", 1, FRAGMENT_LENGTH))
-    of_each_length = [
-        F.regexp_extract_all("all_names", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in range(FRAGMENT_LENGTH + 1)
-    ]
-    fragment = F.explode(F.array_distinct(F.concat(*of_each_length)))
-    fragments = catalog.withColumn("fragment", fragment)
-    candidates = lookup_join(fragments, anchored, "fragment", spread_by="track_id")
-    return candidates.where(_matches(F.col("term")))
+def _candidates(catalog: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pair each `term` with the tracks that could match it."""
+    runs = F.transform(F.split("term", "[%_]"), lambda run: F.struct(F.length(run), run.alias("s")))
+    terms = terms.withColumn("fragment", F.array_max(runs)["s"])
+    first = terms.select("fragment").distinct().take(MOST_SOUGHT_FRAGMENTS + 1)
+    names = F.col("all_names")
+    if len(first) <= MOST_SOUGHT_FRAGMENTS:
+        sought = F.lit(sorted(row.fragment for row in first)).cast("array<string>")
+        held = F.filter(sought, lambda fragment: names.contains(fragment))
+    else:
+        terms = terms.withColumn("fragment", F.substring("fragment", 1, FRAGMENT_LENGTH))
+        patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in range(FRAGMENT_LENGTH + 1))
+        held = F.array_distinct(F.concat(*(F.regexp_extract_all(names, p, 1) for p in patterns)))
+    all_names = F.concat_ws(" ", *(f"lower_{facet}" for facet in FACETS))
+    fragments = catalog.withColumn("all_names", all_names).withColumn("fragment", F.explode(held))
+    return lookup_join(fragments, terms, "fragment", spread_by="track_id")

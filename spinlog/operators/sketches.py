@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.history import History
@@ -19,6 +19,9 @@ TRACKED_ITEMS = 10_000
 # The quantile summary's rank error is at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
+# The sketches of a scan are first merged in groups of this many tasks, so no task gets them all.
+TASKS_PER_MERGE = 1_000
+
 
 def approx_active_catalog(history: History) -> DataFrame:
     """Exact plays and estimated distinct artists and tracks, per month, per year and overall.
@@ -27,27 +30,41 @@ def approx_active_catalog(history: History) -> DataFrame:
     """
     history = history.dated()
     plays = plays_with(history, named_tracks(history).select("track_id", "artist_id"))
-    months = plays.groupBy(history.clock.month().alias("month")).agg(
+    parts = plays.groupBy(history.clock.month().alias("month"), _task_group()).agg(
         F.count("*").alias("plays"),
         F.hll_sketch_agg("artist_id", HLL_REGISTER_BITS).alias("artists"),
         F.hll_sketch_agg("track_id", HLL_REGISTER_BITS).alias("tracks"),
     )
-    iso_date = F.col("month").cast("string")
-    periods = F.array(F.substring(iso_date, 1, 7), F.substring(iso_date, 1, 4), F.lit("all"))
-    by_period = months.withColumn("period", F.explode(periods)).groupBy("period")
-    return by_period.agg(
+    merged = [
         F.sum("plays").alias("plays"),
-        F.hll_sketch_estimate(F.hll_union_agg("artists")).alias("approx_artists"),
-        F.hll_sketch_estimate(F.hll_union_agg("tracks")).alias("approx_tracks"),
+        F.hll_union_agg("artists").alias("artists"),
+        F.hll_union_agg("tracks").alias("tracks"),
+    ]
+    iso_date = F.col("month").cast("string")
+    names = F.array(F.substring(iso_date, 1, 7), F.substring(iso_date, 1, 4), F.lit("all"))
+    months = parts.groupBy("month").agg(*merged)
+    periods = months.withColumn("period", F.explode(names)).groupBy("period").agg(*merged)
+    return periods.select(
+        "period",
+        "plays",
+        F.hll_sketch_estimate("artists").alias("approx_artists"),
+        F.hll_sketch_estimate("tracks").alias("approx_tracks"),
     )
 
 
 def approx_heavy_tracks(history: History, min_share: float = 0.0025) -> DataFrame:
     """The tracks with more than `min_share` of a year's plays, give or take 0.04% of them."""
     most_that_qualify = min(math.ceil(2 / min_share), TRACKED_ITEMS)
-    frequent = F.expr(f"approx_top_k(track_id, {most_that_qualify}, {TRACKED_ITEMS})")
-    by_year = _track_plays_by_year(history).groupBy("year")
-    years = by_year.agg(F.count("*").alias("year_plays"), frequent.alias("frequent"))
+    sketch = F.expr(f"approx_top_k_accumulate(track_id, {TRACKED_ITEMS})").alias("sketch")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {most_that_qualify})").alias("frequent")
+    years = (
+        _track_plays_by_year(history)
+        .groupBy("year", _task_group())
+        .agg(F.count("*").alias("plays"), sketch)
+        .groupBy("year")
+        .agg(F.sum("plays").alias("year_plays"), frequent)
+    )
     tracks = years.select("*", F.inline("frequent").alias("track_id", "approx_plays"))
     heavy = tracks.where(F.col("approx_plays") > min_share * F.col("year_plays"))
     return heavy.select("year", "track_id", "year_plays", "approx_plays")
@@ -68,6 +85,10 @@ def approx_play_count_quantiles(
     return levels.select("year", "percentile", "played_tracks", "approx_plays")
 
 
+def _task_group() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("task_group")
+
+
 def _track_plays_by_year(history: History) -> DataFrame:
     plays = history.timed().scrobbles.dropna(subset="track_id")
     return plays.select(history.clock.year().alias("year"), "track_id")

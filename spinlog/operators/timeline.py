@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Clock, Span, hour_label
-from spinlog.functions.durations import MS_PER_HOUR
+from spinlog.functions.durations import MS_PER_HOUR, total_ms
 from spinlog.history import History
 from spinlog.operators.catalog import track_attributes
 from spinlog.operators.plays import plays_with, plays_with_artist
@@ -40,7 +40,7 @@ def daily_totals(history: History) -> DataFrame:
     return by_day.agg(
         F.count("*").alias("scrobbles"),
         F.count("known").alias("known_scrobbles"),
-        F.sum("duration_ms").alias("listen_ms"),
+        total_ms("duration_ms").alias("listen_ms"),
     )
 
 

@@ -13,16 +13,18 @@ CLOCK_TOLERANCE_SECONDS = 60
 
 
 def load_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Rebuild the typed `playbacks` table from export files, and return it.
+    """Append the records of export files not loaded before to `playbacks`, and return them.
 
     A file that isn't one complete JSON array gives no records and is quarantined whole.
     """
-    parsed = parse_export_files(files.dropDuplicates(["file_id"]))
+    loaded = warehouse.playbacks.read().select("file_id").distinct()
+    new_files = files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
     is_unreadable = F.isnull("records")
-    with cached(parsed.withColumn("body", F.when(is_unreadable, F.col("body")))) as parsed:
+    body_if_unreadable = F.when(is_unreadable, F.col("body"))
+    with cached(parse_export_files(new_files).withColumn("body", body_if_unreadable)) as parsed:
         reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
         warehouse.rejected_exports.upsert(parsed.where(is_unreadable).withColumn("reason", reason))
-        return warehouse.playbacks.replace(records_of(parsed))
+        return warehouse.playbacks.append(records_of(parsed))
 
 
 def merge_export_plays(

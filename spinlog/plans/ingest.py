@@ -130,7 +130,7 @@ def insert_scrobbles(warehouse: Warehouse, batch: DataFrame) -> Insert:
     """
     history = warehouse.history()
     with working_tables(warehouse.spark) as save:
-        resolved = save(loading.resolve_track_ids(batch, loading.track_index(history)))
+        resolved = save(loading.resolve_track_ids(batch, loading.index_for(history, batch)))
         stored = history.during(*loading.time_spans(resolved)).scrobbles
         return _append_plays(warehouse, resolved, stored, resolved.count())
 

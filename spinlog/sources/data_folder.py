@@ -4,9 +4,11 @@ The folder either holds a `<table>.parquet` for each table, or is the root of a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Clock
 from spinlog.history import History
+from spinlog.sources import files, schemas
 from spinlog.sources.inputs import read_landed, table_path
 from spinlog.sources.warehouse import Warehouse
 
@@ -20,7 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str, clock: Clock = Clock()) -> History:
+    """The three stored tables. One that is absent fails only the reports that read it."""
     if Warehouse.exists(spark, data_dir):
         return Warehouse(spark, data_dir, clock).history()
-    tables = (read_landed(spark, table_path(data_dir, table), table) for table in STAR_TABLES)
-    return History(*tables, clock)
+    return History(*(_read_or_fail_on_use(spark, data_dir, table) for table in STAR_TABLES), clock)
+
+
+def _read_or_fail_on_use(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    path = table_path(data_dir, table)
+    if files.exists(spark, path):
+        return read_landed(spark, path, table)
+    failure = F.raise_error(f"There is no table at {path}")
+    typed = failure.cast(f"array<struct<{schemas.BY_TABLE[table]}>>")
+    return spark.range(1).select(F.inline(typed))

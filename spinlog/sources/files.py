@@ -13,6 +13,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, file = locate(spark, path)
@@ -35,6 +40,12 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same in every session."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

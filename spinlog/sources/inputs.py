@@ -33,8 +33,8 @@ def stream_landed(
 def read_export_folder(spark: SparkSession, path: str, username: str | None = None) -> DataFrame:
     """Read the `*.json` history exports under a folder as rows of `export_files`.
 
-    A file's id is a hash of its path, so it is the same in every run. Without a `username`, each
-    file belongs to the listener that its own folder is named after.
+    A file's id is a hash of its path and content, so it is the same in every run. Without a
+    `username`, each file belongs to the listener that its own folder is named after.
     """
     contents = spark.read.text(
         path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
@@ -42,7 +42,7 @@ def read_export_folder(spark: SparkSession, path: str, username: str | None = No
     location = F.col("_metadata.file_path")
     steps = F.split(F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))), "/")
     return contents.select(
-        F.xxhash64(location).alias("file_id"),
+        F.xxhash64(location, "value").alias("file_id"),
         (F.lit(username) if username else F.element_at(steps, -2)).alias("username"),
         F.element_at(steps, -1).alias("file_name"),
         F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),

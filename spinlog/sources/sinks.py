@@ -44,8 +44,10 @@ class _Output:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
-        in_use = self._current_versions()
-        newest = in_use[-1].number if in_use else 0
+        # The folder of a stream's last batch stays, as it shows that the batch was written.
+        batches = [v for v in self._complete_versions() if v.batch_id is not None]
+        in_use = self._current_versions() + batches[-1:]
+        newest = max((v.number for v in in_use), default=0)
         return [v.path for v in self._find("version=*") if v.number < newest and v not in in_use]
 
     def _complete_versions(self) -> list[_Version]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +62,7 @@ class Warehouse:
         under `root`. It costs the same for any size of history, and the originals are never
         touched. They have to stay in place until `compact` has been run.
         """
-        origin = os.path.abspath(data_dir) if os.path.exists(data_dir) else data_dir
+        origin = files.qualified(spark, data_dir)
         if files.read_text(spark, f"{root}/{_ORIGIN_FILE}") != origin:
             if files.find(spark, root, "*"):
                 raise FileExistsError(f"{root} is neither empty nor a copy of {origin}")

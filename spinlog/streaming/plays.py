@@ -6,17 +6,34 @@ by time, of which each batch reads only the times that it covers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.history import History, plays_during
 from spinlog.operators import loading, sessions
-from spinlog.operators.joins import lookup_join
+from spinlog.operators.joins import lookup_join, prefilter
 from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.sinks import Table
 from spinlog.streaming.runner import run_until_caught_up
 
 
+def new_plays_table(spark: SparkSession, out: str) -> Table:
+    """The output of `stream_new_plays`."""
+    schema = "artist string, track string, uts bigint, track_id bigint"
+    return Table(spark, out, schema, by_time=True)
+
+
+def sessions_table(spark: SparkSession, out: str) -> Table:
+    """The output of `stream_listening_sessions`."""
+    return Table(
+        spark,
+        f"{out}/sessions",
+        "username string, start_uts bigint, end_uts bigint, plays bigint",
+        key=["username", "start_uts"],
+        deleted_when="plays IS NULL",
+    )
+
+
 def stream_new_plays(history: History, staged: DataFrame, out: str) -> DataFrame:
     """Append each arriving play to a table once, unless `history` has it already.
 
@@ -24,8 +41,7 @@ def stream_new_plays(history: History, staged: DataFrame, out: str) -> DataFrame
     """
     spark = staged.sparkSession
     play = [*loading.NAMES, "uts"]
-    schema = "artist string, track string, uts bigint, track_id bigint"
-    passed_on = Table(spark, out, schema, by_time=True)
+    passed_on = new_plays_table(spark, out)
     index = materialize(loading.track_index(history))
     ids, stored = index.drop("copies"), loading.stored_plays(history, index)
 
@@ -36,9 +52,9 @@ def stream_new_plays(history: History, staged: DataFrame, out: str) -> DataFrame
             spans = loading.time_spans(plays)
             is_known = F.isnotnull("track_id")
             not_stored = loading.unseen_plays(plays.where(is_known), plays_during(stored, *spans))
-            repeats = loading.narrowed_to(plays, plays_during(passed_on.read(), *spans), play)
+            earlier = prefilter(plays_during(passed_on.read(), *spans), plays.select(play))
             candidates = not_stored.unionByName(plays.where(~is_known))
-            passed_on.append(candidates.join(repeats, play, "left_anti"), batch_id)
+            passed_on.append(candidates.join(earlier, play, "left_anti"), batch_id)
 
     run_until_caught_up(staged, out, pass_on)
     return passed_on.read().select(*play, "track_id")
@@ -49,13 +65,7 @@ def stream_listening_sessions(staged: DataFrame, out: str) -> DataFrame:
     spark = staged.sparkSession
     plays_schema = "username string, uts bigint, artist string, track string"
     counted = Table(spark, f"{out}/plays", plays_schema, by_time=True)
-    table = Table(
-        spark,
-        f"{out}/sessions",
-        "username string, start_uts bigint, end_uts bigint, plays bigint",
-        key=["username", "start_uts"],
-        deleted_when="plays IS NULL",
-    )
+    table = sessions_table(spark, out)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with working_tables(spark) as save:

@@ -6,8 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.sources.data_folder import read_table
-from spinlog.sources.inputs import read_landed, stream_landed
+from spinlog.sources.inputs import read_landed, stream_landed, table_path
 from spinlog.sources.scratch import scratch_folder
 
 
@@ -37,18 +36,25 @@ def run_until_caught_up(
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream the rows of a stored table, unchanged, in some batches.
+    """Stream the rows of a stored table, unchanged, in about `batches` batches.
 
-    A file stream takes whole files, so the table is first landed in as many deliveries, each a
-    range of its first column, the arrival number.
+    A file stream takes whole files. A table that has enough of them is streamed where it is.
     """
-    rows = read_table(spark, data_dir, table)
+    path = table_path(data_dir, table)
+    file_count = len(read_landed(spark, path, table).inputFiles())
+    if file_count <= batches:
+        path = _land_in_parts(read_landed(spark, path, table), batches)
+        file_count = len(read_landed(spark, path, table).inputFiles())
+    return stream_landed(spark, path, table, files_per_batch=math.ceil(file_count / batches))
+
+
+def _land_in_parts(rows: DataFrame, parts: int) -> str:
+    """Write rows to a new folder in ranges of their first column, the arrival number."""
     arrival = F.col(rows.columns[0])
     first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    width = (last - first) // batches + 1
-    landing = f"{scratch_folder(spark, 'replay')}/{table}"
+    width = (last - first) // parts + 1
+    landing = scratch_folder(rows.sparkSession, "replay")
     for start in range(first, last + 1, width):
         delivery = rows.where(arrival.between(start, min(start + width - 1, last)))
         delivery.write.mode("append").parquet(landing)
-    file_count = len(read_landed(spark, landing, table).inputFiles())
-    return stream_landed(spark, landing, table, files_per_batch=math.ceil(file_count / batches))
+    return landing

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Clock
@@ -16,6 +16,27 @@ from spinlog.sources.sinks import Table
 from spinlog.streaming.runner import run_until_caught_up
 
 
+def track_totals_table(spark: SparkSession, out: str) -> Table:
+    """The output of `stream_track_totals`."""
+    schema = """
+        track_id bigint, scrobbles bigint, loved_scrobbles bigint,
+        first_scrobble timestamp_ntz, last_scrobble timestamp_ntz
+    """
+    return Table(spark, out, schema, key=["track_id"])
+
+
+def daily_listening_table(spark: SparkSession, out: str) -> Table:
+    """The output of `stream_daily_listening`, with the columns of `daily_totals`."""
+    schema = "day date, scrobbles bigint, known_scrobbles bigint, listen_ms double"
+    return Table(spark, out, schema, key=["day"])
+
+
+def trailing_artist_plays_table(spark: SparkSession, out: str) -> Table:
+    """The output of `stream_trailing_artist_plays`."""
+    schema = "period_start date, artist string, plays bigint"
+    return Table(spark, out, schema, key=["period_start", "artist"])
+
+
 def stream_track_totals(scrobbles: DataFrame, out: str, clock: Clock = Clock()) -> DataFrame:
     """Keep each track's plays, loved plays, and first and last play current in a table."""
     by_track = scrobbles.dropna(subset=["track_id", "uts"]).groupBy("track_id")
@@ -25,7 +46,7 @@ def stream_track_totals(scrobbles: DataFrame, out: str, clock: Clock = Clock())
         clock.time(F.min("uts")).alias("first_scrobble"),
         clock.time(F.max("uts")).alias("last_scrobble"),
     )
-    table = Table(scrobbles.sparkSession, out, totals.schema.toNullable().toDDL(), ["track_id"])
+    table = track_totals_table(scrobbles.sparkSession, out)
     # A replayed batch has to run again, to restore the state. It just writes the same totals.
     run_until_caught_up(totals, out, lambda changed, _: table.upsert(changed), "update")
     return table.read()
@@ -33,8 +54,7 @@ def stream_track_totals(scrobbles: DataFrame, out: str, clock: Clock = Clock())
 
 def stream_daily_listening(history: History, scrobbles: DataFrame, out: str) -> DataFrame:
     """Keep plays and hours per day current in a table, using the tracks of `history`."""
-    schema = "day date, scrobbles bigint, known_scrobbles bigint, listen_ms bigint"
-    table = Table(scrobbles.sparkSession, out, schema, key=["day"])
+    table = daily_listening_table(scrobbles.sparkSession, out)
     _keep_sums(history, scrobbles, table, lambda batch: daily_totals(batch.dated()))
     hours = (F.col("listen_ms") / MS_PER_HOUR).alias("hours")
     return table.read().select("day", "scrobbles", hours)
@@ -42,8 +62,7 @@ def stream_daily_listening(history: History, scrobbles: DataFrame, out: str) ->
 
 def stream_trailing_artist_plays(history: History, scrobbles: DataFrame, out: str) -> DataFrame:
     """Keep each artist's plays in the four weeks from every Monday current in a table."""
-    schema = "period_start date, artist string, plays bigint"
-    table = Table(scrobbles.sparkSession, out, schema, key=["period_start", "artist"])
+    table = trailing_artist_plays_table(scrobbles.sparkSession, out)
     _keep_sums(history, scrobbles, table, trailing_artist_plays)
     return table.read()
 

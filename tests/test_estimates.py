@@ -50,7 +50,13 @@ def track_plays_by_year(data_dir):
     return years
 
 
-def test_distinct_estimates_are_within_five_percent(spark, data_dir):
+@pytest.fixture
+def several_merges(configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    monkeypatch.setattr("spinlog.operators.sketches.TASKS_PER_MERGE", 1)
+
+
+def test_distinct_estimates_are_within_five_percent(spark, data_dir, several_merges):
     statement = f"""
         WITH {PLAYS}
         SELECT period, count(*), count(DISTINCT artist_id), count(DISTINCT track_id)
@@ -63,7 +69,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_heavy_tracks_are_all_found_and_closely_counted(spark, data_dir):
+def test_heavy_tracks_are_all_found_and_closely_counted(spark, data_dir, several_merges):
     years = track_plays_by_year(data_dir)
     totals = {year: sum(counts.values()) for year, counts in years.items()}
     reported = rows(estimates.approx_heavy_tracks(spark, data_dir))

@@ -166,12 +166,18 @@ def test_searching_for_one_text(history, text, found):
 
 
 def test_searching_for_very_many_terms_gives_the_same_matches(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(search, "MOST_INLINE_TERMS", 3)
+    monkeypatch.setattr(search, "MOST_SOUGHT_FRAGMENTS", 3)
     requests = read_table(spark, odd_dir, "search_requests")
     results = search.search_tracks(read_history(spark, odd_dir), requests)
     assert_matches_sql(results, odd_dir, SEARCH_TRACKS_SQL)
 
 
+def test_selecting_one_track_by_its_facets(history):
+    assert rows(search.select_track(history, track="Home"), "track_id") == [(1,)]
+    assert rows(search.select_track(history, artist="South", album="Coast"), "track_id") == [(2,)]
+    assert rows(search.select_track(history, track="home")) == []
+
+
 def test_similar_tracks_take_any_table_of_seeds(history, table_of):
     seeds = table_of("scrobbles", plays((3, 1), (3, 2), (4, 1), (99, 1), (None, 1)))
     similar = rows(versions.similar_tracks(history.tracks, seeds))

@@ -45,6 +45,21 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark, configure):
     assert not joins.fits_broadcast(spark.range(5_000))
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(2**20, 210), (2, 3_999)])
+def test_a_prefilter_keeps_every_match_and_few_other_rows(
+    skewed, as_if_large, monkeypatch, words, most_kept
+):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    matches = skewed.where("id % 20 = 3")
+    keys = matches.select("key", F.col("id").cast("int"))
+    kept = rows(joins.prefilter(skewed, keys))
+    assert set(rows(matches)) <= set(kept) and len(kept) <= most_kept
+
+
+def test_keys_too_many_for_the_prefilter_leave_the_table_alone(spark, skewed, as_if_large):
+    assert joins.prefilter(skewed, spark.range(10**9)) is skewed
+
+
 def test_numbering_across_slices_equals_a_global_window(skewed, as_if_large):
     order = [F.desc("value"), "id"]
     expected = skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Span
 from spinlog.history import plays_during
+from spinlog.queries import overview
 from spinlog.sources import scratch, sinks
 from spinlog.sources.inputs import read_export_folder, read_landed
 from spinlog.sources.sinks import Publication, Table
 from spinlog.sources.warehouse import Warehouse
-from tests.support import Stop, plays, rows, stop_at_commit, utc
+from tests.support import Stop, plays, rows, stop_at_commit, utc, write_file
 
 
 @pytest.fixture
@@ -61,6 +62,7 @@ def test_a_replayed_batch_is_written_once_also_after_compaction(table, names):
     table.compact()
     assert rows(table.append(names((2, "b")), batch_id=0)) == [(1, "a")]
     assert rows(table.read()) == [(1, "a")]
+    assert table.obsolete_folders() == []
 
 
 def test_upserts_are_compacted_and_deletions_stay_deleted(table, names, monkeypatch):
@@ -115,6 +117,13 @@ def test_a_copy_refuses_a_folder_that_holds_something_else(spark, folder_of):
         Warehouse.copy_of(spark, folder_of(), folder_of())
 
 
+def test_a_missing_table_fails_only_the_reports_that_read_it(spark, tmp_path):
+    write_file(tmp_path / "scrobbles.parquet", "scrobbles", plays((1, 0)))
+    assert rows(overview.available_years(spark, str(tmp_path))) == [(1970,)]
+    with pytest.raises(Exception, match="no table at .*tracks.parquet"):
+        rows(overview.track_counts(spark, str(tmp_path)))
+
+
 def test_landed_files_may_be_json_lines_or_csv(spark, tmp_path):
     (tmp_path / "fixes.json").write_text(json.dumps({"duration_text": "3:35", "seq": 1, "x": 0}))
     (tmp_path / "fixes.csv").write_text('seq,track_id,duration_text\n1,,"3:35"\n')

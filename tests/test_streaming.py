@@ -155,3 +155,13 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, out
     run_until_caught_up(stream, out, lambda batch, _: batches.append(rows(batch, "seq")))
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == rows(read_table(spark, odd_dir, "staged_plays"), "seq")
+
+
+def test_a_table_of_many_files_is_replayed_where_it_is(spark, tmp_path, out):
+    for n in range(6):
+        write_file(tmp_path / "artists.parquet" / f"{n}.parquet", "artists", [(n, "North")])
+    sizes = []
+    stream = replay_table(spark, str(tmp_path), "artists").select("_metadata.file_path")
+    in_place = stream.where(stream.file_path.contains(str(tmp_path)))
+    run_until_caught_up(in_place, out, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 2, 2]
