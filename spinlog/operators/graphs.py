@@ -1,10 +1,12 @@
 """Iterative graph algorithms. Their state is on shared storage, safe from lost executors."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.joins import fits_broadcast, lookup_join
-from spinlog.sources.scratch import cached, materialize
+from spinlog.sources.scratch import materialize
 
 # A node's outgoing links are split into groups of about this size, so a hub isn't one task.
 LINKS_PER_SHARD = 100_000
@@ -61,47 +63,48 @@ def pagerank(
     indexed = materialize(indexed)
     size = max(indexed.count(), 1)
 
-    lumped = indexed.where(F.isnull("out_weight")).withColumns(
-        {"id": F.lit(_DEAD_ENDS), "shards": F.ceil(F.lit(size / LINKS_PER_SHARD))}
-    )
-    receivers = indexed.unionByName(lumped).select("node", "id", "shards")
-    even_share = receivers.select("id", "shards", F.lit(1 / size).alias("score"))
-    restart = even_share.withColumn("score", (1 - damping) * F.col("score"))
-
-    links = materialize(_links(edges, indexed, receivers, size))
-    if not fits_broadcast(links):
-        # Laid out once for the join, so that an iteration moves only the scores.
-        links = links.repartition("id", "shard").sortWithinPartitions("id", "shard")
-    with cached(links):
-        scores = _gather(even_share)
-        for done in range(1, iterations + 1):
-            shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-            sent = links.join(scores.select("id", shard, "score"), ["id", "shard"]).select(
-                F.col("target_id").alias("id"),
-                (damping * F.col("score") * F.col("share")).alias("score"),
-            )
-            scores = _gather(restart.unionByName(sent, allowMissingColumns=True))
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores)
-    return indexed.join(scores, "id").select(*nodes.columns, "score")
-
+    as_lump = {"id": F.lit(_DEAD_ENDS), "shards": F.lit(math.ceil(size / LINKS_PER_SHARD))}
+    dead_ends = indexed.where(F.isnull("out_weight")).withColumns(as_lump)
+    receivers = indexed.unionByName(dead_ends)
 
-def _links(edges: DataFrame, indexed: DataFrame, receivers: DataFrame, size: int) -> DataFrame:
-    """The `share` of its score that each `id` sends to each `target_id`, by `shard`."""
-    senders = indexed.select(F.col("node").alias("source"), "id", "out_weight", "shards")
+    senders = indexed.select(F.col("node").alias("source"), "id", "shards", "out_weight")
     along_edges = lookup_join(edges, senders, "source", spread_by="target").select(
         "id", "shards", "target", (F.col("weight") / F.col("out_weight")).alias("share")
     )
-    from_dead_ends = indexed.select(
-        F.lit(_DEAD_ENDS).alias("id"),
-        F.ceil(F.lit(size / LINKS_PER_SHARD)).alias("shards"),
-        F.col("node").alias("target"),
-        F.lit(1 / size).alias("share"),
+    from_lump = indexed.withColumns(as_lump).select(
+        "id", "shards", F.col("node").alias("target"), F.lit(1 / size).alias("share")
     )
     targets = receivers.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    links = lookup_join(along_edges.unionByName(from_dead_ends), targets, "target", spread_by="id")
+    links = lookup_join(along_edges.unionByName(from_lump), targets, "target", spread_by="id")
     shard = F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard")
-    return links.select("id", shard, "target_id", "share")
+    links = materialize(links.select("id", shard, "target_id", "share"))
+
+    even_scores = receivers.select("id", "shards", F.lit(1 / size).alias("score"))
+    scores = _iterate(links, even_scores, iterations, damping)
+    return indexed.join(scores, "id").select(*nodes.columns, "score")
+
+
+def _iterate(
+    links: DataFrame, even_scores: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """Pass scores along links, which give each `target_id` a `share` of an `id`'s score."""
+    restart = even_scores.withColumn("score", (1 - damping) * F.col("score"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    passed_on = (damping * F.col("score") * F.col("share")).alias("score")
+    if not fits_broadcast(links):
+        # Laid out once for the join, so that an iteration moves only the scores.
+        links = links.repartition("id", "shard").sortWithinPartitions("id", "shard").persist()
+    try:
+        scores = _gather(even_scores)
+        for done in range(1, iterations + 1):
+            sent = links.join(scores.select("id", every_shard, "score"), ["id", "shard"])
+            received = sent.select(F.col("target_id").alias("id"), passed_on)
+            scores = _gather(restart.unionByName(received, allowMissingColumns=True))
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = materialize(scores)
+        return scores
+    finally:
+        links.unpersist()
 
 
 def _gather(contributions: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if how == "inner" and fits_broadcast(rows):
+        return rows.join(lookup, keys)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = int(partitions / HOT_SHARE_OF_PARTITION)

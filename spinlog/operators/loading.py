@@ -193,7 +193,9 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], newest: DataFrame) -> Data
     highest = F.zeroifnull(newest.agg(F.max("id")).scalar())
     lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
-    return lanes.select((highest + 1 + turn * ID_LANES + F.col("_lane")).alias("id"), *rows.columns)
+    new_id = F.try_add(highest, 1 + turn * ID_LANES + F.col("_lane"))
+    checked = F.coalesce(new_id, F.raise_error("There are no ids left above the stored ones."))
+    return lanes.select(checked.alias("id"), *rows.columns)
 
 
 def classify_staged_plays(history: History, staged: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ DIMENSIONS = ("artist", "album", "track")
 
 
 def played_tracks(history: History) -> DataFrame:
-    """The tracks that were played, with their `scrobbles`."""
-    return plays_per_track(history).join(track_attributes(history), "track_id")
+    """The title, album, `artist_id` and `scrobbles` of each track that was played."""
+    played = plays_per_track(history).join(track_attributes(history), "track_id")
+    return played.select("track", "album", "artist_id", "scrobbles")
 
 
 def plays_by_name(history: History, played: DataFrame, dimension: str) -> DataFrame:

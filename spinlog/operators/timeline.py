@@ -88,10 +88,9 @@ def monthly_counts(plays: Mapping[str, DataFrame], span: Span, clock: Clock) ->
 
 def dense_hour_profile(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill `plays` per `hour` out to all 24 hours with zeros, for each group or overall."""
-    slots = [F.zeroifnull(F.sum(F.when(F.col("hour") == hour, F.col("plays")))) for hour in HOURS]
-    profiles = hourly.groupBy(*by).agg(F.array(*slots).alias("profile"))
-    hours = profiles.select(*by, F.posexplode("profile").alias("hour", "plays"))
-    return hours.withColumn("hour", F.col("hour").cast("long"))
+    profiles = hourly.groupBy(*by).pivot("hour", list(HOURS)).sum("plays")
+    hours = profiles.select(*by, F.posexplode(F.array(*map(str, HOURS))).alias("hour", "plays"))
+    return hours.withColumns({"hour": F.col("hour").cast("long"), "plays": F.zeroifnull("plays")})
 
 
 def hours_of_day(history: History) -> DataFrame:

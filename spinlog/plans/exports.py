@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spinlog.operators.exports import export_batch, parse_export_files, records_of
 from spinlog.plans.ingest import Load, load_plays
-from spinlog.sources.scratch import cached
 from spinlog.sources.warehouse import Warehouse
 
 # The clocks of an export and of the history service differ by at most this many seconds.
@@ -17,14 +16,18 @@ def load_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A file that isn't one complete JSON array gives no records and is quarantined whole.
     """
-    loaded = warehouse.playbacks.read().select("file_id").distinct()
-    new_files = files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
-    is_unreadable = F.isnull("records")
-    body_if_unreadable = F.when(is_unreadable, F.col("body"))
-    with cached(parse_export_files(new_files).withColumn("body", body_if_unreadable)) as parsed:
-        reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
-        warehouse.rejected_exports.upsert(parsed.where(is_unreadable).withColumn("reason", reason))
-        return warehouse.playbacks.append(records_of(parsed))
+
+    def not_loaded() -> DataFrame:
+        loaded = warehouse.playbacks.read().select("file_id").distinct()
+        new_files = files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
+        return parse_export_files(new_files)
+
+    added = warehouse.playbacks.append(records_of(not_loaded()))
+    # Only the few files that gave no record are parsed a second time.
+    unreadable = not_loaded().where(F.isnull("records"))
+    reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
+    warehouse.rejected_exports.upsert(unreadable.withColumn("reason", reason))
+    return added
 
 
 def merge_export_plays(

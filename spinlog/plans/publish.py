@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spinlog.history import History
 from spinlog.operators import charts, details, plays, rankings, summaries, timeline
 from spinlog.operators.joins import estimated_bytes
-from spinlog.sources.scratch import cached
+from spinlog.sources.scratch import working_tables
 from spinlog.sources.sinks import Publication
 
 PLAY_BYTES_PER_SHARD = 16 * 2**20
@@ -38,12 +38,11 @@ def publish_overview(history: History, out: Publication) -> dict[str, DataFrame]
 
     The plays are reduced once by day and once by track, and the page's tables share those.
     """
-    with (
-        cached(timeline.daily_totals(history)) as totals,
-        cached(rankings.played_tracks(history)) as played,
-    ):
+    with working_tables(out.spark) as save:
+        totals = save(timeline.daily_totals(history))
+        played = save(rankings.played_tracks(history))
         top_lists = {
-            by: rankings.leaders(rankings.plays_by_name(history, played, by), by)
+            by: save(rankings.leaders(rankings.plays_by_name(history, played, by), by))
             for by in rankings.DIMENSIONS
         }
         days = totals.where(F.isnotnull("day"))

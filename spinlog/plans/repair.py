@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spinlog.operators import missing_durations
 from spinlog.operators.fixes import fixed_tracks, rejected_fixes, review_fixes
 from spinlog.operators.joins import lookup_join
-from spinlog.sources.scratch import cached, materialize
+from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ def apply_duration_fixes(warehouse: Warehouse, fixes: DataFrame) -> dict[str, in
     The table is replaced in one step, and only if a fix applies. Rejected fixes are quarantined.
     """
     tracks = warehouse.tracks.read()
-    with cached(review_fixes(tracks, fixes)) as reviewed:
+    with working_tables(warehouse.spark) as save:
+        reviewed = save(review_fixes(tracks, fixes))
         outcomes = dict(reviewed.groupBy("outcome").count().collect())
         warehouse.rejected_fixes.upsert(rejected_fixes(reviewed))
     if "applied" in outcomes:

@@ -44,19 +44,6 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         file_system.delete(own_folder, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a job reads them repeatedly. Lost parts are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

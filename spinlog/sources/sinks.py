@@ -176,12 +176,12 @@ class Table(_Output):
             if done:
                 return self._scan(done)
         folder = self._next_folder(action, batch_id)
-        rows = rows.to(StructType.fromDDL(self.schema))
+        declared = StructType.fromDDL(self.schema)
+        rows = rows.select(declared.names).to(declared)
         if self.by_time:
-            # Rebalancing gathers each month into few files, and splits a month that is large.
-            months = rows.withColumn("_month", UTC_CLOCK.month()).hint("rebalance", "_month")
-            rows = self._with_year(months.drop("_month"))
-            writer = rows.sortWithinPartitions(YEAR_PARTITION, "uts").write
+            # The hash lets a crowded second, such as that of the undated plays, span many files.
+            ranges = self._with_year(rows.repartitionByRange("uts", F.xxhash64(*declared.names)))
+            writer = ranges.sortWithinPartitions(YEAR_PARTITION, "uts").write
             writer.partitionBy(YEAR_PARTITION).parquet(folder)
         else:
             rows.write.parquet(folder)

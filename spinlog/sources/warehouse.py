@@ -87,9 +87,7 @@ class Warehouse:
         The last load's own latest play is a lower bound that rules out nearly all files.
         """
         floor = _latest_time(self.scrobbles.last_inserted())
-        later = Span(first=None if floor is None else floor + 1)
-        mark = _latest_time(plays_during(self.scrobbles.read(), later))
-        return floor if mark is None else mark
+        return _latest_time(plays_during(self.scrobbles.read(), Span(first=floor)))
 
     def compact(self) -> list[str]:
         """Rewrite each of the three tables into one folder, and list the folders this frees."""

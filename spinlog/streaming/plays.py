@@ -73,15 +73,22 @@ def stream_listening_sessions(staged: DataFrame, out: str) -> DataFrame:
             earlier = plays_during(counted.read(), *loading.time_spans(plays))
             # A replay after a stop gets these same plays back, though they are by then stored.
             new = counted.append(loading.unseen(plays, earlier, sessions.LISTENER_PLAY), batch_id)
-        pieces = sessions.session_pieces(new)
-        before = table.read().join(new.select("username").distinct(), "username", "left_semi")
-        after = sessions.join_pieces(before.unionByName(pieces))
+        before = _within_reach(table.read(), new)
+        after = sessions.join_pieces(before.unionByName(sessions.session_pieces(new)))
         table.upsert(_changed_sessions(before, after, table.key), batch_id)
 
     run_until_caught_up(staged, out, extend)
     return table.read()
 
 
+def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored sessions that lie near the time range of their listener's new plays."""
+    ranges = new.groupBy("username").agg(F.min("uts").alias("first"), F.max("uts").alias("last"))
+    distance = F.greatest(F.col("start_uts") - F.col("last"), F.col("first") - F.col("end_uts"))
+    near = stored.join(ranges, "username").where(distance <= sessions.SESSION_GAP_SECONDS)
+    return near.select(stored.columns)
+
+
 def _changed_sessions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The sessions that are new or have grown, and with null `plays`, those that were absorbed."""
     earlier = before.select(*key, F.col("plays").alias("plays_before"))
