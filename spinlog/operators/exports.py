@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from spinlog.functions import variants as V
 from spinlog.functions.durations import MS_PER_SECOND, lacks_duration
+from spinlog.functions.json_text import read_array, read_objects
 from spinlog.history import History
 from spinlog.operators.catalog import named_tracks
 from spinlog.operators.joins import lookup_join
@@ -23,31 +23,29 @@ ALBUM_FIELD = "master_metadata_album_album_name"
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
-def parse_export_files(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Add each file's `records`, with all their fields or some; null unless it is a JSON array."""
-    declared = StructType.fromDDL(schemas.EXPORT_RECORD)
-    record = StructType(
-        [
-            StructField(name, StringType()) if name == "ts" else declared[name]
-            for name in fields or declared.names
-        ]
-    )
-    records = V.whole_document(F.col("enclosed"), ArrayType(record).simpleString())
-    parsed = files.withColumn("enclosed", V.parse_enclosed(F.col("body")))
-    return parsed.select(*files.columns, records.alias("records"))
-
+def export_records(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per record, with all its fields or some, and its `pos` in the file from 0.
 
-def records_of(parsed: DataFrame) -> DataFrame:
-    """One typed row per record of `parse_export_files`, with its `pos` in the file from 0."""
-    elements = F.posexplode_outer("records").alias("pos", "record")
-    objects = parsed.select("file_id", "username", elements).where(F.isnotnull("record"))
+    A file that isn't one complete JSON array gives none, not even those before a cut.
+    """
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schemas.EXPORT_RECORD)}
+    types["ts"] = "string"
+    schema = ", ".join(f"{name} {types[name]}" for name in fields or types)
+    elements = F.posexplode_outer(read_objects(F.col("body"), schema)).alias("pos", "record")
+    objects = files.select("file_id", "username", elements).where(F.isnotnull("record"))
     records = objects.select("file_id", F.col("pos").cast("long"), "username", "record.*")
     return records.withColumn("ts", _instant(F.col("ts")))
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The files that aren't one complete JSON array, with the `reason`."""
+    reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
+    return files.where(read_array(F.col("body")).isNull()).withColumn("reason", reason)
+
+
 def timed_playbacks(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """The records that have a readable `ts`. Repeated files and records are all still there."""
-    return records_of(parse_export_files(files, fields)).where(F.isnotnull("ts"))
+    return export_records(files, fields).where(F.isnotnull("ts"))
 
 
 def export_batch(files: DataFrame) -> DataFrame:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions import variants as V
+from spinlog.functions.json_text import JsonObject, read_object
+from spinlog.functions.text import whole_number
 
-# The fields of a response's track that are read.
-TRACK = "struct<album: struct<title: string, `#text`: string>, duration: string, playcount: string>"
+# The fields of a response that are read. As a variant, an `error` is seen even if it is null.
+RESPONSE = """
+    error variant,
+    track struct<album: struct<title: string, `#text`: string>, duration: string, playcount: string>
+"""
 
 
 def read_track_info(lookups: DataFrame) -> DataFrame:
-    """The first response to each requested artist and track, with its parsed `payload`.
+    """The first `response` to each requested artist and track, with its parsed `payload`.
 
     A track is looked up once: if the first response failed, the payload is null whatever came
     later. The names asked for are the key, since the service may respell them in its answer.
@@ -18,24 +22,23 @@ def read_track_info(lookups: DataFrame) -> DataFrame:
     first = lookups.groupBy("artist", "track").agg(
         F.min("lookup_id").alias("lookup_id"), F.min_by("response", "lookup_id").alias("response")
     )
-    document = F.col("document")
-    succeeded = V.field(document, "$.error").isNull() & V.is_object(document, "$.track")
-    return (
-        first.withColumn("enclosed", V.parse_enclosed(F.col("response")))
-        .withColumn("document", V.whole_document(F.col("enclosed")))
-        .withColumn("payload", F.when(succeeded, V.field(document, "$.track")))
-        .select("artist", "track", "lookup_id", "payload")
-    )
+    parsed = first.withColumn("payload", read_object(F.col("response"), RESPONSE))
+    succeeded = F.isnull("payload.error") & F.isnotnull("payload.track")
+    return parsed.withColumn("payload", F.when(succeeded, F.struct("payload.track")))
 
 
 def normalize_track_info(lookups: DataFrame) -> DataFrame:
     """One album, length and global play count per requested track. Unknown numbers are 0."""
-    info = read_track_info(lookups).withColumn("texts", F.try_variant_get("payload", "$", TRACK))
-    track = V.JsonObject(F.col("payload"), F.col("texts"))
-    return info.select(
+    answer = JsonObject(F.col("response"), F.col("payload"))
+    albums = (answer.name("track", "album", key) for key in ("title", "#text"))
+    duration, playcount = (
+        F.zeroifnull(whole_number(answer.field("track", key), signed=False))
+        for key in ("duration", "playcount")
+    )
+    return read_track_info(lookups).select(
         "artist",
         "track",
-        F.coalesce(track.name("album", "title"), track.name("album", "#text")).alias("album"),
-        F.zeroifnull(track.digits("duration")).alias("duration_ms"),
-        F.zeroifnull(track.digits("playcount")).alias("global_playcount"),
+        F.coalesce(*albums).alias("album"),
+        duration.alias("duration_ms"),
+        playcount.alias("global_playcount"),
     )

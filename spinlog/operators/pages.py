@@ -3,17 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions import variants as V
+from spinlog.functions.json_text import JsonObject, parse, read_object
 from spinlog.functions.text import strip, whole_number
 
 PLAY_COLUMNS = ["artist", "track", "album", "uts", "is_loved"]
 
+# The fields of a response that are read. As a variant, an `error` is seen even if it is null.
+RESPONSE = """
+    error variant,
+    recenttracks struct<track: array<string>, `@attr`: struct<page: string, totalPages: string>>
+"""
+
 # The fields of an item that are read. An artist or an album may also be a bare string.
-ITEM = """struct<
-    name: string, `#text`: string,
-    artist: struct<name: string, `#text`: string>, album: struct<`#text`: string, title: string>,
-    date: struct<uts: string>, loved: string, `@attr`: struct<nowplaying: string>
->"""
+ITEM = """
+    name string, `#text` string,
+    artist struct<name: string, `#text`: string>, album struct<`#text`: string, title: string>,
+    date struct<uts: string>, loved string, `@attr` struct<nowplaying: string>
+"""
 
 
 def read_play_pages(pages: DataFrame) -> DataFrame:
@@ -21,19 +27,18 @@ def read_play_pages(pages: DataFrame) -> DataFrame:
 
     The status is "ok", "unreadable" (not one JSON object), "error" or "no_history".
     """
-    listing = F.col("listing")
     return _parse(pages).select(
         "page_id",
         "username",
         "status",
-        whole_number(V.rendered(listing, '$["@attr"].page')).alias("page"),
-        whole_number(V.rendered(listing, '$["@attr"].totalPages')).alias("total_pages"),
-        F.zeroifnull(F.array_size(_items(listing))).cast("long").alias("item_count"),
+        whole_number(F.col("paging.page")).alias("page"),
+        whole_number(F.col("paging.totalPages")).alias("total_pages"),
+        F.zeroifnull(F.array_size("items")).cast("long").alias("item_count"),
     )
 
 
 def sift_pages(pages: DataFrame) -> DataFrame:
-    """One row per fetched item and per unusable response, from a single parse.
+    """One row per fetched item and per unusable response, from one pass over the pages.
 
     A clean play has a null `reason`. Other rows say why they were rejected and keep their
     `content`. A row that stands for a whole response has a null `pos`.
@@ -42,12 +47,13 @@ def sift_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "status",
         F.when(F.col("status") != "ok", F.col("body")).alias("body"),
-        F.posexplode_outer(_items(F.col("listing"))).alias("pos", "item"),
+        "items",
     )
     fields = (
-        items.where(F.isnotnull("pos") | (F.col("status") != "ok"))
-        .withColumn("texts", _computed_once(F.try_variant_get("item", "$", ITEM)))
-        .withColumn("play", _computed_once(_play(V.JsonObject(F.col("item"), F.col("texts")))))
+        items.select("*", F.posexplode_outer("items").alias("pos", "item"))
+        .where(F.isnotnull("pos") | (F.col("status") != "ok"))
+        .withColumn("fields", _kept_out_of_filters(parse(F.col("item"), ITEM)))
+        .withColumn("play", _kept_out_of_filters(_play(JsonObject(F.col("item"), F.col("fields")))))
         .select("page_id", F.col("pos").cast("long"), "status", "body", "item", "play.*")
         .withColumn("album", F.nullif(F.col("album"), F.lit("")))
     )
@@ -58,7 +64,7 @@ def sift_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("track") == "", "no_track")
         .when(F.isnull("uts"), "bad_time")
     )
-    content = F.when(reason.isNotNull(), F.coalesce(F.to_json("item"), "body")).alias("content")
+    content = F.when(reason.isNotNull(), F.coalesce("item", "body")).alias("content")
     return fields.select("page_id", "pos", *PLAY_COLUMNS, reason.alias("reason"), content)
 
 
@@ -73,31 +79,25 @@ def rejected(sifted: DataFrame) -> DataFrame:
 
 
 def _parse(pages: DataFrame) -> DataFrame:
-    """One row per page id, with its `status` and, if that is "ok", its `listing` of plays."""
-    document = F.col("document")
+    """One row per page id, with its `status` and, if that is "ok", its `paging` and `items`."""
+    response = JsonObject(F.col("body"), F.col("response"))
     status = (
-        F.when(~V.is_object(document), "unreadable")
-        .when(V.field(document, "$.error").isNotNull(), "error")
-        .when(~V.is_object(document, "$.recenttracks"), "no_history")
+        F.when(response.fields.isNull(), "unreadable")
+        .when(response.field("error").isNotNull(), "error")
+        .when(response.field("recenttracks").isNull(), "no_history")
         .otherwise("ok")
     )
+    is_ok = F.col("status") == "ok"
     return (
         pages.dropDuplicates(["page_id"])
-        .withColumn("enclosed", V.parse_enclosed(F.col("body")))
-        .withColumn("document", V.whole_document(F.col("enclosed")))
+        .withColumn("response", read_object(F.col("body"), RESPONSE))
         .withColumn("status", status)
-        .withColumn("listing", F.when(F.col("status") == "ok", V.field(document, "$.recenttracks")))
+        .withColumn("paging", F.when(is_ok, response.field("recenttracks", "@attr")))
+        .withColumn("items", F.when(is_ok, response.items("recenttracks", "track")))
     )
 
 
-def _items(listing: Column) -> Column:
-    """The items of a listing. The service sends a single item without the array around it."""
-    several = F.try_variant_get(listing, "$.track", "array<variant>")
-    single = F.when(V.is_object(listing, "$.track"), F.array(V.field(listing, "$.track")))
-    return F.coalesce(several, single)
-
-
-def _play(item: V.JsonObject) -> Column:
+def _play(item: JsonObject) -> Column:
     """The fields of a play, with an empty string for a name that is missing or blank."""
     artist = (item.name("artist", "name"), item.name("artist", "#text"), item.bare_name("artist"))
     track = (item.name("name"), item.name("#text"))
@@ -107,12 +107,12 @@ def _play(item: V.JsonObject) -> Column:
         strip(F.coalesce(*artist, F.lit(""))).alias("artist"),
         strip(F.coalesce(*track, F.lit(""))).alias("track"),
         strip(F.coalesce(*album, F.lit(""))).alias("album"),
-        whole_number(F.coalesce(item.rendered("date", "uts"), F.lit("0"))).alias("uts"),
+        whole_number(F.coalesce(item.field("date", "uts"), F.lit("0"))).alias("uts"),
         item.holds_string("1", "loved").alias("is_loved"),
         item.holds_string("true", "@attr", "nowplaying").alias("now_playing"),
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """The value as a one-row generator, which Spark won't copy into the filters that use it."""
+def _kept_out_of_filters(value: Column) -> Column:
+    """A costly value as a one-row generator, which Spark won't copy into filters that use it."""
     return F.explode(F.array(value))

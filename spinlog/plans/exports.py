@@ -1,10 +1,10 @@
 """Bringing uploaded history exports into the warehouse."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spinlog.operators.exports import export_batch, parse_export_files, records_of
+from spinlog.operators.exports import export_batch, export_records, unreadable_files
 from spinlog.plans.ingest import Load, load_plays
+from spinlog.sources.scratch import working_tables
 from spinlog.sources.warehouse import Warehouse
 
 # The clocks of an export and of the history service differ by at most this many seconds.
@@ -19,14 +19,12 @@ def load_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     def not_loaded() -> DataFrame:
         loaded = warehouse.playbacks.read().select("file_id").distinct()
-        new_files = files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
-        return parse_export_files(new_files)
-
-    added = warehouse.playbacks.append(records_of(not_loaded()))
-    # Only the few files that gave no record are parsed a second time.
-    unreadable = not_loaded().where(F.isnull("records"))
-    reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
-    warehouse.rejected_exports.upsert(unreadable.withColumn("reason", reason))
+        return files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
+
+    added = warehouse.playbacks.append(export_records(not_loaded()))
+    with working_tables(warehouse.spark) as save:
+        # Only the few files that gave no record are parsed a second time.
+        warehouse.rejected_exports.upsert(unreadable_files(save(not_loaded())))
     return added
 
 

@@ -53,7 +53,7 @@ FILTER_TIME_RANGE_SQL = f"{CLEAN_PAGE_PLAYS_SQL} WHERE uts BETWEEN 1704052800 AN
 def read_track_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that counts for each track that was looked up, and whether it succeeded."""
     first = lookups.read_track_info(read_table(spark, data_dir, "track_lookups"))
-    return first.withColumn("succeeded", F.isnotnull("payload")).drop("payload")
+    return first.withColumn("succeeded", F.isnotnull("payload")).drop("response", "payload")
 
 
 READ_TRACK_INFO_SQL = f"""

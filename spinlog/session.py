@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A JSON object that repeats a key keeps the last value instead of being quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -11,6 +11,12 @@ from spinlog.sources.warehouse import Warehouse
 from tests.odd_data import odd_tables
 from tests.support import AS_IF_LARGE, write_tables
 
+# The jobs are tiny and many, so thorough compilation wouldn't pay off.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# Executors often run without a locale. Names have to come through all the same.
+ASCII_BY_DEFAULT = "-Dfile.encoding=US-ASCII"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,10 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The jobs are tiny and many, so quick compilation and small buffers pay off.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{QUICK_COMPILATION} {ASCII_BY_DEFAULT}",
     }
     session = build_session("spinlog-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from spinlog.operators import exports, pages
 from spinlog.operators.lookups import normalize_track_info
 from tests.support import export_file, item, lookup, page, response, rows
@@ -30,7 +32,11 @@ def test_rejected_items_keep_their_content_and_the_first_reason(table_of):
         ("now_playing", {"@attr": {"nowplaying": "true"}}),
         ("no_artist", {"name": "Tide", "artist": {"name": " ", "#text": "North"}}),
         ("no_artist", {"name": "Tide", "artist": {"mbid": "1"}}),
-        ("no_artist", "Tide"),
+        ("no_artist", "[Tide]"),
+        ("no_artist", json.dumps(item("North", "Tide", 10))),
+        ("no_artist", [item("North", "Tide", 10)]),
+        ("no_artist", "5"),
+        ("no_artist", 5),
         ("no_artist", None),
         ("no_track", item("North", "\t", "n/a")),
         ("bad_time", item("North", "Tide", "")),
@@ -55,6 +61,23 @@ def test_response_statuses(table_of):
     assert rows(pages.rejected(pages.sift_pages(landed))) == quarantined
 
 
+@pytest.mark.parametrize("flaw", ["tru", "'single'", "NaN", '"a\tb"', '"\\x"', "01", "[1,]", ""])
+def test_a_flaw_anywhere_makes_the_whole_body_unreadable(table_of, flaw):
+    body = page(1, [item("North", "Tide", 10, unread="@"), item("North", "Dune", 20)])[-1]
+    body = body.replace('"@"', flaw)
+    landed = table_of("play_pages", [response(1, body)])
+    assert rows(pages.read_play_pages(landed), "status") == [("unreadable",)]
+    files = table_of("export_files", [export_file(1, f"[{body}]")])
+    assert rows(exports.export_records(files)) == []
+
+
+def test_a_repeated_key_takes_its_last_value_and_escapes_are_decoded(table_of):
+    entry = '{"name": "Old", "name": "Sj\\u00f6 \\ud83c\\udf19", "artist": "Дюна"}'
+    landed = table_of("play_pages", [response(1, f' {{"recenttracks": {{"track": {entry}}}}}\n')])
+    plays = pages.accepted(pages.sift_pages(landed))
+    assert rows(plays, "artist", "track") == [("Дюна", "Sjö \U0001f319")]
+
+
 def test_only_the_first_lookup_counts_even_if_it_failed(table_of):
     good = {"album": {"title": "", "#text": " Coast "}, "duration": 215_000, "playcount": "007"}
     landed = [
@@ -76,13 +99,13 @@ def test_only_the_first_lookup_counts_even_if_it_failed(table_of):
 def test_export_records_keep_their_place_among_other_elements(table_of):
     records = [
         {"ts": "2024-03-01T08:15:00Z", "ms_played": 5, "unknown": 1},
-        7,
+        "{}",
         {"ts": "2024-03-01T08:15+04:00", "ms_played": {"wrong": "type"}},
         {"ts": "2024-03-01T08:15:00.5"},
         {"ts": "12:00:00"},
     ]
     files = map(export_file, [1, 2, 3], [records, json.dumps(records)[:-1], "{}"])
-    parsed = exports.records_of(exports.parse_export_files(table_of("export_files", files)))
+    parsed = exports.export_records(table_of("export_files", files))
     assert rows(parsed, "file_id", "pos", "ts", "ms_played") == [
         (1, 0, datetime(2024, 3, 1, 8, 15), 5),
         (1, 2, datetime(2024, 3, 1, 4, 15), None),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spinlog.functions.clock import Clock
-from spinlog.queries import durations, fetched, models, overview, tracks
+from spinlog.queries import durations, exports, fetched, models, overview, tracks
 
 
 @pytest.fixture
@@ -59,8 +59,15 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [fetched.read_play_pages, fetched.clean_page_plays, fetched.normalize_track_info]
+    "query",
+    [
+        fetched.read_play_pages,
+        fetched.clean_page_plays,
+        fetched.normalize_track_info,
+        exports.export_listening_summary,
+    ],
 )
-def test_json_is_parsed_once(spark, small_dir, query):
-    plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan()
-    assert plan.toString().count("parseJson") == 1
+def test_filters_and_projections_dont_repeat_a_parse(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    of_documents, of_items = (plan.count(f"StructField({name},") for name in ("flawed", "uts"))
+    assert (of_documents, of_items) == (1, int(query is fetched.clean_page_plays))
