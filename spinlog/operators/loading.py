@@ -94,7 +94,7 @@ def enrich_tracks(tracks: DataFrame, lookups: DataFrame | None) -> DataFrame:
             {"album_name": F.col("album"), "duration_ms": unknown, "global_playcount": unknown}
         )
     else:
-        wanted = lookup_join(lookups, tracks, NAMES, "left_semi", spread_by="lookup_id")
+        wanted = prefilter(lookups, tracks.select(NAMES))
         info = normalize_track_info(wanted).withColumnRenamed("album", "album_name")
         described = tracks.join(info, NAMES, "left")
     return described.select(

@@ -19,7 +19,8 @@ def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, with their `position` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a huge group does no harm.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a huge group does no
+    harm.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = rows.withColumn("position", position).where(F.col("position") <= k)

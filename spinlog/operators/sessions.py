@@ -11,7 +11,7 @@ from spinlog.sources.scratch import materialize
 SESSION_GAP_SECONDS = 1_800
 
 # A listener's ordered plays are read in stretches of this length, by as many tasks as it takes.
-PLAYS_PER_STRETCH = 10_000
+PLAYS_PER_STRETCH = 1_000
 
 LISTENER_PLAY = ["username", "uts", "artist", "track"]
 

@@ -117,19 +117,18 @@ def artist_listening_streaks(history: History) -> DataFrame:
     days = plays.select("artist", history.clock.day().alias("day")).distinct()
     # Within a run of consecutive days, the day less its number in the artist's days is constant.
     run = F.date_sub("day", F.row_number().over(Window.partitionBy("artist").orderBy("day")))
-    streaks = (
-        days.withColumn("run", run)
-        .groupBy("artist", "run")
-        .agg(F.count("*").alias("days"), F.min("day").alias("start"), F.max("day").alias("end"))
-    )
-    longest_then_earliest = F.struct(-F.col("days"), "start")
-    return streaks.groupBy("artist").agg(
+    by_run = days.withColumn("run", run).groupBy("artist", "run")
+    streaks = by_run.agg(F.count("*").alias("days"), F.min("day").alias("start"))
+    # One number orders by length and then by start, as the calendar has under 2^22 days.
+    longest_then_earliest = F.col("days") * 2**22 - F.unix_date("start")
+    artists = streaks.groupBy("artist").agg(
         F.sum("days").alias("active_days"),
         F.count("*").alias("streaks"),
         F.max("days").alias("longest_days"),
-        F.min_by("start", longest_then_earliest).alias("longest_start"),
-        F.min_by("end", longest_then_earliest).alias("longest_end"),
+        F.max_by("start", longest_then_earliest).alias("longest_start"),
     )
+    last_day = F.date_add("longest_start", F.col("longest_days").cast("int") - 1)
+    return artists.withColumn("longest_end", last_day)
 
 
 def _days_with_known_tracks(totals: DataFrame) -> DataFrame:

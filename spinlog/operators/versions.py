@@ -55,8 +55,10 @@ def song_counts_across_versions(history: History) -> DataFrame:
 def durations_from_versions(tracks: DataFrame) -> DataFrame:
     """Propose a length for each track that lacks one: the median of its artist's other versions."""
     titled = _titled(tracks).dropna(subset="artist_id")
-    medians = lower_median(titled.where(F.col("duration_ms") > 0), SONG, "duration_ms")
-    return lookup_join(titled.where(lacks_duration()), medians, SONG, spread_by="id").select(
+    missing, known = titled.where(lacks_duration()), titled.where(F.col("duration_ms") > 0)
+    donors = lookup_join(known, missing.select(SONG).distinct(), SONG, "left_semi", spread_by="id")
+    medians = lower_median(donors, SONG, "duration_ms")
+    return lookup_join(missing, medians, SONG, spread_by="id").select(
         "id", "track", F.col("size").alias("donors"), F.col("median").alias("proposed_ms")
     )
 

@@ -195,9 +195,8 @@ def _append_plays(
     attempted: int,
     tolerance_seconds: int = 0,
 ) -> Insert:
-    unseen = loading.unseen_plays(resolved, stored, tolerance_seconds)
-    written = _append(warehouse.scrobbles, loading.first_arrivals(unseen), loading.PLAY_KEY)
-    insert = Insert(attempted, written)
+    unseen = loading.unseen_plays(loading.first_arrivals(resolved), stored, tolerance_seconds)
+    insert = Insert(attempted, _append(warehouse.scrobbles, unseen, loading.PLAY_KEY))
     log.info("Plays attempted: %d, inserted: %d", insert.attempted, insert.inserted)
     return insert
 
