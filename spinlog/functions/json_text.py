@@ -52,6 +52,11 @@ def read_objects(text: Column, schema: str) -> Column:
     return F.coalesce(_if_flawless(text, f"array<struct<{schema}>>"), one_by_one)
 
 
+def kept_out_of_filters(value: Column) -> Column:
+    """A costly value as a one-row generator, which Spark won't copy into filters that use it."""
+    return F.explode(F.array(value))
+
+
 @dataclass(frozen=True)
 class JsonObject:
     """The `text` of an object, and its `fields` as parsed into a struct of strings.

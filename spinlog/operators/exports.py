@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinlog.functions.durations import MS_PER_SECOND, lacks_duration
-from spinlog.functions.json_text import read_array, read_objects
+from spinlog.functions.json_text import kept_out_of_filters, read_array, read_objects
 from spinlog.history import History
 from spinlog.operators.catalog import named_tracks
 from spinlog.operators.joins import lookup_join
@@ -40,7 +40,8 @@ def export_records(files: DataFrame, fields: Sequence[str] | None = None) -> Dat
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that aren't one complete JSON array, with the `reason`."""
     reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
-    return files.where(read_array(F.col("body")).isNull()).withColumn("reason", reason)
+    checked = files.withColumn("broken", kept_out_of_filters(read_array(F.col("body")).isNull()))
+    return checked.where("broken").select(*files.columns, reason.alias("reason"))
 
 
 def timed_playbacks(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

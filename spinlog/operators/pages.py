@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.json_text import JsonObject, parse, read_object
+from spinlog.functions.json_text import JsonObject, kept_out_of_filters, parse, read_object
 from spinlog.functions.text import strip, whole_number
 
 PLAY_COLUMNS = ["artist", "track", "album", "uts", "is_loved"]
@@ -52,8 +52,8 @@ def sift_pages(pages: DataFrame) -> DataFrame:
     fields = (
         items.select("*", F.posexplode_outer("items").alias("pos", "item"))
         .where(F.isnotnull("pos") | (F.col("status") != "ok"))
-        .withColumn("fields", _kept_out_of_filters(parse(F.col("item"), ITEM)))
-        .withColumn("play", _kept_out_of_filters(_play(JsonObject(F.col("item"), F.col("fields")))))
+        .withColumn("fields", kept_out_of_filters(parse(F.col("item"), ITEM)))
+        .withColumn("play", kept_out_of_filters(_play(JsonObject(F.col("item"), F.col("fields")))))
         .select("page_id", F.col("pos").cast("long"), "status", "body", "item", "play.*")
         .withColumn("album", F.nullif(F.col("album"), F.lit("")))
     )
@@ -111,8 +111,3 @@ def _play(item: JsonObject) -> Column:
         item.holds_string("1", "loved").alias("is_loved"),
         item.holds_string("true", "@attr", "nowplaying").alias("now_playing"),
     )
-
-
-def _kept_out_of_filters(value: Column) -> Column:
-    """A costly value as a one-row generator, which Spark won't copy into filters that use it."""
-    return F.explode(F.array(value))

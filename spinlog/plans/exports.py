@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from spinlog.operators.exports import export_batch, export_records, unreadable_files
 from spinlog.plans.ingest import Load, load_plays
-from spinlog.sources.scratch import working_tables
 from spinlog.sources.warehouse import Warehouse
 
 # The clocks of an export and of the history service differ by at most this many seconds.
@@ -22,9 +21,8 @@ def load_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         return files.dropDuplicates(["file_id"]).join(loaded, "file_id", "left_anti")
 
     added = warehouse.playbacks.append(export_records(not_loaded()))
-    with working_tables(warehouse.spark) as save:
-        # Only the few files that gave no record are parsed a second time.
-        warehouse.rejected_exports.upsert(unreadable_files(save(not_loaded())))
+    # Only the few files that gave no record are parsed a second time.
+    warehouse.rejected_exports.upsert(unreadable_files(not_loaded()))
     return added
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spinlog.history import History
 from spinlog.operators import charts, details, plays, rankings, summaries, timeline
 from spinlog.operators.joins import estimated_bytes
+from spinlog.session import side_by_side
 from spinlog.sources.scratch import working_tables
 from spinlog.sources.sinks import Publication
 
@@ -39,12 +40,13 @@ def publish_overview(history: History, out: Publication) -> dict[str, DataFrame]
     The plays are reduced once by day and once by track, and the page's tables share those.
     """
     with working_tables(out.spark) as save:
-        totals = save(timeline.daily_totals(history))
-        played = save(rankings.played_tracks(history))
-        top_lists = {
-            by: save(rankings.leaders(rankings.plays_by_name(history, played, by), by))
+        reductions = [timeline.daily_totals(history), rankings.played_tracks(history)]
+        totals, played = side_by_side(out.spark, save, reductions)
+        leaders = [
+            rankings.leaders(rankings.plays_by_name(history, played, by), by)
             for by in rankings.DIMENSIONS
-        }
+        ]
+        top_lists = dict(zip(rankings.DIMENSIONS, side_by_side(out.spark, save, leaders)))
         days = totals.where(F.isnotnull("day"))
         return out.replace(
             {

@@ -1,7 +1,9 @@
-"""A Spark session set up for these jobs."""
+"""A Spark session set up for these jobs, and a way to run several of them in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs also run in any other session, whatever its time zone or ANSI mode.
@@ -25,3 +27,13 @@ def build_session(
     """Start a session. Without a `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
+    """Run a job on each input at the same time, and return the results in order.
+
+    All of them have ended when this returns or raises, and all count as the caller's job group.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
+    return [run.result() for run in runs]

@@ -8,17 +8,16 @@ overwritten or deleted. An output takes one writer at a time.
 import json
 import re
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinlog.functions.clock import UTC_CLOCK
 from spinlog.history import YEAR_PARTITION
+from spinlog.session import side_by_side
 from spinlog.sources import files
 
 MARKER = "_COMPLETE"
@@ -88,10 +87,7 @@ class Publication(_Output):
         def write(name: str) -> None:
             tables[name].write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), n) for n in tables]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         files.create_text(self.spark, f"{folder}/{SCHEMAS_FILE}", json.dumps(schemas))
         self._mark_complete(folder)
