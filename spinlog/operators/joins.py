@@ -1,27 +1,21 @@
-"""Joins that stay balanced under a hot key, and that move little of a much larger side."""
+"""Joins that stay balanced under a hot key."""
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.sources.scratch import materialize
 
-SAMPLE_FRACTION = 0.01
+# Hot keys are looked for in one of this many rows.
+SAMPLE_ONE_IN = 100
 
-# A key is hot if it alone would fill more than this fraction of an average shuffle partition.
-HOT_SHARE_OF_PARTITION = 0.25
-
-# Only the hottest keys are salted. Any others are joined unsalted, with the same result.
-MOST_SALTED_KEYS = 1_000
+# A key gets one salt for each such part of an average shuffle partition that it would fill.
+SALTS_PER_PARTITION = 4
 
 # The bitmap of `prefilter` is this many 64-bit words at most, however many keys it holds.
 BITMAP_WORDS = 2**20
 
-# Keys beyond this size would set so many of its bits that it would filter out little.
-MOST_PREFILTER_BYTES = 256 * 2**20
-
 
 def lookup_join(
     rows: DataFrame,
@@ -33,32 +27,39 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, as an inner, left, semi or anti join.
 
-    A lookup within the session's broadcast threshold is broadcast. Beyond it, a sample of the
-    rows shows which keys are hot: their rows are spread over all partitions by the `spread_by`
-    column, and only their lookup rows are copied. The sample affects balance, never the result.
-    If each partition's part of the lookup is within the threshold, the rows aren't sorted either.
+    The rows of each hot key are spread by the `spread_by` column over salts in proportion to their
+    number, and only its lookup rows are copied. Spark chooses the join strategy, and where it is
+    known to broadcast a side, salts are left out. Building the join starts no job.
 
     Adaptive execution can't be left to do this. It doesn't split a skewed partition when the
     lookup is an aggregate on the join key, which is the usual case here.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if how == "inner" and fits_broadcast(rows):
-        return rows.join(lookup, keys)
+    if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(hot_keys(rows, keys, spread_by))
+    is_hot = _hash_of(keys, typed_as=rows) == F.col("_hash")
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.hash(spread_by), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    spread = rows.join(hot, is_hot, "left").select("*", own_salt).drop(*hot.columns)
+    copied = lookup.join(hot, is_hot, "left").select("*", every_salt).drop(*hot.columns)
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The `_hash` of every key that needs more than one salt, and its number of `_salts`.
 
+    Their shares add up to 1 at most, so there are fewer than `SALTS_PER_PARTITION` of them for each
+    shuffle partition. The sample is drawn by hash, so every task that computes it gets the same.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = int(partitions / HOT_SHARE_OF_PARTITION)
-    strategy = "shuffle_hash" if fits_broadcast(lookup, partitions) else None
-    key_hash = _hash_of(keys, typed_as=rows)
-    hot_hashes = _most_frequent(rows.select(key_hash.alias("hash")), min_share=1 / salts)
-    if hot_hashes:
-        is_hot = key_hash.isin(hot_hashes)
-        own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        rows, lookup = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
-        keys.append("_salt")
-    return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")
+    sample = rows.where(F.xxhash64(spread_by, *keys) % SAMPLE_ONE_IN == 0)
+    counts = sample.groupBy(_hash_of(keys, typed_as=rows).alias("_hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * partitions * SALTS_PER_PARTITION).cast("int")
+    return counts.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 def prefilter(large: DataFrame, keys: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def prefilter(large: DataFrame, keys: DataFrame) -> DataFrame:
     then shuffles little more of the table than its matches, also where it is an anti join or the
     keys are too many to broadcast.
     """
-    if fits_broadcast(large.select(keys.columns)) or estimated_bytes(keys) > MOST_PREFILTER_BYTES:
+    if fits_broadcast(large.select(keys.columns)):
         return large
     place = F.pmod(_hash_of(keys.columns, typed_as=large), F.lit(64 * BITMAP_WORDS))
     word = F.shiftright(place, 6)
@@ -78,15 +79,15 @@ def prefilter(large: DataFrame, keys: DataFrame) -> DataFrame:
     return large.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def fits_broadcast(lookup: DataFrame, parts: int = 1) -> bool:
-    """Whether a lookup, or each of its parts, is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold() * parts
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, except that a many-to-one join is its sides' sum, not their product."""
-    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+    """The size that Spark plans with. For a join it is the product of the sides."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
@@ -94,20 +95,6 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _size_of(plan: JavaObject) -> int:
-    estimate = int(str(plan.stats().sizeInBytes()))
-    inputs = plan.children()
-    sizes = [_size_of(inputs.apply(place)) for place in range(inputs.size())]
-    return min(estimate, sum(sizes)) if sizes else estimate
-
-
 def _hash_of(keys: Sequence[str], typed_as: DataFrame) -> Column:
     """A hash that both sides of a join agree on, even if their keys differ in width."""
     return F.xxhash64(*(F.col(key).try_cast(typed_as.schema[key].dataType) for key in keys))
-
-
-def _most_frequent(hashes: DataFrame, min_share: float) -> list[int]:
-    counts = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
-    sample_size = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count > min_share * sample_size]

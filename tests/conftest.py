@@ -106,4 +106,4 @@ def as_if_large(configure, monkeypatch):
     """Treat small tables as large ones, with a sample that finds their hot keys."""
     for setting, value in AS_IF_LARGE.items():
         configure(setting, value)
-    monkeypatch.setattr("spinlog.operators.joins.SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("spinlog.operators.joins.SAMPLE_ONE_IN", 1)
