@@ -36,6 +36,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def bytes_of(strings: pa.Array) -> np.ndarray:
+    """The bytes of all the strings, none of them null, laid end to end."""
+    whole = as_lists(strings.cast(pa.large_binary()), np.array([0, len(strings)]))
+    joined = pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The XXH64 of each string's UTF-8 bytes."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -5,13 +5,26 @@ Each runs over a whole table and reports on every row, with digests in place of
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import line_dedup, packing, simhash, substring_dedup
+from spinlog.llm import (
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    warc,
+)
+from spinlog.llm.bpe import TokenAutomaton
 from spinlog.llm.frames import once, words
 from spinlog.sources.inputs import table_path
+from spinlog.sources.scratch import scratch_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -28,6 +41,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "documents", "doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into a fold. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 13 or more words that an earlier document has."""
     cut = substring_dedup.remove_repeated_passages(_texts(spark, data_dir), min_words=13)
@@ -41,6 +59,21 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels outside a held-out quarter."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(2, folds=4)
+    labels = _read(spark, data_dir, "labels", "doc_id", "quality").toDF("doc_id", "label")
+    classifier = quality_classifier.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its distances to its language, and whether the rules keep it."""
+    docs = _read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    return quality_rules.judge(docs, quality_rules.fit_references(docs)).drop("text", "lang")
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose word set has a Jaccard of 0.8 with an earlier one."""
     cut = line_dedup.remove_similar_lines(_texts(spark, data_dir), threshold=0.8)
@@ -48,6 +81,21 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
 
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text that they decode to."""
+    automaton = TokenAutomaton.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    coded = _texts(spark, data_dir).withColumn("trip", automaton.round_trip("text"))
+    id_list = F.array_join(F.col("trip.ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(id_list, 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its group at a distance of up to 2 bits."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, radius=2)
@@ -55,6 +103,39 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from archives in which large repeated payloads are revisits."""
+    folder = scratch_folder(spark, "archives")
+    pages = _read(spark, data_dir, "pages", "page_id", "url", "html")
+    warc.write_archives(pages, folder, min_revisit_bytes=1000)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by models of all documents outside a held-out tenth."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, folds=10)
+    model = language_model.train_partial_match(docs.where(~held_out), order=4)
+    baseline = language_model.train_unigrams(docs.where(~held_out), smoothing=0.1)
+    return language_model.score(docs, model, baseline).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, and its group."""
+    vectors = _read(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    return embedding_dedup.near_duplicate_vectors(vectors, min_cosine=0.93)
+
+
 def pack_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
