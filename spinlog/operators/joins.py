@@ -97,4 +97,5 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
 
 def _hash_of(keys: Sequence[str], typed_as: DataFrame) -> Column:
     """A hash that both sides of a join agree on, even if their keys differ in width."""
-    return F.xxhash64(*(F.col(key).try_cast(typed_as.schema[key].dataType) for key in keys))
+    types = dict(typed_as.dtypes)
+    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))

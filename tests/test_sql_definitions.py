@@ -39,7 +39,7 @@ class SideBySide:
 
         names = [t.callspec.params["name"] for t in request.session.items if t.cls is request.cls]
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-            patch.setattr("spinlog.operators.joins.SAMPLE_FRACTION", 1.0)
+            patch.setattr("spinlog.operators.joins.SAMPLE_ONE_IN", 1)
             yield {name: pool.submit(run, name) for name in names}
             pool.shutdown(cancel_futures=True)
 
