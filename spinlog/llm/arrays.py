@@ -65,6 +65,12 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Hashes of 64-bit integers, whose high bits are evenly spread."""
+    unsigned = values.view(np.uint64)
+    return (unsigned ^ unsigned >> 32) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))

@@ -13,7 +13,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
+from tokenizers.decoders import Replace
 
 from spinlog.llm import arrays
 
@@ -35,6 +35,27 @@ _SYMBOLS = 257
 _NONE = -1
 
 
+class WordSplitter:
+    """Splits texts by `WORD_PATTERN`, and more quickly if they stay in Unicode's basic plane."""
+
+    def __init__(self):
+        classes = _character_classes()
+        self._any = self._pattern(classes)
+        self._basic = self._pattern({name: own[own <= 0xFFFF] for name, own in classes.items()})
+
+    def split(self, text: str) -> list[str]:
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._basic if is_basic else self._any).findall(text)
+
+    @staticmethod
+    def _pattern(classes: Mapping[str, np.ndarray]) -> re.Pattern:
+        ranges = {}
+        for name, points in classes.items():
+            runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+            ranges[name] = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+        return re.compile(WORD_PATTERN.format(**ranges))
+
+
 class TokenAutomaton:
     """A compiled tokenizer. Its size depends on the vocabulary alone: 5 MB for 50,000 tokens."""
 
@@ -42,13 +63,15 @@ class TokenAutomaton:
         self,
         vocabulary: Mapping[bytes, int],
         merges: Sequence[tuple[bytes, bytes]],
-        special_tokens: Mapping[str, int] | None = None,
+        special_tokens: Mapping[str, int],
+        splitter: WordSplitter,
     ):
-        specials = sorted((special_tokens or {}).items(), key=lambda each: -len(each[0]))
+        specials = sorted(special_tokens.items(), key=lambda each: -len(each[0]))
         self._special_texts = pa.array([text for text, _ in specials], pa.string())
         self._special_ids = np.array([token for _, token in specials], np.int32)
         any_special = "|".join(re.escape(text) for text, _ in specials) or "(?!)"
-        self._special_pattern, self._word_pattern = re.compile(f"({any_special})"), _word_pattern()
+        self._special_pattern = re.compile(f"({any_special})")
+        self._splitter = splitter
 
         labels = {token: label for label, token in vocabulary.items()}
         labels |= {token: text.encode() for text, token in specials}
@@ -64,7 +87,8 @@ class TokenAutomaton:
             arcs[left + right] = vocabulary[left + right]
             steps.append((arcs[left], arcs[right], arcs[left + right]))
         self._transitions = _Transitions(steps, size)
-        self._matcher = _LabelMatcher(arcs, size)
+        unused = self._transitions.tokens_without_arcs
+        self._matcher = _LabelMatcher({a: n for a, n in arcs.items() if n not in unused}, size)
 
     @classmethod
     def from_file(cls, tokenizer_file: str) -> "TokenAutomaton":
@@ -81,7 +105,8 @@ class TokenAutomaton:
         model = definition["model"]
         vocabulary = {spelled(t): n for t, n in model["vocab"].items() if set(t) <= byte_of.keys()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        return cls(vocabulary, [(spelled(left), spelled(right)) for left, right in pairs], specials)
+        merges = [(spelled(left), spelled(right)) for left, right in pairs]
+        return cls(vocabulary, merges, specials, WordSplitter())
 
     def encode(self, text: Column | str) -> Column:
         """A text's token ids. A null text has none, and a special token's text becomes its id."""
@@ -132,7 +157,7 @@ class TokenAutomaton:
     def _split(self, text: str | None) -> list[str]:
         words = []
         for place, part in enumerate(self._special_pattern.split(text or "")):
-            words += [part] if place % 2 else self._word_pattern.findall(part)
+            words += [part] if place % 2 else self._splitter.split(part)
         return words
 
     def _walk(self, words: pa.Array) -> pa.ListArray:
@@ -190,13 +215,21 @@ class _Transitions:
         self._row = (np.array(state_after) * size).astype(cell_type)
         self._column = np.array(column, cell_type)
         copied_from, gap_start, gap_end = np.array(gadgets, cell_type).T
-        rows = np.unique(self._row)
-        starts, ends, ancestors = [], [], rows // size
-        while len(rows):
-            starts.append(rows + gap_start[ancestors])
-            ends.append(rows + gap_end[ancestors])
-            ancestors = copied_from[ancestors]
-            rows, ancestors = rows[ancestors > 0], ancestors[ancestors > 0]
+
+        # A merge adds no arc where earlier merges have left no path of its two tokens.
+        is_blocked = np.zeros(len(merges), bool)
+        for which, gadget in _ancestors(copied_from[1:], copied_from):
+            right = gap_start[1:][which]
+            is_blocked[which] |= (gap_start[gadget] <= right) & (right < gap_end[gadget])
+        self.tokens_without_arcs = set()
+        for (left, right, merged), blocked in zip(merges, is_blocked):
+            if blocked or self.tokens_without_arcs & {left, right}:
+                self.tokens_without_arcs.add(merged)
+
+        rows, starts, ends = np.unique(self._row), [], []
+        for which, gadget in _ancestors(rows // size, copied_from):
+            starts.append(rows[which] + gap_start[gadget])
+            ends.append(rows[which] + gap_end[gadget])
         starts, ends = np.sort(np.concatenate(starts)), np.sort(np.concatenate(ends))
         apart = np.flatnonzero(starts[1:] > ends[:-1])
         inner_edges = np.column_stack([ends[apart], starts[apart + 1]]).ravel()
@@ -208,6 +241,15 @@ class _Transitions:
         return np.searchsorted(self._gap_edges, cells, side="right") % 2 == 0
 
 
+def _ancestors(states: np.ndarray, parent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step by step towards state 0, which of the states are still under way and where they are."""
+    which = np.arange(len(states))
+    while len(which):
+        yield which, states
+        states = parent[states]
+        which, states = which[states > 0], states[states > 0]
+
+
 class _LabelMatcher:
     """Finds the tokens whose labels match the input at a position, from longest to shortest."""
 
@@ -237,15 +279,15 @@ class _LabelMatcher:
         return self._token_within[nodes]
 
 
-def _word_pattern() -> re.Pattern:
-    """The pattern with the `tokenizers` library's classes, since each Unicode version adds some."""
-    every_character = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
-
-    def ranges(name: str) -> str:
-        runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(every_character)
-        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
-
-    return re.compile(WORD_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s")))
+def _character_classes() -> dict[str, np.ndarray]:
+    """Each class's code points as the `tokenizers` library has them, in its version of Unicode."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = points.tobytes().decode("utf-32-le", errors="ignore")
+    classes = {}
+    for name, pattern in {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}.items():
+        members = Replace(Regex(f"[^{pattern}]+"), "").decode([characters])
+        classes[name] = np.frombuffer(members.encode("utf-32-le"), "<u4")
+    return classes
 
 
 def _printable_bytes() -> dict[str, int]:

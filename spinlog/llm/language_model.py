@@ -60,7 +60,9 @@ class PartialMatchModel:
         coded_at = F.max(F.when(~is_escape, depth).otherwise(-1)).over(Window.partitionBy("asked"))
         is_paid = F.when(is_escape, depth > coded_at).otherwise(depth == coded_at)
         paid = found.withColumn("is_paid", is_paid).where("is_paid")
-        return paid.groupBy(F.col("asked").alias("key")).agg(F.sum("value").alias("value"))
+        never_seen = F.when(F.bool_and(is_escape), -math.log10(ALPHABET)).otherwise(0.0)
+        by_key = paid.groupBy(F.col("asked").alias("key"))
+        return by_key.agg((F.sum("value") + never_seen).alias("value"))
 
 
 @dataclass(frozen=True)

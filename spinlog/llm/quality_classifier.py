@@ -185,8 +185,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    mixed = (hashes ^ hashes >> 32) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> 64 - SLOT_BITS).view(np.int64)
+    return (arrays.scrambled(hashes) >> 64 - SLOT_BITS).view(np.int64)
 
 
 def _scaled(row: Features, ratios: np.ndarray) -> np.ndarray:
