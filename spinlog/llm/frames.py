@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,11 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+    text = F.coalesce(text, F.lit(""))
+    # Splitting at one character is three times as fast as matching a pattern.
+    has_other_space = reduce(or_, (text.contains(space) for space in "\n\t\r\v\f"))
+    spaced = F.when(has_other_space, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def lines(text: Column | str) -> Column:

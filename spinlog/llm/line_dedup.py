@@ -13,11 +13,11 @@ often as a corpus grows, but hardly ever such a key.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.llm.frames import Save, has_word, job_steps, lines, once, stow, unstow, version, words
-from spinlog.operators.joins import lookup_join
+from spinlog.operators.joins import hot_keys, lookup_join
 from spinlog.operators.ordering import top_per_group
 from spinlog.sources.scratch import materialize
 
@@ -49,13 +49,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = rows.select(*_DOCUMENT, "text").dropna()
     with job_steps(docs.sparkSession) as save:
         sets = save(_distinct_sets(texts, _rarity_table(texts), similarity))
-        index = save(_shared_entries(_prefix_entries(sets, similarity), save))
-        word_sets = save(_word_sets(texts, index))
+        index = save(_prefix_index(sets, save(_shared_ranks(sets, similarity))))
+        indexed_lines = save(_lines_at(texts, index))
 
         earliest = top_per_group(index, ["key"], _PLACE, FIRST_TRIES).drop("position")
-        settled = save(_matched(index, save(earliest), word_sets, similarity, save))
+        settled = save(_matched(index, save(earliest), indexed_lines, similarity, save))
         unsettled = index.join(settled, _PLACE, "left_anti")
-        matched = settled.unionByName(_matched(unsettled, index, word_sets, similarity, save))
+        matched = settled.unionByName(_matched(unsettled, index, indexed_lines, similarity, save))
 
         kept = sets.select(_PLACE).join(matched, _PLACE, "left_anti")
         kept = materialize(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
@@ -69,7 +69,8 @@ def _counter_of(word_hash: Column) -> Column:
 
 def _rarity_table(texts: DataFrame) -> Column:
     """One byte per counter: twice the binary logarithm of its count."""
-    used = texts.select(F.explode(words("text")).alias("word"))
+    every_line = texts.select(F.explode(lines("text")).alias("line"))
+    used = every_line.select(F.explode(words("line")).alias("word"))
     used = used.select(_counter_of(F.xxhash64("word")).alias("counter"))
     each_once = texts.sparkSession.range(RARITY_COUNTERS).select(F.col("id").cast("int"))
     level = F.char(F.floor(2 * F.log2(F.count("*")))).alias("levels")
@@ -81,12 +82,16 @@ def _rarity_table(texts: DataFrame) -> Column:
 
 
 def _distinct_sets(texts: DataFrame, rarity: Column, similarity: Fraction) -> DataFrame:
-    """The first line with each set of words: its place, its `size` and its `prefix`."""
+    """The first line of each set of words: a `set_id`, place, `size`, `parity` and `prefix`."""
 
     def ranked(word_hash: Column) -> Column:
         level = F.ascii(F.substring(rarity, _counter_of(word_hash) + 1, 1).cast("string"))
         return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
+    def flip_own_bit(parity: Column, token: Column) -> Column:
+        bit = token.bitwiseAND(63).cast("int")
+        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
     hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
     every_line = texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("line_no", "line"))
     unordered = every_line.where(has_word(F.col("line"))).select(
@@ -99,10 +104,12 @@ def _distinct_sets(texts: DataFrame, rarity: Column, similarity: Fraction) -> Da
         F.xxhash64("tokens").alias("digest"),
         F.hash("tokens").alias("check"),
         F.size("tokens").alias("size"),
+        F.aggregate("tokens", F.lit(0).cast("long"), flip_own_bit).alias("parity"),
         F.transform(prefix, lambda token: token.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
     )
     firsts = top_per_group(signatures, ["digest", "check"], _PLACE, 1)
-    return firsts.select(*_PLACE, "size", "prefix")
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return firsts.select(set_id, *_PLACE, "size", "parity", "prefix")
 
 
 def _keys_needed(size: Column, similarity: Fraction) -> Column:
@@ -114,48 +121,63 @@ def _floor_times(count: Column, ratio: Fraction) -> Column:
     return F.call_function("div", count.cast("long") * ratio.numerator, F.lit(ratio.denominator))
 
 
-def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """A row for each `key` of each prefix, with its `rank` there and the token `before` it."""
-    rank = F.col("rank")
+def _key_at(rank: Column) -> Column:
     successor = F.coalesce(F.get("prefix", rank + 1), F.lit(0))
-    tokens = sets.select("*", F.posexplode("prefix").alias("rank", "token"))
-    return tokens.where(rank < _keys_needed(F.col("size"), similarity)).select(
-        (F.shiftleft(F.col("token").cast("long"), 32) + successor).alias("key"),
-        *_PLACE,
-        "size",
-        "rank",
-        F.get("prefix", rank - 1).alias("before"),
+    return (F.shiftleft(F.get("prefix", rank).cast("long"), 32) + successor).alias("key")
+
+
+def _shared_ranks(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each `set_id` and `rank` whose key a set of a fitting size also has, which is few of them.
+
+    This is the only shuffle of all keys, so its rows are narrow. A hot key is sure to be shared,
+    and is spread over the tasks.
+    """
+    rank, size = F.col("rank"), F.col("size")
+    each_rank = F.explode(F.sequence(F.lit(0), _keys_needed(size, similarity) - 1))
+    entries = sets.withColumn("rank", each_rank).select(_key_at(rank), "set_id", size, rank)
+    hot = F.broadcast(hot_keys(entries, ["key"], spread_by="set_id"))
+    is_hot = F.isnotnull("_hash")
+    spread = entries.join(hot, F.xxhash64("key") == F.col("_hash"), "left").select(
+        F.when(is_hot, F.xxhash64("key", "set_id")).otherwise(F.col("key")).alias("key"),
+        F.when(~is_hot, size).alias("size"),
+        "set_id",
+        rank,
     )
+    by_size = Window.partitionBy("key").orderBy(size)
+    fits_smaller = size <= _floor_times(F.lag(size).over(by_size), 1 / similarity)
+    fits_larger = F.lead(size).over(by_size) <= _floor_times(size, 1 / similarity)
+    marked = spread.withColumn("is_shared", F.isnull(size) | fits_smaller | fits_larger)
+    return marked.where("is_shared").select("set_id", rank)
 
 
-def _shared_entries(entries: DataFrame, save: Save) -> DataFrame:
-    """The entries whose key is in more than one line, which are few."""
-    shared = save(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    return lookup_join(entries, shared, "key", "left_semi", spread_by="doc_id")
+def _prefix_index(sets: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The `key` at each of these ranks, the token `before` it, and what the filters need."""
+    rank = F.col("rank")
+    before = F.get("prefix", rank - 1).alias("before")
+    return ranks.join(sets, "set_id").select(_key_at(rank), *_PLACE, "size", "parity", rank, before)
 
 
-def _word_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct `words` of the lines at these places."""
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `line` at each `place`."""
     wanted = places.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("wanted"))
-    found = texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT)
-    split = found.select(*_DOCUMENT, "wanted", once(lines("text")).alias("lines"))
+    split = texts.join(wanted, _DOCUMENT).withColumn("lines", once(lines("text")))
     chosen = F.transform("wanted", lambda number: F.struct(number, F.get("lines", number)))
-    picked = split.select(*_DOCUMENT, F.inline(chosen).alias("line_no", "line"))
-    return picked.select(
-        F.struct(*_PLACE).alias("place"), F.array_distinct(words("line")).alias("words")
-    )
+    picked = split.select(*_DOCUMENT, F.inline(chosen).alias("line_no", "line")).distinct()
+    return picked.select(F.struct(*_PLACE).alias("place"), "line")
 
 
 def _matched(
-    probes: DataFrame, index: DataFrame, word_sets: DataFrame, similarity: Fraction, save: Save
+    probes: DataFrame, index: DataFrame, indexed_lines: DataFrame, similarity: Fraction, save: Save
 ) -> DataFrame:
     """The places of the probing lines that match an earlier line of the index."""
     pairs = save(_candidates(probes, index, similarity))
-    earlier_words = word_sets.toDF("earlier", "earlier_words")
-    pairs = lookup_join(pairs, earlier_words, "earlier", spread_by="place").join(word_sets, "place")
-    sizes = F.size("words") + F.size("earlier_words")
-    overlap = F.size(F.array_intersect("words", "earlier_words"))
-    return pairs.where(overlap >= _least_overlap(sizes, similarity)).select("place.*").distinct()
+    earlier_lines = indexed_lines.toDF("earlier", "its_line")
+    pairs = lookup_join(pairs, earlier_lines, "earlier", spread_by="place")
+    own, its = (F.array_distinct(words(line)) for line in ("line", "its_line"))
+    pairs = pairs.join(indexed_lines, "place").withColumn("sets", once(F.array(own, its)))
+    own, its = F.col("sets")[0], F.col("sets")[1]
+    enough = _least_overlap(F.size(own) + F.size(its), similarity)
+    return pairs.where(F.size(F.array_intersect(own, its)) >= enough).select("place.*").distinct()
 
 
 def _least_overlap(both_sizes: Column, similarity: Fraction) -> Column:
@@ -165,20 +187,24 @@ def _least_overlap(both_sizes: Column, similarity: Fraction) -> Column:
 
 def _candidates(probes: DataFrame, index: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs of a `place` and an `earlier` one that share a key and pass the filters."""
-    columns = ["key", F.struct(*_PLACE).alias("place"), "size", "rank", "before"]
-    earlier = index.select(columns).toDF("key", "earlier", "its_size", "its_rank", "its_before")
+    facts = ["size", "parity", "rank", "before"]
+    columns = ["key", F.struct(*_PLACE).alias("place"), *facts]
+    earlier = index.select(columns).toDF("key", "earlier", *(f"its_{fact}" for fact in facts))
     overlap = _least_overlap(F.col("size") + F.col("its_size"), similarity)
     spare, its_spare = F.col("size") - overlap, F.col("its_size") - overlap
     lengths_fit = (spare >= 0) & (its_spare >= 0)
     positions_fit = (F.col("rank") <= 2 * spare + its_spare) & (
         F.col("its_rank") <= 2 * its_spare + spare
     )
+    # Each word that only one line has flips at most one bit between their parities.
+    parities_fit = F.bit_count(F.col("parity").bitwiseXOR(F.col("its_parity"))) <= spare + its_spare
     # A run of shared keys has to propose its pair only once.
     starts_run = F.coalesce(F.col("before") != F.col("its_before"), F.lit(True))
     return (
         probes.select(columns)
         .join(earlier, "key")
-        .where(starts_run & lengths_fit & positions_fit & (F.col("earlier") < F.col("place")))
+        .where(starts_run & lengths_fit & positions_fit & parities_fit)
+        .where(F.col("earlier") < F.col("place"))
         .select("place", "earlier")
         .distinct()
     )
@@ -186,8 +212,9 @@ def _candidates(probes: DataFrame, index: DataFrame, similarity: Fraction) -> Da
 
 def _rewritten(rows: DataFrame) -> DataFrame:
     """Rebuild each text from its `kept` line numbers and its lines without a word."""
-    worded = F.transform("lines", lambda line, number: F.when(has_word(line), number))
-    removed = F.array_except(F.array_compact(worded), F.coalesce("kept", F.array()))
+    has_id = F.isnotnull("doc_id")
+    judged = F.transform("lines", lambda line, number: F.when(has_id & has_word(line), number))
+    removed = F.array_except(F.array_compact(judged), F.coalesce("kept", F.array()))
     rows = rows.withColumn("lines", once(lines("text"))).withColumn("removed_lines", once(removed))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rebuilt = F.array_join(F.transform(left, lambda number: F.get("lines", number)), "\n")
