@@ -4,6 +4,7 @@ Text is always read with `from_json`. The variant type serves only to tell a val
 decodes strings in the JVM's default charset, which garbles names wherever that isn't UTF-8.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +16,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # Spark's parser stops after the first value, so it accepts `{"a": 1}<html>`. A text is therefore
 # enclosed together with this mark, which the parser reaches only if the text is one whole value.
-_END_MARK = "end_of_document_5f0c1e"
+# The mark is drawn anew in each run, so no text can imitate it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def parse(text: Column, schema: str) -> Column:
@@ -31,7 +33,7 @@ def read_object(text: Column, schema: str) -> Column:
         return parse(enclosed, f"array<struct<{_END_MARK}: boolean>>")
 
     despite_wrong_types = F.when(skim(text) == skim(F.lit("{}")), parse(text, schema))
-    return F.coalesce(_if_flawless(text, f"struct<{schema}>"), despite_wrong_types)
+    return F.coalesce(_if_flawless(text, schema, as_array=False), despite_wrong_types)
 
 
 def read_array(text: Column) -> Column:
@@ -49,7 +51,7 @@ def read_objects(text: Column, schema: str) -> Column:
     one_by_one = F.transform(
         read_array(text), lambda element: F.when(element.startswith("{"), parse(element, schema))
     )
-    return F.coalesce(_if_flawless(text, f"array<struct<{schema}>>"), one_by_one)
+    return F.coalesce(_if_flawless(text, schema, as_array=True), one_by_one)
 
 
 def kept_out_of_filters(value: Column) -> Column:
@@ -98,15 +100,27 @@ class JsonObject:
         return F.when((value != "") & (~could_be_other_json | is_string), value)
 
 
-def _if_flawless(text: Column, dtype: str) -> Column:
-    """The usual case in a single pass: a whole document whose values all have the right type."""
+def _if_flawless(text: Column, fields: str, as_array: bool) -> Column:
+    """The usual case in a single pass: a whole document whose values all have the right type.
+
+    The mark follows the text as a second value of the same array, so a text that closes the array
+    itself leaves the mark outside.
+    """
+    dtype, mark = f"struct<{fields}, {_END_MARK} boolean>", f'{{"{_END_MARK}": true}}'
+    if as_array:
+        dtype, mark = f"array<{dtype}>", f"[{mark}]"
+
+    def unmarked(record: Column) -> Column:
+        return record.dropFields(_END_MARK)
 
     def document(parsed: Column) -> Column:
-        is_whole = parsed[_END_MARK] & (F.array_size(parsed["values"]) == 1)
-        return F.when(is_whole & parsed["flawed"].isNull(), F.get(parsed["values"], 0))
+        first, second = (F.get(parsed[_END_MARK], place) for place in (0, 1))
+        is_whole = (F.get(second, 0) if as_array else second)[_END_MARK]
+        value = F.transform(first, unmarked) if as_array else unmarked(first)
+        return F.when(is_whole & parsed["flawed"].isNull(), value)
 
-    enclosed = F.concat(F.lit('{"values": ['), text, F.lit(f'], "{_END_MARK}": true}}'))
-    schema = f"values array<{dtype}>, {_END_MARK} boolean, flawed string"
+    enclosed = F.concat(F.lit(f'{{"{_END_MARK}": ['), text, F.lit(f", {mark}]}}"))
+    schema = f"{_END_MARK} array<{dtype}>, flawed string"
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
     return _evaluated_once(F.from_json(enclosed, schema, options), document)
 

@@ -19,8 +19,11 @@ ARTIST_FIELD = "master_metadata_album_artist_name"
 TRACK_FIELD = "master_metadata_track_name"
 ALBUM_FIELD = "master_metadata_album_album_name"
 
-# An ISO 8601 time in three groups: the date with hours and minutes, any seconds, and any zone.
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# An ISO 8601 time in the basic or the extended form. Seconds, fraction and zone are optional.
+_ISO_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)"
+    r"(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def export_records(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
@@ -40,6 +43,8 @@ def export_records(files: DataFrame, fields: Sequence[str] | None = None) -> Dat
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that aren't one complete JSON array, with the `reason`."""
     reason = F.when(F.length("body") > 0, "not_a_json_array").otherwise("empty")
+    if "unread" in files.columns:
+        reason = F.coalesce("unread", reason)
     checked = files.withColumn("broken", kept_out_of_filters(read_array(F.col("body")).isNull()))
     return checked.where("broken").select(*files.columns, reason.alias("reason"))
 
@@ -100,5 +105,7 @@ def _instant(text: Column) -> Column:
         return F.when(found == "", default).otherwise(found)
 
     is_usual_form = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
-    completed = F.when(text.rlike(_ISO_TIME), F.concat(part(1, ""), part(2, ":00"), part(3, "Z")))
+    to_minutes = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:")
+    extended = F.concat(to_minutes, part(6, "00"), F.lit("."), part(7, "0"), part(8, "Z"))
+    completed = F.when(text.rlike(_ISO_TIME), extended)
     return F.when(is_usual_form, text).otherwise(completed).try_cast("timestamp")

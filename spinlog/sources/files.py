@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,9 +9,16 @@ from pyspark.sql import SparkSession
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern; none if the folder doesn't exist."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def find_at_any_depth(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Like `find`, for a pattern of names in the folder and in all folders below it."""
+    found, level = [], ""
+    while _matches(spark, folder, f"{level}*"):
+        found += find(spark, folder, level + pattern)
+        level += "*/"
+    return found
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,3 +58,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it takes it."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(glob) or ()

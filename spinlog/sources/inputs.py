@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.sources import schemas
+from spinlog.sources import files, schemas
+
+BYTES_PER_BATCH = 16 * 2**30
+
+# Spark would skip files much older than the newest one, such as restored ones, without a word.
+ANY_FILE_AGE = "36500d"
+
+JSON_IN_ANY_CASE = "*.[jJ][sS][oO][nN]"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -23,29 +30,48 @@ def stream_landed(
     path: str,
     table: str,
     file_format: str = "parquet",
-    files_per_batch: int = 10_000,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Read the files that land in a folder as a stream, with the declared schema of a table."""
+    """Read the files that land in a folder as a stream, with the declared schema of a table.
+
+    Files of any age count. A batch takes as many whole files as fit its bytes, and at least one.
+    """
     reader = _declared(spark.readStream, table, file_format)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE).load(path)
 
 
 def read_export_folder(spark: SparkSession, path: str, username: str | None = None) -> DataFrame:
-    """Read the `*.json` history exports under a folder as rows of `export_files`.
+    """Read every `.json` file under a folder, in any letter case, as a row of `export_files`.
 
     A file's id is a hash of its path and content, so it is the same in every run. Without a
     `username`, each file belongs to the listener that its own folder is named after.
+
+    Spark doesn't open empty files, nor those with a "_" or "." at the start of their name or of a
+    subfolder's. A listing of the folder adds them, with a null `body` and why they are `unread`.
     """
-    contents = spark.read.text(
-        path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    contents = spark.read.load(
+        path, "binaryFile", pathGlobFilter=JSON_IN_ANY_CASE, recursiveFileLookup=True
+    )
+    read = contents.select(
+        F.xxhash64("_metadata.file_path", "content").alias("file_id"),
+        "path",
+        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+    )
+    listed = files.find_at_any_depth(spark, path, JSON_IN_ANY_CASE)
+    within_folder = F.substr("path", F.lit(len(files.qualified(spark, path)) + 1))
+    reason = F.when(within_folder.rlike("/[_.]"), "hidden_name").otherwise("empty")
+    skipped = (
+        spark.createDataFrame([(each,) for each in listed], "path string")
+        .join(contents.select("path"), "path", "left_anti")
+        .select(F.xxhash64("path").alias("file_id"), "path", reason.alias("unread"))
     )
-    location = F.col("_metadata.file_path")
-    steps = F.split(F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))), "/")
-    return contents.select(
-        F.xxhash64(location, "value").alias("file_id"),
+    steps = F.split("path", "/")
+    return read.unionByName(skipped, allowMissingColumns=True).select(
+        "file_id",
         (F.lit(username) if username else F.element_at(steps, -2)).alias("username"),
         F.element_at(steps, -1).alias("file_name"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+        "body",
+        "unread",
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.sources.inputs import read_landed, stream_landed, table_path
+from spinlog.sources.inputs import BYTES_PER_BATCH, read_landed, stream_landed, table_path
 from spinlog.sources.scratch import scratch_folder
 
 
@@ -35,26 +35,24 @@ def run_until_caught_up(
         query.stop()
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream the rows of a stored table, unchanged, in about `batches` batches.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    min_batches: int = 3,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Stream the rows of a stored table, unchanged, in several batches of a bounded size.
 
-    A file stream takes whole files. A table that has enough of them is streamed where it is.
+    A file stream takes whole files. If one is too large for a batch, the table is first copied, in
+    one scan, to smaller ones.
     """
     path = table_path(data_dir, table)
-    file_count = len(read_landed(spark, path, table).inputFiles())
-    if file_count <= batches:
-        path = _land_in_parts(read_landed(spark, path, table), batches)
-        file_count = len(read_landed(spark, path, table).inputFiles())
-    return stream_landed(spark, path, table, files_per_batch=math.ceil(file_count / batches))
-
-
-def _land_in_parts(rows: DataFrame, parts: int) -> str:
-    """Write rows to a new folder in ranges of their first column, the arrival number."""
-    arrival = F.col(rows.columns[0])
-    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    width = (last - first) // parts + 1
-    landing = scratch_folder(rows.sparkSession, "replay")
-    for start in range(first, last + 1, width):
-        delivery = rows.where(arrival.between(start, min(start + width - 1, last)))
-        delivery.write.mode("append").parquet(landing)
-    return landing
+    sizes = spark.read.load(path, "binaryFile").agg(F.sum("length"), F.max("length")).first()
+    total, largest = (size or 1 for size in sizes)
+    batch_bytes = min(math.ceil(total / min_batches), bytes_per_batch)
+    if largest > batch_bytes:
+        rows, path = read_landed(spark, path, table), scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() * batch_bytes / total)
+        rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(path)
+    return stream_landed(spark, path, table, bytes_per_batch=batch_bytes)

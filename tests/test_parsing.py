@@ -71,6 +71,19 @@ def test_a_flaw_anywhere_makes_the_whole_body_unreadable(table_of, flaw):
     assert rows(exports.export_records(files)) == []
 
 
+@pytest.mark.parametrize("frame", ['@], "x": [1', '@, {}], "x": [1', '1], "values": [@', "@, @"])
+def test_a_body_cant_pass_as_whole_by_closing_brackets_that_it_never_opened(table_of, frame):
+    body = frame.replace("@", page(1, [item("North", "Tide", 10)])[-1])
+    landed = table_of("play_pages", [response(1, body)])
+    assert rows(pages.read_play_pages(landed), "status") == [("unreadable",)]
+    answer = frame.replace("@", '{"track": {"duration": "5"}}')
+    lookups = table_of("track_lookups", [lookup(1, "North", "Tide", answer)])
+    assert rows(normalize_track_info(lookups), "duration_ms") == [(0,)]
+    files = table_of("export_files", [export_file(1, frame.replace("@", '[{"ms_played": 5}]'))])
+    assert rows(exports.export_records(files)) == []
+    assert rows(exports.unreadable_files(files), "reason") == [("not_a_json_array",)]
+
+
 def test_a_repeated_key_takes_its_last_value_and_escapes_are_decoded(table_of):
     entry = '{"name": "Old", "name": "Sj\\u00f6 \\ud83c\\udf19", "artist": "Дюна"}'
     landed = table_of("play_pages", [response(1, f' {{"recenttracks": {{"track": {entry}}}}}\n')])
@@ -103,6 +116,9 @@ def test_export_records_keep_their_place_among_other_elements(table_of):
         {"ts": "2024-03-01T08:15+04:00", "ms_played": {"wrong": "type"}},
         {"ts": "2024-03-01T08:15:00.5"},
         {"ts": "12:00:00"},
+        {"ts": "20240301T081500Z"},
+        {"ts": "2024-03-01T08:15:00,5Z"},
+        {"ts": "20240301T0815-0130"},
     ]
     files = map(export_file, [1, 2, 3], [records, json.dumps(records)[:-1], "{}"])
     parsed = exports.export_records(table_of("export_files", files))
@@ -111,4 +127,7 @@ def test_export_records_keep_their_place_among_other_elements(table_of):
         (1, 2, datetime(2024, 3, 1, 4, 15), None),
         (1, 3, datetime(2024, 3, 1, 8, 15, 0, 500_000), None),
         (1, 4, None, None),
+        (1, 5, datetime(2024, 3, 1, 8, 15), None),
+        (1, 6, datetime(2024, 3, 1, 8, 15, 0, 500_000), None),
+        (1, 7, datetime(2024, 3, 1, 9, 45), None),
     ]

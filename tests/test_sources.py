@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Span
 from spinlog.history import plays_during
+from spinlog.plans.exports import load_exports
 from spinlog.queries import overview
 from spinlog.sources import scratch, sinks
 from spinlog.sources.inputs import read_export_folder, read_landed
@@ -138,10 +139,24 @@ def test_an_export_folder_gives_one_row_per_json_file(spark, tmp_path):
     (owner / "a 1.json").write_text("\ufeff[\n{}\n]", encoding="utf-8")
     (owner / "notes.txt").write_text("ignored")
     files = read_export_folder(spark, str(tmp_path))
-    assert rows(files.drop("file_id")) == [("ada+bo c", "a 1.json", "[\n{}\n]")]
+    assert rows(files.drop("file_id", "unread")) == [("ada+bo c", "a 1.json", "[\n{}\n]")]
     assert rows(read_export_folder(spark, str(tmp_path), "cy"), "username") == [("cy",)]
 
 
+def test_every_json_file_of_a_folder_is_loaded_or_set_aside(spark, tmp_path, warehouse_of):
+    uploads, warehouse = tmp_path / "_uploads 1", warehouse_of()
+    (uploads / "ada" / ".old").mkdir(parents=True)
+    for name in ("a.json", "B.JSON", "_c.json", ".old/d.json"):
+        (uploads / "ada" / name).write_text("[{}]")
+    (uploads / "ada" / "empty.json").touch()
+    assert load_exports(warehouse, read_export_folder(spark, str(uploads))).count() == 2
+    assert rows(warehouse.rejected_exports.read(), "file_name", "reason") == [
+        ("_c.json", "hidden_name"),
+        ("d.json", "hidden_name"),
+        ("empty.json", "empty"),
+    ]
+
+
 def test_working_tables_live_in_the_shared_folder_until_their_block_ends(spark, names):
     named = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     shared = Path(urlparse(named or spark.sparkContext.getCheckpointDir()).path)

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the arrival order, and after being stopped."""
 
+import os
 import random
+import time
 from itertools import count
 
 import pytest
@@ -43,7 +45,7 @@ def land(spark, tmp_path):
     def deliver(table, *deliveries):
         for delivery in deliveries:
             write_file(tmp_path / "landing" / f"{next(numbers)}.parquet", table, delivery)
-        return stream_landed(spark, f"{tmp_path}/landing", table, files_per_batch=1)
+        return stream_landed(spark, f"{tmp_path}/landing", table, bytes_per_batch=1)
 
     return deliver
 
@@ -149,6 +151,15 @@ def test_refresh_takes_late_plays_and_survives_a_stop(
     assert rows(warehouse.rejected_fetches.read(), "page_id", "pos") == [(1, 2)]
 
 
+def test_a_file_that_lands_with_an_old_date_is_counted_once(land, out, tmp_path):
+    stream_track_totals(land("scrobbles", plays((1, 5))), out)
+    stream = land("scrobbles", plays((1, 6), (2, 7)))
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "landing" / "1.parquet", (a_year_ago, a_year_ago))
+    for _ in range(2):
+        assert rows(stream_track_totals(stream, out), "track_id", "scrobbles") == [(1, 2), (2, 1)]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, out):
     batches = []
     stream = replay_table(spark, odd_dir, "staged_plays")
@@ -157,11 +168,15 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, out
     assert sorted(sum(batches, [])) == rows(read_table(spark, odd_dir, "staged_plays"), "seq")
 
 
-def test_a_table_of_many_files_is_replayed_where_it_is(spark, tmp_path, out):
+@pytest.mark.parametrize(("bytes_per_batch", "expected"), [(2**30, [2] * 3), (None, [1] * 6)])
+def test_small_files_are_replayed_where_they_are_in_bounded_batches(
+    spark, tmp_path, out, bytes_per_batch, expected
+):
     for n in range(6):
         write_file(tmp_path / "artists.parquet" / f"{n}.parquet", "artists", [(n, "North")])
-    sizes = []
-    stream = replay_table(spark, str(tmp_path), "artists").select("_metadata.file_path")
-    in_place = stream.where(stream.file_path.contains(str(tmp_path)))
+    bound = bytes_per_batch or (tmp_path / "artists.parquet" / "0.parquet").stat().st_size
+    stream = replay_table(spark, str(tmp_path), "artists", bytes_per_batch=bound)
+    paths, sizes = stream.select("_metadata.file_path"), []
+    in_place = paths.where(paths.file_path.contains(str(tmp_path)))
     run_until_caught_up(in_place, out, lambda batch, _: sizes.append(batch.count()))
-    assert sizes == [2, 2, 2]
+    assert sizes == expected
