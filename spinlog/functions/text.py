@@ -41,7 +41,21 @@ def search_term(text: Column) -> Column:
 
 
 def contains_term(name: Column, term: Column) -> Column:
-    """Whether a lower-case name has a `search_term`. `%` and `_` are wild; a backslash isn't."""
-    pattern = F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    """Whether a lower-case name has a `search_term`. `%` and `_` are wild; a backslash isn't.
+
+    Each run between `%` signs takes its leftmost place, which is never worse than a later one. So
+    unlike `LIKE`, this doesn't backtrack, however many wildcards there are.
+    """
+    quoted = F.regexp_replace(term, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    runs = F.replace(F.translate(quoted, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
+    pattern = F.concat(F.lit(r"(?s)\A(?>.*?"), runs, F.lit(")"))
     has_wildcard = term.contains("%") | term.contains("_")
-    return F.when(has_wildcard, F.like(name, pattern)).otherwise(name.contains(term))
+    return F.when(has_wildcard, F.regexp_like(name, pattern)).otherwise(name.contains(term))
+
+
+def spelling_key(name: Column) -> Column:
+    """What names that differ only in case, white space or Unicode form have in common."""
+    # Spark has no function for NFKC, but ships the ICU library, in whose terms this is it.
+    icu_compose = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    normalized = F.when(name.isNotNull(), F.reflect(*icu_compose, name, F.lit(True)))
+    return F.translate(F.lower(normalized), UNICODE_SPACES, "")

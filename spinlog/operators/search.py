@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.functions.json_text import kept_out_of_filters
 from spinlog.functions.text import contains_term, search_term
 from spinlog.history import History
 from spinlog.operators.catalog import all_tracks, most_played_first
@@ -12,12 +13,6 @@ from spinlog.operators.ordering import top, top_per_group
 
 FACETS = ("track", "artist", "album")
 
-# Up to this many different fragments are each looked for in every track's names.
-MOST_SOUGHT_FRAGMENTS = 200
-
-# Beyond that, fragments are cut to this length, and a track lists all that its names hold.
-FRAGMENT_LENGTH = 4
-
 
 def search(history: History, text: str | None, k: int = 10) -> DataFrame:
     """The `k` most played tracks whose title, artist or album contains the text, in any case.
@@ -34,15 +29,14 @@ def search(history: History, text: str | None, k: int = 10) -> DataFrame:
 def search_tracks(history: History, requests: DataFrame, k: int = 10) -> DataFrame:
     """Run `search` for each `request_id` and its `search_text`, in one pass over the catalogue.
 
-    A term is joined only to the tracks that hold a literal fragment of it, and then tested whole.
+    The requests are what people have just typed, so their distinct terms are few enough to go to
+    every task. A term is tested whole only on the tracks that hold its longest literal fragment.
     """
     catalog = all_tracks(history)
     requests = requests.select("request_id", search_term(F.col("search_text")).alias("term"))
-    terms = requests.select("term").distinct()
-    matches = _candidates(_with_lower_case(catalog), terms).where(_matches(F.col("term")))
+    matches = _candidates(_with_lower_case(catalog), requests).where(_matches(F.col("term")))
     best = top_per_group(matches.select("term", *catalog.columns), ["term"], most_played_first(), k)
-    results = lookup_join(requests, best, "term", spread_by="request_id")
-    return results.select("request_id", "position", *catalog.columns)
+    return requests.join(best, "term").select("request_id", "position", *catalog.columns)
 
 
 def search_facets(results: DataFrame) -> DataFrame:
@@ -80,8 +74,7 @@ def select_tracks(history: History, requests: DataFrame) -> DataFrame:
     offers = offers.select(picks, *catalog.columns)
     matches = lookup_join(offers, wanted, "picks", spread_by="track_id")
     best = top_per_group(matches, ["picks"], most_played_first(), 1)
-    selected = lookup_join(requests, best, "picks", spread_by="request_id")
-    return selected.select("request_id", *catalog.columns)
+    return requests.join(best, "picks").select("request_id", *catalog.columns)
 
 
 def selected_track_details(selected: DataFrame, details: DataFrame) -> DataFrame:
@@ -116,19 +109,15 @@ def _matches(term: Column) -> Column:
     return track | artist | album
 
 
-def _candidates(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair each `term` with the tracks that could match it."""
+def _candidates(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pair each distinct `term` with the tracks that could match it."""
     runs = F.transform(F.split("term", "[%_]"), lambda run: F.struct(F.length(run), run.alias("s")))
-    terms = terms.withColumn("fragment", F.array_max(runs)["s"])
-    first = terms.select("fragment").distinct().take(MOST_SOUGHT_FRAGMENTS + 1)
-    names = F.col("all_names")
-    if len(first) <= MOST_SOUGHT_FRAGMENTS:
-        sought = F.lit(sorted(row.fragment for row in first)).cast("array<string>")
-        held = F.filter(sought, lambda fragment: names.contains(fragment))
-    else:
-        terms = terms.withColumn("fragment", F.substring("fragment", 1, FRAGMENT_LENGTH))
-        patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in range(FRAGMENT_LENGTH + 1))
-        held = F.array_distinct(F.concat(*(F.regexp_extract_all(names, p, 1) for p in patterns)))
+    sought = requests.agg(F.collect_set(F.struct("term", F.array_max(runs)["s"].alias("fragment"))))
     all_names = F.concat_ws(" ", *(f"lower_{facet}" for facet in FACETS))
-    fragments = catalog.withColumn("all_names", all_names).withColumn("fragment", F.explode(held))
-    return lookup_join(fragments, terms, "fragment", spread_by="track_id")
+    held = F.filter("sought", lambda each: F.col("all_names").contains(each["fragment"]))
+    return (
+        catalog.withColumn("all_names", kept_out_of_filters(all_names))
+        .withColumn("sought", sought.scalar())
+        .withColumn("held", held)
+        .withColumn("term", F.explode_outer("held.term"))
+    )
