@@ -13,9 +13,6 @@ SAMPLE_ONE_IN = 100
 # A key gets one salt for each such part of an average shuffle partition that it would fill.
 SALTS_PER_PARTITION = 4
 
-# The bitmap of `prefilter` is this many 64-bit words at most, however many keys it holds.
-BITMAP_WORDS = 2**20
-
 
 def lookup_join(
     rows: DataFrame,
@@ -62,21 +59,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     return counts.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
-def prefilter(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows of a large table that match no row of `keys`, and none that match one.
+def narrowed_to(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of `keys`, if that can be done during the scan.
 
-    A Bloom filter of the keys, of fixed size, is applied during the scan. The join that follows
-    then shuffles little more of the table than its matches, also where it is an anti join or the
-    keys are too many to broadcast.
+    Otherwise all rows stay, since the join that follows has to shuffle them anyway.
     """
-    if fits_broadcast(large.select(keys.columns)):
-        return large
-    place = F.pmod(_hash_of(keys.columns, typed_as=large), F.lit(64 * BITMAP_WORDS))
-    word = F.shiftright(place, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return large.join(F.broadcast(bitmap), is_set, "left_semi")
+    return large.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else large
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

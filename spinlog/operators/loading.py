@@ -10,12 +10,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlog.functions.clock import Span
 from spinlog.history import History
 from spinlog.operators.catalog import named_tracks
-from spinlog.operators.joins import lookup_join, prefilter, with_known_size
+from spinlog.operators.joins import lookup_join, narrowed_to, with_known_size
+from spinlog.operators.lateness import Slice, late_slices, possible_repeats
 from spinlog.operators.lookups import normalize_track_info
 from spinlog.operators.pages import PLAY_COLUMNS
+from spinlog.sources.scratch import Save, materialize
 
 NAMES = ["artist", "track"]
 PLAY_KEY = ["track_id", "uts"]
@@ -60,9 +61,9 @@ def track_index(history: History) -> DataFrame:
 
 
 def index_for(history: History, batch: DataFrame) -> DataFrame:
-    """A `track_index` that covers the titles of a batch, and little else of the catalogue."""
+    """A `track_index` that covers the titles of a batch."""
     titles = batch.select(F.col("track").alias("name"))
-    return track_index(replace(history, tracks=prefilter(history.tracks, titles)))
+    return track_index(replace(history, tracks=narrowed_to(history.tracks, titles)))
 
 
 def match_tracks(history: History, batch: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def enrich_tracks(tracks: DataFrame, lookups: DataFrame | None) -> DataFrame:
             {"album_name": F.col("album"), "duration_ms": unknown, "global_playcount": unknown}
         )
     else:
-        wanted = prefilter(lookups, tracks.select(NAMES))
+        wanted = narrowed_to(lookups, tracks.select(NAMES))
         info = normalize_track_info(wanted).withColumnRenamed("album", "album_name")
         described = tracks.join(info, NAMES, "left")
     return described.select(
@@ -143,21 +144,20 @@ def high_water_mark(scrobbles: DataFrame) -> DataFrame:
     return scrobbles.agg(F.max("uts").alias("uts"))
 
 
-def time_spans(plays: DataFrame, margin: int = 0) -> list[Span]:
-    """At most two ranges that cover some plays, so that only those times are searched for them.
-
-    Plays without a date get their own range, or else one of them would span the whole history.
-    """
-    spans = plays.groupBy(F.col("uts") > 0).agg(F.min("uts"), F.max("uts"))
-    return [Span(first - margin, last + margin) for _, first, last in spans.collect()]
-
-
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't in a much larger table."""
-    return rows.join(prefilter(stored, rows.select(*key)), list(key), "left_anti")
+def unseen(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], late: Sequence[Slice], save: Save
+) -> DataFrame:
+    """The plays, with these `late_slices`, whose key isn't in a much larger table of plays."""
+    return rows.join(possible_repeats(stored, rows, key, late, save), list(key), "left_anti")
 
 
-def unseen_plays(plays: DataFrame, stored: DataFrame, tolerance_seconds: int = 0) -> DataFrame:
+def unseen_plays(
+    plays: DataFrame,
+    stored: DataFrame,
+    late: Sequence[Slice],
+    save: Save,
+    tolerance_seconds: int = 0,
+) -> DataFrame:
     """The plays that have no stored play of their track at their time, or within a tolerance.
 
     Time is cut into slots as long as the range around a play, so that range covers the end of one
@@ -165,15 +165,16 @@ def unseen_plays(plays: DataFrame, stored: DataFrame, tolerance_seconds: int = 0
     match, and no pairs of plays are formed, however often a track is played.
     """
     if not tolerance_seconds:
-        return unseen(plays, stored, PLAY_KEY)
+        return unseen(plays, stored, PLAY_KEY, late, save)
 
     def slot(uts: Column) -> Column:
         return F.floor(uts / (2 * tolerance_seconds + 1))
 
     edges = (F.col("uts") - tolerance_seconds, F.col("uts") + tolerance_seconds)
-    probed = plays.select("track_id", F.explode(F.array(*map(slot, edges))).alias("slot"))
+    probed = plays.withColumn("slot", F.explode(F.array(*map(slot, edges))))
+    slotted = stored.withColumn("slot", slot(F.col("uts")))
     slots = (
-        prefilter(stored.withColumn("slot", slot(F.col("uts"))), probed)
+        possible_repeats(slotted, probed, ["track_id", "slot"], late, save)
         .groupBy(F.col("track_id").alias("stored_id"), "slot")
         .agg(F.min("uts").alias("first"), F.max("uts").alias("last"))
     )
@@ -206,14 +207,16 @@ def classify_staged_plays(history: History, staged: DataFrame) -> DataFrame:
     index = with_known_size(index_for(history, staged))
     firsts = with_known_size(staged.groupBy(*NAMES, "uts").agg(F.min("seq").alias("seq")))
     resolved = lookup_join(firsts, index, NAMES, spread_by="seq")
-    candidates = prefilter(stored_plays(history, index), resolved.select(PLAY_KEY))
+    mark = high_water_mark(history.scrobbles).first().uts
+    late, plays = late_slices(firsts, mark), stored_plays(history, index)
+    candidates = possible_repeats(plays, resolved, PLAY_KEY, late, materialize)
     stored = resolved.join(candidates, PLAY_KEY, "left_semi")
     plays = (
         staged.select("seq")
         .distinct()
         .join(firsts.select("seq", F.col("uts").alias("first_uts")), "seq", "left")
         .join(stored.select("seq", F.lit(True).alias("is_stored")), "seq", "left")
-        .withColumn("mark", high_water_mark(history.scrobbles).scalar())
+        .withColumn("mark", F.lit(mark).cast("long"))
     )
     verdict = (
         F.when(F.isnull("first_uts"), "repeat")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Span
-from spinlog.history import plays_during
 from spinlog.operators import loading, pages
+from spinlog.operators.lateness import late_slices
 from spinlog.operators.timeline import monthly_counts
 from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.sinks import Table
@@ -67,6 +67,14 @@ def ingest(
         return _load(warehouse, batch, lookups)
 
 
+def ingest_staged(
+    warehouse: Warehouse, staged: DataFrame, lookups: DataFrame | None = None
+) -> Load:
+    """The regular load for flat plays: those from the latest stored play on."""
+    recent = staged.where(Span(first=warehouse.high_water_mark()).holds())
+    return load_plays(warehouse, loading.staged_batch(recent), lookups)
+
+
 def backfill(
     warehouse: Warehouse,
     landed_pages: DataFrame,
@@ -131,27 +139,27 @@ def insert_scrobbles(warehouse: Warehouse, batch: DataFrame) -> Insert:
     history = warehouse.history()
     with working_tables(warehouse.spark) as save:
         resolved = save(loading.resolve_track_ids(batch, loading.index_for(history, batch)))
-        stored = history.during(*loading.time_spans(resolved)).scrobbles
-        return _append_plays(warehouse, resolved, stored, resolved.count())
+        late = late_slices(resolved, warehouse.high_water_mark())
+        new = loading.unseen_plays(loading.first_arrivals(resolved), history.scrobbles, late, save)
+        return _append_plays(warehouse, new, resolved.count())
 
 
 @contextmanager
 def _fetched_batch(
     warehouse: Warehouse, landed_pages: DataFrame, span: Span
 ) -> Iterator[DataFrame]:
-    """Parse the responses once, quarantine the rejects, and offer the plays of a time range."""
+    """Parse the responses once, quarantine new rejects, and offer the plays of a time range."""
     with working_tables(warehouse.spark) as save:
-        sifted = save(pages.sift_pages(landed_pages))
-        warehouse.rejected_fetches.upsert(pages.rejected(sifted))
-        yield loading.fetched_batch(plays_during(pages.accepted(sifted), span))
+        sifted = save(pages.sift_pages(landed_pages).where(F.isnotnull("reason") | span.holds()))
+        warehouse.rejected_fetches.append_unseen(pages.rejected(sifted))
+        yield loading.fetched_batch(pages.accepted(sifted))
 
 
 def _load(
     warehouse: Warehouse, batch: DataFrame, lookups: DataFrame | None, tolerance_seconds: int = 0
 ) -> Load:
     """Load a batch that is already written out, so that reading it again is cheap."""
-    spans = loading.time_spans(batch, tolerance_seconds)
-    if not spans:
+    if batch.isEmpty():
         log.info("No plays to load")
         tables = (warehouse.artists, warehouse.tracks, warehouse.scrobbles)
         return Load(*(Insert(0, table.no_rows()) for table in tables))
@@ -176,9 +184,11 @@ def _load(
             added = replace(before, artists=warehouse.artists.read(), tracks=tracks)
             index = known.drop("copies").unionByName(loading.track_keys(added))
 
-        resolved = loading.resolve_track_ids(batch, index)
-        stored = loading.stored_plays(before.during(*spans), known)
-        plays = _append_plays(warehouse, resolved, stored, sizes.plays, tolerance_seconds)
+        unseen = loading.first_arrivals(loading.resolve_track_ids(batch, index))
+        if late := late_slices(batch, warehouse.high_water_mark(), tolerance_seconds):
+            stored = loading.stored_plays(before, known)
+            unseen = loading.unseen_plays(unseen, stored, late, save, tolerance_seconds)
+        plays = _append_plays(warehouse, unseen, sizes.plays)
     return Load(Insert(sizes.artists, artists), Insert(sizes.tracks, tracks), plays)
 
 
@@ -188,14 +198,7 @@ def _append_tracks(warehouse: Warehouse, new: DataFrame, lookups: DataFrame | No
     return _append(warehouse.tracks, rows.withColumnRenamed("track", "name"), ["artist_id", "name"])
 
 
-def _append_plays(
-    warehouse: Warehouse,
-    resolved: DataFrame,
-    stored: DataFrame,
-    attempted: int,
-    tolerance_seconds: int = 0,
-) -> Insert:
-    unseen = loading.unseen_plays(loading.first_arrivals(resolved), stored, tolerance_seconds)
+def _append_plays(warehouse: Warehouse, unseen: DataFrame, attempted: int) -> Insert:
     insert = Insert(attempted, _append(warehouse.scrobbles, unseen, loading.PLAY_KEY))
     log.info("Plays attempted: %d, inserted: %d", insert.attempted, insert.inserted)
     return insert

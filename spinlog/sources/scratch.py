@@ -14,6 +14,8 @@ from spinlog.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder on the cluster's shared storage that lasts until the application ends."""
@@ -33,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Save]:
     """Offer a `materialize` whose tables are removed when the block ends, for repeated jobs."""
     path = scratch_folder(spark, "work")
     try:

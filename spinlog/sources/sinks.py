@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder, which counts only once a marker file has been put in
 it. Readers therefore see the old state or the new one, on object stores too, and nothing is ever
-overwritten or deleted. An output takes one writer at a time.
+overwritten or deleted. Superseded folders are marked as retired, for the storage's retention policy
+to expire. An output takes one writer at a time.
 """
 
 import json
@@ -11,16 +12,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinlog.functions.clock import UTC_CLOCK
-from spinlog.history import YEAR_PARTITION
+from spinlog.functions.clock import UTC_CLOCK, Span
+from spinlog.history import YEAR_PARTITION, plays_during
 from spinlog.session import side_by_side
 from spinlog.sources import files
 
 MARKER = "_COMPLETE"
+RETIRED_MARKER = "_RETIRED"
 SCHEMAS_FILE = "_schemas.json"
 
 # Upserts are merged when the table is read. Once this many have piled up, it is rewritten.
@@ -42,13 +44,22 @@ class _Output:
     root: str
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to expire."""
+        """Folders that new readers no longer use."""
         # The folder of a stream's last batch stays, as it shows that the batch was written.
         batches = [v for v in self._complete_versions() if v.batch_id is not None]
         in_use = self._current_versions() + batches[-1:]
         newest = max((v.number for v in in_use), default=0)
         return [v.path for v in self._find("version=*") if v.number < newest and v not in in_use]
 
+    def retire(self) -> list[str]:
+        """Put a marker in each of the `obsolete_folders` that has none yet, and list those."""
+        marked = files.find(self.spark, self.root, f"version=*/{RETIRED_MARKER}")
+        retired = {path.removesuffix(f"/{RETIRED_MARKER}") for path in marked}
+        folders = [folder for folder in self.obsolete_folders() if folder not in retired]
+        for folder in folders:
+            files.create_text(self.spark, f"{folder}/{RETIRED_MARKER}")
+        return folders
+
     def _complete_versions(self) -> list[_Version]:
         return self._find(f"version=*/{MARKER}")
 
@@ -74,6 +85,13 @@ class _Output:
         ]
 
 
+def retire_all(spark: SparkSession, folder: str) -> list[str]:
+    """Retire what is superseded in a warehouse, a publication or a stream's output, and list it."""
+    versions = files.find(spark, folder, "{version=*,*/version=*,*/*/version=*}")
+    roots = sorted({version.rpartition("/")[0] for version in versions})
+    return [retired for root in roots for retired in _Output(spark, root).retire()]
+
+
 @dataclass(frozen=True)
 class Publication(_Output):
     """A set of tables, each in its own folder, that are always replaced together."""
@@ -81,11 +99,15 @@ class Publication(_Output):
     def replace(
         self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
     ) -> dict[str, DataFrame]:
-        """Write the tables side by side, publish them at once, and return them as written."""
+        """Write the tables side by side, publish them at once, and return them as written.
+
+        Each is partitioned by those of the `partition_by` columns that it has.
+        """
         folder = self._next_folder("replace")
 
         def write(name: str) -> None:
-            tables[name].write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+            own = [column for column in partition_by if column in tables[name].columns]
+            tables[name].write.partitionBy(*own).parquet(f"{folder}/{name}")
 
         side_by_side(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
@@ -146,9 +168,30 @@ class Table(_Output):
         inserts = [v.path for v in self._current_versions() if v.action != "upsert"]
         return self._scan_base() if self.base and not inserts else self._scan(inserts[-1:])
 
+    def latest_time(self) -> int | None:
+        """The highest `uts`, or None if there is none.
+
+        The highest of the last insert is a lower bound that rules out nearly all files.
+        """
+        floor = self.last_inserted().agg(F.max("uts")).first()[0]
+        if self.piece_count() <= 1:
+            return floor
+        return plays_during(self.read(), Span(first=floor)).agg(F.max("uts")).first()[0]
+
+    def piece_count(self) -> int:
+        """How many separately written folders a read combines."""
+        versions = self._current_versions()
+        return len(versions) + bool(self.base and all(v.action != "replace" for v in versions))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         return self._write("append", rows, batch_id)
 
+    def append_unseen(self, rows: DataFrame) -> DataFrame:
+        """Append the rows whose key isn't in the table yet."""
+        stored = self.read()
+        same_key = [rows[column].eqNullSafe(stored[column]) for column in self.key]
+        return self.append(rows.join(stored, same_key, "left_anti"))
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Write rows in place of those with the same key. Only these rows are written."""
         written = self._write("upsert", rows, batch_id)
@@ -160,8 +203,17 @@ class Table(_Output):
         return self._write("replace", rows)
 
     def compact(self) -> None:
-        """Rewrite the table into one folder, after which it depends on no earlier files."""
-        self.replace(self.read())
+        """Rewrite the table into one folder, after which it depends on no earlier files.
+
+        The new folder counts only if its rows have the same count and checksum as the old ones.
+        """
+        if [version.action for version in self._current_versions()] == ["replace"]:
+            return
+        rows, folder = self.read(), self._next_folder("replace")
+        self._write_files(rows, folder)
+        if self._checksum(self._scan([folder])) != self._checksum(rows):
+            raise RuntimeError(f"{folder} doesn't hold the rows of {self.root}, so it isn't used.")
+        self._mark_complete(folder)
 
     def no_rows(self) -> DataFrame:
         return self._scan([])
@@ -172,6 +224,13 @@ class Table(_Output):
             if done:
                 return self._scan(done)
         folder = self._next_folder(action, batch_id)
+        self._write_files(rows, folder)
+        written = self._scan([folder])
+        if action == "replace" or not written.isEmpty():
+            self._mark_complete(folder)
+        return written
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         declared = StructType.fromDDL(self.schema)
         rows = rows.select(declared.names).to(declared)
         if self.by_time:
@@ -181,10 +240,11 @@ class Table(_Output):
             writer.partitionBy(YEAR_PARTITION).parquet(folder)
         else:
             rows.write.parquet(folder)
-        written = self._scan([folder])
-        if action == "replace" or not written.isEmpty():
-            self._mark_complete(folder)
-        return written
+
+    def _checksum(self, rows: DataFrame) -> Row:
+        columns = StructType.fromDDL(self.schema).names
+        row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+        return rows.agg(F.count("*"), F.sum(row_hash)).first()
 
     def _merge(self, rows: DataFrame, upserted: list[str]) -> DataFrame:
         changes = self._scan_with_version(upserted)

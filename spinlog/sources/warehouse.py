@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from spinlog.functions.clock import Clock, Span
-from spinlog.history import History, plays_during
+from spinlog.functions.clock import Clock
+from spinlog.history import History
 from spinlog.sources import files, schemas
 from spinlog.sources.inputs import table_path
 from spinlog.sources.sinks import Table
@@ -51,6 +50,11 @@ class Warehouse:
             f"{root}/playbacks",
             f"file_id bigint, pos bigint, username string, {schemas.EXPORT_RECORD}",
         )
+        # The rows that merging duplicates removed from each table, and the ids that replace them.
+        self.merged = {
+            name: Table(spark, f"{root}/merged/{name}", f"{table.schema}, kept_id bigint", ["id"])
+            for name, table in self.star().items()
+        }
 
     @classmethod
     def copy_of(
@@ -74,6 +78,9 @@ class Warehouse:
         """Whether a folder is a warehouse that was copied from somewhere or has been loaded."""
         return bool(files.find(spark, root, f"{{{_ORIGIN_FILE},artists/version=*}}"))
 
+    def star(self) -> dict[str, Table]:
+        return {"artists": self.artists, "tracks": self.tracks, "scrobbles": self.scrobbles}
+
     def history(self) -> History:
         """One state of the three tables, unaffected by later writes."""
         # Loads write parents first. Reading children first never finds a row without its parent.
@@ -82,20 +89,11 @@ class Warehouse:
         return History(self.artists.read(), tracks, scrobbles, self.clock)
 
     def high_water_mark(self) -> int | None:
-        """The time of the latest stored play, or None if there is none.
-
-        The last load's own latest play is a lower bound that rules out nearly all files.
-        """
-        floor = _latest_time(self.scrobbles.last_inserted())
-        return _latest_time(plays_during(self.scrobbles.read(), Span(first=floor)))
+        """The time of the latest stored play, or None if there is none."""
+        return self.scrobbles.latest_time()
 
     def compact(self) -> list[str]:
-        """Rewrite each of the three tables into one folder, and list the folders this frees."""
-        tables = (self.artists, self.tracks, self.scrobbles)
-        for table in tables:
+        """Rewrite each of the three tables into one folder, and retire the folders this frees."""
+        for table in self.star().values():
             table.compact()
-        return [folder for table in tables for folder in table.obsolete_folders()]
-
-
-def _latest_time(plays: DataFrame) -> int | None:
-    return plays.agg(F.max("uts")).first()[0]
+        return [folder for table in self.star().values() for folder in table.retire()]

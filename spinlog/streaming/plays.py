@@ -1,7 +1,7 @@
 """Streams over fetched plays, which may repeat at any distance.
 
 Remembering every play would outgrow a state store, so the plays seen are kept in a table laid out
-by time, of which each batch reads only the times that it covers.
+by time, of which each batch reads only the days on which it has late plays.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.history import History, plays_during
+from spinlog.history import History
 from spinlog.operators import loading, sessions
-from spinlog.operators.joins import lookup_join, prefilter
+from spinlog.operators.joins import lookup_join
+from spinlog.operators.lateness import late_slices, possible_repeats
 from spinlog.sources.scratch import materialize, working_tables
 from spinlog.sources.sinks import Table
 from spinlog.streaming.runner import run_until_caught_up
@@ -44,17 +45,18 @@ def stream_new_plays(history: History, staged: DataFrame, out: str) -> DataFrame
     passed_on = new_plays_table(spark, out)
     index = materialize(loading.track_index(history))
     ids, stored = index.drop("copies"), loading.stored_plays(history, index)
+    latest_stored = loading.high_water_mark(history.scrobbles).first().uts
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         with working_tables(spark) as save:
             once_each = batch.select(play).distinct()
             plays = save(lookup_join(once_each, ids, loading.NAMES, "left", spread_by="uts"))
-            spans = loading.time_spans(plays)
-            is_known = F.isnotnull("track_id")
-            not_stored = loading.unseen_plays(plays.where(is_known), plays_during(stored, *spans))
-            earlier = prefilter(plays_during(passed_on.read(), *spans), plays.select(play))
-            candidates = not_stored.unionByName(plays.where(~is_known))
-            passed_on.append(candidates.join(earlier, play, "left_anti"), batch_id)
+            known, unknown = plays.dropna(subset="track_id"), plays.where(F.isnull("track_id"))
+            late = late_slices(known, latest_stored)
+            not_stored = loading.unseen_plays(known, stored, late, save).unionByName(unknown)
+            late = late_slices(plays, passed_on.latest_time())
+            earlier = possible_repeats(passed_on.read(), plays, play, late, save)
+            passed_on.append(not_stored.join(earlier, play, "left_anti"), batch_id)
 
     run_until_caught_up(staged, out, pass_on)
     return passed_on.read().select(*play, "track_id")
@@ -70,9 +72,10 @@ def stream_listening_sessions(staged: DataFrame, out: str) -> DataFrame:
     def extend(batch: DataFrame, batch_id: int) -> None:
         with working_tables(spark) as save:
             plays = save(sessions.listener_plays(batch))
-            earlier = plays_during(counted.read(), *loading.time_spans(plays))
+            late = late_slices(plays, counted.latest_time())
+            unseen = loading.unseen(plays, counted.read(), sessions.LISTENER_PLAY, late, save)
             # A replay after a stop gets these same plays back, though they are by then stored.
-            new = counted.append(loading.unseen(plays, earlier, sessions.LISTENER_PLAY), batch_id)
+            new = counted.append(unseen, batch_id)
         before = _within_reach(table.read(), new)
         after = sessions.join_pieces(before.unionByName(sessions.session_pieces(new)))
         table.upsert(_changed_sessions(before, after, table.key), batch_id)

@@ -75,6 +75,7 @@ def test_the_regular_load_adds_from_the_latest_stored_play_on(warehouse_of, land
     assert contents(warehouse) == after
     quarantined = rows(warehouse.rejected_fetches.read().drop("content"))
     assert quarantined == [(1, 4, "no_artist"), (3, None, "unreadable")]
+    assert warehouse.rejected_fetches.piece_count() == 1
 
 
 def test_a_load_stopped_at_each_table_ends_as_an_unbroken_one(warehouse_of, landed, monkeypatch):

@@ -39,25 +39,18 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, as_if_large):
     assert largest_share_of_a_task(joins.lookup_join(skewed, lookup, "key", spread_by="id")) < 0.4
 
 
-def test_only_a_lookup_within_the_threshold_is_broadcast(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
-    assert joins.fits_broadcast(spark.range(500).join(spark.range(500), "id"))
-    assert not joins.fits_broadcast(spark.range(5_000))
-
+def test_any_number_of_hot_keys_is_split_in_proportion(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "1000")
+    key = F.when(F.col("id") < 12_000, F.col("id") % 1_200).otherwise(-1)
+    hot = joins.hot_keys(spark.range(18_000).withColumn("key", key), ["key"], spread_by="id")
+    configure("spark.sql.shuffle.partitions", "4")
+    assert rows(hot.groupBy("_salts").count()) == [(3, 1_200), (1_334, 1)]
 
-@pytest.mark.parametrize(("words", "most_kept"), [(2**20, 210), (2, 3_999)])
-def test_a_prefilter_keeps_every_match_and_few_other_rows(
-    skewed, as_if_large, monkeypatch, words, most_kept
-):
-    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
-    matches = skewed.where("id % 20 = 3")
-    keys = matches.select("key", F.col("id").cast("int"))
-    kept = rows(joins.prefilter(skewed, keys))
-    assert set(rows(matches)) <= set(kept) and len(kept) <= most_kept
 
-
-def test_keys_too_many_for_the_prefilter_leave_the_table_alone(spark, skewed, as_if_large):
-    assert joins.prefilter(skewed, spark.range(10**9)) is skewed
+def test_a_join_that_may_multiply_its_rows_doesnt_pass_as_small(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    small = spark.range(500).select((F.col("id") % 2).alias("key"))
+    assert joins.fits_broadcast(small) and not joins.fits_broadcast(small.join(small, "key"))
 
 
 def test_numbering_across_slices_equals_a_global_window(skewed, as_if_large):
