@@ -24,9 +24,9 @@ def lacks_duration(duration_ms: str = "duration_ms") -> Column:
     return F.col(duration_ms).isNull() | (F.col(duration_ms) == 0)
 
 
-def total_ms(duration_ms: str) -> Column:
+def total_ms(duration_ms: str, times: Column | int = 1) -> Column:
     """The sum of lengths as a double, which can't overflow and is exact for 285,000 years."""
-    return F.sum(F.col(duration_ms).cast("double"))
+    return F.sum(F.col(duration_ms).cast("double") * times)
 
 
 def typed_duration_ms(text: Column) -> Column:

@@ -58,6 +58,15 @@ class History:
             scrobbles=self.scrobbles.where(F.col("track_id") == track_id),
         )
 
+    def of_tracks(self, chosen: DataFrame) -> History:
+        """Keep the tracks with a chosen `track_id`, and their plays."""
+        ids = chosen.select("track_id")
+        return replace(
+            self,
+            tracks=self.tracks.join(ids.toDF("id"), "id", "left_semi"),
+            scrobbles=self.scrobbles.join(ids, "track_id", "left_semi"),
+        )
+
 
 def plays_during(plays: DataFrame, *spans: Span) -> DataFrame:
     """Keep the rows whose `uts` lies in any of the ranges.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.history import History
-from spinlog.operators.plays import plays_with_artist
+from spinlog.operators.catalog import plays_per_artist
 from spinlog.operators.timeline import HOURS
 from spinlog.sources.scratch import materialize
 
@@ -19,10 +19,10 @@ def cluster_hour_profiles(history: History, clusters: int = 4, min_plays: int =
 
     The shares of an artist add up to 1, so a much played artist weighs no more than another.
     """
-    plays = plays_with_artist(history.timed()).select("artist", history.clock.hour().alias("hour"))
-    artists = plays.groupBy("artist").agg(
-        F.count("*").alias("plays"),
-        F.array(*(F.count_if(F.col("hour") == hour) for hour in HOURS)).alias("hours"),
+    counts = plays_per_artist(history.timed(), history.clock.hour().alias("hour"))
+    in_hour = (F.when(F.col("hour") == hour, F.col("scrobbles")).otherwise(0) for hour in HOURS)
+    artists = counts.groupBy("artist").agg(
+        F.sum("scrobbles").alias("plays"), F.array(*map(F.sum, in_hour)).alias("hours")
     )
     profiles = materialize(
         artists.where(F.col("plays") >= min_plays).select(

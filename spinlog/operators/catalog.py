@@ -1,6 +1,8 @@
 """The track catalogue: tracks with their artists and play counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.history import History
@@ -30,9 +32,25 @@ def named_tracks(history: History, how: str = "inner") -> DataFrame:
     )
 
 
-def plays_per_track(history: History) -> DataFrame:
-    """`scrobbles` per `track_id`. Counting before any join shrinks a hot track to one row."""
-    return history.scrobbles.groupBy("track_id").agg(F.count("*").alias("scrobbles"))
+def per_track(history: History, figures: Mapping[str, Column]) -> DataFrame:
+    """Named aggregates over the plays of each `track_id`. Reports can share one such scan."""
+    by_track = history.scrobbles.groupBy("track_id")
+    return by_track.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def plays_per_track(history: History, *periods: Column) -> DataFrame:
+    """`scrobbles` per `track_id`, and per calendar period if any are given.
+
+    Counting before any join shrinks a hot track to one row, or to as many as the calendar has.
+    """
+    return history.scrobbles.groupBy("track_id", *periods).agg(F.count("*").alias("scrobbles"))
+
+
+def plays_per_artist(history: History, period: Column) -> DataFrame:
+    """`scrobbles` per `artist` name and calendar period."""
+    counts = plays_per_track(history, period)
+    named = counts.join(named_tracks(history).select("track_id", "artist"), "track_id")
+    return named.groupBy("artist", counts.columns[1]).agg(F.sum("scrobbles").alias("scrobbles"))
 
 
 def with_play_counts(history: History, tracks: DataFrame) -> DataFrame:
@@ -51,8 +69,10 @@ def catalog_pages(history: History, page_size: int = 20, page: int | None = None
     """The catalogue, most played first, cut into pages numbered from 1; or just one page."""
     if page_size < 1 or (page is not None and page < 1):
         raise ValueError("The page size and the page number count from 1.")
-    catalog = all_tracks(history)
-    earlier_rows = F.col("place") - 1
+    catalog, skipped = all_tracks(history), 0
+    if page is not None:
+        catalog, skipped = _around_places(catalog, (page - 1) * page_size, page * page_size)
+    earlier_rows = F.col("place") - 1 + skipped
     pages = numbered(catalog, most_played_first(), "place").select(
         (F.floor(earlier_rows / page_size) + 1).alias("page"),
         (earlier_rows % page_size + 1).alias("position"),
@@ -65,3 +85,13 @@ def most_played_tracks(history: History, k: int) -> DataFrame:
     """The `track_id` of the `k` most played tracks, with or without an artist."""
     counted = with_play_counts(history, track_attributes(history))
     return counted.orderBy(*most_played_first()).limit(k).select("track_id")
+
+
+def _around_places(catalog: DataFrame, start: int, end: int) -> tuple[DataFrame, int]:
+    """The tracks with the play counts found from one place to another, and how many have more."""
+    ties = catalog.groupBy("scrobbles").count()
+    ties = ties.withColumn("through", F.sum("count").over(Window.orderBy(F.desc("scrobbles"))))
+    before = F.col("through") - F.col("count")
+    found = ties.where((before < end) & (F.col("through") > start))
+    fewest, most, skipped = found.agg(F.min("scrobbles"), F.max("scrobbles"), F.min(before)).first()
+    return catalog.where(F.col("scrobbles").between(F.lit(fewest), F.lit(most))), skipped or 0

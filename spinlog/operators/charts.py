@@ -12,28 +12,32 @@ from pyspark.sql import functions as F
 from spinlog.functions.clock import Span
 from spinlog.functions.periods import chart_periods, epoch_seconds
 from spinlog.history import History
-from spinlog.operators.catalog import artist_names, named_tracks, track_attributes
+from spinlog.operators.catalog import (
+    artist_names,
+    named_tracks,
+    per_track,
+    plays_per_artist,
+    track_attributes,
+)
 from spinlog.operators.ordering import ranks_of_counts, top_per_group
-from spinlog.operators.plays import plays_with_artist
 from spinlog.sources.scratch import materialize
 
 CHARTS = ("4w", "6m")
 CHART_DAYS = 28
 
 
+def period_figures(as_of: datetime, charts: Sequence[str] = CHARTS) -> dict[str, Column]:
+    """The plays in each chart's two periods, as aggregates over plays."""
+    return {name: F.count_if(span.holds()) for name, span in _spans(as_of, charts).items()}
+
+
 def period_play_counts(
     history: History, as_of: datetime, charts: Sequence[str] = CHARTS
 ) -> DataFrame:
     """Per track `id` played in any of them, its plays in each chart's two periods, in one scan."""
-    periods = chart_periods(as_of)
-    spans = {}
-    for chart in charts:
-        spans[f"play_count_{chart}"] = periods[chart].current
-        spans[f"prev_play_count_{chart}"] = periods[chart].previous
-    all_periods = Span(min(span.first for span in spans.values()), epoch_seconds(as_of))
-    by_track = history.during(all_periods).scrobbles.groupBy(F.col("track_id").alias("id"))
-    counts = by_track.agg(*(F.count_if(span.holds()).alias(name) for name, span in spans.items()))
-    return counts.join(history.tracks.select("id"), "id")
+    first = min(span.first for span in _spans(as_of, charts).values())
+    charted = history.during(Span(first, epoch_seconds(as_of)))
+    return _of_stored_tracks(history, per_track(charted, period_figures(as_of, charts)))
 
 
 def period_ranks(history: History, as_of: datetime, charts: Sequence[str] = CHARTS) -> DataFrame:
@@ -41,14 +45,23 @@ def period_ranks(history: History, as_of: datetime, charts: Sequence[str] = CHAR
     return _with_ranks(period_play_counts(history, as_of, charts), "id")
 
 
-def track_ranks(history: History, as_of: datetime) -> DataFrame:
-    """The chart model: each track's plays, rank and movement, with the chart as a suffix."""
+def track_ranks(history: History, as_of: datetime, totals: DataFrame | None = None) -> DataFrame:
+    """The chart model: each track's plays, rank and movement, with the chart as a suffix.
+
+    `totals` are the `period_figures` per track, if they are at hand.
+    """
+    if totals is None:
+        counts = period_play_counts(history, as_of)
+    else:
+        names = list(_spans(as_of, CHARTS))
+        charted = totals.where(F.greatest(*names) > 0).select("track_id", *names)
+        counts = _of_stored_tracks(history, charted)
     columns = [
         column.alias(f"{name}_{chart}")
         for chart in CHARTS
         for name, column in _movement(chart).items()
     ]
-    return period_ranks(history, as_of).select("id", *columns)
+    return _with_ranks(counts, "id").select("id", *columns)
 
 
 def track_rank_lookup(ranks: DataFrame, track_id: int | None = None) -> DataFrame:
@@ -119,11 +132,22 @@ def weekly_chart_history(history: History, k: int = 100) -> DataFrame:
 
 def trailing_artist_plays(history: History) -> DataFrame:
     """Each artist's plays in the 28 days from every Monday, so that a play counts four times."""
-    plays = plays_with_artist(history.timed())
-    weeks = plays.groupBy("artist", history.clock.week().alias("week")).count()
+    weeks = plays_per_artist(history.timed(), history.clock.week().alias("week"))
     mondays = F.array(*(F.date_sub("week", days) for days in range(0, CHART_DAYS, 7)))
-    periods = weeks.select(F.explode(mondays).alias("period_start"), "artist", "count")
-    return periods.groupBy("period_start", "artist").agg(F.sum("count").alias("plays"))
+    periods = weeks.select(F.explode(mondays).alias("period_start"), "artist", "scrobbles")
+    return periods.groupBy("period_start", "artist").agg(F.sum("scrobbles").alias("plays"))
+
+
+def _spans(as_of: datetime, charts: Sequence[str]) -> dict[str, Span]:
+    periods, spans = chart_periods(as_of), {}
+    for chart in charts:
+        spans[f"play_count_{chart}"] = periods[chart].current
+        spans[f"prev_play_count_{chart}"] = periods[chart].previous
+    return spans
+
+
+def _of_stored_tracks(history: History, counts: DataFrame) -> DataFrame:
+    return counts.withColumnRenamed("track_id", "id").join(history.tracks.select("id"), "id")
 
 
 def _plays_by_chart_date(history: History) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.clock import weekday_name
 from spinlog.functions.durations import MS_PER_DAY
-from spinlog.functions.periods import recent_period_starts
+from spinlog.functions.periods import epoch_seconds, recent_period_starts
 from spinlog.history import History
-from spinlog.operators.catalog import named_tracks, plays_per_track, track_attributes
-from spinlog.operators.joins import lookup_join
+from spinlog.operators.catalog import named_tracks, per_track, plays_per_track, track_attributes
+from spinlog.operators.joins import lookup_join, with_known_size
 from spinlog.operators.ordering import top_per_group
 from spinlog.operators.timeline import HOURS
 
@@ -18,45 +18,45 @@ ALBUM = ["artist_id", "album"]
 WEEKDAYS = range(1, 8)
 
 
-def track_details(history: History, as_of: datetime, track_id: int | None = None) -> DataFrame:
+def detail_figures(history: History, as_of: datetime) -> dict[str, Column]:
+    """What `track_details` needs to know of a track's plays, as aggregates over them."""
+    end = epoch_seconds(as_of)
+    past = F.when(F.col("uts") <= end, F.col("uts"))
+    recent = {
+        f"scrobbles_last_{period}": F.count_if(F.col("uts").between(start, end))
+        for period, start in recent_period_starts(as_of, history.clock).items()
+    }
+    return {"past_plays": F.count(past), "first_uts": F.min(past), "last_uts": F.max(past)} | recent
+
+
+def track_details(
+    history: History, as_of: datetime, track_id: int | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """The track-details model: metadata, lifetime plays and recent plays up to the as-of time.
 
     It covers the played tracks that have an artist. `duration` is a fraction of a day, as
-    spreadsheet time formats expect, and `pct_global_plays` is a share of 1.
+    spreadsheet time formats expect, and `pct_global_plays` is a share of 1. `totals` are the
+    `detail_figures` per track, if they are at hand.
     """
     history = history.of_track(track_id).until(as_of)
-    recent = {
-        f"scrobbles_last_{period}": F.count_if(F.col("uts") >= start)
-        for period, start in recent_period_starts(as_of, history.clock).items()
-    }
-    counts = history.scrobbles.groupBy("track_id").agg(
-        F.count("*").alias("scrobbles"),
-        history.clock.time(F.min("uts")).alias("first_scrobble"),
-        history.clock.time(F.max("uts")).alias("last_scrobble"),
-        *(count.alias(name) for name, count in recent.items()),
-    )
-    return counts.join(named_tracks(history), "track_id").select(
+    if totals is None:
+        totals = per_track(history, detail_figures(history, as_of))
+    played = totals.where(F.col("past_plays") > 0)
+    return played.join(named_tracks(history), "track_id").select(
         F.col("track_id").alias("id"),
         F.col("track").alias("name"),
         "artist",
         "album",
         "global_playcount",
         (F.col("duration_ms") / MS_PER_DAY).alias("duration"),
-        F.try_divide("scrobbles", "global_playcount").alias("pct_global_plays"),
-        "scrobbles",
-        "first_scrobble",
-        "last_scrobble",
-        *recent,
+        F.try_divide("past_plays", "global_playcount").alias("pct_global_plays"),
+        F.col("past_plays").alias("scrobbles"),
+        history.clock.time("first_uts").alias("first_scrobble"),
+        history.clock.time("last_uts").alias("last_scrobble"),
+        *(f"scrobbles_last_{period}" for period in recent_period_starts(as_of, history.clock)),
     )
 
 
-def date_ranges(history: History, as_of: datetime) -> DataFrame:
-    """One row with the local start of each recent period of `track_details`."""
-    starts = recent_period_starts(as_of, history.clock)
-    columns = [history.clock.time(F.lit(uts)).alias(f"last_{p}") for p, uts in starts.items()]
-    return history.scrobbles.sparkSession.range(1).select(*columns)
-
-
 def recent_activity(history: History, as_of: datetime, track_id: int | None = None) -> DataFrame:
     """Each played track's shortest recent period with a play; null if it has been silent a year."""
     candidates = []
@@ -114,7 +114,8 @@ def album_summary(
     group = ALBUM if scope == "album" else ["track_id"]
     if track_id is not None:
         one_row = tracks.where(F.col("track_id") == track_id).select(group)
-        tracks = tracks.join(F.broadcast(one_row), group, "left_semi")
+        tracks = with_known_size(tracks.join(F.broadcast(one_row), group, "left_semi"))
+        history = history.of_tracks(tracks)
     counts = plays_per_track(history).withColumnRenamed("scrobbles", "plays")
     played = counts.join(tracks, "track_id")
     totals = played.groupBy(group).agg(F.sum("plays").alias("total_album_plays"))
@@ -130,19 +131,24 @@ def track_links(history: History) -> DataFrame:
     return history.tracks.select("id", "name", _link("id"))
 
 
-def track_pages(history: History) -> DataFrame:
-    """One record per track, played or not: names, hourly and weekday profiles, album share."""
-    plays = history.scrobbles.select(
-        "track_id", history.clock.hour().alias("hour"), history.clock.weekday().alias("weekday")
-    )
-    profiles = plays.groupBy("track_id").agg(
-        F.count("*").alias("scrobbles"),
-        F.array(*(F.count_if(F.col("hour") == hour) for hour in HOURS)).alias("hours"),
-        F.array(*(F.count_if(F.col("weekday") == day) for day in WEEKDAYS)).alias("weekdays"),
-    )
+def profile_figures(history: History) -> dict[str, Column]:
+    """What `track_pages` needs to know of a track's plays, as aggregates over them."""
+    hour, weekday = history.clock.hour(), history.clock.weekday()
+    return {
+        "scrobbles": F.count("*"),
+        "hours": F.array(*(F.count_if(hour == each) for each in HOURS)),
+        "weekdays": F.array(*(F.count_if(weekday == each) for each in WEEKDAYS)),
+    }
+
+
+def track_pages(history: History, totals: DataFrame) -> DataFrame:
+    """One record per track, played or not: names, hourly and weekday profiles, album share.
+
+    `totals` are the `profile_figures` per track.
+    """
+    profiles = totals.select("track_id", "scrobbles", "hours", "weekdays")
     album_totals = (
-        plays_per_track(history)
-        .join(track_attributes(history).dropna(subset=ALBUM), "track_id")
+        profiles.join(track_attributes(history).dropna(subset=ALBUM), "track_id")
         .groupBy(ALBUM)
         .agg(F.sum("scrobbles").alias("album_plays"))
     )

@@ -11,8 +11,8 @@ from spinlog.functions.durations import (
     typed_duration_ms,
 )
 from spinlog.history import History
+from spinlog.operators.catalog import plays_per_track
 from spinlog.operators.joins import lookup_join
-from spinlog.operators.plays import plays_with
 
 # Outcomes that are a fault of the fix itself, and so stay the same however often it is applied.
 REJECTIONS = ("skipped", "invalid", "unknown_track")
@@ -69,11 +69,12 @@ def fix_impact(history: History, fixes: DataFrame) -> DataFrame:
     lengths = fixed_tracks(history.tracks, fixes).select(
         F.col("id").alias("track_id"), "duration_before", "duration_ms"
     )
-    by_month = plays_with(history.dated(), lengths).groupBy(history.clock.month().alias("month"))
+    counts = plays_per_track(history.dated(), history.clock.month().alias("month"))
+    by_month = counts.join(lengths, "track_id").groupBy("month")
     return by_month.agg(
-        F.count("*").alias("plays"),
-        F.count_if(lacks_duration("duration_before")).alias("missing_before"),
-        F.count_if(lacks_duration("duration_ms")).alias("missing_after"),
+        F.sum("scrobbles").alias("plays"),
+        _plays_without("duration_before").alias("missing_before"),
+        _plays_without("duration_ms").alias("missing_after"),
         _hours("duration_before").alias("hours_before"),
         _hours("duration_ms").alias("hours_after"),
     )
@@ -83,5 +84,9 @@ def _parsed(fixes: DataFrame) -> DataFrame:
     return fixes.withColumn("parsed_ms", typed_duration_ms(F.col("duration_text")))
 
 
+def _plays_without(duration_ms: str) -> Column:
+    return F.sum(F.when(lacks_duration(duration_ms), F.col("scrobbles")).otherwise(0))
+
+
 def _hours(duration_ms: str) -> Column:
-    return F.zeroifnull(total_ms(duration_ms)) / MS_PER_HOUR
+    return F.zeroifnull(total_ms(duration_ms, F.col("scrobbles"))) / MS_PER_HOUR

@@ -7,7 +7,6 @@ from spinlog.functions.clock import weekday_name
 from spinlog.functions.durations import MS_PER_MINUTE
 from spinlog.history import History
 from spinlog.operators.catalog import artist_names, named_tracks, track_attributes
-from spinlog.operators.joins import lookup_join
 from spinlog.sources.scratch import materialize
 
 # How many of the latest plays are tried for each row wanted, before all plays are joined.
@@ -30,14 +29,13 @@ def local_time_scrobbles(history: History) -> DataFrame:
     )
 
 
-def plays_with(history: History, tracks: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each play the columns of `tracks`, which has one row per `track_id`."""
-    return lookup_join(history.scrobbles, tracks, "track_id", how, spread_by="id")
+def plays_with(history: History, tracks: DataFrame) -> DataFrame:
+    """Give each play the columns of `tracks`, which has one row per `track_id`.
 
-
-def plays_with_artist(history: History) -> DataFrame:
-    """The plays whose track and artist are known, with the `artist`."""
-    return plays_with(history, named_tracks(history).select("track_id", "artist"))
+    Sampling for hot tracks would read all plays twice. Adaptive execution splits them instead,
+    which it can as long as `tracks` isn't the direct result of a join or grouping on `track_id`.
+    """
+    return history.scrobbles.join(tracks, "track_id")
 
 
 def scrobble_facts(history: History) -> DataFrame:

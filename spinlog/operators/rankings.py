@@ -15,9 +15,16 @@ from spinlog.operators.ordering import top, top_per_group
 DIMENSIONS = ("artist", "album", "track")
 
 
-def played_tracks(history: History) -> DataFrame:
-    """The title, album, `artist_id` and `scrobbles` of each track that was played."""
-    played = plays_per_track(history).join(track_attributes(history), "track_id")
+def played_tracks(history: History, counts: DataFrame | None = None) -> DataFrame:
+    """The title, album, `artist_id` and `scrobbles` of each track that was played.
+
+    `counts` are the plays per track and period, if they are at hand.
+    """
+    if counts is None:
+        counts = plays_per_track(history)
+    else:
+        counts = counts.groupBy("track_id").agg(F.sum("scrobbles").alias("scrobbles"))
+    played = counts.join(track_attributes(history), "track_id")
     return played.select("track", "album", "artist_id", "scrobbles")
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.history import History
-from spinlog.operators.catalog import named_tracks
-from spinlog.operators.plays import plays_with
+from spinlog.operators.catalog import named_tracks, plays_per_track
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%, so 5% is six deviations away.
 HLL_REGISTER_BITS = 14
@@ -28,10 +27,10 @@ def approx_active_catalog(history: History) -> DataFrame:
 
     The plays are read once, into monthly sketches, which are then merged into longer periods.
     """
-    history = history.dated()
-    plays = plays_with(history, named_tracks(history).select("track_id", "artist_id"))
-    parts = plays.groupBy(history.clock.month().alias("month"), _task_group()).agg(
-        F.count("*").alias("plays"),
+    counts = plays_per_track(history.dated(), history.clock.month().alias("month"))
+    played = counts.join(named_tracks(history).select("track_id", "artist_id"), "track_id")
+    parts = played.groupBy("month", _task_group()).agg(
+        F.sum("scrobbles").alias("plays"),
         F.hll_sketch_agg("artist_id", HLL_REGISTER_BITS).alias("artists"),
         F.hll_sketch_agg("track_id", HLL_REGISTER_BITS).alias("tracks"),
     )

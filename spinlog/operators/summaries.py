@@ -5,9 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlog.functions.durations import MS_PER_HOUR, MS_PER_MINUTE
+from spinlog.functions.durations import MS_PER_HOUR, MS_PER_MINUTE, total_ms
 from spinlog.history import History
-from spinlog.operators.catalog import artist_names, track_attributes
+from spinlog.operators.catalog import artist_names, plays_per_track, track_attributes
 from spinlog.operators.timeline import daily_scrobbles, daily_totals
 
 
@@ -28,7 +28,9 @@ def active_artists(history: History, years: Iterable[int] | None = None) -> Data
 
 def total_time(history: History, years: Iterable[int] | None = None) -> DataFrame:
     """One row with the minutes listened; null if no play has a recorded length."""
-    return daily_totals(history.in_years(years)).agg(_total_minutes())
+    played = plays_per_track(history.in_years(years)).join(track_attributes(history), "track_id")
+    minutes = total_ms("duration_ms", F.col("scrobbles")) / MS_PER_MINUTE
+    return played.agg(minutes.alias("total_minutes"))
 
 
 def avg_counts_per_day(history: History, years: Iterable[int] | None = None) -> DataFrame:
@@ -46,12 +48,15 @@ def peak_day(history: History, years: Iterable[int] | None = None) -> DataFrame:
     return daily_scrobbles(history, years).orderBy(F.desc("scrobbles"), "day").limit(1)
 
 
+def selection_figures() -> list[Column]:
+    """The overview's totals, daily means and peak day, as aggregates over `daily_totals`."""
+    return [_total_scrobbles(), _total_minutes(), _avg_counts(), _avg_hours(), *_peak()]
+
+
 def selected_years_summary(history: History, years: Iterable[int] | None = None) -> DataFrame:
     """One row with the overview's figures for some local years, taken together."""
     history = history.in_years(years)
-    figures = daily_totals(history).agg(
-        _total_scrobbles(), _total_minutes(), _avg_counts(), _avg_hours(), *_peak()
-    )
+    figures = daily_totals(history).agg(*selection_figures())
     artists = active_artists(history).scalar().alias("total_artists")
     return figures.select(figures.columns[0], artists, *figures.columns[1:])
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.clock import Clock, Span, hour_label
 from spinlog.functions.durations import MS_PER_HOUR, total_ms
 from spinlog.history import History
-from spinlog.operators.catalog import track_attributes
-from spinlog.operators.plays import plays_with, plays_with_artist
+from spinlog.operators.catalog import plays_per_artist, plays_per_track, track_attributes
 
 HOURS = range(24)
 
@@ -29,18 +28,24 @@ def daily_scrobbles(history: History, years: Iterable[int] | None = None) -> Dat
     return plays.groupBy(history.clock.day().alias("day")).agg(F.count("*").alias("scrobbles"))
 
 
-def daily_totals(history: History) -> DataFrame:
+def track_days(history: History) -> DataFrame:
+    """`scrobbles` per `track_id` and `day`."""
+    return plays_per_track(history, history.clock.day().alias("day"))
+
+
+def daily_totals(history: History, counts: DataFrame | None = None) -> DataFrame:
     """Per `day`: all `scrobbles`, the `known_scrobbles` of stored tracks, and their `listen_ms`.
 
     Plays without a day are totalled in a row whose day is null. The overview's series and
-    averages are all derived from this small table.
+    averages are all derived from this small table. `counts` are the `track_days`, if at hand.
     """
+    counts = track_days(history) if counts is None else counts
     lengths = track_attributes(history).select("track_id", "duration_ms", F.lit(1).alias("known"))
-    by_day = plays_with(history, lengths, "left").groupBy(history.clock.day().alias("day"))
+    by_day = counts.join(lengths, "track_id", "left").groupBy("day")
     return by_day.agg(
-        F.count("*").alias("scrobbles"),
-        F.count("known").alias("known_scrobbles"),
-        total_ms("duration_ms").alias("listen_ms"),
+        F.sum("scrobbles").alias("scrobbles"),
+        F.sum(F.col("scrobbles") * F.zeroifnull("known")).alias("known_scrobbles"),
+        total_ms("duration_ms", F.col("scrobbles")).alias("listen_ms"),
     )
 
 
@@ -113,8 +118,7 @@ def hour_of_day_labeled(history: History) -> DataFrame:
 
 def artist_listening_streaks(history: History) -> DataFrame:
     """Each artist's days with a play, their runs of consecutive days, and the longest run."""
-    plays = plays_with_artist(history.dated())
-    days = plays.select("artist", history.clock.day().alias("day")).distinct()
+    days = plays_per_artist(history.dated(), history.clock.day().alias("day"))
     # Within a run of consecutive days, the day less its number in the artist's days is constant.
     run = F.date_sub("day", F.row_number().over(Window.partitionBy("artist").orderBy("day")))
     by_run = days.withColumn("run", run).groupBy("artist", "run")

@@ -3,13 +3,15 @@
 Each job reads one state of the tables and replaces its earlier output as a whole, or not at all.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.history import History
-from spinlog.operators import charts, details, plays, rankings, summaries, timeline
+from spinlog.operators import charts, details, plays, rankings, summaries, timeline, year_selector
+from spinlog.operators.catalog import per_track
 from spinlog.operators.joins import estimated_bytes
 from spinlog.session import side_by_side
 from spinlog.sources.scratch import working_tables
@@ -18,47 +20,76 @@ from spinlog.sources.sinks import Publication
 PLAY_BYTES_PER_SHARD = 16 * 2**20
 
 
-def models(history: History, as_of: datetime) -> dict[str, DataFrame]:
-    """The five models that the pages read, all as of one time."""
+def models(
+    history: History, as_of: datetime, totals: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The five models that the pages read, all as of one time, from per-track `totals` if given."""
     return {
         "artists": history.artists,
         "tracks": history.tracks,
         "scrobbles": plays.local_time_scrobbles(history),
-        "track_details": details.track_details(history, as_of),
-        "track_ranks": charts.track_ranks(history, as_of),
+        "track_details": details.track_details(history, as_of, totals=totals),
+        "track_ranks": charts.track_ranks(history, as_of, totals),
     }
 
 
 def materialize_models(history: History, out: Publication, as_of: datetime) -> dict[str, DataFrame]:
-    """Write each of the `models` to its own folder."""
-    return out.replace(models(history, as_of))
+    """Write each of the `models` to its own folder, the plays in a subfolder per `listen_year`.
+
+    The plays are read once for their own model and once for the other two that need them.
+    """
+    figures = details.detail_figures(history, as_of) | charts.period_figures(as_of)
+    with working_tables(out.spark) as save:
+        tables = models(history, as_of, save(per_track(history, figures)))
+        tables["scrobbles"] = tables["scrobbles"].withColumn("listen_year", F.year("listen_date"))
+        written = out.replace(tables, partition_by=["listen_year"])
+    return {name: rows.drop("listen_year") for name, rows in written.items()}
 
 
-def publish_overview(history: History, out: Publication) -> dict[str, DataFrame]:
+def publish_overview(
+    history: History, out: Publication, years: Iterable[int] | None = None
+) -> dict[str, DataFrame]:
     """Write the overview page's headline, series, year list and top lists, for all years.
 
-    The plays are reduced once by day and once by track, and the page's tables share those.
+    With `years`, the tables of `read_year_selection` are added, with "selected_" before their
+    names. The plays are reduced once by hour and once by track and day, which all tables share.
     """
     with working_tables(out.spark) as save:
-        reductions = [timeline.daily_totals(history), rankings.played_tracks(history)]
-        totals, played = side_by_side(out.spark, save, reductions)
+        counts = save(timeline.track_days(history))
+        reports = (timeline.daily_totals, rankings.played_tracks)
+        totals, played = side_by_side(out.spark, save, [each(history, counts) for each in reports])
         leaders = [
             rankings.leaders(rankings.plays_by_name(history, played, by), by)
             for by in rankings.DIMENSIONS
         ]
         top_lists = dict(zip(rankings.DIMENSIONS, side_by_side(out.spark, save, leaders)))
         days = totals.where(F.isnotnull("day"))
-        return out.replace(
-            {
-                "headline": summaries.headline(history, totals, top_lists),
-                "daily_scrobbles": days.select("day", "scrobbles"),
-                "daily_listen_time": timeline.listen_time_by_day(totals),
-                "weekly_trend": timeline.smoothed_weeks(totals),
-                "hours_of_day": timeline.hours_of_day(history),
-                "available_years": days.select(F.year("day").cast("long").alias("year")).distinct(),
-                **{f"top_{by}s": top_list for by, top_list in top_lists.items()},
-            }
-        )
+        tables = {
+            "headline": summaries.headline(history, totals, top_lists),
+            "daily_scrobbles": days.select("day", "scrobbles"),
+            "daily_listen_time": timeline.listen_time_by_day(totals),
+            "weekly_trend": timeline.smoothed_weeks(totals),
+            "hours_of_day": timeline.hours_of_day(history),
+            "available_years": days.select(F.year("day").cast("long").alias("year")).distinct(),
+            **{f"top_{by}s": top_list for by, top_list in top_lists.items()},
+        }
+        if years is not None:
+            selected = year_selector.answer(year_selector.summarize(history, counts), years)
+            tables |= {f"selected_{name}": rows for name, rows in selected.items()}
+        return out.replace(tables)
+
+
+def publish_year_selector(history: History, out: Publication) -> dict[str, DataFrame]:
+    """Write, from one scan of the plays, the summaries that answer any selection of years."""
+    with working_tables(out.spark) as save:
+        return out.replace(year_selector.summarize(history, save(timeline.track_days(history))))
+
+
+def read_year_selection(
+    published: Publication, years: Iterable[int] | None = None
+) -> dict[str, DataFrame]:
+    """The figures, top lists and daily series of some or all years, from those summaries."""
+    return year_selector.answer(published.read(), years)
 
 
 def publish_track_pages(
@@ -66,21 +97,27 @@ def publish_track_pages(
 ) -> dict[str, DataFrame]:
     """Write every track's page record, details, chart movement and daily history.
 
-    Each table is sharded into folders by a hash of the track id, and sorted by id within them, so
-    `read_track_page` reads one row group.
+    The plays are read once for the daily history and once for the rest. Each table is sharded into
+    folders by a hash of the track id, and sorted by id within them, so `read_track_page` reads one
+    row group.
     """
-    tables = {
-        "pages": details.track_pages(history),
-        "details": details.track_details(history, as_of),
-        "ranks": charts.track_ranks(history, as_of),
-        "daily_history": details.track_daily_history(history).withColumnRenamed("track_id", "id"),
-    }
+    figures = details.detail_figures(history, as_of) | charts.period_figures(as_of)
     shards = _shard_count(history.scrobbles)
     layout = {"shards": F.lit(shards), "shard": F.pmod(F.hash("id"), F.lit(shards))}
-    for name, rows in tables.items():
-        sharded = rows.repartition(shards, "id").withColumns(layout)
-        tables[name] = sharded.sortWithinPartitions(*layout, "id")
-    return {name: rows.drop(*layout) for name, rows in out.replace(tables, list(layout)).items()}
+    with working_tables(out.spark) as save:
+        totals = save(per_track(history, figures | details.profile_figures(history)))
+        days = details.track_daily_history(history)
+        tables = {
+            "pages": details.track_pages(history, totals),
+            "details": details.track_details(history, as_of, totals=totals),
+            "ranks": charts.track_ranks(history, as_of, totals),
+            "daily_history": days.withColumnRenamed("track_id", "id"),
+        }
+        for name, rows in tables.items():
+            sharded = rows.repartition(shards, "id").withColumns(layout)
+            tables[name] = sharded.sortWithinPartitions(*layout, "id")
+        written = out.replace(tables, list(layout))
+    return {name: rows.drop(*layout) for name, rows in written.items()}
 
 
 def read_track_page(published: Publication, track_id: int) -> dict[str, DataFrame]:

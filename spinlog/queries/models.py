@@ -108,9 +108,12 @@ def _standings_sql(entry: str, condition: str) -> str:
            play_count - prev_play_count AS play_delta,
            play_delta / nullif(prev_play_count, 0) AS play_pct_delta,
            rank, prev_rank, prev_rank - rank AS rank_delta,
-           coalesce(['declined', 'unchanged', 'improved'][sign(rank_delta) + 2],
-                    ['dropped out', 'not ranked', 'new entry'][sign(play_delta) + 2])
-               AS rank_status,
+           CASE WHEN rank IS NULL AND prev_rank IS NULL THEN 'not ranked'
+                WHEN prev_rank IS NULL THEN 'new entry'
+                WHEN rank IS NULL THEN 'dropped out'
+                WHEN rank < prev_rank THEN 'improved'
+                WHEN rank > prev_rank THEN 'declined'
+                ELSE 'unchanged' END AS rank_status,
            rank_delta IS NOT NULL AS has_rank_delta
     FROM ranked
 )"""

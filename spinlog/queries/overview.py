@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlog.operators import plays, rankings, summaries, timeline
+from spinlog.operators import plays, rankings, summaries, timeline, year_selector
 from spinlog.plans import publish
 from spinlog.queries.common import SELECTED_YEARS, new_publication
 from spinlog.queries.sql_parts import IN_SELECTED_YEARS, PLAYS
@@ -326,3 +326,39 @@ SELECT * FROM (SELECT count(*) AS total_scrobbles, (SELECT count(*) FROM artists
 {_winner_sql("track", "top_track")}
 {_winner_sql("day", "peak_day")}
 """
+
+
+def publish_year_selector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summaries behind the year selector, and answer every span of years from them."""
+    written = publish.publish_year_selector(read_history(spark, data_dir), new_publication(spark))
+    return year_selector.answer_every_span(written)
+
+
+def _top_names_sql(name: str) -> str:
+    return f"""
+LEFT JOIN (SELECT from_year, to_year, list({name} ORDER BY n DESC, {name})[:10] AS {name}_list
+           FROM (SELECT from_year, to_year, {name}, count(*) AS n FROM pooled
+                 WHERE {name} IS NOT NULL GROUP BY ALL)
+           GROUP BY from_year, to_year) USING (from_year, to_year)"""
+
+
+PUBLISH_YEAR_SELECTOR_SQL = f"""
+WITH {PLAYS}, years AS (SELECT DISTINCT year(day) AS year FROM plays), pooled AS (
+    SELECT a.year AS from_year, b.year AS to_year, plays.*,
+           count(*) OVER (PARTITION BY a.year, b.year, day) AS plays_that_day
+    FROM years a, years b, plays WHERE year(day) BETWEEN a.year AND b.year
+), figures AS (
+    SELECT from_year, to_year, count(*) AS total_scrobbles,
+           count(DISTINCT artist_id) AS total_artists,
+           sum(duration_ms)::DOUBLE / 60000 AS total_minutes,
+           count(*) / count(DISTINCT day) AS avg_counts,
+           sum(duration_ms)::DOUBLE / count(DISTINCT day) FILTER (duration_ms IS NOT NULL) / 3600000
+               AS avg_hours,
+           first(day ORDER BY plays_that_day DESC, day) AS peak_day,
+           max(plays_that_day) AS peak_day_scrobbles
+    FROM pooled GROUP BY from_year, to_year
+)
+SELECT figures.*, coalesce(artist_list, []) AS top_artists, coalesce(album_list, []) AS top_albums,
+       coalesce(track_list, []) AS top_tracks
+FROM figures {_top_names_sql("artist")} {_top_names_sql("album")} {_top_names_sql("track")}
+"""

@@ -4,12 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlog.operators import catalog, charts, details, search, timeline, versions
+from spinlog.history import History
+from spinlog.operators import catalog, charts, details, search, timeline, track_page, versions
 from spinlog.plans import publish
 from spinlog.queries.common import AS_OF, new_publication
 from spinlog.queries.models import TRACK_DETAILS_SQL, TRACK_STANDINGS
 from spinlog.queries.sql_parts import CATALOG, PLAYS, base_title
 from spinlog.sources.data_folder import read_history, read_table
+from spinlog.sources.scratch import materialize
 
 _TITLED = f"{CATALOG}, titled AS (SELECT *, {base_title('track')} AS base_title FROM catalog)"
 
@@ -92,12 +94,20 @@ ORDER BY scrobbles DESC, track_id
 """
 
 
+def _selection(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame]:
+    """One state of the tables, and the requests' tracks, written out so that Spark sees how few."""
+    history = read_history(spark, data_dir)
+    requests = read_table(spark, data_dir, "search_requests")
+    return history, materialize(search.select_tracks(history, requests))
+
+
 def selected_track_details(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The page header of the track that each request selects."""
-    model = details.track_details(read_history(spark, data_dir), as_of)
-    return search.selected_track_details(select_track(spark, data_dir), model)
+    history, selected = _selection(spark, data_dir)
+    model = details.track_details(history.of_tracks(selected), as_of)
+    return search.selected_track_details(selected, model)
 
 
 SELECTED_TRACK_DETAILS_SQL = f"""
@@ -120,6 +130,36 @@ FROM ({SELECT_TRACK_SQL}) JOIN standings USING (track_id)
 """
 
 
+def selected_track_page(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each request's track page in one row: ranks, daily history, album and similar tracks."""
+    history, selected = _selection(spark, data_dir)
+    return track_page.one_row_per_request(selected, track_page.page_parts(history, selected, as_of))
+
+
+SELECTED_TRACK_PAGE_SQL = f"""
+WITH {TRACK_STANDINGS}, {_TITLED}, days AS (
+    SELECT track_id, day, count(*) AS n FROM plays WHERE day IS NOT NULL GROUP BY ALL
+), histories AS (
+    SELECT track_id, list(day ORDER BY day DESC) AS dates, list(n ORDER BY day DESC) AS day_plays
+    FROM days GROUP BY track_id
+), albums AS (
+    SELECT artist_id, album, list(track_id ORDER BY scrobbles DESC, track, track_id)[:10] AS leaders
+    FROM titled WHERE scrobbles > 0 GROUP BY artist_id, album
+), songs AS (
+    SELECT base_title, list(track_id ORDER BY track_id) AS versions FROM titled GROUP BY base_title
+)
+SELECT request_id, t.track_id, t.scrobbles,
+       (SELECT rank FROM standings WHERE track_id = t.track_id AND period = '4w') AS rank_4w,
+       (SELECT rank FROM standings WHERE track_id = t.track_id AND period = '6m') AS rank_6m,
+       coalesce(dates, []) AS history_days, coalesce(day_plays, []) AS history_plays,
+       coalesce(leaders, []) AS album_ids,
+       [other FOR other IN versions IF other <> t.track_id] AS similar_ids
+FROM (SELECT request_id, track_id FROM ({SELECT_TRACK_SQL})) JOIN titled t USING (track_id)
+JOIN songs USING (base_title)
+LEFT JOIN albums USING (artist_id, album) LEFT JOIN histories USING (track_id)
+"""
+
+
 def track_daily_history(
     spark: SparkSession, data_dir: str, track_id: int | None = None
 ) -> DataFrame:
@@ -215,10 +255,16 @@ FROM catalog LEFT JOIN profiles USING (track_id)
 """
 
 
-def similar_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The other versions, by any artist, of each of the `k` most played tracks."""
+def similar_tracks(
+    spark: SparkSession, data_dir: str, k: int = 20, track_id: int | None = None
+) -> DataFrame:
+    """The other versions, by any artist, of each of the `k` most played tracks, or of one track."""
     history = read_history(spark, data_dir)
-    return versions.similar_tracks(history.tracks, catalog.most_played_tracks(history, k))
+    if track_id is None:
+        seeds = catalog.most_played_tracks(history, k)
+    else:
+        seeds = catalog.track_attributes(history.of_track(track_id))
+    return versions.similar_tracks(history.tracks, seeds)
 
 
 SIMILAR_TRACKS_SQL = f"""

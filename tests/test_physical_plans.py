@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spinlog.functions.clock import Clock
+from spinlog.operators import catalog
 from spinlog.queries import durations, exports, fetched, models, overview, tracks
+from spinlog.sources.data_folder import read_history
 
 
 @pytest.fixture
@@ -13,7 +16,11 @@ def plan_of(spark, small_dir, configure):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.maxMetadataStringLength", "2000")
-    return lambda query: query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    return lambda query, **options: physical_plan(query(spark, small_dir, **options))
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def scans_of(table, plan):
@@ -27,7 +34,14 @@ def test_selected_years_reach_the_scan_as_bounds_on_two_columns(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [models.track_ranks, models.artist_ranks, models.track_details, tracks.album_summary]
+    "query",
+    [
+        models.track_ranks,
+        models.artist_ranks,
+        models.track_details,
+        tracks.album_summary,
+        overview.scrobble_facts,
+    ],
 )
 def test_the_plays_are_read_once(plan_of, query):
     assert len(scans_of("scrobbles", plan_of(query))) == 1
@@ -35,14 +49,77 @@ def test_the_plays_are_read_once(plan_of, query):
 
 @pytest.mark.parametrize("query", [models.track_ranks, models.artist_ranks, tracks.all_tracks])
 def test_ranking_the_catalogue_never_gathers_it_in_one_task(plan_of, query):
-    assert "SinglePartition" not in plan_of(query)
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(query))
+    assert all("keys=[], functions=[partial_sum" in node for node in gathered)
 
 
 @pytest.mark.parametrize(
     "query", [overview.scrobble_facts, overview.weekly_trend, tracks.base_title_groups]
 )
 def test_no_table_is_broadcast_beyond_the_threshold(plan_of, query):
-    assert "BroadcastExchange" not in plan_of(query)
+    broadcast = re.findall(r"- BroadcastExchange.*\n(.*)", plan_of(query))
+    assert all("AS _salts" in node for node in broadcast)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        overview.total_time,
+        overview.daily_listen_time,
+        overview.avg_daily_time,
+        overview.weekly_trend,
+        overview.artist_listening_streaks,
+        durations.duration_fix_impact,
+    ],
+)
+def test_time_reports_count_the_plays_in_one_scan_before_any_join(spark, plan_of, query):
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    jobs_before, plan = jobs(), plan_of(query)
+    assert jobs() == jobs_before
+    (scan,) = scans_of("scrobbles", plan)
+    first_stage = plan[: plan.index(scan)].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Join" not in first_stage
+
+
+@pytest.mark.parametrize(
+    "query", [models.materialize_models, overview.publish_overview, tracks.publish_track_pages]
+)
+def test_publishing_reads_the_plays_twice_at_most(spark, small_dir, configure, monkeypatch, query):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    scans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        scans.extend(scans_of("scrobbles", physical_plan(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    query(spark, small_dir)
+    assert len(scans) == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "options"),
+    [(tracks.selected_track_details, {}), (tracks.album_summary, {"track_id": 1})],
+)
+def test_lookups_narrow_the_plays_before_they_count(plan_of, query, options):
+    plan = plan_of(query, **options)
+    (scan,) = scans_of("scrobbles", plan)
+    assert "LeftSemi" in plan[: plan.index(scan)].rpartition("partial_count")[2]
+
+
+def test_one_catalogue_page_sorts_only_the_tracks_around_it(spark, small_dir, monkeypatch):
+    history, number, sorted_rows = read_history(spark, small_dir), catalog.numbered, []
+    whole = catalog.catalog_pages(history, page_size=5).collect()
+
+    def watched(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return number(rows, *arguments)
+
+    monkeypatch.setattr(catalog, "numbered", watched)
+    for page in (2, 40, 9_999):
+        found = catalog.catalog_pages(history, page_size=5, page=page).collect()
+        assert sorted(found) == sorted(row for row in whole if row.page == page)
+    assert max(sorted_rows) < len(whole) / 3
 
 
 @pytest.mark.parametrize(

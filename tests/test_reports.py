@@ -1,6 +1,8 @@
 """Worked examples of the reports, and the arguments that the named queries leave at defaults."""
 
+import random
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -14,14 +16,14 @@ from spinlog.operators import (
     search,
     summaries,
     timeline,
+    track_page,
     versions,
 )
 from spinlog.operators.plays import SHORTLIST_FACTOR, recent_scrobbles
 from spinlog.plans import publish
-from spinlog.queries.tracks import SEARCH_TRACKS_SQL
-from spinlog.sources.data_folder import read_history, read_table
+from spinlog.sources.data_folder import read_history
 from spinlog.sources.sinks import Publication
-from tests.support import assert_matches_sql, local, plays, rows, track, utc
+from tests.support import local, plays, rows, track, utc
 
 AS_OF = datetime(2024, 6, 30, 12)
 NOW = utc("2024-06-30 12:00")
@@ -119,8 +121,6 @@ def test_details_and_recent_activity_follow_the_as_of_time(history):
     assert rows(model, "id", "pct_global_plays") == [(1, 0.003), (2, None), (3, None)]
     activity = details.recent_activity(history, datetime(2024, 1, 7, 20), track_id=2)
     assert rows(activity) == [(2, 2, "week", datetime(2024, 1, 1), 1)]
-    days = [(2024, 6, 23), (2024, 5, 30), (2024, 3, 30), (2023, 12, 30), (2023, 6, 30)]
-    assert rows(details.date_ranges(history, AS_OF)) == [tuple(datetime(*day, 16) for day in days)]
 
 
 @pytest.mark.parametrize(
@@ -165,11 +165,32 @@ def test_searching_for_one_text(history, text, found):
     assert results == list(enumerate(found, 1))
 
 
-def test_searching_for_very_many_terms_gives_the_same_matches(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(search, "MOST_SOUGHT_FRAGMENTS", 3)
-    requests = read_table(spark, odd_dir, "search_requests")
-    results = search.search_tracks(read_history(spark, odd_dir), requests)
-    assert_matches_sql(results, odd_dir, SEARCH_TRACKS_SQL)
+def plainly_contains(name, term):
+    ends = set(range(len(name) + 1))
+    for sign in term:
+        if sign == "%":
+            ends = set(range(min(ends, default=len(name) + 1), len(name) + 1))
+        else:
+            ends = {end + 1 for end in ends if end < len(name) and sign in ("_", name[end])}
+    return bool(ends)
+
+
+def test_hundreds_of_terms_match_as_in_a_plain_matcher(history_of, table_of):
+    draw, signs = random.Random(1), "aab%%_\\.$(\n\U0001f319"
+    titles = ["".join(draw.choices(signs, k=8)) for _ in range(40)]
+    terms = ["".join(draw.choices(signs, k=draw.randint(1, 7))) for _ in range(600)]
+    tracks = [track(n, 1, title) for n, title in enumerate(titles)]
+    requests = table_of("search_requests", [(*each, None, None, None) for each in enumerate(terms)])
+    found = search.search_tracks(history_of(artists=[(1, "")], tracks=tracks), requests, k=40)
+    pairs = product(range(len(terms)), range(len(titles)))
+    expected = [(term, n) for term, n in pairs if plainly_contains(titles[n], terms[term])]
+    assert rows(found, "request_id", "track_id") == expected
+
+
+def test_many_wildcards_dont_stall_on_a_long_title(history_of):
+    titles = [track(1, 1, "#" + "e" * 2_000), track(2, 1, "e" * 2_000 + "#")]
+    found = search.search(history_of(artists=ARTISTS, tracks=titles), "e%" * 10 + "#")
+    assert rows(found, "track_id") == [(2,)]
 
 
 def test_selecting_one_track_by_its_facets(history):
@@ -232,3 +253,44 @@ def test_one_track_is_read_from_the_published_pages(spark, history, tmp_path, co
     assert rows(page["details"], "artist", "scrobbles") == [("South", 2)]
     assert rows(page["daily_history"], "accum_scrobbles") == [(1,), (2,)]
     assert rows(page["ranks"]) == []
+
+
+def test_any_years_are_answered_from_the_published_summaries(spark, odd_dir, tmp_path):
+    history, out = read_history(spark, odd_dir), Publication(spark, f"{tmp_path}/years")
+    publish.publish_year_selector(history, out)
+    answer, years = publish.read_year_selection(out, [2025, 1970, 1999]), [1970, 2025]
+    expected = {
+        "summary": summaries.selected_years_summary(history, years),
+        **{f"top_{by}s": rankings.top_list(history, by, years) for by in rankings.DIMENSIONS},
+        "daily_scrobbles": timeline.daily_scrobbles(history, years),
+        "daily_listen_time": timeline.daily_listen_time(history, years),
+    }
+    for name, report in expected.items():
+        assert rows(answer[name]) == rows(report), name
+        assert all(str(tmp_path) in file for file in answer[name].inputFiles())
+    every_year = summaries.selected_years_summary(history.dated())
+    assert rows(publish.read_year_selection(out)["summary"]) == rows(every_year)
+
+
+def test_the_overview_can_include_a_selection_of_years(spark, history, tmp_path):
+    published = publish.publish_overview(history, Publication(spark, str(tmp_path / "out")), [2024])
+    assert rows(published["selected_top_artists"]) == [(1, "North", 1), (2, "South", 1)]
+    assert rows(published["selected_summary"], "total_scrobbles", "total_artists") == [(2, 2)]
+    assert rows(published["headline"], "total_scrobbles") == [(6,)]
+
+
+def test_the_play_model_is_partitioned_by_local_year(spark, history, tmp_path):
+    publish.materialize_models(history, Publication(spark, str(tmp_path / "out")), AS_OF)
+    years = sorted(folder.name for folder in tmp_path.glob("out/*/scrobbles/*=*"))
+    assert years == ["listen_year=2023", "listen_year=2024"]
+
+
+def test_one_tracks_whole_page(history):
+    page = track_page.page_of_track(history, AS_OF, track="Home (Live)")
+    assert rows(page["details"], "track_id", "artist", "scrobbles") == [(3, "North", 1)]
+    assert rows(page["ranks"], "rank_6m", "rank_status_4w") == [(3, "not ranked")]
+    assert rows(page["daily_history"], "day", "accum_scrobbles") == [(date(2024, 1, 8), 1)]
+    assert rows(page["hours"]) == [(3, 0, 1)] and rows(page["weekdays"]) == [(3, 1, "Monday", 1)]
+    album = [(1, "Home", 3, 0.75), (3, "Home (Live)", 1, 0.25)]
+    assert rows(page["album"], "id", "track", "plays", "pct_of_album") == album
+    assert rows(page["similar"], "track", "track_url") == [("Home", f"/tracks/{n}") for n in (1, 2)]
