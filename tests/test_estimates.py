@@ -15,6 +15,7 @@ from spinlog.learning.durations import impute_durations
 from spinlog.learning.forecast import forecast_track_plays
 from spinlog.learning.hour_clusters import cluster_hour_profiles
 from spinlog.learning.skips import predict_skips
+from spinlog.operators.exports import timed_playbacks
 from spinlog.queries import estimates
 from spinlog.queries.common import AS_OF
 from spinlog.queries.sql_parts import PLAYS
@@ -193,7 +194,20 @@ def test_skip_probabilities_beat_the_rate_of_the_start_reason(spark, large_dir):
     outcomes = rows(fit.predictions, "skipped", "skip_probability")
     assert fit.errors.tested == len(outcomes) > 1_000
     assert fit.errors.model == pytest.approx(fmean((p - skipped) ** 2 for skipped, p in outcomes))
-    assert fit.errors.model < 0.98 * fit.errors.baseline
+
+    files = read_table(spark, large_dir, "export_files").distinct()
+    playbacks = timed_playbacks(files).dropna(subset="skipped")
+    earlier, later = defaultdict(list), []
+    for ended, reason, skipped in rows(playbacks, "ts", "reason_start", "skipped"):
+        if ended < NEW_YEAR:
+            earlier[reason].append(skipped)
+        else:
+            later.append((reason, skipped))
+    overall = fmean(skipped for outcomes in earlier.values() for skipped in outcomes)
+    rates = {reason: fmean(outcomes) for reason, outcomes in earlier.items() if reason is not None}
+    baseline = fmean((rates.get(reason, overall) - skipped) ** 2 for reason, skipped in later)
+    assert fit.errors.baseline == pytest.approx(baseline)
+    assert fit.errors.model < 0.98 * baseline
 
 
 def test_how_a_playback_ended_has_no_say_in_any_prediction(spark, odd_dir, table_of):

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -119,3 +120,18 @@ def test_neighbours_come_from_the_same_playlist_and_are_not_the_hit(table_of):
     nearest = similar_tracks_by_listening(table_of("staged_plays", plays), k=3)
     pairs = rows(nearest.where("artist <> 'Star'"), "artist", "similar_artist")
     assert len(pairs) == 150 and all(artist == similar for artist, similar in pairs)
+
+
+def test_neighbours_predict_unseen_sessions_better_than_the_most_played_tracks(table_of):
+    rng = random.Random(3)
+    albums = [[(f"Artist {artist}", f"Song {n}") for n in range(8)] for artist in range(30)]
+    songs = sum(albums, [])
+    visits = [[*rng.sample(rng.choice(albums), 5), rng.choice(songs)] for _ in range(500)]
+    heard = [(*visits[n][k], 1 + n * 10_000 + k * 200) for n in range(400) for k in range(6)]
+    learned = table_of("staged_plays", [staged(seq, *play) for seq, play in enumerate(heard)])
+    nearest = similar_tracks_by_listening(learned)
+    neighbours = set(rows(nearest, "artist", "track", "similar_artist", "similar_track"))
+    most_played = dict(Counter(play[:2] for play in heard).most_common(10))
+    steps = [step for visit in visits[400:] for step in pairwise(visit)]
+    hits = sum(first + second in neighbours for first, second in steps)
+    assert hits > 0.7 * len(steps) > 5 * sum(second in most_played for _, second in steps)
