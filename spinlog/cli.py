@@ -8,39 +8,50 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlog.functions.clock import Clock
 from spinlog.history import History
-from spinlog.operators import constraints, loading, missing_durations, search
-from spinlog.plans import exports, ingest, publish, repair
+from spinlog.operators import constraints, loading, missing_durations, search, track_page
+from spinlog.plans import exports, ingest, maintenance, publish, repair
 from spinlog.plans.refresh import refresh
 from spinlog.queries import all_queries
 from spinlog.session import build_session
 from spinlog.sources.data_folder import read_history
-from spinlog.sources.inputs import read_export_folder, read_landed, stream_landed
-from spinlog.sources.sinks import Publication
+from spinlog.sources.inputs import BYTES_PER_BATCH, read_export_folder, read_landed, stream_landed
+from spinlog.sources.sinks import Publication, retire_all
 from spinlog.sources.warehouse import Warehouse
 from spinlog.streaming import plays, totals
 from spinlog.streaming.warehouse import stream_duration_fixes, stream_refresh
 
 ROWS_SHOWN = 50
 
+# Rows are shown in the order of those of these columns that they have. A minus means descending.
+DISPLAY_ORDER = """
+    request_id page repair_round -year -chart_date section dimension position rank -day -week -month
+    -ts_local hour_number hour day_number -scrobbles -total_scrobbles -plays
+""".split()
+
 # Every option of every command. A command names the ones it needs and the ones it accepts.
 OPTIONS = {
     "warehouse": {"help": "folder of the warehouse to change; created if absent"},
     "data": {"help": "folder to read: a warehouse, or one with a <table>.parquet per table"},
     "input": {"help": "landed files to read"},
     "lookups": {"help": "landed responses of the metadata service"},
+    "fixes": {"help": "landed hand-typed lengths"},
+    "staged": {"action": "store_true", "help": "the input is flat plays, not history responses"},
     "out": {"help": "folder to write"},
     "format": {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"},
     "raw": {"action": "store_true", "help": "the input is a folder of the JSON files themselves"},
     "username": {"help": "owner of the raw files; by default the name of each file's folder"},
-    "files_per_batch": {"type": int, "default": 10_000},
+    "bytes_per_batch": {"type": int, "default": BYTES_PER_BATCH},
     "from_ts": {"type": int, "help": "first play time to load, in epoch seconds"},
     "to_ts": {"type": int, "help": "last play time to load, in epoch seconds"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time that stands in for now"},
     "utc_offset": {"type": int, "default": Clock().utc_offset_seconds, "help": "in seconds"},
     "artist": {"help": "exact name of an artist"},
+    "track": {"help": "exact title of a track"},
+    "album": {"help": "exact name of an album"},
     "rank_by": {"choices": missing_durations.RANKINGS},
     "limit": {"type": int, "help": "tracks per artist"},
     "years": {"type": int, "nargs": "+"},
@@ -69,7 +80,7 @@ def command(needs: str, accepts: str = "") -> Callable:
 
 
 class Commands:
-    """The subcommands. Each returns what to print: a table, a summary, or nothing."""
+    """The subcommands. Each returns what to print: tables, a summary, or nothing."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark = spark
@@ -102,11 +113,14 @@ class Commands:
         batch = loading.staged_batch(self._input("staged_plays"))
         return ingest.load_plays(self._warehouse(), batch, self._lookups()).counts()
 
-    @command("warehouse input out", "lookups format as_of utc_offset")
+    @command("warehouse input out", "lookups fixes staged format as_of utc_offset")
     def refresh(self):
-        """Load new plays from landed history responses, then rebuild the models."""
-        pages = self._input("play_pages")
-        run = refresh(self._warehouse(), pages, self._lookups(), self._out(), self.as_of)
+        """Load new plays, repair one artist's lengths if given fixes, and rebuild the models."""
+        landed = self._input("staged_plays" if self.args.staged else "play_pages")
+        fixes = self._optional_input(self.args.fixes, "duration_fixes")
+        run = refresh(self._warehouse(), landed, self._lookups(), self._out(), self.as_of, fixes)
+        if run.repair:
+            _print(run.repair._asdict())
         return run.load.counts()
 
     @command("warehouse input", "format")
@@ -133,11 +147,26 @@ class Commands:
         files = self._export_files()
         return exports.merge_export_plays(self._warehouse(), files, self._lookups()).counts()
 
+    @command("warehouse lookups", "format")
+    def backfill_metadata(self):
+        """Fill unknown albums, lengths and global play counts from landed lookups."""
+        return {"tracks": maintenance.backfill_metadata(self._warehouse(), self._lookups()).count()}
+
+    @command("warehouse")
+    def merge_artists(self):
+        """Merge artists stored under several spellings, with their tracks and plays."""
+        return maintenance.merge_duplicate_artists(self._warehouse())
+
     @command("warehouse")
     def compact(self):
-        """Rewrite each table into one folder, and list the folders that can then be expired."""
+        """Rewrite each table into one folder, and retire the folders that this supersedes."""
         return {"obsolete": self._warehouse().compact()}
 
+    @command("out")
+    def retire(self):
+        """Mark the superseded folders of a warehouse or any other output as ready to expire."""
+        return {"obsolete": retire_all(self.spark, self.args.out)}
+
     @command("data")
     def check(self):
         """Audit keys and foreign keys. Exits with status 1 if there is an error."""
@@ -152,48 +181,59 @@ class Commands:
         """Write the five models."""
         return list(publish.materialize_models(self._history(), self._out(), self.as_of))
 
-    @command("data out", "utc_offset")
+    @command("data out", "years utc_offset")
     def publish_overview(self):
-        """Write the tables behind the overview page."""
-        return publish.publish_overview(self._history(), self._out())["headline"]
+        """Write the tables behind the overview page, and those of one selection of years."""
+        return publish.publish_overview(self._history(), self._out(), self.args.years)["headline"]
+
+    @command("data out", "utc_offset")
+    def publish_year_selector(self):
+        """Write the summaries that answer any selection of years."""
+        return list(publish.publish_year_selector(self._history(), self._out()))
+
+    @command("input", "years")
+    def select_years(self):
+        """Show the overview of some years, by default all, from those summaries alone."""
+        summaries = Publication(self.spark, self.args.input)
+        return publish.read_year_selection(summaries, self.args.years)
 
     @command("data out", "as_of utc_offset")
     def publish_track_pages(self):
         """Write the tables behind every track's page."""
         return list(publish.publish_track_pages(self._history(), self._out(), self.as_of))
 
-    @command("warehouse input out", "lookups format files_per_batch as_of utc_offset")
+    @command("warehouse input out", "lookups format bytes_per_batch as_of utc_offset")
     def stream_refresh(self):
         """Load the history responses landed since the last run, then rebuild the models."""
         pages = self._stream("play_pages")
         stream_refresh(self._warehouse(), pages, self._lookups(), self._out(), self.as_of)
 
-    @command("warehouse input", "format files_per_batch")
+    @command("warehouse input", "format bytes_per_batch")
     def stream_fixes(self):
         """Apply the hand-typed lengths landed since the last run."""
         stream_duration_fixes(self._warehouse(), self._stream("duration_fixes"))
 
-    @command("data input out", "format files_per_batch")
+    @command("data input out", "format bytes_per_batch")
     def stream_new_plays(self):
         """Pass on newly landed flat plays, less repeats and stored ones."""
         plays.stream_new_plays(self._history(), self._stream("staged_plays"), self.args.out)
 
-    @command("input out", "format files_per_batch")
+    @command("input out", "format bytes_per_batch")
     def stream_sessions(self):
         """Add newly landed flat plays to a table of listening sessions."""
         plays.stream_listening_sessions(self._stream("staged_plays"), self.args.out)
 
-    @command("data input out", "format files_per_batch utc_offset")
+    @command("data input out", "format bytes_per_batch utc_offset")
     def stream_daily_listening(self):
         """Add newly landed scrobbles to a table of plays and hours per day."""
         totals.stream_daily_listening(self._history(), self._stream("scrobbles"), self.args.out)
 
-    @command("input out", "format files_per_batch utc_offset")
+    @command("input out", "format bytes_per_batch utc_offset")
     def stream_track_totals(self):
         """Add newly landed scrobbles to a table of lifetime totals per track."""
         totals.stream_track_totals(self._stream("scrobbles"), self.args.out, self.clock)
 
-    @command("data input out", "format files_per_batch utc_offset")
+    @command("data input out", "format bytes_per_batch utc_offset")
     def stream_trailing_artist_plays(self):
         """Add newly landed scrobbles to a table of each artist's four-week plays."""
         scrobbles = self._stream("scrobbles")
@@ -204,6 +244,12 @@ class Commands:
         """Show the most played tracks that match a text."""
         return search.search(self._history(), self.args.text, **self._given("k"))
 
+    @command("data", "track_id track artist album as_of utc_offset")
+    def track_page(self):
+        """Show the whole page of a track, chosen by its id or by its names."""
+        choice = self._given("track_id track artist album")
+        return track_page.page_of_track(self._history(), self.as_of, **choice)
+
     @command("data statement", "out as_of utc_offset")
     def sql(self):
         """Run a statement over the five models, as views under their names."""
@@ -220,6 +266,8 @@ class Commands:
         rows = query(self.spark, self.args.data, **parameters)
         if self.args.sort:
             rows = rows.orderBy(self.args.sort, ascending=not self.args.descending)
+        elif not self.args.out:
+            rows = _in_display_order(rows)
         return self._written_or_shown(rows)
 
     def _given(self, names: str) -> dict:
@@ -240,11 +288,13 @@ class Commands:
 
     def _stream(self, table: str) -> DataFrame:
         args = self.args
-        return stream_landed(self.spark, args.input, table, args.format, args.files_per_batch)
+        return stream_landed(self.spark, args.input, table, args.format, args.bytes_per_batch)
 
     def _lookups(self) -> DataFrame | None:
-        path = self.args.lookups
-        return read_landed(self.spark, path, "track_lookups", self.args.format) if path else None
+        return self._optional_input(self.args.lookups, "track_lookups")
+
+    def _optional_input(self, path: str | None, table: str) -> DataFrame | None:
+        return read_landed(self.spark, path, table, self.args.format) if path else None
 
     def _export_files(self) -> DataFrame:
         if self.args.raw:
@@ -277,8 +327,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _in_display_order(rows: DataFrame) -> DataFrame:
+    """Sorted for showing, which takes only the first rows and so needs no full sort."""
+    keys = [key for key in DISPLAY_ORDER if key.lstrip("-") in rows.columns]
+    order = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in keys]
+    return rows.orderBy(*order, rows.columns[0])
+
+
 def _print(result: object) -> None:
     if isinstance(result, DataFrame):
         result.show(ROWS_SHOWN, truncate=60)
+    elif isinstance(result, dict) and any(isinstance(rows, DataFrame) for rows in result.values()):
+        for name, rows in result.items():
+            print(name)
+            _print(_in_display_order(rows))
     elif result is not None:
         print(json.dumps(result))

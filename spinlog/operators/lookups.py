@@ -1,6 +1,6 @@
 """Turning landed responses of the metadata service into track metadata."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.json_text import JsonObject, read_object
@@ -22,23 +22,45 @@ def read_track_info(lookups: DataFrame) -> DataFrame:
     first = lookups.groupBy("artist", "track").agg(
         F.min("lookup_id").alias("lookup_id"), F.min_by("response", "lookup_id").alias("response")
     )
-    parsed = first.withColumn("payload", read_object(F.col("response"), RESPONSE))
-    succeeded = F.isnull("payload.error") & F.isnotnull("payload.track")
-    return parsed.withColumn("payload", F.when(succeeded, F.struct("payload.track")))
+    return _with_payload(first)
 
 
 def normalize_track_info(lookups: DataFrame) -> DataFrame:
     """One album, length and global play count per requested track. Unknown numbers are 0."""
-    answer = JsonObject(F.col("response"), F.col("payload"))
-    albums = (answer.name("track", "album", key) for key in ("title", "#text"))
-    duration, playcount = (
-        F.zeroifnull(whole_number(answer.field("track", key), signed=False))
-        for key in ("duration", "playcount")
-    )
-    return read_track_info(lookups).select(
+    found = read_track_info(lookups).withColumns(_metadata())
+    return found.select(
         "artist",
         "track",
-        F.coalesce(*albums).alias("album"),
-        duration.alias("duration_ms"),
-        playcount.alias("global_playcount"),
+        F.col("album_name").alias("album"),
+        *(F.zeroifnull(name).alias(name) for name in ("duration_ms", "global_playcount")),
     )
+
+
+def latest_offers(lookups: DataFrame) -> DataFrame:
+    """Per requested track, each stored column's value in the latest response that knows one."""
+    offers = _with_payload(lookups).withColumns(_metadata())
+    latest = (
+        F.max_by(name, F.when(F.isnotnull(name), F.col("lookup_id"))).alias(name)
+        for name in _metadata()
+    )
+    return offers.groupBy("artist", "track").agg(*latest)
+
+
+def _with_payload(lookups: DataFrame) -> DataFrame:
+    parsed = lookups.withColumn("payload", read_object(F.col("response"), RESPONSE))
+    succeeded = F.isnull("payload.error") & F.isnotnull("payload.track")
+    return parsed.withColumn("payload", F.when(succeeded, F.struct("payload.track")))
+
+
+def _metadata() -> dict[str, Column]:
+    """What a `response` and its `payload` say, by stored column. Unknown values are null."""
+    answer = JsonObject(F.col("response"), F.col("payload"))
+
+    def number(key: str) -> Column:
+        return F.nullifzero(whole_number(answer.field("track", key), signed=False))
+
+    return {
+        "album_name": F.coalesce(*(answer.name("track", "album", k) for k in ("title", "#text"))),
+        "duration_ms": number("duration"),
+        "global_playcount": number("playcount"),
+    }

@@ -1,13 +1,15 @@
-"""The whole refresh: load what is new, then rebuild the models."""
+"""The whole refresh: load what is new, repair lengths, then rebuild the models."""
 
 import logging
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spinlog.plans.ingest import Load, ingest
+from spinlog.plans.ingest import Load, ingest, ingest_staged
 from spinlog.plans.publish import materialize_models
+from spinlog.plans.repair import Repair, repair_artist
 from spinlog.sources.sinks import Publication
 from spinlog.sources.warehouse import Warehouse
 
@@ -16,24 +18,33 @@ log = logging.getLogger(__name__)
 
 class Refresh(NamedTuple):
     load: Load
+    repair: Repair | None
     models: dict[str, DataFrame]
 
 
 def refresh(
     warehouse: Warehouse,
-    landed_pages: DataFrame,
+    landed: DataFrame,
     lookups: DataFrame | None,
     models: Publication,
     as_of: datetime,
+    fixes: DataFrame | None = None,
 ) -> Refresh:
-    """Run the regular load and rebuild the models from the loaded tables.
+    """Run the regular load on history responses or staged plays, and rebuild the models once.
+
+    With `fixes`, and if any play was fetched, one `repair_artist` run comes in between. The fixes
+    were typed before the load, so none applies to a track that it added.
 
     The models are rebuilt even if nothing was new, since their periods move with the as-of time.
     If the load fails, its error is raised and the earlier models stay published.
     """
     try:
-        load = ingest(warehouse, landed_pages, lookups)
+        load = (ingest if "body" in landed.columns else ingest_staged)(warehouse, landed, lookups)
     except Exception:
-        log.error("The load into %s failed, so the models were not rebuilt", warehouse.root)
+        log.error("The load into %s failed, so nothing was repaired or rebuilt", warehouse.root)
         raise
-    return Refresh(load, materialize_models(warehouse.history(), models, as_of))
+    repair = None
+    if fixes is not None and load.scrobbles.attempted:
+        added = load.tracks.rows.select(F.col("id").alias("track_id"))
+        repair = repair_artist(warehouse, fixes.join(added, "track_id", "left_anti"))
+    return Refresh(load, repair, materialize_models(warehouse.history(), models, as_of))

@@ -20,9 +20,10 @@ from spinlog.queries import (
     overview,
     streams,
     tracks,
+    upkeep,
 )
 
-MODULES = (fetched, loads, models, overview, tracks, durations, exports, streams, estimates)
+MODULES = (fetched, loads, models, overview, tracks, durations, exports, upkeep, streams, estimates)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -5,14 +5,15 @@ UTC_AS_OF = "TIMESTAMP '2025-08-31 12:00:00'"
 
 IN_SELECTED_YEARS = "year(ts_local) IN (2023, 2024)"
 
+SPACES = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
+
 
 def local_time(uts: str) -> str:
     return f"make_timestamp(({uts} + 14400) * 1000000)"
 
 
 def stripped(text: str) -> str:
-    spaces = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
-    return f"regexp_replace({text}, '^{spaces}|{spaces}$', '', 'g')"
+    return f"regexp_replace({text}, '^{SPACES}|{SPACES}$', '', 'g')"
 
 
 def base_title(name: str) -> str:
@@ -108,6 +109,9 @@ documents AS (
 _LOOKUP_ALBUM = json_name("doc", "$.track.album.title", '$.track.album."#text"')
 _DURATION = integer("json_extract_string(doc, '$.track.duration')", "[0-9]+")
 _PLAYCOUNT = integer("json_extract_string(doc, '$.track.playcount')", "[0-9]+")
+LOOKUP_FIELDS = f"""
+{_LOOKUP_ALBUM} AS album,
+coalesce({_DURATION}, 0) AS duration_ms, coalesce({_PLAYCOUNT}, 0) AS global_playcount"""
 TRACK_INFO = f"""
 first_responses AS (
     SELECT DISTINCT ON (artist, track) artist, track, lookup_id,
@@ -115,9 +119,7 @@ first_responses AS (
                 WHEN NOT json_exists(response, '$.error') THEN response END AS doc
     FROM track_lookups ORDER BY lookup_id
 ), track_info AS (
-    SELECT artist, track, {_LOOKUP_ALBUM} AS album,
-           coalesce({_DURATION}, 0) AS duration_ms, coalesce({_PLAYCOUNT}, 0) AS global_playcount
-    FROM first_responses
+    SELECT artist, track, {LOOKUP_FIELDS} FROM first_responses
 )"""
 
 # Every fix with its value if valid, and the winning fix of each track that lacks a length.

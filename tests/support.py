@@ -1,6 +1,7 @@
 """Building small tables, and comparing results as bags of rows."""
 
 import json
+import unicodedata
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -60,11 +61,16 @@ def write_tables(folder, **rows_by_table):
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        connection.create_function("nfkc", _nfkc, ["VARCHAR"], "VARCHAR")
         for table in schemas.BY_TABLE:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(statement))
 
 
+def _nfkc(text):
+    return unicodedata.normalize("NFKC", text)
+
+
 def rows(result, *columns):
     """The rows of a DataFrame or an Arrow table as tuples, sorted with nulls first."""
     if columns:

@@ -85,6 +85,27 @@ def test_a_stream_picks_up_where_it_ended(run, warehouse, tmp_path):
     assert "120000" in run("sql", data=warehouse, statement="SELECT duration_ms FROM tracks")
 
 
+def test_one_refresh_loads_repairs_and_rebuilds(spark, run, data, warehouse, tmp_path):
+    write_file(tmp_path / "new.parquet", "staged_plays", [staged(1, "North", "Tide", PLAYED + 1)])
+    landed = {"input": tmp_path / "new.parquet", "fixes": f"{data}/duration_fixes.parquet"}
+    models = Publication(spark, str(tmp_path / "out"))
+    assert "60000" in run("refresh", warehouse=warehouse, out=models.root, staged=True, **landed)
+    assert rows(models.read()["tracks"], "duration_ms") == [(60_000,)]
+    assert models.obsolete_folders() == []
+
+
+def test_reports_are_shown_most_played_or_newest_first(run, folder_of):
+    times = [(n % 3 // 2, PLAYED + n * 86_400) for n in range(90)]
+    data = folder_of(tracks=[track(0, name="Zed"), track(1, name="Abe")], scrobbles=plays(*times))
+    assert "Zed" in run("query", name="track_counts", data=data).splitlines()[3]
+    assert "2024-07-29" in run("query", name="daily_scrobbles", data=data).splitlines()[3]
+
+
+def test_a_track_page_is_shown_part_by_part(run, data):
+    printed = run("track-page", data=data, track_id=1, as_of="2024-05-02")
+    assert "Wednesday" in printed and "new entry" in printed and "\nsimilar\n" in printed
+
+
 def test_the_audit_fails_on_an_error(run, folder_of):
     with pytest.raises(SystemExit, match="1"):
         run("check", data=folder_of(scrobbles=plays((9, 1))))

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from spinlog.queries import all_queries, fetched, loads, sql_definition
+from spinlog.queries import all_queries, fetched, loads, sql_definition, upkeep
 from tests.support import AS_IF_LARGE, assert_matches_sql, rows, run_sql
 
 QUERIES = all_queries()
@@ -77,6 +77,9 @@ class TestEmptyTables(SideBySide):
     def test_matches_or_has_no_rows(self, results, data_dir, name):
         if name in DEFINED:
             self.check(results, data_dir, name)
+        elif name == "compact_warehouse":
+            figures = results[name].result()[0]
+            assert rows(figures, "rows_after", "folders_after", "control_total") == [(0, 1, 0)] * 3
         else:
             assert results[name].result()[0].num_rows == 0
 
@@ -107,3 +110,9 @@ def test_inserted_artists_match_and_stored_ones_keep_their_ids(spark, odd_dir):
 def test_rejected_items_match_apart_from_their_formatting(spark, odd_dir):
     rejected = loads.rejected_page_items(spark, odd_dir)
     assert_matches_sql(rejected.drop("item"), odd_dir, loads.REJECTION_REASONS_SQL)
+
+
+def test_compacted_totals_match_apart_from_the_number_of_folders(spark, odd_dir):
+    figures = upkeep.compact_warehouse(spark, odd_dir, loads=2)
+    assert_matches_sql(figures.drop("folders_before"), odd_dir, upkeep.COMPACTED_TOTALS_SQL)
+    assert ("scrobbles", 3) in rows(figures, "table_name", "folders_before")
