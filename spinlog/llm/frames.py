@@ -49,6 +49,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, for an expression that uses it several times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stow(rows: DataFrame, *needed: str) -> DataFrame:
     """Rename all but the needed columns by position, so that none clashes with a working column."""
     return rows.toDF(

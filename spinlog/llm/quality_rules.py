@@ -15,7 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.llm.frames import has_word, lines, once, stow, unstow, words
+from spinlog.llm.frames import has_word, let, lines, once, stow, unstow, words
 from spinlog.operators.ordering import top_per_group
 
 SYMBOLS = "#*$%&|<>"
@@ -55,7 +55,7 @@ class Limits:
     max_repeat_percent: int = 50
     max_character_distance: float = 0.3
     # The limit for a very long text. Shorter ones are allowed their sampling noise on top.
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.15
     # A histogram is judged only with this many characters, or this many expected common words.
     min_characters: int = 100
     min_common_words: int = 10
@@ -90,6 +90,8 @@ def fit_references(
     chosen = long_texts.where(F.col("language").isin([row.language for row in languages]))
     used = chosen.select("language", F.explode("words").alias("word"))
     counts = used.groupBy("language", "word").count()
+    # Separators of menus and tables can be frequent too, but a common word has a letter.
+    counts = counts.withColumn("is_word", once(F.col("word").rlike(r"\p{L}"))).where("is_word")
     common = top_per_group(counts, ["language"], [F.desc("count"), "word"], common_words).collect()
 
     references = []
@@ -165,11 +167,6 @@ def _total(values: Column, zero: int | float) -> Column:
     return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
 
 
-def _let(value: Column, use) -> Column:
-    """Evaluate a value once, for an expression that uses it several times."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _character_shares(characters: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
     """The share of each class among the characters. Only the first class takes a full scan."""
 
@@ -184,7 +181,7 @@ def _character_shares(characters: Column, classes: Sequence[str] = CHARACTER_CLA
         F.length(characters).alias("total"),
         F.regexp_replace(characters, f"[{classes[0]}]+", "").alias("rest"),
     )
-    return _let(scanned, lambda text: shares(text.total, text.rest))
+    return let(scanned, lambda text: shares(text.total, text.rest))
 
 
 def _fit(reference: Column, limits: Limits) -> Column:
@@ -193,7 +190,7 @@ def _fit(reference: Column, limits: Limits) -> Column:
     counts = F.transform(
         reference.words, lambda word: F.size(common) - F.size(F.array_remove(common, word))
     )
-    counts = _let(counts, lambda own: F.array_append(own, (n_words - _total(own, 0)).cast("int")))
+    counts = let(counts, lambda own: F.array_append(own, (n_words - _total(own, 0)).cast("int")))
     word_shares = F.transform(counts, lambda count: F.try_divide(count, n_words))
     expected_common = n_words * (1 - F.element_at(reference.word_shares, -1))
     distances = F.struct(
@@ -209,7 +206,7 @@ def _fit(reference: Column, limits: Limits) -> Column:
     # A sample of n words diverges from its own source by about bins / (8 n ln 2) bits.
     noise = F.try_divide(F.size(reference.words), 8 * math.log(2) * n_words)
     word_limit = F.sqrt(limits.max_word_distance**2 + 2 * noise)
-    return _let(
+    return let(
         distances,
         lambda distance: F.struct(
             F.greatest(
@@ -222,18 +219,43 @@ def _fit(reference: Column, limits: Limits) -> Column:
     )
 
 
-def _with_base_measures(rows: DataFrame) -> DataFrame:
-    all_words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add the `starts`, in order, of the 3-word windows that recur among a row's `words`.
+
+    Sorting the windows' hashes finds the few suspects cheaply, and sorting their words decides.
+    """
+    all_words, hashes, windows = F.col("words"), F.col("hashes"), F.col("windows")
+
+    def runs_of(values: Column, width: int) -> Column:
+        count = F.greatest(F.size(values) - width + 1, F.lit(0))
+        return F.arrays_zip(*(F.slice(values, step + 1, count) for step in range(width)))
+
+    def hash_above_start(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(start.cast("long"))
+
+    def have_one_hash(pair: Column) -> Column:
+        return F.shiftright(pair["0"].bitwiseXOR(pair["1"]), 32) == 0
 
-    def window_at(word: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", word, all_words[start + 1], all_words[start + 2])
+    def window_of(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**31 - 1).cast("int")
+        phrase = F.concat_ws(" ", *(all_words[start + step] for step in range(3)))
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def recurs(window: Column, place: Column) -> Column:
-        neighbours = (F.get(windows, place + step).phrase for step in (-1, 1))
-        return window.phrase.isin(*neighbours)
+        return window.phrase.isin(*(F.get(windows, place + step).phrase for step in (-1, 1)))
 
-    window_starts = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
+    alike = F.filter(runs_of(hashes, 2), have_one_hash)
+    suspects = let(alike, lambda pairs: F.array_union(pairs["0"], pairs["1"]))
+    hashed = F.transform(runs_of(all_words, 3), hash_above_start)
+    return (
+        rows.withColumn("hashes", once(F.sort_array(hashed)))
+        .withColumn("windows", once(F.sort_array(F.transform(suspects, window_of))))
+        .withColumn("starts", once(F.sort_array(F.filter(windows, recurs).getField("start"))))
+    )
+
+
+def _with_base_measures(rows: DataFrame) -> DataFrame:
+    all_words, starts = F.col("words"), F.col("starts")
     newly_covered = F.transform(starts, lambda at, n: F.least(F.lit(3), at - F.get(starts, n - 1)))
     measures = [
         F.size(all_words),
@@ -244,9 +266,7 @@ def _with_base_measures(rows: DataFrame) -> DataFrame:
     ]
     named = [measure.cast("long").alias(name) for name, measure in zip(BASE_COLUMNS, measures)]
     return (
-        rows.withColumn("words", once(words("text")))
-        .withColumn("windows", once(F.sort_array(F.transform(window_starts, window_at))))
-        .withColumn("starts", once(F.sort_array(F.filter(windows, recurs).getField("start"))))
+        _with_repeats(rows.withColumn("words", once(words("text"))))
         .withColumn("characters", once(F.array_join(all_words, "")))
         .withColumn("lines", once(F.filter(lines("text"), has_word)))
         .select("*", F.inline(F.array(F.struct(named))))
