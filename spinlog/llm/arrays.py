@@ -1,4 +1,4 @@
-"""Array steps for the inside of a task. They work on slices, so memory doesn't follow batch size."""
+"""Array steps for the inside of a task. They work on slices, which bounds their memory."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise, repeat

@@ -62,7 +62,7 @@ def near_duplicate_vectors(
         n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
         linked = nodes.join(degrees, "node", "left").select("node", "first_id", "digest", n_links)
         linked = materialize(with_components(linked, found.select("node", "root"), save))
-    members = lookup_join(rows.select("vec_id", "digest"), linked, "digest", "left", spread_by="vec_id")
+    members = lookup_join(rows, linked, "digest", "left", spread_by="vec_id")
     component = F.coalesce("component_id", "vec_id")
     return members.select(
         "vec_id",
@@ -90,7 +90,7 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _compare(
     nodes: DataFrame, hasher: LatticeHash, tables: range, min_cosine: float, save: Save
 ) -> DataFrame:
-    """Rows of a `node`, some of its `links` first found in these tables, and a `root` it reaches."""
+    """Rows of a `node`, some of its `links` first found in these tables, and a linked `root`."""
 
     @F.arrow_udf("array<long>")
     def cells_of(embeddings: pa.Array) -> pa.Array:
@@ -114,9 +114,11 @@ def _compare(
 
 def _tiled(visits: DataFrame) -> DataFrame:
     """The visits that can meet a vector at home, once for each `tile` of their `shard`."""
-    cells = visits.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or("at_home").alias("lived"))
+    cells = visits.groupBy("cell").agg(
+        F.count("*").alias("size"), F.bool_or("at_home").alias("is_a_home")
+    )
     shards = F.ceil(F.col("size") / SHARD_VECTORS).alias("shards")
-    busy = cells.where(F.col("lived") & (F.col("size") > 1)).select("cell", shards)
+    busy = cells.where(F.col("is_a_home") & (F.col("size") > 1)).select("cell", shards)
     sharded = lookup_join(visits, busy, "cell", spread_by="node").select(
         "*",
         F.pmod(F.xxhash64("node"), "shards").alias("shard"),

@@ -35,7 +35,7 @@ MAX_ORDER = 6
 
 @dataclass(frozen=True)
 class PartialMatchModel:
-    """A `trie` with the log10 probability, as `value`, of each context's bytes and of its escape."""
+    """A `trie` with the log10 probability, as `value`, of each context's bytes and escape."""
 
     order: int
     trie: DataFrame
@@ -47,10 +47,10 @@ class PartialMatchModel:
         wanted = save(requests.select("key").distinct().join(self.trie, "key", "left"))
         unseen = wanted.where(F.isnull("value")).select("key")
         values = wanted.dropna().unionByName(save(self._after_escapes(unseen)))
-        return requests.join(values.hint("shuffle_hash"), "key")
+        return requests.join(values, "key")
 
     def _after_escapes(self, unseen: DataFrame) -> DataFrame:
-        """The value of each byte in its longest context that knows it, plus the escapes to there."""
+        """Each byte's value in its longest context that knows it, plus the escapes to there."""
         depth, is_escape = F.col("depth"), _last_byte(F.col("key")) == ESCAPE
         suffix = _suffix(F.col("asked"), depth)
         path = unseen.select(F.col("key").alias("asked"), _each_depth(self.order)).select(
@@ -76,8 +76,9 @@ class UnigramModel:
 
     def lookup(self) -> Lookup:
         """A known token's value is what it gains over an unknown one."""
-        gains = self.counts.select("key", F.log10(F.col("count") / self.smoothing + 1).alias("value"))
-        return Lookup(word_keys, lambda requests, _: requests.join(gains.hint("shuffle_hash"), "key"))
+        gain = F.log10(F.col("count") / self.smoothing + 1)
+        gains = self.counts.select("key", gain.alias("value"))
+        return Lookup(word_keys, lambda requests, _: requests.join(gains, "key"))
 
     def unknown_log10(self) -> float:
         return math.log10(self.smoothing / (self.n_tokens + self.smoothing * (self.n_distinct + 1)))
@@ -110,9 +111,9 @@ def score(docs: DataFrame, model: PartialMatchModel, baseline: UnigramModel) ->
     """Each row's `doc_id` and the log10 probabilities of its `text`.
 
     `score` and `bits_per_byte` come from the partial-match model, which counts the end mark as a
-    byte. `base_score`, `n_tokens` and `n_known` come from the baseline. A null text is an empty one.
-    Every row is scored alone, whatever its id, and other columns are ignored. A model trained on no
-    rows finds all bytes equally likely.
+    byte. `base_score`, `n_tokens` and `n_known` come from the baseline. A null text is an empty
+    one. Every row is scored alone, whatever its id, and other columns are ignored. A model trained
+    on no rows finds all bytes equally likely.
     """
     sums = sum_values(docs, {"tokens": baseline.lookup(), "bytes": model.lookup()})
     tokens, coded = F.col("tokens"), F.col("bytes")
@@ -136,7 +137,8 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def byte_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The key of each byte and end mark in its longest context. Words are joined by one space."""
     words, counts = arrays.split_words(pc.ascii_lower(texts))
-    spaced = pc.binary_join(arrays.as_lists(words.cast(pa.binary()), arrays.offsets_of(counts)), b" ")
+    by_text = arrays.as_lists(words.cast(pa.binary()), arrays.offsets_of(counts))
+    spaced = pc.binary_join(by_text, b" ")
     framed = pc.binary_join_element_wise(bytes([START] * order), spaced, bytes([END]), b"")
     content = arrays.bytes_of(framed)
     padded = np.concatenate([np.zeros(7, np.uint8), content])
@@ -154,7 +156,8 @@ def _escapes(nodes: DataFrame) -> DataFrame:
     """
     longer = nodes.withColumn("shorter", _suffix(F.col("key"), F.col("depth") - 1))
     shorter = nodes.select("key", "count", "mass").toDF("shorter", "excluded", "shorter_mass")
-    contexts = longer.join(shorter, "shorter", "left").fillna({"excluded": 1, "shorter_mass": ALPHABET})
+    below_empty_context = {"excluded": 1, "shorter_mass": ALPHABET}
+    contexts = longer.join(shorter, "shorter", "left").fillna(below_empty_context)
     escape = F.count("*") / F.max("mass")
     gain = F.max("shorter_mass") / (F.max("shorter_mass") - F.sum("excluded"))
     by_context = contexts.groupBy(_escape_from(_context(F.col("key"))).alias("key"))

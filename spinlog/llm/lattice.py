@@ -104,6 +104,7 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 
 def _random_pairs(cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    first, other = map(unit_vectors, np.random.default_rng(0).normal(size=(2, CALIBRATION_PAIRS, 256)))
+    drawn = np.random.default_rng(0).normal(size=(2, CALIBRATION_PAIRS, 256))
+    first, other = map(unit_vectors, drawn)
     across = unit_vectors(other - first * (first * other).sum(axis=1, keepdims=True))
     return first, cosine * first + math.sqrt(1 - cosine**2) * across

@@ -143,7 +143,7 @@ def dual_coordinate_descent(
     tolerance: float = 0.1,
     max_passes: int = 30,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize half their squared norm plus `cost` times the hinge loss."""
+    """The weights and bias that minimize half their squared norm plus `cost` times hinge loss."""
     values = [_scaled(row, ratios) for row in rows]
     curvatures = [float(value @ value) + 1 for value in values]
     signs = np.where(classes, 1.0, -1.0).tolist()

@@ -63,8 +63,8 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from the labels outside a held-out quarter."""
     docs, held_out = _texts(spark, data_dir), _in_fold(2, folds=4)
     labels = _read(spark, data_dir, "labels", "doc_id", "quality").toDF("doc_id", "label")
-    classifier = quality_classifier.fit(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
+    score = quality_classifier.fit(docs, labels.where(~held_out)).score("text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

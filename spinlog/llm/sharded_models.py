@@ -44,7 +44,8 @@ class Lookup:
 
 def count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     """The `count` of each `key` over all of `text`."""
-    counts = docs.select("text").mapInArrow(partial(_count, keys_of=keys_of), "key long, count long")
+    count = partial(_count, keys_of=keys_of)
+    counts = docs.select("text").mapInArrow(count, "key long, count long")
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 

@@ -8,6 +8,7 @@ fingerprints are stored as bit planes, and one machine word updates 64 distances
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ PLANES_PER_SWEEP = 8
 COMPARISONS_AT_ONCE = 2**16
 
 _ALL_LANES = np.uint64(2**LANES - 1)
+_MASK_TABLE = "map<long, array<long>>"
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -134,11 +136,10 @@ def _buckets(nodes: DataFrame, radius: int, bucket_limit: int, save: Save) -> Da
     limit = max(bucket_limit, 2**radius)
     crowded, masks, done = nodes.withColumn("mask", F.lit(0).cast("long")), [0], None
     while True:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius)]
-        masks = {finer for _, finer in steps}
-        # This table depends on the radius and the depth alone.
-        steps = F.broadcast(nodes.sparkSession.createDataFrame(steps, "mask long, finer long"))
-        members = crowded.join(steps, "mask").select("node", F.col("finer").alias("mask"))
+        finer = {mask: _finer_masks(mask, radius) for mask in masks}
+        masks = set(chain(*finer.values()))
+        table = F.create_map(*(F.lit(each) for each in chain(*finer.items())))
+        members = crowded.withColumn("mask", F.explode(table.cast(_MASK_TABLE)[F.col("mask")]))
         members = members.withColumn("key", F.col("node").bitwiseAND(F.col("mask")))
         sizes = members.groupBy("mask", "key").count().where(F.col("count") > 1)
         sized = save(lookup_join(members, sizes, ["mask", "key"], spread_by="node"))

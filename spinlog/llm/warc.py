@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -87,7 +87,8 @@ def write_archives(
         contents = save(rows.where(may_revisit).select("content", "page_id", "url"))
         latest = top_per_group(contents, ["content"], [F.desc("page_id"), "url"], 1)
         originals = latest.drop("position").toDF("content", "refers_to", "refers_to_url")
-        revisits = lookup_join(contents.drop("url").distinct(), originals, "content", spread_by="page_id")
+        copies = contents.drop("url").distinct()
+        revisits = lookup_join(copies, originals, "content", spread_by="page_id")
         revisits = save(revisits.where(F.col("page_id") < F.col("refers_to")))
         records = rows.join(revisits, ["page_id", "content"], "left")
         records.mapInArrow(write, "path string").write.format("noop").mode("append").save()
@@ -101,7 +102,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20)
     also for a revisit. Absent headers give nulls, and no files give no rows. A damaged file fails
     the job rather than lose records unnoticed.
     """
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     ranges = listing.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
     ranges = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")

@@ -61,7 +61,8 @@ def test_random_texts_are_encoded_as_by_the_tokenizers_library(automaton, tokeni
 
     def part():
         any_character = chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x34000)]))
-        return draw.choice([draw.choice(parts), tokenizer.decode([draw.randrange(50_000)]), any_character])
+        any_token = tokenizer.decode([draw.randrange(50_000)])
+        return draw.choice([draw.choice(parts), any_token, any_character])
 
     texts = ["".join(part() for _ in range(n % 40)) for n in range(3_000)]
     texts += ["a" * 5_001, "=" * 3_000, " " * 999 + "x"]
@@ -74,7 +75,8 @@ def test_any_ids_are_decoded_as_by_the_tokenizers_library(automaton, tokenizer):
     draw = random.Random(0)
     lists = [[*draw.choices(range(300), k=8), 50_256, 60_000] for _ in range(500)]
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert automaton.decode_array(pa.array([*lists, None, [None, -1]])).tolist() == [*expected, "", ""]
+    decoded = automaton.decode_array(pa.array([*lists, None, [None, -1]]))
+    assert decoded.tolist() == [*expected, "", ""]
 
 
 def test_columns_are_encoded_and_decoded(frame_of, automaton):

@@ -51,7 +51,7 @@ def test_the_query_finds_nine_in_ten_links_and_no_false_one(spark, corpus_of):
     true_links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
     n_links = np.array([row.n_links for row in found])
     assert (n_links <= true_links).all() and n_links.sum() >= 0.9 * true_links.sum() > 0
-    assert all(row.component_id == (row.vec_id % 600 if row.n_links else row.vec_id) for row in found)
+    assert all(first == (n % 600 if links else n) for n, links, first, _ in found)
 
 
 def test_a_crowded_cell_counts_every_link_that_its_tables_see_once(frame_of, monkeypatch):

@@ -6,8 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from spinlog.llm import language_model, queries, sharded_models
-from tests.llm.support import ODD_ROWS, ascii_lower, prose, table_rows, words_of
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    ascii_lower,
+    prose,
+    table_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def tokens_of(text):
@@ -43,7 +49,8 @@ def plain_partial_match(texts, order):
 
 def plain_scores(docs, training, order):
     counts = Counter(token for text in training for token in tokens_of(text))
-    mass, partial_match = counts.total() + 0.1 * (len(counts) + 1), plain_partial_match(training, order)
+    mass = counts.total() + 0.1 * (len(counts) + 1)
+    partial_match = plain_partial_match(training, order)
     for doc_id, text in docs:
         own = [counts[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 0.1) / mass) for count in own)
@@ -52,7 +59,7 @@ def plain_scores(docs, training, order):
 
 def assert_scores(result, expected):
     found = result.select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()
-    found, expected = (sorted(rows, key=lambda r: (repr(r[:3]), r[4])) for rows in (found, expected))
+    found, expected = (sorted(x, key=lambda r: (repr(r[:3]), r[4])) for x in (found, expected))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
 

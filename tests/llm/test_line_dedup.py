@@ -64,7 +64,8 @@ def test_other_thresholds(frame_of, monkeypatch, threshold):
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
-    found = queries.dedup_lines(spark, small_dir).select("doc_id", "text", "removed_lines").collect()
+    result = queries.dedup_lines(spark, small_dir)
+    found = result.select("doc_id", "text", "removed_lines").collect()
     assert any(row.removed_lines for row in found)
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert bag(found) == bag(brute_force(docs, 0.8))

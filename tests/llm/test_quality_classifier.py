@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from spinlog.llm import quality_classifier, queries
-from spinlog.llm.quality_classifier import fit, indicators
+from spinlog.llm.quality_classifier import dual_coordinate_descent, fit, indicators
 from tests.llm.support import ODD_ROWS, bag, prose, table_rows, with_clashing_columns
 
 LABELS = "doc_id long, label int"
@@ -34,9 +34,9 @@ def test_ratios_lean_to_the_class_that_has_an_indicator_more_often():
 
 def test_descent_reaches_the_minimum_of_the_hinge_objective():
     draw = np.random.default_rng(0)
-    present, classes, ratios = draw.random((60, 8)) < 0.7, draw.random(60) < 0.5, draw.normal(size=8)
-    rows = [np.flatnonzero(row) for row in present]
-    weights, bias = quality_classifier.dual_coordinate_descent(rows, classes, ratios, 1, 1e-9, 3_000)
+    present, classes = draw.random((60, 8)) < 0.7, draw.random(60) < 0.5
+    rows, ratios = [np.flatnonzero(row) for row in present], draw.normal(size=8)
+    weights, bias = dual_coordinate_descent(rows, classes, ratios, 1, 1e-9, 3_000)
     scaled = present * ratios / np.linalg.norm(present * ratios, axis=1, keepdims=True)
 
     def objective(model):

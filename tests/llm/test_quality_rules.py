@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from spinlog.llm import quality_rules, queries
 from spinlog.llm.quality_rules import BASE_COLUMNS, fit_references, judge
-from tests.llm.support import ODD_ROWS, SCHEMA, bag, prose, table_rows, words_of
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    SCHEMA,
+    bag,
+    prose,
+    table_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 WITH_LANGUAGE = f"{SCHEMA}, lang string"
 
