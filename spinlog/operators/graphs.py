@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.joins import fits_broadcast, lookup_join
-from spinlog.sources.scratch import materialize
+from spinlog.sources.scratch import Save, materialize, working_tables
 
 # A node's outgoing links are split into groups of about this size, so a hub isn't one task.
 LINKS_PER_SHARD = 100_000
@@ -16,15 +16,15 @@ ITERATIONS_PER_CHECKPOINT = 5
 _DEAD_ENDS = -1
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, save: Save = materialize) -> DataFrame:
     """The `component`, its lowest node, of every other `node` in a two-column table of links.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
-    length, and the number of links never grows.
+    length, and the number of links never grows. Each pass, and so the result, is written by `save`.
     """
     ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
-    links = materialize(links.select(ends).where(F.col("high") != F.col("low")).distinct())
+    links = save(links.select(ends).where(F.col("high") != F.col("low")).distinct())
     while True:
         # Large star: link each node to the lowest neighbour of its lower neighbour.
         lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("lowest").alias("low"),
             (F.col("moved") | is_other).alias("moved"),
         )
-        links = materialize(links.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        links = save(links.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -95,14 +95,15 @@ def _iterate(
         # Laid out once for the join, so that an iteration moves only the scores.
         links = links.repartition("id", "shard").sortWithinPartitions("id", "shard").persist()
     try:
-        scores = _gather(even_scores)
-        for done in range(1, iterations + 1):
-            sent = links.join(scores.select("id", every_shard, "score"), ["id", "shard"])
-            received = sent.select(F.col("target_id").alias("id"), passed_on)
-            scores = _gather(restart.unionByName(received, allowMissingColumns=True))
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores)
-        return scores
+        with working_tables(links.sparkSession) as save:
+            scores = _gather(even_scores)
+            for done in range(iterations):
+                if done and done % ITERATIONS_PER_CHECKPOINT == 0:
+                    scores = save(scores)
+                sent = links.join(scores.select("id", every_shard, "score"), ["id", "shard"])
+                received = sent.select(F.col("target_id").alias("id"), passed_on)
+                scores = _gather(restart.unionByName(received, allowMissingColumns=True))
+            return materialize(scores)
     finally:
         links.unpersist()
 
