@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.llm import arrays
-from spinlog.llm.frames import Save, job_steps, with_components
+from spinlog.llm.frames import job_steps, with_components
 from spinlog.llm.lattice import LatticeHash, unit_vectors, visits_home
 from spinlog.operators.joins import lookup_join
-from spinlog.sources.scratch import materialize
+from spinlog.sources.scratch import Save, materialize
 
 # A cell is cut into shards of about this many vectors, and a tile compares two of them.
 SHARD_VECTORS = 1024

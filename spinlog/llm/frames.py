@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from spinlog.operators.graphs import connected_components
 from spinlog.operators.joins import lookup_join
-from spinlog.sources.scratch import working_tables
-
-Save = Callable[[DataFrame], DataFrame]
+from spinlog.sources.scratch import Save, working_tables
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -104,7 +102,7 @@ def job_steps(spark: SparkSession) -> Iterator[Save]:
 
 def with_components(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:
     """Add to each `node` its `component_id`: the smallest `first_id` that links lead to from it."""
-    roots = connected_components(links)
+    roots = connected_components(links, save)
     rooted = nodes.join(roots, "node", "left")
     rooted = save(rooted.withColumn("component", F.coalesce("component", "node")))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))

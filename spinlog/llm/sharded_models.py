@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spinlog.llm import arrays
-from spinlog.llm.frames import Save, deal, job_steps, text_bytes
-from spinlog.sources.scratch import materialize
+from spinlog.llm.frames import deal, job_steps, text_bytes
+from spinlog.sources.scratch import Save, materialize
 
 SHARD_BYTES = 32 * 2**20
 

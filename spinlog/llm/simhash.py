@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.llm import arrays
-from spinlog.llm.frames import Save, job_steps, stow, unstow, version, with_components
+from spinlog.llm.frames import job_steps, stow, unstow, version, with_components
 from spinlog.operators.joins import lookup_join
-from spinlog.sources.scratch import materialize
+from spinlog.sources.scratch import Save, materialize
 
 BITS = 64
 LANES = 64
