@@ -33,13 +33,18 @@ BUCKET_BYTES = 4 * 2**20
 # A bucket is reduced to its distinct fingerprints whenever this many entries have come in.
 ENTRIES_PER_MERGE = 2**20
 
+# All windows of a copied block give the same link, so links need far fewer buckets than entries.
+BUCKETS_PER_LINK_BUCKET = 8
+
 _DOCUMENT = ["doc_id", "version"]
 _ENTRY = pa.schema({"doc_id": pa.int64(), "block": pa.int32(), "fingerprint": pa.int64()})
+_LINK_COLUMNS = ["doc_id", "block", "reference_id", "reference_block"]
 _LINK = "doc_id long, block int, reference_id long, reference_block int"
-_PARCEL = (
-    "bucket int, doc_id array<long>, block array<int>, fingerprint array<long>, "
-    f"links array<struct<{_LINK}>>"
-)
+
+# Entries and links are too many to shuffle as rows, so they travel in parcels of arrays.
+_PARCEL = "bucket int, doc_id array<long>, block array<int>"
+_ENTRY_PARCEL = f"{_PARCEL}, fingerprint array<long>, links array<struct<{_LINK}>>"
+_LINK_PARCEL = f"{_PARCEL}, reference_id array<long>, reference_block array<int>"
 
 
 def remove_repeated_passages(
@@ -110,8 +115,14 @@ def _reference_links(texts: DataFrame, min_words: int, block_words: int) -> Data
     """
     buckets = max(math.ceil(text_bytes(texts) / BUCKET_BYTES), 1)
     index = partial(_index_parcels, min_words=min_words, block_words=block_words, buckets=buckets)
-    parcels = texts.select("doc_id", "text").mapInArrow(index, _PARCEL)
-    return parcels.groupBy("bucket").applyInArrow(_bucket_links, _LINK).distinct()
+
+    def link_parcels(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in filter(len, _bucket_links(parcels)):
+            yield _parcels(links, "doc_id", math.ceil(buckets / BUCKETS_PER_LINK_BUCKET))
+
+    entries = texts.select("doc_id", "text").mapInArrow(index, _ENTRY_PARCEL)
+    links = entries.groupBy("bucket").applyInArrow(link_parcels, _LINK_PARCEL)
+    return links.groupBy("bucket").applyInArrow(_distinct_links, _LINK)
 
 
 def _index_parcels(
@@ -121,20 +132,25 @@ def _index_parcels(
     for batch in batches:
         for part in arrays.text_slices(batch["text"]):
             firsts, links = _settle(_window_entries(batch[part], min_words, block_words))
-            if not len(firsts):
-                continue
-            bucket = firsts["fingerprint"].to_numpy().view(np.uint64) >> 16
-            bucket = (bucket % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            offsets = np.append(arrays.run_starts(bucket[order]), len(order))
-            shares = np.linspace(0, len(links), len(offsets)).astype(np.int64)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[order[offsets[:-1]]].astype(np.int32),
-                    **{n: arrays.as_lists(firsts[n].take(order), offsets) for n in _ENTRY.names},
-                    "links": arrays.as_lists(links.to_struct_array(), shares),
-                }
-            )
+            if len(firsts):
+                parcels = _parcels(firsts, "fingerprint", buckets)
+                shares = np.linspace(0, len(links), len(parcels) + 1).astype(np.int64)
+                carried = arrays.as_lists(links.to_struct_array(), shares)
+                yield parcels.append_column("links", carried)
+
+
+def _parcels(rows: pa.RecordBatch, key: str, buckets: int) -> pa.RecordBatch:
+    """A row for each `bucket` that the key's hash falls into, with its rows as arrays."""
+    bucket = (arrays.scrambled(rows[key].to_numpy()) >> 24) % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    starts = arrays.run_starts(bucket[order])
+    offsets = np.append(starts, len(order))
+    lists = {name: arrays.as_lists(rows[name].take(order), offsets) for name in rows.schema.names}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
+
+
+def _unpacked(parcels: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({name: parcels[name].flatten() for name in names})
 
 
 def _window_entries(docs: pa.RecordBatch, min_words: int, block_words: int) -> pa.RecordBatch:
@@ -153,7 +169,7 @@ def _bucket_links(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held, unmerged = [], 0
     for batch in parcels:
         yield pa.RecordBatch.from_struct_array(batch["links"].flatten())
-        held.append(pa.record_batch([batch[n].flatten() for n in _ENTRY.names], schema=_ENTRY))
+        held.append(_unpacked(batch, _ENTRY.names))
         unmerged += len(held[-1])
         if unmerged > ENTRIES_PER_MERGE:
             firsts, links = _settle(pa.concat_batches(held))
@@ -174,11 +190,20 @@ def _settle(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 
     references = winners[run[is_later]]
     ends = [ids[is_later], blocks[is_later], ids[references], blocks[references]]
-    by_link = np.lexsort(ends)
-    distinct = by_link[arrays.run_starts(*(end[by_link] for end in ends))]
-    names = ["doc_id", "block", "reference_id", "reference_block"]
-    links = pa.record_batch([end[distinct] for end in ends], names=names)
-    return entries.take(np.sort(order[winners])), links
+    return entries.take(np.sort(order[winners])), _distinct(pa.record_batch(ends, _LINK_COLUMNS))
+
+
+def _distinct_links(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in parcels:
+        held = [_distinct(pa.concat_batches([*held, _unpacked(batch, _LINK_COLUMNS)]))]
+    yield from held
+
+
+def _distinct(rows: pa.RecordBatch) -> pa.RecordBatch:
+    columns = [column.to_numpy() for column in rows.columns]
+    order = np.lexsort(columns)
+    return rows.take(order[arrays.run_starts(*(column[order] for column in columns))])
 
 
 def _linked_blocks(
