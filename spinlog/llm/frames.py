@@ -101,9 +101,9 @@ def job_steps(spark: SparkSession) -> Iterator[Save]:
 
 
 def with_components(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:
-    """Add to each `node` its `component_id`: the smallest `first_id` that links lead to from it."""
+    """Add to each `node` its `component`, and as `component_id` the smallest `first_id` in that."""
     roots = connected_components(links, save)
     rooted = nodes.join(roots, "node", "left")
     rooted = save(rooted.withColumn("component", F.coalesce("component", "node")))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup_join(rooted, smallest, "component", spread_by="node").drop("component")
+    return lookup_join(rooted, smallest, "component", spread_by="node")

@@ -53,10 +53,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group the documents whose fingerprints are chained by differences of at most `radius` bits.
 
-    Returns a row for each row: `doc_id`, the `version` hash of its text, `fingerprint` and
-    `component_id`, the smallest id in its group. Null and blank texts link like any other. So does
-    a row without an id, whose group has a null `component_id` only if no member has an id. Other
-    columns are ignored. `bucket_limit` changes only the cost.
+    Returns a row for each row: `doc_id`, the `version` hash of its text, `fingerprint`, and its
+    group's smallest fingerprint and id as `component` and `component_id`. Null and blank texts link
+    like any other. So does a row without an id, whose group has a null `component_id` only if no
+    member has an id. Other columns are ignored. `bucket_limit` changes only the cost.
     """
     if shingle_words < 1 or not 0 <= radius < BITS:
         raise ValueError("Shingles need a word, and the radius must be from 0 to 63.")
@@ -71,10 +71,10 @@ def near_duplicate_groups(
             .sortWithinPartitions("mask", "key")
             .mapInArrow(partial(_spanning_links, radius=radius), "node long, root long")
         )
-        groups = with_components(nodes, links, save)
-        groups = materialize(groups.select(F.col("node").alias("fingerprint"), "component_id"))
+        groups = with_components(nodes, links, save).drop("first_id")
+        groups = materialize(groups.withColumnRenamed("node", "fingerprint"))
     grouped = lookup_join(prints, groups, "fingerprint", spread_by="doc_id")
-    return grouped.select(*prints.columns, "component_id")
+    return grouped.select(*prints.columns, "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     groups = near_duplicate_groups(docs.dropna(subset="doc_id"), shingle_words, radius)
     first = F.min(F.struct("doc_id", "version")).alias("first")
-    keepers = groups.groupBy("component_id").agg(first).select("first.*")
+    keepers = groups.groupBy("component").agg(first).select("first.*")
     rows = stow(docs, "doc_id", "text").withColumn("version", version("text"))
     kept = rows.join(keepers, keepers.columns, "left_semi").dropDuplicates(keepers.columns)
     return unstow(kept, docs)
