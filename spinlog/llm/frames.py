@@ -17,11 +17,16 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
+    return F.array_remove(words_and_gaps(text), "")
+
+
+def words_and_gaps(text: Column | str) -> Column:
+    """Quicker than `words`, but with an empty string where white space doubles or ends a text."""
     text = F.coalesce(text, F.lit(""))
     # Splitting at one character is three times as fast as matching a pattern.
     has_other_space = reduce(or_, (text.contains(space) for space in "\n\t\r\v\f"))
     spaced = F.when(has_other_space, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(text)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
 
 
 def lines(text: Column | str) -> Column:
@@ -84,6 +89,17 @@ def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     return rows.repartitionById(min(groups, partitions), F.col(group).cast("int"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def job_steps(spark: SparkSession) -> Iterator[Save]:
     """Offer a way to save a job's steps on shared storage until the block ends.
@@ -91,13 +107,8 @@ def job_steps(spark: SparkSession) -> Iterator[Save]:
     Within the block, a step's shuffle files are freed as soon as its result is written, so the
     executors need disk for the largest step and not for the sum of all.
     """
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        with working_tables(spark) as save:
-            yield save
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), working_tables(spark) as save:
+        yield save
 
 
 def with_components(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:

@@ -12,23 +12,42 @@ often as a corpus grows, but hardly ever such a key.
 """
 
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.llm.frames import Save, has_word, job_steps, lines, once, stow, unstow, version, words
+from spinlog.llm.frames import (
+    has_word,
+    job_steps,
+    let,
+    lines,
+    once,
+    setting,
+    stow,
+    unstow,
+    version,
+    words,
+    words_and_gaps,
+)
 from spinlog.operators.joins import hot_keys, lookup_join
 from spinlog.operators.ordering import top_per_group
-from spinlog.sources.scratch import materialize
+from spinlog.sources.scratch import Save, materialize
 
-# All words are counted in this many hashed counters, which go to the executors as one byte each.
+# All words are counted in this many hashed counters, few enough to stay in a processor's cache.
 # Words that share a counter are ordered less well, but any fixed order gives the same matches.
-RARITY_COUNTERS = 2**19
+RARITY_COUNTERS = 2**16
+
+# A line's parity has a bit for each of 64 times this many classes of words.
+PARITY_WORDS = 4
 
 # Lines are first tried against this many of the earliest lines of each key. That settles nearly all
 # of a large group of near copies, so only what is left has to meet every earlier line of its keys.
 FIRST_TRIES = 4
 
+# Partitions that turn out no larger than this are joined by hashing, which spares two sorts.
+_HASH_JOIN_LIMIT = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
@@ -47,17 +66,25 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     similarity = Fraction(threshold).limit_denominator(10**6)
     rows = stow(docs, "doc_id", "text").withColumn("version", version("text"))
     texts = rows.select(*_DOCUMENT, "text").dropna()
-    with job_steps(docs.sparkSession) as save:
-        sets = save(_distinct_sets(texts, _rarity_table(texts), similarity))
-        index = save(_prefix_index(sets, save(_shared_ranks(sets, similarity))))
-        indexed_lines = save(_lines_at(texts, index))
-
-        earliest = top_per_group(index, ["key"], _PLACE, FIRST_TRIES).drop("position")
-        settled = save(_matched(index, save(earliest), indexed_lines, similarity, save))
-        unsettled = index.join(settled, _PLACE, "left_anti")
-        matched = settled.unionByName(_matched(unsettled, index, indexed_lines, similarity, save))
-
-        kept = sets.select(_PLACE).join(matched, _PLACE, "left_anti")
+    with job_steps(docs.sparkSession) as save, setting(docs.sparkSession, *_HASH_JOIN_LIMIT):
+        sets = save(_distinct_sets(texts, save(_rarity_table(texts)).scalar(), similarity))
+        described = sets.select("set_id", F.struct(*_PLACE).alias("place"), "parity")
+        index = save(save(_shared_entries(sets, similarity, save)).join(described, "set_id"))
+
+        earliest = save(top_per_group(index, ["key"], ["place"], FIRST_TRIES + 2))
+        tried = earliest.where(F.col("position") <= FIRST_TRIES)
+        first_pairs = save(_candidates(index, tried, similarity))
+        crowded_keys = earliest.where(F.col("position") == FIRST_TRIES + 2).select("key")
+        crowded = save(lookup_join(index, save(crowded_keys), "key", spread_by="set_id"))
+
+        wanted = first_pairs.select(F.explode(F.array("set_id", "earlier")).alias("set_id"))
+        wanted = wanted.union(crowded.select("set_id")).distinct()
+        known = save(_lines_of(texts, sets.join(wanted, "set_id")))
+        settled = save(_verified(first_pairs, known, similarity))
+        unsettled = crowded.join(settled, "set_id", "left_anti")
+        rest = _verified(save(_candidates(unsettled, crowded, similarity)), known, similarity)
+
+        kept = sets.join(settled.union(rest), "set_id", "left_anti")
         kept = materialize(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
     rewritten = _rewritten(rows.join(kept, _DOCUMENT, "left"))
     return unstow(rewritten, docs, ["n_lines", "removed_lines"])
@@ -67,49 +94,68 @@ def _counter_of(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(RARITY_COUNTERS - 1).cast("int")
 
 
-def _rarity_table(texts: DataFrame) -> Column:
-    """One byte per counter: twice the binary logarithm of its count."""
+def _rarity_table(texts: DataFrame) -> DataFrame:
+    """One row with an array: for each counter, the logarithm of its count in a long's top byte."""
     every_line = texts.select(F.explode(lines("text")).alias("line"))
-    used = every_line.select(F.explode(words("line")).alias("word"))
-    used = used.select(_counter_of(F.xxhash64("word")).alias("counter"))
+    used = every_line.select(F.explode(words_and_gaps("line")).alias("word"))
     each_once = texts.sparkSession.range(RARITY_COUNTERS).select(F.col("id").cast("int"))
-    level = F.char(F.floor(2 * F.log2(F.count("*")))).alias("levels")
-    table = used.union(each_once).groupBy("counter").agg(level)
-
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("counter", "levels"))).levels, "")
-    pages = table.groupBy(F.shiftright("counter", 12)).agg(in_order).toDF("counter", "levels")
-    return F.lit(pages.agg(in_order.cast("binary")).first()[0])
+    counters = used.select(_counter_of(F.xxhash64("word")).alias("counter")).union(each_once)
+    level = F.shiftleft(F.floor(2 * F.log2(F.count("*"))), 56).alias("level")
+    levels = counters.groupBy("counter").agg(level)
+    return levels.agg(F.sort_array(F.collect_list(F.struct("counter", "level"))).level)
 
 
 def _distinct_sets(texts: DataFrame, rarity: Column, similarity: Fraction) -> DataFrame:
-    """The first line of each set of words: a `set_id`, place, `size`, `parity` and `prefix`."""
-
-    def ranked(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(rarity, _counter_of(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def flip_own_bit(parity: Column, token: Column) -> Column:
-        bit = token.bitwiseAND(63).cast("int")
-        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-    hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
-    every_line = texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("line_no", "line"))
-    unordered = every_line.where(has_word(F.col("line"))).select(
-        *_PLACE, once(F.transform(hashes, ranked)).alias("tokens")
+    """The first line of each set of words: a `set_id`, place, `size`, `prefix` and `parity`."""
+
+    def tokens_by(levels: Column) -> Column:
+        def token_of(word_hash: Column) -> Column:
+            # An array that can't hold nulls is sorted as plain numbers, several times as fast.
+            level = F.coalesce(F.get(levels, _counter_of(word_hash)), F.lit(0))
+            return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+
+        return F.transform("hashes", token_of)
+
+    hashes = F.array_distinct(F.transform(words_and_gaps("line"), lambda word: F.xxhash64(word)))
+    by_rarity = (
+        texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("line_no", "line"))
+        .select(*_PLACE, once(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"))
+        .where(F.size("hashes") > 0)
+        .withColumn("rarity", rarity)
+        .select(*_PLACE, F.sort_array(let(F.col("rarity"), tokens_by)).alias("tokens"))
+        .withColumn("short", once(F.transform("tokens", lambda token: F.hash(token))))
     )
-    ordered = unordered.withColumn("tokens", once(F.sort_array("tokens")))
-    prefix = F.slice("tokens", 1, _keys_needed(F.size("tokens"), similarity) + 1)
-    signatures = ordered.select(
+    signatures = _with_parity(by_rarity, "short").select(
         *_PLACE,
+        F.size("short").alias("size"),
+        F.slice("short", 1, _keys_needed(F.size("short"), similarity) + 1).alias("prefix"),
+        "parity",
         F.xxhash64("tokens").alias("digest"),
         F.hash("tokens").alias("check"),
-        F.size("tokens").alias("size"),
-        F.aggregate("tokens", F.lit(0).cast("long"), flip_own_bit).alias("parity"),
-        F.transform(prefix, lambda token: token.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
     )
     firsts = top_per_group(signatures, ["digest", "check"], _PLACE, 1)
-    set_id = F.monotonically_increasing_id().alias("set_id")
-    return firsts.select(set_id, *_PLACE, "size", "parity", "prefix")
+    return firsts.select(F.monotonically_increasing_id().alias("set_id"), *signatures.columns[:-2])
+
+
+def _with_parity(rows: DataFrame, hashes: str) -> DataFrame:
+    """Add a `parity`: a bit for each class of 32-bit hashes, set if a row has an odd number of it.
+
+    A hash's range chooses the word, and its last six bits the bit. The ranges' edges are sorted in
+    to show where each starts. All rows get them, so they cancel out.
+    """
+    edges = list(range(-(2**31), 2**31, 2**32 // PARITY_WORDS))
+    starts = [*(F.array_position("in_order", edge) for edge in edges), F.size("in_order") + 1]
+    ranges = [F.slice("in_order", start, end - start) for start, end in pairwise(starts)]
+
+    def flipped(bits: Column, value: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), value))
+
+    parity = F.transform("ranges", lambda own: F.aggregate(own, F.lit(0).cast("long"), flipped))
+    return (
+        rows.withColumn("in_order", once(F.sort_array(F.concat(hashes, F.lit(edges)))))
+        .withColumn("ranges", once(F.array(ranges)))
+        .withColumn("parity", parity)
+    )
 
 
 def _keys_needed(size: Column, similarity: Fraction) -> Column:
@@ -117,97 +163,75 @@ def _keys_needed(size: Column, similarity: Fraction) -> Column:
     return (_floor_times(size, 2 * (1 - similarity)) + 1).cast("int")
 
 
+def _least_overlap(both_sizes: Column, similarity: Fraction) -> Column:
+    """The fewest shared words with which two lines reach the similarity."""
+    return both_sizes - _floor_times(both_sizes, 1 / (1 + similarity))
+
+
 def _floor_times(count: Column, ratio: Fraction) -> Column:
     return F.call_function("div", count.cast("long") * ratio.numerator, F.lit(ratio.denominator))
 
 
-def _key_at(rank: Column) -> Column:
-    successor = F.coalesce(F.get("prefix", rank + 1), F.lit(0))
-    return (F.shiftleft(F.get("prefix", rank).cast("long"), 32) + successor).alias("key")
+def _proposes_pair(similarity: Fraction) -> Column:
+    """Whether two entries, `own` and `its`, can be the first key that matching lines share."""
+    overlap = _least_overlap(F.col("own.size") + F.col("its.size"), similarity)
+    own_spare, its_spare = F.col("own.size") - overlap, F.col("its.size") - overlap
+    same_key = F.col("own.key") == F.col("its.key")
+    starts_run = F.coalesce(F.col("own.before") != F.col("its.before"), F.lit(True))
+    lengths_fit = (own_spare >= 0) & (its_spare >= 0)
+    own_position_fits = F.col("own.rank") <= 2 * own_spare + its_spare
+    its_position_fits = F.col("its.rank") <= 2 * its_spare + own_spare
+    return same_key & starts_run & lengths_fit & own_position_fits & its_position_fits
 
 
-def _shared_ranks(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each `set_id` and `rank` whose key a set of a fitting size also has, which is few of them.
+def _shared_entries(sets: DataFrame, similarity: Fraction, save: Save) -> DataFrame:
+    """The few prefix entries that may propose a pair: `key`, `rank` and the token `before` it.
 
-    This is the only shuffle of all keys, so its rows are narrow. A hot key is sure to be shared,
-    and is spread over the tasks.
+    This is the only shuffle of all keys. Both sides of the join read it. A hot key's entries
+    bypass it and all pass.
     """
     rank, size = F.col("rank"), F.col("size")
+    token, successor, before = (F.get("prefix", rank + step) for step in (0, 1, -1))
     each_rank = F.explode(F.sequence(F.lit(0), _keys_needed(size, similarity) - 1))
-    entries = sets.withColumn("rank", each_rank).select(_key_at(rank), "set_id", size, rank)
-    hot = F.broadcast(hot_keys(entries, ["key"], spread_by="set_id"))
-    is_hot = F.isnotnull("_hash")
-    spread = entries.join(hot, F.xxhash64("key") == F.col("_hash"), "left").select(
-        F.when(is_hot, F.xxhash64("key", "set_id")).otherwise(F.col("key")).alias("key"),
-        F.when(~is_hot, size).alias("size"),
-        "set_id",
-        rank,
+    entries = sets.withColumn("rank", each_rank).select(
+        F.xxhash64(token, successor).alias("key"), "set_id", size, rank, before.alias("before")
     )
-    by_size = Window.partitionBy("key").orderBy(size)
-    fits_smaller = size <= _floor_times(F.lag(size).over(by_size), 1 / similarity)
-    fits_larger = F.lead(size).over(by_size) <= _floor_times(size, 1 / similarity)
-    marked = spread.withColumn("is_shared", F.isnull(size) | fits_smaller | fits_larger)
-    return marked.where("is_shared").select("set_id", rank)
+    hot = F.broadcast(save(hot_keys(entries, ["key"], spread_by="set_id")))
+    is_hot = F.xxhash64("key") == F.col("_hash")
+    others = entries.join(hot, is_hot, "left_anti")
+    is_partner = (F.col("own.set_id") != F.col("its.set_id")) & _proposes_pair(similarity)
+    shared = others.alias("own").join(others.alias("its"), is_partner, "left_semi")
+    return shared.unionByName(entries.join(hot, is_hot, "left_semi"))
 
 
-def _prefix_index(sets: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The `key` at each of these ranks, the token `before` it, and what the filters need."""
-    rank = F.col("rank")
-    before = F.get("prefix", rank - 1).alias("before")
-    return ranks.join(sets, "set_id").select(_key_at(rank), *_PLACE, "size", "parity", rank, before)
-
-
-def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The `line` at each `place`."""
-    wanted = places.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("wanted"))
+def _lines_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `line` of each `set_id`."""
+    wanted = sets.groupBy(_DOCUMENT).agg(F.collect_list(F.struct("set_id", "line_no")).alias("own"))
     split = texts.join(wanted, _DOCUMENT).withColumn("lines", once(lines("text")))
-    chosen = F.transform("wanted", lambda number: F.struct(number, F.get("lines", number)))
-    picked = split.select(*_DOCUMENT, F.inline(chosen).alias("line_no", "line")).distinct()
-    return picked.select(F.struct(*_PLACE).alias("place"), "line")
-
-
-def _matched(
-    probes: DataFrame, index: DataFrame, indexed_lines: DataFrame, similarity: Fraction, save: Save
-) -> DataFrame:
-    """The places of the probing lines that match an earlier line of the index."""
-    pairs = save(_candidates(probes, index, similarity))
-    earlier_lines = indexed_lines.toDF("earlier", "its_line")
-    pairs = lookup_join(pairs, earlier_lines, "earlier", spread_by="place")
-    own, its = (F.array_distinct(words(line)) for line in ("line", "its_line"))
-    pairs = pairs.join(indexed_lines, "place").withColumn("sets", once(F.array(own, its)))
-    own, its = F.col("sets")[0], F.col("sets")[1]
-    enough = _least_overlap(F.size(own) + F.size(its), similarity)
-    return pairs.where(F.size(F.array_intersect(own, its)) >= enough).select("place.*").distinct()
-
-
-def _least_overlap(both_sizes: Column, similarity: Fraction) -> Column:
-    """The fewest shared words with which two lines reach the similarity."""
-    return both_sizes - _floor_times(both_sizes, 1 / (1 + similarity))
+    chosen = F.transform("own", lambda own: F.struct(own.set_id, F.get("lines", own.line_no)))
+    return split.select(F.inline(chosen).alias("set_id", "line"), *_DOCUMENT).distinct()
 
 
 def _candidates(probes: DataFrame, index: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of a `place` and an `earlier` one that share a key and pass the filters."""
-    facts = ["size", "parity", "rank", "before"]
-    columns = ["key", F.struct(*_PLACE).alias("place"), *facts]
-    earlier = index.select(columns).toDF("key", "earlier", *(f"its_{fact}" for fact in facts))
-    overlap = _least_overlap(F.col("size") + F.col("its_size"), similarity)
-    spare, its_spare = F.col("size") - overlap, F.col("its_size") - overlap
-    lengths_fit = (spare >= 0) & (its_spare >= 0)
-    positions_fit = (F.col("rank") <= 2 * spare + its_spare) & (
-        F.col("its_rank") <= 2 * its_spare + spare
-    )
-    # Each word that only one line has flips at most one bit between their parities.
-    parities_fit = F.bit_count(F.col("parity").bitwiseXOR(F.col("its_parity"))) <= spare + its_spare
-    # A run of shared keys has to propose its pair only once.
-    starts_run = F.coalesce(F.col("before") != F.col("its_before"), F.lit(True))
-    return (
-        probes.select(columns)
-        .join(earlier, "key")
-        .where(starts_run & lengths_fit & positions_fit & parities_fit)
-        .where(F.col("earlier") < F.col("place"))
-        .select("place", "earlier")
-        .distinct()
-    )
+    """Each probing `set_id` with the `earlier` sets that pass all filters."""
+    sizes = F.col("own.size") + F.col("its.size")
+    flips = (F.get("own.parity", n).bitwiseXOR(F.get("its.parity", n)) for n in range(PARITY_WORDS))
+    # Each word that only one of two lines has flips at most one bit between their parities.
+    parities_fit = sum(map(F.bit_count, flips)) <= sizes - 2 * _least_overlap(sizes, similarity)
+    passes = _proposes_pair(similarity) & parities_fit & (F.col("its.place") < F.col("own.place"))
+    pairs = probes.alias("own").join(index.alias("its"), passes)
+    return pairs.select("own.set_id", F.col("its.set_id").alias("earlier")).distinct()
+
+
+def _verified(pairs: DataFrame, known: DataFrame, similarity: Fraction) -> DataFrame:
+    """The `set_id` of the pairs whose words really reach the similarity."""
+    texts = known.select("set_id", "line")
+    pairs = lookup_join(pairs, texts.toDF("earlier", "its_line"), "earlier", spread_by="set_id")
+    both = F.array(*(F.array_distinct(words(line)) for line in ("line", "its_line")))
+    pairs = pairs.join(texts, "set_id").withColumn("both", once(both))
+    own, its = F.col("both")[0], F.col("both")[1]
+    enough = _least_overlap(F.size(own) + F.size(its), similarity)
+    return pairs.where(F.size(F.array_intersect(own, its)) >= enough).select("set_id").distinct()
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
