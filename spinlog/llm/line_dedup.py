@@ -4,11 +4,13 @@ A line is the set of its words. It is removed if an earlier line, in the order o
 number, has a Jaccard similarity of at least the threshold with it.
 
 The join follows PPJoin (Xiao et al., 2008): words are ordered from rare to common, only each line's
-prefix is indexed, and length and positional filters thin out the pairs before they are verified.
+prefix is indexed, and length and positional filters thin out the pairs, as does a parity bitmap
+(Sandes et al., 2020), before they are verified on their words.
+
 The index key is a prefix word together with its successor. If a line has `a` words that another
 lacks and lacks `b` of the other's, at most 2a + b of its keys are broken, so the two share one of
 its first 2a + b + 1 keys and no match is lost. Unrelated lines share single words more and more
-often as a corpus grows, but hardly ever such a key.
+often as a corpus grows, and such a key far less often.
 """
 
 from fractions import Fraction
@@ -68,28 +70,33 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = rows.select(*_DOCUMENT, "text").dropna()
     with job_steps(docs.sparkSession) as save, setting(docs.sparkSession, *_HASH_JOIN_LIMIT):
         sets = save(_distinct_sets(texts, save(_rarity_table(texts)).scalar(), similarity))
-        described = sets.select("set_id", F.struct(*_PLACE).alias("place"), "parity")
-        index = save(save(_shared_entries(sets, similarity, save)).join(described, "set_id"))
-
-        earliest = save(top_per_group(index, ["key"], ["place"], FIRST_TRIES + 2))
-        tried = earliest.where(F.col("position") <= FIRST_TRIES)
-        first_pairs = save(_candidates(index, tried, similarity))
-        crowded_keys = earliest.where(F.col("position") == FIRST_TRIES + 2).select("key")
-        crowded = save(lookup_join(index, save(crowded_keys), "key", spread_by="set_id"))
-
-        wanted = first_pairs.select(F.explode(F.array("set_id", "earlier")).alias("set_id"))
-        wanted = wanted.union(crowded.select("set_id")).distinct()
-        known = save(_lines_of(texts, sets.join(wanted, "set_id")))
-        settled = save(_verified(first_pairs, known, similarity))
-        unsettled = crowded.join(settled, "set_id", "left_anti")
-        rest = _verified(save(_candidates(unsettled, crowded, similarity)), known, similarity)
-
-        kept = sets.join(settled.union(rest), "set_id", "left_anti")
+        kept = sets.join(_matched_sets(texts, sets, similarity, save), "set_id", "left_anti")
         kept = materialize(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
     rewritten = _rewritten(rows.join(kept, _DOCUMENT, "left"))
     return unstow(rewritten, docs, ["n_lines", "removed_lines"])
 
 
+def _matched_sets(texts: DataFrame, sets: DataFrame, similarity: Fraction, save: Save) -> DataFrame:
+    """The `set_id` of every set that matches an earlier one."""
+    described = sets.select("set_id", F.struct(*_PLACE).alias("place"), "parity")
+    index = save(save(_shared_entries(sets, similarity, save)).join(described, "set_id"))
+
+    earliest = save(top_per_group(index, ["key"], ["place"], FIRST_TRIES + 2))
+    tried = earliest.where(F.col("position") <= FIRST_TRIES)
+    first_pairs = save(_candidates(index, tried, similarity))
+    # Only a key with two more lines than were tried still has an untried pair.
+    crowded_keys = earliest.where(F.col("position") == FIRST_TRIES + 2).select("key")
+    crowded = save(lookup_join(index, save(crowded_keys), "key", spread_by="set_id"))
+
+    wanted = first_pairs.select(F.explode(F.array("set_id", "earlier")).alias("set_id"))
+    wanted = wanted.union(crowded.select("set_id")).distinct()
+    known = save(_lines_of(texts, sets.join(wanted, "set_id")))
+
+    settled = save(_verified(first_pairs, known, similarity))
+    other_pairs = _candidates(crowded.join(settled, "set_id", "left_anti"), crowded, similarity)
+    return settled.union(_verified(save(other_pairs), known, similarity))
+
+
 def _counter_of(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(RARITY_COUNTERS - 1).cast("int")
 

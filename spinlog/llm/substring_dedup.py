@@ -224,9 +224,11 @@ def _linked_blocks(
 def _duplicate_spans(
     links: DataFrame, blocks: DataFrame, min_words: int, block_words: int
 ) -> DataFrame:
-    @F.udf("array<struct<start int, end int>>", useArrow=False)
-    def parse(target: str, reference: str) -> list[tuple[int, int]]:
-        return shared_spans(target.split(" "), reference.split(" "), min_words)
+    @F.arrow_udf("array<struct<start int, end int>>")
+    def parse(targets: pa.Array, references: pa.Array) -> pa.Array:
+        pairs = zip(targets.to_pylist(), references.to_pylist())
+        spans = [shared_spans(own.split(" "), other.split(" "), min_words) for own, other in pairs]
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
     keys = ["reference_id", "reference_block"]
     references = blocks.select("doc_id", "block", "words").toDF(*keys, "reference")

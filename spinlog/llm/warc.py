@@ -107,7 +107,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20)
     )
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     ranges = listing.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
-    ranges = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")
+    # Naming the number keeps Spark from merging these tiny rows, each a large read, into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges.repartitionByRange(tasks, "path", "start")
     read = partial(_read_ranges, split_bytes=split_bytes)
     return ranges.mapInArrow(read, from_arrow_schema(RECORD))
 
