@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from spinlog.llm import arrays
 from spinlog.llm.frames import stow, unstow
@@ -22,11 +22,13 @@ from spinlog.sources.scratch import materialize
 
 ID_BYTES = 4
 
-# A task remembers the ids of this many words at most.
-REMEMBERED_WORDS = 500_000
+# A Python worker remembers the ids of this many words at most, in about 60 MB.
+REMEMBERED_WORDS = 1_500_000
 
 TOKENIZER_SLICE_BYTES = 4 * 2**20
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 100
+
+_WORD_END = "\v"
 
 
 def tokenized_pieces(
@@ -45,11 +47,16 @@ def tokenized_pieces(
     if not _WordEncoder(definition).ignores_white_space():
         raise ValueError(f"{tokenizer_file} gives white space a meaning.")
 
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder's memory.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
     @F.arrow_udf("array<binary>")
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _WordEncoder(definition)
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = _WordEncoder(own["definition"])
         for texts in arrays.sliced_texts(batches, TOKENIZER_SLICE_BYTES):
-            yield _cut(encoder.encode(texts), capacity, end_id)
+            yield _cut(own["encoder"].encode(texts), capacity, end_id)
 
     pieces = docs.select("doc_id", F.posexplode_outer(pieces_of("text")).alias("piece", "ids"))
     return pieces.select(
@@ -156,6 +163,8 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        # No word holds this white space, so as a token of its own it shows where each one ends.
+        self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -167,21 +176,25 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, counts = arrays.split_words(texts)
         coded = words.cast(pa.string()).dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = coded.dictionary.take(new)
-        ids = pa.concat_arrays([self._ids, *self._ask(new_words)])
+        ids = pa.concat_arrays([self._ids, self._ask(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])[:REMEMBERED_WORDS]
         self._ids = ids[:REMEMBERED_WORDS]
         return arrays.concat_lists(ids.take(places[coded.indices.to_numpy()]), counts)
 
-    def _ask(self, words: pa.Array) -> Iterator[pa.ListArray]:
+    def _ask(self, words: pa.Array) -> pa.ListArray:
+        words, ids = words.to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            yield arrays.as_lists(np.array(found.ids, np.uint32), offsets)
+            text = _WORD_END.join(words[first : first + WORDS_PER_CALL]) + _WORD_END
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        return arrays.as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _cut(ids: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:
