@@ -167,8 +167,9 @@ def _total(values: Column, zero: int | float) -> Column:
     return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
 
 
-def _character_shares(characters: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
+def _character_shares(characters: Column) -> Column:
     """The share of each class among the characters. Only the first class takes a full scan."""
+    classes = CHARACTER_CLASSES
 
     def shares(total: Column, rest: Column) -> Column:
         left = [total, F.length(rest)]
@@ -179,7 +180,8 @@ def _character_shares(characters: Column, classes: Sequence[str] = CHARACTER_CLA
 
     scanned = F.struct(
         F.length(characters).alias("total"),
-        F.regexp_replace(characters, f"[{classes[0]}]+", "").alias("rest"),
+        # A plain range is matched much faster than Unicode properties, so it is tried first.
+        F.regexp_replace(characters, f"[a-z]+|[{classes[0]}]+", "").alias("rest"),
     )
     return let(scanned, lambda text: shares(text.total, text.rest))
 
