@@ -70,12 +70,12 @@ def fit_references(
 ) -> list[LanguageReference]:
     """Learn a reference for each `lang` from all its texts that have at least `min_words` words.
 
-    A null `lang` counts as a language with an empty name. Languages with fewer than `min_documents`
-    such texts, or beyond the `max_languages` largest, get none. Their documents are then judged by
-    the nearest reference.
+    A null or absent `lang` counts as a language with an empty name. Languages with fewer than
+    `min_documents` such texts, or beyond the `max_languages` largest, get none. Their documents are
+    then judged by the nearest reference.
     """
     long_texts = docs.select(
-        F.coalesce("lang", F.lit("")).alias("language"), "text", once(words("text")).alias("words")
+        _language_of(docs).alias("language"), "text", once(words("text")).alias("words")
     ).where(F.size("words") >= max(min_words, 1))
     shares = long_texts.withColumn("shares", once(_character_shares(F.array_join("words", ""))))
     # Medians ignore the junk that is still in the corpus, and rounding bounds their memory.
@@ -115,17 +115,17 @@ def judge(
     """Add to each row the `BASE_COLUMNS` and `VERDICT_COLUMNS` of its `text`.
 
     The base rules fail a text that is too short or that repeats too many 3-word windows. Any other
-    is `kept` if it fits the `reference` of its `lang` or, failing that, the nearest one, so a wrong
-    or null `lang` does no harm. A distance is null, and passes, if the text is too short for it or
-    there is no reference. A null text is an empty one. Rows are judged alone, whatever their ids.
-    Other columns pass through, unless they bear the name of an added one.
+    is `kept` if it fits the `reference` of its `lang` or, failing that, the nearest one, so a
+    wrong, null or absent `lang` does no harm. A distance is null, and passes, if the text is too
+    short for it or there is no reference. A null text is an empty one. Rows are judged alone,
+    whatever their ids. Other columns pass through, unless they bear the name of an added one.
     """
     measured = _with_base_measures(stow(docs, "text", "lang"))
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
-    own = F.filter(known, lambda reference: reference.language == F.coalesce("lang", F.lit("")))
+    own = F.filter(known, lambda reference: reference.language == _language_of(docs))
     vocabulary = sorted({word for reference in references for word in reference.words})
 
     def best_fit(candidates: Column) -> Column:
@@ -163,6 +163,10 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms, 0.0), F.lit(0.0)))
 
 
+def _language_of(docs: DataFrame) -> Column:
+    return F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+
+
 def _total(values: Column, zero: int | float) -> Column:
     return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
 

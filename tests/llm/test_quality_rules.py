@@ -92,6 +92,11 @@ def test_without_references_only_the_base_rules_apply(frame_of):
     assert quality_rules.drop_rejected(docs).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_documents_need_no_language_column(frame_of):
+    docs = [*((n, prose(n, 400)) for n in range(10)), (10, prose(10, 400).upper())]
+    assert bag(quality_rules.drop_rejected(frame_of(docs)).collect()) == bag(docs[:10])
+
+
 def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, medium_dir):
     result = queries.judge_quality(spark, medium_dir)
     assert not re.search("Exchange|Python|Arrow", result._jdf.queryExecution().simpleString())
