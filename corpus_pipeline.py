@@ -2,16 +2,25 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, whatever those are. No rows give no rows.
+
+    python corpus_pipeline.py --data corpus --out prepared
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.llm import line_dedup, packing, quality_rules, simhash, substring_dedup
 from spinlog.llm.frames import has_word, once, stow, unstow
 from spinlog.llm.queries import WORD_TOKENIZER, tokenizer_file
+from spinlog.session import build_session
 from spinlog.sources.inputs import table_path
 from spinlog.sources.scratch import materialize
+from spinlog.sources.sinks import Publication
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +80,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result in a folder of its name, and return them all.
+
+    A result appears whole or not at all, and a stage that has one is skipped. A stopped job thus
+    goes on where it was, and other documents need another `out_dir`.
+    """
+    docs, results = spark.read.parquet(table_path(data_dir, "documents")), {}
+    for name, stage in STAGES:
+        out = Publication(spark, f"{out_dir}/{name}")
+        try:
+            written = out.read()
+            log.info("%s was done by an earlier run", name)
+        except FileNotFoundError:
+            written = None
+        written = written or out.replace({"rows": stage(spark, docs, data_dir)})
+        docs = results[name] = written["rows"]
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder, or that of a run to resume")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    with build_session("spinlog-corpus") as spark:
+        for name, rows in publish(spark, options.data, options.out).items():
+            print(f"{name}: {rows.count()} rows")
+
+
 def _editable(docs: DataFrame) -> DataFrame:
     return stow(docs, "doc_id", "text", "n_chars")
 
@@ -82,3 +122,7 @@ def _remains(cut: DataFrame, cuts: str, docs: DataFrame) -> DataFrame:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(is_intact, F.col("n_chars")).otherwise(length))
     return unstow(cut.where(is_intact | has_word(F.col("text"))), docs)
+
+
+if __name__ == "__main__":
+    main()

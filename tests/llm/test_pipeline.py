@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,5 +46,25 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, frame_of):
     }
 
 
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, corpus_of, tmp_path, monkeypatch):
+    data_dir, calls = corpus_of(documents=[(n, "text") for n in range(6)]), []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        is_unhindered = (F.col("doc_id") < 5) | F.lit(calls.count("second") > 1)
+        return docs.where(F.when(is_unhindered, True).otherwise(F.raise_error("stopped")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, data_dir, str(tmp_path))
+    results = corpus_pipeline.publish(spark, data_dir, str(tmp_path))
+    assert calls == ["first", "second", "second"]
+    assert sorted(row.doc_id for row in results["second"].collect()) == [2, 3, 4, 5]
+
+
 def test_no_rows_give_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
