@@ -30,7 +30,7 @@ from spinlog.sources.scratch import materialize
 # The index has one bucket for every so many bytes of text, which bounds a bucket's fingerprints.
 BUCKET_BYTES = 4 * 2**20
 
-# A bucket is reduced to its distinct fingerprints whenever this many entries have come in.
+# A bucket is reduced to each fingerprint's first document whenever this many entries have come in.
 ENTRIES_PER_MERGE = 2**20
 
 # All windows of a copied block give the same link, so links need far fewer buckets than entries.
@@ -110,8 +110,8 @@ def _reference_links(texts: DataFrame, min_words: int, block_words: int) -> Data
     """The reference blocks against which each block has to be parsed.
 
     Any earlier block with a window will do, so each slice of the input first links its own blocks
-    and sends on only its first block per window. A passage in a third of all documents thus costs
-    the index one entry per slice.
+    and sends on, per window, only the blocks of the first document that has it. A passage in a
+    third of all documents thus costs the index one document's entries per slice.
     """
     buckets = max(math.ceil(text_bytes(texts) / BUCKET_BYTES), 1)
     index = partial(_index_parcels, min_words=min_words, block_words=block_words, buckets=buckets)
@@ -179,7 +179,10 @@ def _bucket_links(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _settle(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """Each fingerprint's entry with the smallest id, and links to it from those with larger ids."""
+    """Each fingerprint's distinct entries with the smallest id, and links to one from larger ids.
+
+    A still smaller id may turn up later, and then each of those entries needs a link of its own.
+    """
     order = np.argsort(entries["fingerprint"].to_numpy())
     ids, blocks, fingerprints = (entries[name].to_numpy()[order] for name in _ENTRY.names)
     starts = arrays.run_starts(fingerprints)
@@ -187,10 +190,13 @@ def _settle(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     is_later = ids > np.minimum.reduceat(ids, starts)[run]
     earliest = np.flatnonzero(~is_later)
     winners = earliest[arrays.run_starts(run[earliest])]
+    # Few windows recur in another block, so only those are sorted to make them distinct.
+    recurring = earliest[blocks[earliest] != blocks[winners][run[earliest]]]
+    firsts = [entries.take(np.sort(order[winners])), _distinct(entries.take(order[recurring]))]
 
     references = winners[run[is_later]]
     ends = [ids[is_later], blocks[is_later], ids[references], blocks[references]]
-    return entries.take(np.sort(order[winners])), _distinct(pa.record_batch(ends, _LINK_COLUMNS))
+    return pa.concat_batches(firsts), _distinct(pa.record_batch(ends, _LINK_COLUMNS))
 
 
 def _distinct_links(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

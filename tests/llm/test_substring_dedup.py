@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from spinlog.llm import queries, substring_dedup
@@ -64,20 +65,41 @@ def test_odd_rows_a_hot_passage_and_a_long_text(frame_of, as_if_large, monkeypat
     assert {row[2:-1] for row in found} == {given.first()[2:]}
 
 
+def test_a_passage_from_another_partition_is_cut_from_every_block(frame_of):
+    passage = prose("passage", 13, stem="p")
+    repeating = " ".join(f"{prose(n, 287)} {passage}" for n in range(4))
+    docs = frame_of([(1, passage)]).union(frame_of([(2, repeating)]))
+    found = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == [[], [(end - 13, end) for end in (300, 600, 900, 1_200)]]
+
+
+def test_a_merge_keeps_every_block_for_an_earlier_document_that_comes_later(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "ENTRIES_PER_MERGE", 0)
+    docs = [(3, "a " * 8), (2, "a " * 12), (1, "a a")]
+    batches = [pa.record_batch({"doc_id": [doc_id], "text": [text]}) for doc_id, text in docs]
+    parcels = list(substring_dedup._index_parcels(batches, min_words=2, block_words=4, buckets=1))
+    links = pa.concat_batches(list(substring_dedup._bucket_links(iter(parcels)))).to_pylist()
+    linked = sorted((link["doc_id"], link["block"], link["reference_id"]) for link in links)
+    assert linked == [(2, 0, 1), (2, 1, 1), (2, 2, 1), (3, 0, 2), (3, 1, 2)]
+    assert [len(parcel["block"].flatten()) for parcel in parcels] == [2, 3, 1]
+
+
 def test_what_stays_keeps_its_layout(frame_of):
     docs = frame_of([(1, "b c d"), (2, " a\nb\tc d\ne  f\n")]).selectExpr("*", "0 AS spans")
     found = remove_repeated_passages(docs, min_words=3).orderBy("doc_id").collect()
     assert found == [(1, "b c d", []), (2, " a\ne  f\n", [(1, 4)])]
 
 
-def test_the_query_equals_brute_force(spark, small_dir):
-    docs = table_rows(small_dir, "documents", "doc_id", "text")
+@pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
+def test_the_query_equals_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, size, kept in brute_force(docs, 13)
     ]
     assert any(row[2] for row in expected)
-    assert bag(queries.dedup_substrings(spark, small_dir).drop("spans").collect()) == bag(expected)
+    assert bag(queries.dedup_substrings(spark, data_dir).drop("spans").collect()) == bag(expected)
 
 
 def test_no_rows_give_no_rows(spark, empty_corpus):
