@@ -115,10 +115,12 @@ def judge(
     """Add to each row the `BASE_COLUMNS` and `VERDICT_COLUMNS` of its `text`.
 
     The base rules fail a text that is too short or that repeats too many 3-word windows. Any other
-    is `kept` if it fits the `reference` of its `lang` or, failing that, the nearest one, so a
-    wrong, null or absent `lang` does no harm. A distance is null, and passes, if the text is too
-    short for it or there is no reference. A null text is an empty one. Rows are judged alone,
-    whatever their ids. Other columns pass through, unless they bear the name of an added one.
+    is `kept` if it fits the `reference` of its `lang` or, as `lang` may be wrong, the nearest one.
+    A distance is null, and passes, if the text is too short for it or there is no reference. But a
+    text that fails the word test of its `lang` has to take and pass that of another language.
+
+    A null text is an empty one. Rows are judged alone, whatever their ids. Other columns pass
+    through, unless they bear the name of an added one.
     """
     measured = _with_base_measures(stow(docs, "text", "lang"))
     base_failed = (F.col("n_words") < limits.min_words) | (
@@ -128,14 +130,18 @@ def judge(
     own = F.filter(known, lambda reference: reference.language == _language_of(docs))
     vocabulary = sorted({word for reference in references for word in reference.words})
 
-    def best_fit(candidates: Column) -> Column:
-        return F.array_min(F.transform(candidates, lambda reference: _fit(reference, limits)))
+    def fits(candidates: Column) -> Column:
+        return F.transform(candidates, lambda reference: _fit(reference, limits))
+
+    def may_overrule(other: Column) -> Column:
+        return (F.zeroifnull("fit.word_strain") <= 1) | F.isnotnull(other.word_distance)
 
-    own_or_nearest = F.when(F.col("fit.strain") <= 1, F.col("fit")).otherwise(best_fit(known))
+    nearest = F.array_min(F.filter(fits(known), may_overrule))
+    own_or_nearest = F.when(F.col("fit.strain") <= 1, F.col("fit")).otherwise(nearest)
     fitted = (
         measured.withColumn("shares", once(_character_shares(F.col("characters"))))
         .withColumn("common", once(F.filter("words", lambda word: word.isin(vocabulary))))
-        .withColumn("fit", once(best_fit(own)))
+        .withColumn("fit", once(F.array_min(fits(own))))
         .withColumn("fit", once(own_or_nearest))
     )
     judged = fitted.select(
@@ -221,6 +227,7 @@ def _fit(reference: Column, limits: Limits) -> Column:
             reference.language.alias("reference"),
             distance.characters.alias("character_distance"),
             distance.words.alias("word_distance"),
+            (distance.words / word_limit).alias("word_strain"),
         ),
     )
 

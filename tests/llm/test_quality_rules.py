@@ -77,6 +77,18 @@ def test_prose_is_kept_under_any_label_and_junk_is_not(frame_of, references):
     assert {row.reference for row in judged if row.kept} == {"w"}
 
 
+def test_only_a_passed_word_test_overrules_a_failed_one(frame_of, references):
+    # The word list, and the language whose common words are too rare to test, are made up.
+    sparse = quality_rules.LanguageReference("sparse", [1.0, 0, 0, 0, 0], ["s"], [0.01, 0.99])
+    text = prose("fresh", 300)
+    word_list = " ".join(word for word in words_of(text) if len(word) > 3)
+    docs = frame_of([(1, word_list, "w"), (2, text, "z"), (3, text, "sparse")], WITH_LANGUAGE)
+    judged = judge(docs, [*references, sparse]).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    found = [(row.kept, row.reference, row.word_distance is None) for row in judged]
+    assert found == [(False, "w", False), (True, "w", False), (True, "sparse", True)]
+
+
 def test_odd_and_long_rows_are_measured_exactly(frame_of, references):
     docs = [(1, "a b c\n \na b c\n \na b c\r\n<b> | #"), (2, "x " * 100_000), *ODD_ROWS]
     docs += [(3, prose(3, 100_000)), *((n, prose(n, n, 4)) for n in range(60))]
