@@ -8,6 +8,7 @@ a document takes no shuffle.
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
@@ -66,13 +67,11 @@ def fit_references(
     common_words: int = 20,
     min_words: int = 50,
     min_documents: int = 5,
-    max_languages: int = 256,
 ) -> list[LanguageReference]:
     """Learn a reference for each `lang` from all its texts that have at least `min_words` words.
 
     A null or absent `lang` counts as a language with an empty name. Languages with fewer than
-    `min_documents` such texts, or beyond the `max_languages` largest, get none. Their documents are
-    then judged by the nearest reference.
+    `min_documents` such texts get none, as a text would be compared with little but itself.
     """
     long_texts = docs.select(
         _language_of(docs).alias("language"), "text", once(words("text")).alias("words")
@@ -85,7 +84,7 @@ def fit_references(
         .agg(F.count("*").alias("documents"), F.sum(F.size("words")), F.array(typical))
         .where(F.col("documents") >= min_documents)
         .orderBy(F.desc("documents"), "language")
-        .take(max_languages)
+        .collect()
     )
     chosen = long_texts.where(F.col("language").isin([row.language for row in languages]))
     used = chosen.select("language", F.explode("words").alias("word"))
@@ -93,10 +92,13 @@ def fit_references(
     # Separators of menus and tables can be frequent too, but a common word has a letter.
     counts = counts.withColumn("is_word", once(F.col("word").rlike(r"\p{L}"))).where("is_word")
     common = top_per_group(counts, ["language"], [F.desc("count"), "word"], common_words).collect()
+    common_by_language = defaultdict(list)
+    for row in common:
+        common_by_language[row.language].append((row.word, row["count"]))
 
     references = []
     for language, _, n_words, character_shares in languages:
-        own = dict(sorted((row.word, row["count"]) for row in common if row.language == language))
+        own = dict(sorted(common_by_language[language]))
         word_counts = [*own.values(), n_words - sum(own.values())]
         references.append(
             LanguageReference(
@@ -119,6 +121,9 @@ def judge(
     A distance is null, and passes, if the text is too short for it or there is no reference. But a
     text that fails the word test of its `lang` has to take and pass that of another language.
 
+    If a `lang` has no reference, its common words are unknown. Its texts have a null word distance,
+    and their characters are compared with the nearest reference.
+
     A null text is an empty one. Rows are judged alone, whatever their ids. Other columns pass
     through, unless they bear the name of an added one.
     """
@@ -128,10 +133,11 @@ def judge(
     )
     known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
     own = F.filter(known, lambda reference: reference.language == _language_of(docs))
+    has_own = F.size("own") > 0
     vocabulary = sorted({word for reference in references for word in reference.words})
 
     def fits(candidates: Column) -> Column:
-        return F.transform(candidates, lambda reference: _fit(reference, limits))
+        return F.transform(candidates, lambda reference: _fit(reference, limits, has_own))
 
     def may_overrule(other: Column) -> Column:
         return (F.zeroifnull("fit.word_strain") <= 1) | F.isnotnull(other.word_distance)
@@ -141,7 +147,8 @@ def judge(
     fitted = (
         measured.withColumn("shares", once(_character_shares(F.col("characters"))))
         .withColumn("common", once(F.filter("words", lambda word: word.isin(vocabulary))))
-        .withColumn("fit", once(F.array_min(fits(own))))
+        .withColumn("own", once(own))
+        .withColumn("fit", once(F.array_min(fits(F.col("own")))))
         .withColumn("fit", once(own_or_nearest))
     )
     judged = fitted.select(
@@ -196,7 +203,7 @@ def _character_shares(characters: Column) -> Column:
     return let(scanned, lambda text: shares(text.total, text.rest))
 
 
-def _fit(reference: Column, limits: Limits) -> Column:
+def _fit(reference: Column, limits: Limits, tests_words: Column) -> Column:
     """A row's distances to a reference, led by their `strain`: the larger ratio to its limit."""
     n_words, common = F.col("n_words"), F.col("common")
     counts = F.transform(
@@ -211,7 +218,7 @@ def _fit(reference: Column, limits: Limits) -> Column:
             jensen_shannon_distance(F.col("shares"), reference.character_shares),
         ).alias("characters"),
         F.when(
-            expected_common >= limits.min_common_words,
+            tests_words & (expected_common >= limits.min_common_words),
             jensen_shannon_distance(word_shares, reference.word_shares),
         ).alias("words"),
     )

@@ -52,6 +52,25 @@ def test_references_cover_the_languages_with_enough_text(references):
     assert references[0].character_shares == [1, 0, 0, 0, 0]
 
 
+def test_every_one_of_many_languages_is_judged_by_its_own_reference(frame_of):
+    stems = [first + second for first in "abcdefghijklmno" for second in "abcdefghijklmnopqrst"]
+    rows = [(n, prose(n, 100, stem=f"{stem}x"), stem) for stem in stems for n in range(5)]
+    docs = frame_of(rows, WITH_LANGUAGE)
+    fitted = fit_references(docs)
+    judged = judge(docs, fitted).collect()
+    assert (len(fitted), sum(row.kept for row in judged)) == (300, 1_500)
+    assert all(row.reference == row.lang and row.word_distance is not None for row in judged)
+
+
+def test_a_language_without_a_reference_is_judged_by_its_characters(frame_of, references):
+    text = prose("fresh", 300, stem="q")
+    # The shouted text is made up for the test.
+    docs = frame_of([(1, text, "rare"), (2, text, "w"), (3, text.upper(), "rare")], WITH_LANGUAGE)
+    judged = judge(docs, references).orderBy("doc_id").collect()
+    found = [(row.kept, row.word_distance is None) for row in judged]
+    assert found == [(True, True), (False, False), (False, True)]
+
+
 def test_the_distance_runs_from_zero_to_one(spark):
     def distance(shares, others):
         return quality_rules.jensen_shannon_distance(F.lit(shares), F.lit(others))
