@@ -4,6 +4,7 @@ Each job reads one state of the tables and replaces its earlier output as a whol
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from spinlog.history import History
 from spinlog.operators import charts, details, plays, rankings, summaries, timeline, year_selector
 from spinlog.operators.catalog import per_track
 from spinlog.operators.joins import estimated_bytes
+from spinlog.operators.sizing import task_count
 from spinlog.session import side_by_side
 from spinlog.sources.scratch import working_tables
 from spinlog.sources.sinks import Publication
@@ -39,8 +41,10 @@ def materialize_models(history: History, out: Publication, as_of: datetime) -> d
     The plays are read once for their own model and once for the other two that need them.
     """
     figures = details.detail_figures(history, as_of) | charts.period_figures(as_of)
+    # To write a folder per year, each task sorts all its plays, so it mustn't get too many.
+    dealt = history.scrobbles.repartition(task_count(history.scrobbles), "id", "uts")
     with working_tables(out.spark) as save:
-        tables = models(history, as_of, save(per_track(history, figures)))
+        tables = models(replace(history, scrobbles=dealt), as_of, save(per_track(history, figures)))
         tables["scrobbles"] = tables["scrobbles"].withColumn("listen_year", F.year("listen_date"))
         written = out.replace(tables, partition_by=["listen_year"])
     return {name: rows.drop("listen_year") for name, rows in written.items()}
