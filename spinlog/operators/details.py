@@ -12,6 +12,7 @@ from spinlog.history import History
 from spinlog.operators.catalog import named_tracks, per_track, plays_per_track, track_attributes
 from spinlog.operators.joins import lookup_join, with_known_size
 from spinlog.operators.ordering import top_per_group
+from spinlog.operators.sizing import task_count
 from spinlog.operators.timeline import HOURS
 
 ALBUM = ["artist_id", "album"]
@@ -75,14 +76,10 @@ def recent_activity(history: History, as_of: datetime, track_id: int | None = No
 def track_daily_history(history: History, track_id: int | None = None) -> DataFrame:
     """Plays per track and day, with the track's running total."""
     history = history.of_track(track_id)
-    days = _plays_per_stored_track(history, history.clock.day().alias("day"))
+    days = _plays_per_period(history, history.clock.day().alias("day"))
     so_far = F.sum("plays").over(Window.partitionBy("track_id").orderBy("day"))
-    return days.select(
-        "track_id",
-        "day",
-        "track",
-        F.col("plays").alias("scrobbles"),
-        so_far.alias("accum_scrobbles"),
+    return _with_titles(history, days.withColumn("accum_scrobbles", so_far)).select(
+        "track_id", "day", "track", F.col("plays").alias("scrobbles"), "accum_scrobbles"
     )
 
 
@@ -169,7 +166,24 @@ def track_pages(history: History, totals: DataFrame) -> DataFrame:
 
 
 def _plays_per_stored_track(history: History, period: Column) -> DataFrame:
-    counts = history.dated().scrobbles.groupBy("track_id", period).agg(F.count("*").alias("plays"))
+    return _with_titles(history, _plays_per_period(history, period))
+
+
+def _plays_per_period(history: History, period: Column) -> DataFrame:
+    """`plays` per `track_id` and period, in tasks of bounded size that each hold whole tracks.
+
+    There are nearly as many groups as plays, too many to count during the scan. What each scan
+    task read is first counted apart, so the plays of a hot track meet only as subtotals.
+    """
+    tasks = task_count(history.scrobbles)
+    plays = history.dated().scrobbles.where(F.isnotnull("track_id")).select("track_id", period)
+    parts = plays.withColumn("_part", F.spark_partition_id())
+    subtotals = parts.repartition(tasks, *parts.columns).groupBy(parts.columns).count()
+    by_period = subtotals.repartition(tasks, "track_id").groupBy(plays.columns)
+    return by_period.agg(F.zeroifnull(F.sum("count")).alias("plays"))
+
+
+def _with_titles(history: History, counts: DataFrame) -> DataFrame:
     return counts.join(track_attributes(history).select("track_id", "track"), "track_id")
 
 

@@ -1,10 +1,13 @@
 """Steps that hold their rows in memory get more tasks as the plays grow, not larger ones."""
 
+import re
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
 from spinlog.functions.clock import DAY
-from spinlog.operators import sizing
+from spinlog.operators import details, sizing
 from spinlog.plans import publish
 from spinlog.queries.common import AS_OF
 from spinlog.sources.sinks import Publication
@@ -16,13 +19,21 @@ PLAYS += [(track_id, day * DAY) for track_id in range(2, 102) for day in range(2
 
 
 @pytest.fixture
-def history(history_of, as_if_large, monkeypatch):
+def history(history_of, as_if_large, configure, monkeypatch):
     """Plays that one task scans, though they are too many for it to hold."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
     monkeypatch.setattr(sizing, "LARGEST_TASK_BYTES", 3_000)
     tracks = [track(track_id) for track_id in range(1, 102)]
     return history_of(artists=[(1, "North")], tracks=tracks, scrobbles=plays(*PLAYS))
 
 
+def first_shuffle_of_plays(result):
+    """How the scanned plays are shuffled, and the steps that come before that."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    scans = re.finditer(r"FileScan .*/scrobbles\.parquet", plan)
+    return [plan[: scan.start()].rpartition("Exchange")[2] for scan in scans]
+
+
 def test_the_tasks_grow_in_number_with_a_table(spark):
     small, large = (sizing.task_count(spark.range(size)) for size in (10**8, 10**9))
     assert large == pytest.approx(10 * small, rel=0.05)
@@ -39,3 +50,19 @@ def test_no_task_sorts_a_whole_scan_for_the_play_model(spark, history, tmp_path)
     written = tmp_path.glob("out/*/scrobbles/*/*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in written) < len(PLAYS) / 8
     assert rows(models["scrobbles"], "track_id", "ts_utc") == PLAYS
+
+
+@pytest.mark.parametrize(
+    "report", [details.track_daily_history, details.track_hours_of_day, details.track_day_of_week]
+)
+def test_plays_are_dealt_out_before_they_are_counted_by_period(history, report):
+    (stage,) = first_shuffle_of_plays(report(history))
+    assert "Aggregate" not in stage
+    assert f", {sizing.task_count(history.scrobbles)}), REPARTITION_BY_NUM" in stage
+
+
+def test_a_day_that_several_tasks_scan_is_counted_as_one(history):
+    twice = replace(history, scrobbles=history.scrobbles.unionAll(history.scrobbles))
+    days = rows(details.track_daily_history(twice), "track_id", "scrobbles", "accum_scrobbles")
+    others = [(track_id, 2, 2 * day) for track_id in range(2, 102) for day in range(1, 21)]
+    assert days == [(1, 4_000, 4_000), *others]
