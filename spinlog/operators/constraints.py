@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.history import History
+from spinlog.operators.sizing import task_count
 
 # Rules that the schema tolerates being broken, though reports lose the rows that break them.
 WARNINGS = ("parent_null", "uts_null")
@@ -19,7 +20,7 @@ def check_constraints(history: History) -> DataFrame:
         ("artists", _check_id(artists)),
         ("tracks", _check_id(tracks)),
         ("scrobbles", _check_id(scrobbles)),
-        ("artists", _totals(artists.groupBy("name").count(), _key_rules(["name"]))),
+        ("artists", _totals(_groups(artists, ["name"]), _key_rules(["name"]))),
         ("tracks", _check_key_and_parent(tracks, "artist_id", "name", artists)),
         ("scrobbles", _check_key_and_parent(scrobbles, "track_id", "uts", tracks)),
     ]
@@ -32,25 +33,40 @@ def check_constraints(history: History) -> DataFrame:
 
 def _check_id(table: DataFrame) -> DataFrame:
     rules = {"id_null": _rows_without("id"), "id_repeated": _repeats_of(["id"])}
-    return _totals(table.groupBy("id").count(), rules)
+    return _totals(_groups(table, ["id"]), rules)
 
 
 def _check_key_and_parent(table: DataFrame, parent: str, own: str, parents: DataFrame) -> DataFrame:
     """Check a key made of a foreign key and a column of the table's own, in one scan."""
     rules = {**_key_rules([parent, own]), "parent_null": _rows_without(parent)}
     subtotals = [F.sum(rows).alias(rule) for rule, rows in rules.items()]
-    by_parent = table.groupBy(parent, own).count().groupBy(parent)
-    known = parents.select(F.col("id").alias(parent), F.lit(True).alias("known")).distinct()
+    by_parent = _groups(table, [parent, own]).groupBy(parent)
+    ids = _groups(parents.where(F.isnotnull("id")), ["id"])
+    known = ids.select(F.col("id").alias(parent), F.lit(True).alias("known"))
     checked = by_parent.agg(F.sum("count").alias("rows"), *subtotals).join(known, parent, "left")
     orphans = F.when(F.isnotnull(parent) & F.isnull("known"), F.col("rows"))
     return _totals(checked, {**{rule: F.col(rule) for rule in rules}, "parent_unknown": orphans})
 
 
+def _groups(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Groups of `count` rows with equal keys. A key with a null, which may be common, has several.
+
+    Keys hardly repeat, so counting them during the scan would hold all that a task reads in memory.
+    They are dealt out to tasks of bounded size first.
+    """
+    keys = table.select(*key, F.when(~_is_complete(key), F.spark_partition_id()).alias("_part"))
+    return keys.repartition(task_count(table), *keys.columns).groupBy(keys.columns).count()
+
+
 def _totals(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     totals = groups.agg(*(F.zeroifnull(F.sum(rows)).alias(rule) for rule, rows in rules.items()))
     return totals.unpivot([], list(rules), "rule", "violations")
 
 
+def _is_complete(key: Sequence[str]) -> Column:
+    return reduce(lambda filled, column: filled & F.isnotnull(column), key, F.lit(True))
+
+
 # The expressions below give the offending rows in a group of `count` rows with equal values.
 
 
@@ -63,5 +79,4 @@ def _rows_without(column: str) -> Column:
 
 
 def _repeats_of(key: Sequence[str]) -> Column:
-    is_complete = reduce(lambda filled, column: filled & F.isnotnull(column), key, F.lit(True))
-    return F.when(is_complete, F.col("count") - 1)
+    return F.when(_is_complete(key), F.col("count") - 1)

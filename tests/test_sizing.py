@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinlog.functions.clock import DAY
-from spinlog.operators import details, sizing
+from spinlog.operators import constraints, details, sizing
 from spinlog.plans import publish
 from spinlog.queries.common import AS_OF
 from spinlog.sources.sinks import Publication
@@ -66,3 +66,23 @@ def test_a_day_that_several_tasks_scan_is_counted_as_one(history):
     days = rows(details.track_daily_history(twice), "track_id", "scrobbles", "accum_scrobbles")
     others = [(track_id, 2, 2 * day) for track_id in range(2, 102) for day in range(1, 21)]
     assert days == [(1, 4_000, 4_000), *others]
+
+
+def test_the_audit_deals_out_keys_before_it_counts_them(history):
+    stages = first_shuffle_of_plays(constraints.check_constraints(history))
+    dealt = f", {sizing.task_count(history.scrobbles)}), REPARTITION_BY_NUM"
+    assert [dealt in stage and "Aggregate" not in stage for stage in stages] == [True, True]
+
+
+def test_the_audit_adds_up_repeats_and_nulls_that_several_tasks_scan(history_of):
+    once = history_of(tracks=[track(1)], scrobbles=plays((1, 5), (1, None), (None, 5), (8, 5)))
+    twice = replace(once, scrobbles=once.scrobbles.unionAll(once.scrobbles))
+    audit = constraints.check_constraints(twice).where("table_name = 'scrobbles'")
+    assert dict(rows(audit, "rule", "violations")) == {
+        "id_null": 0,
+        "id_repeated": 4,
+        "key_repeated": 2,
+        "parent_null": 2,
+        "parent_unknown": 2,
+        "uts_null": 2,
+    }
