@@ -187,7 +187,8 @@ def _load(
         unseen = loading.first_arrivals(loading.resolve_track_ids(batch, index))
         if late := late_slices(batch, warehouse.high_water_mark(), tolerance_seconds):
             stored = loading.stored_plays(before, known)
-            unseen = loading.unseen_plays(unseen, stored, late, save, tolerance_seconds)
+            # Every slice reads the resolved plays, so they are joined to their tracks beforehand.
+            unseen = loading.unseen_plays(save(unseen), stored, late, save, tolerance_seconds)
         plays = _append_plays(warehouse, unseen, sizes.plays)
     return Load(Insert(sizes.artists, artists), Insert(sizes.tracks, tracks), plays)
 

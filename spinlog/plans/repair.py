@@ -32,8 +32,9 @@ def apply_duration_fixes(warehouse: Warehouse, fixes: DataFrame) -> dict[str, in
         reviewed = save(review_fixes(tracks, fixes))
         outcomes = dict(reviewed.groupBy("outcome").count().collect())
         warehouse.rejected_fixes.upsert(rejected_fixes(reviewed))
-    if "applied" in outcomes:
-        warehouse.tracks.replace(fixed_tracks(tracks, fixes))
+        if "applied" in outcomes:
+            applied = reviewed.where(F.col("outcome") == "applied")
+            warehouse.tracks.replace(fixed_tracks(tracks, applied))
     log.info("Outcomes of the duration fixes: %s", outcomes)
     return outcomes
 

@@ -1,13 +1,19 @@
 """A load meets only the stored plays that its late plays may repeat."""
 
+import re
+from itertools import accumulate
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from spinlog.functions.clock import DAY
+from spinlog.functions.clock import DAY, Span
+from spinlog.history import plays_during
 from spinlog.operators import lateness
 from spinlog.operators.lateness import late_slices, possible_repeats
-from spinlog.operators.loading import PLAY_KEY, unseen_plays
+from spinlog.operators.loading import PLAY_KEY, staged_batch, unseen_plays
+from spinlog.plans.ingest import load_plays
 from spinlog.sources.scratch import materialize
-from tests.support import plays, rows
+from tests.support import plays, rows, staged, track
 
 STORED = [(track_id, day * DAY + 5) for day in range(1_000) for track_id in (1, 2)]
 LATEST = 999 * DAY + 5
@@ -51,3 +57,49 @@ def test_any_slicing_finds_every_repeat(plays_of, monkeypatch, tolerance):
     shifts = range(-tolerance, tolerance + 1)
     near = {(track_id, uts + shift) for track_id, uts in stored for shift in shifts}
     assert rows(unseen, *PLAY_KEY) == sorted(set(batch) - near)
+
+
+def test_many_time_ranges_make_a_shallow_filter(warehouse_of):
+    stored = warehouse_of(scrobbles=plays(*STORED)).scrobbles.read()
+    days = range(0, 960, 60)
+    found = plays_during(stored, *(Span(day * DAY, day * DAY + 9) for day in days))
+    (condition,) = re.findall("Filter .*", found._jdf.queryExecution().optimizedPlan().toString())
+    assert max(accumulate({"(": 1, ")": -1}.get(char, 0) for char in condition)) < len(days)
+    assert condition.count("year(") == 2
+    assert rows(found, *PLAY_KEY) == [(n, day * DAY + 5) for n in (1, 2) for day in days]
+
+
+@pytest.mark.parametrize(
+    "spans",
+    [
+        [],
+        [Span(last=5), Span(first=900 * DAY)],
+        [Span(-(2**51), -(2**49)), Span(2**49, 2**51)],
+        [Span(0, 999 * DAY), Span(400 * DAY, 401 * DAY)],
+    ],
+)
+def test_bounds_on_the_year_lose_no_play(warehouse_of, spans):
+    times = [-(2**50), 5, 400 * DAY, 998 * DAY, 2**50]
+    table = warehouse_of(scrobbles=plays(*((1, uts) for uts in [*times, None]))).scrobbles
+    table.append(table.read())
+    ends = [(-(2**63) if a is None else a, 2**63 if b is None else b) for a, b in spans]
+    expected = [(uts,) for uts in times if any(a <= uts <= b for a, b in ends)]
+    assert rows(plays_during(table.read(), *spans), "uts") == sorted(2 * expected)
+
+
+def test_a_load_finds_its_plays_tracks_once_for_all_slices(warehouse_of, table_of, monkeypatch):
+    catalog = {"artists": [(1, "North")], "tracks": [track(1, 1, "Tide")]}
+    warehouse = warehouse_of(**catalog, scrobbles=plays(*STORED))
+    times = [day * DAY + second for day in range(3) for second in (5, 6)]
+    batch = table_of("staged_plays", [staged(uts, "North", "Tide", uts) for uts in times])
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(lateness, "PLAYS_PER_SLICE", 2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    load = load_plays(warehouse, staged_batch(batch))
+    assert len(re.findall(r"Join Inner, \(\(artist#", "".join(plans))) == 1
+    assert rows(load.scrobbles.rows, *PLAY_KEY) == [(1, day * DAY + 6) for day in range(3)]
